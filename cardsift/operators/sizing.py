@@ -1,0 +1,64 @@
+"""Size checks that choose between equally exact plans."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Session setting: the most rows of one group that a single task may be given.
+MAX_GROUP_ROWS_SETTING = "spark.cardsift.maxGroupRows"
+_DEFAULT_MAX_GROUP_ROWS = 2_000_000
+# One task finishes a group of this size sooner than further stages could be scheduled.
+_NOT_WORTH_SPLITTING_ROWS = 25_000
+# The most keys that are ever fetched to build a filter.
+_MAX_LISTED_KEYS = 2_000
+_BYTES_TO_KEEP_A_CORE_BUSY = 32 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a result's size, the one it bases broadcasts on. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def max_group_rows(rows: DataFrame) -> int:
+    """The session's limit on the rows of one group in one task."""
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
+def fill_cores(rows: DataFrame, read_from: DataFrame | None = None) -> DataFrame:
+    """Spread a small input over all cores ahead of costly per-row work.
+
+    A large input has enough file splits already and is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows if read_from is None else read_from)
+    return rows.repartition(cores) if size < cores * _BYTES_TO_KEEP_A_CORE_BUSY else rows
+
+
+class SizeSplit(NamedTuple):
+    """Every row is in exactly one part; a part that is known to be empty is None."""
+
+    ordinary: DataFrame | None
+    oversized: DataFrame | None
+
+
+def split_by_size(rows: DataFrame, key: str) -> SizeSplit:
+    """Separate the rows of keys that would overload a task from all others.
+
+    A key is oversized when it has more rows than the session's limit or than one core's share.
+    This costs one pass over the key column, and the parts are plain filters that reach the scan.
+    If there are too many oversized keys to list, all rows count as oversized.
+    """
+    sizes = rows.groupBy(key).count().orderBy(F.desc("count"))
+    largest = sizes.limit(_MAX_LISTED_KEYS + 1).collect()
+    share = sum(size for _, size in largest) // rows.sparkSession.sparkContext.defaultParallelism
+    limit = min(max_group_rows(rows), max(share, _NOT_WORTH_SPLITTING_ROWS))
+    keys = [value for value, size in largest if size > limit]
+    if not keys:
+        return SizeSplit(rows, None)
+    if len(keys) == len(largest) or None in keys:
+        return SizeSplit(None, rows)
+    listed = F.col(key).isin(keys)
+    return SizeSplit(rows.where(~listed | F.col(key).isNull()), rows.where(listed))
