@@ -1,8 +1,12 @@
-"""Time, amount and priority categories."""
+"""Time, amount and priority categories.
+
+Arguments are column names or SQL expressions. Every scoring plan contains these, and SQL text
+reaches the JVM in one call where column operators take dozens.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,53 +14,80 @@ from pyspark.sql import functions as F
 from cardsift.rules import AMOUNT_RANGES, DEFAULT_RULES, Rules
 
 
-def event_timestamp(seconds: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    """Wall-clock time of an offset in whole seconds; the session's time zone plays no part."""
-    time_zero = F.lit(rules.time_zero).cast("timestamp_ntz")
-    return time_zero + seconds.cast("long") * F.expr("INTERVAL 1 SECOND")
+def sql_literal(value: str | int) -> str:
+    """A text or whole number as SQL."""
+    if isinstance(value, int):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _first_match(cases: Iterable[tuple[str, str | int]], otherwise: str | int) -> Column:
+    branches = " ".join(f"WHEN {test} THEN {sql_literal(result)}" for test, result in cases)
+    return F.expr(f"CASE {branches} ELSE {sql_literal(otherwise)} END")
+
+
+def _within(hour: str, hours: tuple[int, int]) -> str:
+    return f"{hour} >= {hours[0]} AND {hour} <= {hours[1]}"
+
 
+def event_timestamp(seconds: str, rules: Rules = DEFAULT_RULES) -> Column:
+    """Wall-clock time of an offset, cut to whole seconds; the session's time zone plays no part."""
+    time_zero = f"TIMESTAMP_NTZ {sql_literal(rules.time_zero)}"
+    return F.expr(f"timestampadd(SECOND, CAST({seconds} AS BIGINT), {time_zero})")
 
-def utc_date(instant: Column) -> Column:
+
+def utc_date(instant: str) -> Column:
     """The date of an instant in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+    return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / 86400) AS INT))")
 
 
-def time_of_day(hour: Column, rules: Rules = DEFAULT_RULES) -> Column:
+def time_of_day(hour: str, rules: Rules = DEFAULT_RULES) -> Column:
     """Morning, Afternoon, Evening or Night."""
-    return (
-        F.when(hour.between(*rules.morning_hours), "Morning")
-        .when(hour.between(*rules.afternoon_hours), "Afternoon")
-        .when(hour.between(*rules.evening_hours), "Evening")
-        .otherwise("Night")
-    )
+    segments = [
+        (_within(hour, rules.morning_hours), "Morning"),
+        (_within(hour, rules.afternoon_hours), "Afternoon"),
+        (_within(hour, rules.evening_hours), "Evening"),
+    ]
+    return _first_match(segments, "Night")
 
 
-def time_band(hour: Column, rules: Rules = DEFAULT_RULES) -> Column:
+def time_band(hour: str, rules: Rules = DEFAULT_RULES) -> Column:
     """Business Hours or Off Hours."""
-    return F.when(hour.between(*rules.business_hours), "Business Hours").otherwise("Off Hours")
+    return _first_match([(_within(hour, rules.business_hours), "Business Hours")], "Off Hours")
 
 
-def amount_range(amount: Column, rules: Rules = DEFAULT_RULES) -> Column:
+def amount_range(amount: str, rules: Rules = DEFAULT_RULES) -> Column:
     """One of five amount ranges; each includes its lower edge and excludes its upper one."""
-    below = [F.when(amount < edge, name) for edge, name in zip(rules.amount_edges, AMOUNT_RANGES)]
-    return F.coalesce(*below, F.when(amount.isNotNull(), AMOUNT_RANGES[-1]))
+    below = [f"{amount} < {edge}" for edge in rules.amount_edges]
+    return _first_match(zip(below, AMOUNT_RANGES), AMOUNT_RANGES[-1])
 
 
-def priority_of(score: Column, rules: Rules = DEFAULT_RULES) -> Column:
+def priority_of(score: str, rules: Rules = DEFAULT_RULES) -> Column:
     """High, Medium or Low."""
-    return (
-        F.when(score >= rules.high_priority_score, "High")
-        .when(score >= rules.medium_priority_score, "Medium")
-        .otherwise("Low")
-    )
+    bands = [
+        (f"{score} >= {rules.high_priority_score}", "High"),
+        (f"{score} >= {rules.medium_priority_score}", "Medium"),
+    ]
+    return _first_match(bands, "Low")
+
+
+def reason_list(reasons: Iterable[tuple[str, str]], if_none: str) -> Column:
+    """The reason of every ``(condition, reason)`` pair that holds, joined by semicolons."""
+    held = ", ".join(f"if({test}, {sql_literal(reason)}, NULL)" for test, reason in reasons)
+    return F.expr(f"coalesce(nullif(concat_ws('; ', {held}), ''), {sql_literal(if_none)})")
 
 
-def display_rank(value: Column, preferred: Sequence[str]) -> Column:
+def display_rank(value: str, preferred: Sequence[str]) -> Column:
     """Place of a value in ``preferred``, from 1; every other value ranks last."""
-    places = [F.when(value == name, place) for place, name in enumerate(preferred, start=1)]
-    return F.coalesce(*places, F.lit(len(preferred) + 1))
+    places = [(f"{value} = {sql_literal(name)}", n) for n, name in enumerate(preferred, start=1)]
+    return _first_match(places, len(preferred) + 1)
+
+
+def array_of(values: Iterable[str | int]) -> Column:
+    """A few fixed values as an array."""
+    return F.expr(f"array({', '.join(map(sql_literal, values))})")
 
 
-def each_of(values: Sequence[object]) -> Column:
+def each_of(values: Iterable[str | int]) -> Column:
     """A generator that repeats a row once for each of a few fixed values."""
-    return F.explode(F.lit(list(values)))
+    return F.explode(array_of(values))

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardsift.schemas import SOURCE_CELLS
+
 # Quotes are escaped by doubling, and a quoted cell never spans lines.
-CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
+# Spark's parser fails the whole job at a line of over 20,480 cells. Surplus cells are ignored anyway.
+_MAX_CELLS = 20_000
 
 _BYTE_ORDER_MARK = "﻿"
 # From a line's first character that isn't a space to its end, so blank lines never match.
@@ -32,6 +36,11 @@ def first_line(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(_LINE))
 
 
+def source_cells(line: str) -> Column:
+    """The 31 cells of a data line as a struct of texts. Missing cells are null."""
+    return F.from_csv(F.substring_index(line, ",", _MAX_CELLS), SOURCE_CELLS.simpleString(), _DIALECT)
+
+
 def header_names(header: Column) -> Column:
     """The names in a header line, however many, unquoted and trimmed of spaces."""
 

@@ -1,4 +1,7 @@
-"""Aggregates and ratios with the types and rounding that the reports promise."""
+"""Aggregates and ratios with the types and rounding that the reports promise.
+
+Text arguments are column names or SQL expressions.
+"""
 
 from __future__ import annotations
 
@@ -14,46 +17,48 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def money_total(amount: Column | str) -> Column:
+def money_total(amount: str) -> Column:
     """Exact sum of amounts; 0 over no rows."""
-    return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
+    return F.expr(f"CAST(coalesce(sum({amount}), 0) AS {MONEY_TOTAL.simpleString()})")
+
+
+def count_total(count: str) -> Column:
+    """Sum of counts; 0 over no rows."""
+    return F.expr(f"coalesce(sum({count}), 0)")
 
 
 def volume(amount: str = "amount") -> list[Column]:
     """``transaction_count`` and ``transaction_amount`` of a group of transactions."""
-    return [
-        F.count("*").alias("transaction_count"),
-        money_total(amount).alias("transaction_amount"),
-    ]
+    return [F.expr("count(*) AS transaction_count"), money_total(amount).alias("transaction_amount")]
 
 
 def combined_volume() -> list[Column]:
     """``transaction_count`` and ``transaction_amount`` of a group of partial totals."""
     return [
-        or_zero(F.sum("transaction_count")).alias("transaction_count"),
+        count_total("transaction_count").alias("transaction_count"),
         money_total("transaction_amount").alias("transaction_amount"),
     ]
 
 
 def count_of_priority(priority: str) -> Column:
     """The transactions of one priority in a group of partial totals."""
-    return or_zero(F.sum(F.when(F.col("review_priority") == priority, F.col("transaction_count"))))
+    return count_total(f"if(review_priority = '{priority}', transaction_count, 0)")
 
 
-def money_mean(total: Column, count: Column) -> Column:
+def money_mean(total: str, count: str) -> Column:
     """Mean amount, rounded half-up to six places in decimal arithmetic."""
     # With a full-width dividend the quotient has exactly six places, so it is rounded only once.
-    return (total.cast("decimal(38,2)") / count).cast(MONEY_MEAN)
+    return F.expr(f"CAST(CAST({total} AS DECIMAL(38, 2)) / {count} AS {MONEY_MEAN.simpleString()})")
 
 
-def percentage(part: Column, whole: Column) -> Column:
+def percentage(part: str, whole: str) -> Column:
     """Share in percent, rounded half-up to two places in decimal arithmetic."""
-    return ((part * 100).cast("decimal(20,0)") / whole).cast(PERCENTAGE)
+    return F.expr(f"CAST(100.0 * {part} / {whole} AS {PERCENTAGE.simpleString()})")
 
 
 def is_fraud() -> Column:
     """Whether the source labelled the transaction as fraud, in retrospect."""
-    return F.col("fraud_label") == "Fraud"
+    return F.expr("fraud_label = 'Fraud'")
 
 
 def pass_if(condition: Column) -> Column:

@@ -27,9 +27,9 @@ def usable_or_null(name: str) -> str:
     return f"if({_is_usable(name)}, {name}, NULL)"
 
 
-def all_usable() -> Column:
-    """True when all 31 source values are present and usable; otherwise false or null."""
-    return F.expr(" AND ".join(_is_usable(name) for name in SOURCE_COLUMNS))
+def all_usable() -> str:
+    """SQL that is true when all 31 source values are present and usable, else false or null."""
+    return " AND ".join(_is_usable(name) for name in SOURCE_COLUMNS)
 
 
 def record_hash() -> Column:
@@ -43,4 +43,4 @@ def record_hash() -> Column:
 
 def transaction_id() -> Column:
     """The analyst-facing ID, derived from the ``record_hash`` column."""
-    return F.concat(F.lit("txn_"), "record_hash")
+    return F.expr("concat('txn_', record_hash)")

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsift.functions.categories import each_of
 from cardsift.functions.object_keys import moved_uri, routed_uri
 from cardsift.operators.ordering import count_smaller
-from cardsift.operators.sizing import estimated_bytes
+from cardsift.operators.sizing import is_broadcastable
 from cardsift.schemas import BATCH_AUDIT, CURRENT_AUDIT, FILE_AUDIT, LOAD
 from cardsift.sources.scratch import materialize
 from cardsift.statuses import (
@@ -26,8 +27,7 @@ MAX_ERROR_LENGTH = 4_000
 # A run is tried once and retried twice.
 MAX_ATTEMPTS = 3
 
-# Spark's default limit for broadcasting one side of a join.
-_SMALL_AUDIT_BYTES = 10 << 20
+_STREAM_SALTS = 32
 
 
 def successes(audit: DataFrame) -> DataFrame:
@@ -43,8 +43,13 @@ def by_batch(audit: DataFrame) -> DataFrame:
 def committed_rows(bronze: DataFrame, file_audit: DataFrame) -> DataFrame:
     """The Bronze rows whose load has a SUCCESS record. Rows of unfinished loads stay invisible."""
     committed = successes(file_audit).select(*LOAD)
-    if bronze.isStreaming or estimated_bytes(committed) <= _SMALL_AUDIT_BYTES:
+    if is_broadcastable(committed):
         return bronze.join(committed, list(LOAD), "left_semi")
+    if bronze.isStreaming:
+        # Stateful streams run without adaptive joins, so a huge load is salted over several tasks.
+        salted = bronze.withColumn("salt", F.spark_partition_id() % _STREAM_SALTS)
+        copies = committed.withColumn("salt", each_of(range(_STREAM_SALTS)))
+        return salted.join(copies, [*LOAD, "salt"], "left_semi").drop("salt")
     # The audit grows with Bronze, but unfinished loads stay few. Excluding those lets Spark
     # broadcast a short list, where it would otherwise shuffle all of Bronze.
     unfinished = materialize(unloaded_rows(bronze.select(*LOAD).distinct(), file_audit, LOAD))
@@ -98,10 +103,12 @@ def decision_records(decisions: DataFrame) -> DataFrame:
 
 def running_batch_records(bronze: DataFrame) -> DataFrame:
     """One RUNNING batch audit record for each batch among some Bronze rows."""
-    batches = bronze.groupBy("batch_id", F.col("source_file").alias("source_file_name")).agg(
+    # Counting per load first keeps the scan a hash aggregation; a maximum of texts needs a sort.
+    loads = bronze.groupBy(*LOAD, "source_file", "run_id").count()
+    batches = loads.groupBy("batch_id", F.col("source_file").alias("source_file_name")).agg(
         F.max("source_s3_uri").alias("source_s3_uri"),
         F.max("run_id").alias("run_id"),
-        F.count("*").alias("bronze_row_count"),
+        F.sum("count").alias("bronze_row_count"),
     )
     return _records(batches, BATCH_AUDIT, F.lit(RUNNING), {"target_table": F.lit(SILVER_TARGET)})
 
@@ -135,7 +142,7 @@ def audit_history(batch_audit: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_name(records: DataFrame, recency: Sequence[str]) -> DataFrame:
+def latest_per_name(records: DataFrame, recency: Sequence[Column | str]) -> DataFrame:
     """For each file name, the record that is greatest by ``recency``, as a current audit row."""
     if "event_id" not in records.columns:
         records = records.withColumn("event_id", F.lit(None).cast("long"))
@@ -149,9 +156,10 @@ def current_audit(file_audit: DataFrame) -> DataFrame:
     return latest_per_name(file_audit, ["started_ts", "run_id", "status"])
 
 
-def apply_records(current: DataFrame, file_audit: DataFrame) -> DataFrame:
-    """Upsert file audit records into the current audit: a later attempt replaces an earlier one."""
-    return current_audit(current.unionByName(file_audit, allowMissingColumns=True))
+def apply_records(current: DataFrame, records: DataFrame) -> DataFrame:
+    """Upsert one run's final records into the current audit. Within the run, a success wins."""
+    updates = latest_per_name(records, [F.col("status") == SUCCESS, "run_id"])
+    return current.join(updates, "source_file_name", "left_anti").unionByName(updates)
 
 
 def apply_events(current: DataFrame, events: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.operators.ordering import count_smaller, overlapping_blocks
-from cardsift.operators.sizing import fill_cores, max_group_rows, split_by_size
+from cardsift.operators.sizing import fill_cores, max_group_rows, shuffle_partitions, split_by_size
 from cardsift.schemas import BATCH, PATTERN
 from cardsift.sources.scratch import materialize
 
@@ -144,6 +144,7 @@ class SlicedBatches:
         in_slice = Window.partitionBy(*group, "slice").orderBy(*SEQUENCE)
         return (
             self._sliced(rows)
+            .repartition(shuffle_partitions(rows), *self._by, "slice")
             .withColumn(name, F.lag(_sequence_entry()).over(in_slice))
             .join(carried, [*group, "slice"], "left")
             .withColumn(name, F.coalesce(name, "carried"))

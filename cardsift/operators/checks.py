@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.measures import combined_volume, money_total, or_zero, pass_if, volume
+from cardsift.functions.measures import combined_volume, count_total, money_total, or_zero, pass_if, volume
 from cardsift.operators.audit import by_batch, latest_claims
 from cardsift.operators.gold import GoldObjects
 from cardsift.rules import PRIORITIES
@@ -105,11 +105,11 @@ def object_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its rows, the transactions that they stand for, and their total amount."""
 
     def totals(name: str, table: DataFrame) -> DataFrame:
-        weight = F.col("transaction_count") if "transaction_count" in table.columns else F.lit(1)
+        weight = "transaction_count" if "transaction_count" in table.columns else "1"
         return table.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            or_zero(F.sum(weight)).alias("transaction_count"),
+            count_total(weight).alias("transaction_count"),
             money_total("transaction_amount").alias("transaction_amount"),
         )
 
@@ -151,7 +151,7 @@ def reconcile_queue(serving: DataFrame, queue: DataFrame) -> DataFrame:
     return (
         serving.join(row_counts(ids, ["transaction_id"], "shown"), "transaction_id", "left")
         .groupBy(*BATCH)
-        .agg(*_profile_columns(), or_zero(F.sum("shown")).alias("queue_row_count"))
+        .agg(*_profile_columns(), count_total("shown").alias("queue_row_count"))
         .withColumn("result", pass_if(F.col("queue_row_count") == F.col("transaction_count")))
     )
 

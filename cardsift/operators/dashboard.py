@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.categories import display_rank, each_of
-from cardsift.functions.measures import combined_volume, count_of_priority, or_zero, volume
+from cardsift.functions.categories import array_of, display_rank, each_of
+from cardsift.functions.measures import combined_volume, count_total, count_of_priority, or_zero, volume
 from cardsift.operators.ordering import top_per_group
 from cardsift.operators.reports import review_order
 from cardsift.rules import AMOUNT_RANGES, CATEGORIES, PRIORITIES
@@ -83,7 +83,7 @@ def filter_queue(queue: DataFrame, selections: DataFrame) -> DataFrame:
     """
     allowed = selections.withColumn("search_text", _search_term(F.col("search_text")))
     for category, listed in _ALLOWED_LISTS.items():
-        known = F.lit(list(CATEGORIES[category]))
+        known = array_of(CATEGORIES[category])
         values = F.when(F.size(listed) > 0, F.array_intersect(known, listed)).otherwise(known)
         allowed = allowed.withColumn(category, F.explode(values))
     rows = normalize_queue(queue)
@@ -136,7 +136,7 @@ def queue_kpis(totals: DataFrame, selections: DataFrame) -> DataFrame:
         *combined_volume(),
         count_of_priority("High").alias("high_count"),
         count_of_priority("Medium").alias("medium_count"),
-        or_zero(F.sum("rapid_repeat_count")).alias("rapid_repeat_count"),
+        count_total("rapid_repeat_count").alias("rapid_repeat_count"),
     )
 
 
@@ -209,7 +209,10 @@ def amount_shares(profile: DataFrame) -> DataFrame:
 def filter_options(queue: DataFrame) -> DataFrame:
     """The values that occur in each category column: known ones in display order, then others."""
     value = F.col("option_value")
-    ranks = [F.when(F.col("dimension") == c, display_rank(value, v)) for c, v in CATEGORIES.items()]
+    ranks = [
+        F.when(F.col("dimension") == column, display_rank("option_value", values))
+        for column, values in CATEGORIES.items()
+    ]
     in_order = Window.partitionBy("dimension").orderBy(F.coalesce(*ranks), value)
     return (
         queue.unpivot([], list(CATEGORIES), "dimension", "option_value")

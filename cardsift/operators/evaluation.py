@@ -77,7 +77,7 @@ def daily_review_capacity(scored: DataFrame, capacity: int = 100) -> DataFrame:
         figures = F.struct(
             F.count("*").alias("rows"),
             F.count_if(is_fraud()).alias("fraud"),
-            money_total(F.when(is_fraud(), F.col("transaction_amount"))).alias("fraud_amount"),
+            money_total("if(fraud_label = 'Fraud', transaction_amount, 0)").alias("fraud_amount"),
             F.count_if(F.col("review_priority") == "High").alias("high"),
         )
         return rows.groupBy("transaction_date").agg(figures.alias(name))

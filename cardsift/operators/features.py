@@ -11,33 +11,32 @@ from pyspark.sql import functions as F
 from cardsift.functions import categories
 from cardsift.operators.batch_scope import BatchScope
 from cardsift.rules import DEFAULT_RULES, Rules
+from cardsift.schemas import PATTERN
 
 
 def event_time(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``transaction_timestamp``, ``transaction_date`` and ``transaction_hour``."""
-    timed = rows.withColumn("transaction_timestamp", categories.event_timestamp(F.col("time"), rules))
-    return timed.withColumns(
-        {
-            "transaction_date": F.to_date("transaction_timestamp"),
-            "transaction_hour": F.hour("transaction_timestamp"),
-        }
+    timed = rows.withColumn("transaction_timestamp", categories.event_timestamp("time", rules))
+    return timed.selectExpr(
+        "*",
+        "CAST(transaction_timestamp AS DATE) AS transaction_date",
+        "hour(transaction_timestamp) AS transaction_hour",
     )
 
 
 def time_segments(timed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``time_of_day`` and ``time_band`` from the hour."""
-    hour = F.col("transaction_hour")
     return timed.withColumns(
         {
-            "time_of_day": categories.time_of_day(hour, rules),
-            "time_band": categories.time_band(hour, rules),
+            "time_of_day": categories.time_of_day("transaction_hour", rules),
+            "time_band": categories.time_band("transaction_hour", rules),
         }
     )
 
 
 def amount_bucket(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``amount_bucket``, the fixed range that the amount falls in."""
-    return rows.withColumn("amount_bucket", categories.amount_range(F.col("amount"), rules))
+    return rows.withColumn("amount_bucket", categories.amount_range("amount", rules))
 
 
 def row_features(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -47,45 +46,48 @@ def row_features(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def amount_percentile(rows: DataFrame, scope: BatchScope) -> DataFrame:
     """Add ``amount_percentile``: the share of the batch's other rows with a smaller amount."""
-    share = F.col("smaller_count") / F.greatest(F.col("group_size") - 1, F.lit(1))
-    ranked = scope.amount_rank(rows).withColumn("amount_percentile", F.round(share, 6))
+    share = F.expr("round(smaller_count / greatest(group_size - 1, 1), 6)")
+    ranked = scope.amount_rank(rows).withColumn("amount_percentile", share)
     return ranked.drop("smaller_count", "group_size")
 
 
 def amount_z_score(rows: DataFrame, scope: BatchScope) -> DataFrame:
     """Add ``amount_z_score``: deviations from the batch's mean, null if its amounts don't vary."""
-    score = (F.col("amount") - F.col("mean_amount")) / F.col("amount_deviation")
-    scored = scope.amount_spread(rows).withColumn("amount_z_score", F.round(score, 6))
+    score = F.expr("round((amount - mean_amount) / amount_deviation, 6)")
+    scored = scope.amount_spread(rows).withColumn("amount_z_score", score)
     return scored.drop("mean_amount", "amount_deviation")
 
 
 def amount_outlier(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``amount_outlier_flag`` from the z-score; without a score nothing is an outlier."""
-    is_far = F.abs("amount_z_score") >= rules.outlier_z_score
-    return rows.withColumn("amount_outlier_flag", F.coalesce(is_far, F.lit(False)))
+    is_far = F.expr(f"(abs(amount_z_score) >= {rules.outlier_z_score}) IS TRUE")
+    return rows.withColumn("amount_outlier_flag", is_far)
 
 
 def previous_transaction(
     rows: DataFrame, scope: BatchScope, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add the timestamp and amount of the row just before in the batch; null for its first row."""
-    timestamp = categories.event_timestamp(F.col("previous.time"), rules)
-    return (
-        scope.previous(rows, "previous")
-        .withColumn("previous_transaction_timestamp", timestamp)
-        .withColumn("previous_amount", F.col("previous.amount"))
-        .drop("previous")
-    )
+    columns = {
+        "previous_transaction_timestamp": categories.event_timestamp("previous.time", rules),
+        "previous_amount": F.col("previous.amount"),
+    }
+    return scope.previous(rows, "previous").withColumns(columns).drop("previous")
 
 
 def rapid_repeat(rows: DataFrame, scope: BatchScope, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``rapid_repeat_flag``: the row just before has the same amount and is seconds old."""
-    is_recent = F.col("time") - F.col("previous.time") <= rules.rapid_repeat_seconds
-    repeats = F.coalesce(is_recent & (F.col("amount") == F.col("previous.amount")), F.lit(False))
-    return scope.previous(rows, "previous").withColumn("rapid_repeat_flag", repeats).drop("previous")
+    is_recent = f"time - previous.time <= {rules.rapid_repeat_seconds}"
+    flag = F.expr(f"(amount = previous.amount AND {is_recent}) IS TRUE")
+    return scope.previous(rows, "previous").withColumn("rapid_repeat_flag", flag).drop("previous")
+
+
+def pattern_key(rows: DataFrame) -> DataFrame:
+    """Add ``pattern_key``, a name for the pattern that doesn't disclose its feature values."""
+    return rows.withColumn("pattern_key", F.sha2(F.concat_ws("||", *PATTERN), 256))
 
 
 def repeated_pattern(rows: DataFrame, scope: BatchScope, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``pattern_count`` over the last minutes of the batch, and a flag for counts above 1."""
     counted = scope.pattern_count(rows, rules.pattern_seconds)
-    return counted.withColumn("repeated_anonymized_pattern_flag", F.col("pattern_count") > 1)
+    return counted.withColumn("repeated_anonymized_pattern_flag", F.expr("pattern_count > 1"))

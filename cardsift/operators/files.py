@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import object_keys
 from cardsift.functions.categories import event_timestamp, utc_date
-from cardsift.functions.csv_text import header_names
+from cardsift.functions.csv_text import header_names, source_cells
 from cardsift.functions.measures import money_total
 from cardsift.operators.audit import by_batch, short_error, successes
 from cardsift.operators.ordering import top_per_group
@@ -118,8 +118,8 @@ def loaded_contents(file_audit: DataFrame) -> DataFrame:
 def known_etag_hashes(file_audit: DataFrame) -> DataFrame:
     """For each ETag that reached Bronze, the ``known_sha256`` of its latest load."""
     latest = F.max(F.struct("completed_ts", "content_sha256"))["content_sha256"]
-    by_etag = loaded_contents(file_audit).groupBy(F.col("source_etag").alias("etag"))
-    return by_etag.agg(latest.alias("known_sha256"))
+    tagged = loaded_contents(file_audit).where(F.col("source_etag").isNotNull())
+    return tagged.groupBy(F.col("source_etag").alias("etag")).agg(latest.alias("known_sha256"))
 
 
 def _mark_known(uploads: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
@@ -222,13 +222,15 @@ def route_files(decisions: DataFrame, published: DataFrame) -> DataFrame:
 
 def read_landing_csv(landing: Landing, uploads: DataFrame) -> DataFrame:
     """One typed row per data line of well-formed uploads, beside the uploads' own columns."""
-    return cast_source(landing.cells(uploads))
+    # A generator parses each line once, however many of its cells are used afterwards.
+    cells = F.inline(F.array(source_cells("line")))
+    return cast_source(landing.data_lines(uploads).select(*uploads.columns, cells))
 
 
 def stamp_lineage(rows: DataFrame) -> DataFrame:
     """Complete the lineage of freshly read rows with the time and UTC date of this load."""
-    now = F.current_timestamp()
-    return by_batch(rows).withColumns({"load_ts": now, "ingestion_date": utc_date(now)})
+    stamped = by_batch(rows).withColumn("load_ts", F.current_timestamp())
+    return stamped.withColumn("ingestion_date", utc_date("load_ts"))
 
 
 def file_manifest(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -236,7 +238,7 @@ def file_manifest(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return rows.groupBy("upload_id", "object_key").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("class") == 1).alias("historical_fraud_rows"),
-        money_total(F.col("amount").cast(MONEY)).alias("total_amount"),
-        F.to_date(event_timestamp(F.min("time"), rules)).alias("first_date"),
-        F.to_date(event_timestamp(F.max("time"), rules)).alias("last_date"),
+        money_total(f"CAST(amount AS {MONEY.simpleString()})").alias("total_amount"),
+        F.to_date(event_timestamp("min(time)", rules)).alias("first_date"),
+        F.to_date(event_timestamp("max(time)", rules)).alias("last_date"),
     )

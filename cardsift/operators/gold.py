@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift import schemas
-from cardsift.functions.measures import count_of_priority, is_fraud, money_mean, percentage, volume
+from cardsift.functions.measures import count_of_priority, money_mean, percentage
 from cardsift.rules import PRIORITIES
 
 # The review queue's columns, each with the Silver column it shows.
@@ -38,16 +38,17 @@ GOLD_INPUTS = (*QUEUE_COLUMNS.values(), "transaction_date", "fraud_label")
 
 _RISK_CELL = ("time_segment", "time_window", "amount_range", "review_priority")
 _TOTALS_KEY = ("transaction_date", *_RISK_CELL)
-_ADDITIVE = (
-    "transaction_count",
-    "transaction_amount",
-    "historical_fraud_count",
-    "rapid_repeat_count",
-    "repeated_pattern_count",
-    "z_score_count",
-    "z_score_sum",
-    "percentile_sum",
-)
+# The totals that merge by addition, each with the aggregate that makes it from transactions.
+_ADDITIVE = {
+    "transaction_count": "count(*)",
+    "transaction_amount": "sum(amount)",
+    "historical_fraud_count": "count_if(fraud_label = 'Fraud')",
+    "rapid_repeat_count": "count_if(rapid_repeat_flag)",
+    "repeated_pattern_count": "count_if(repeated_anonymized_pattern_flag)",
+    "z_score_count": "count(amount_z_score)",
+    "z_score_sum": "sum(amount_z_score)",
+    "percentile_sum": "sum(amount_percentile)",
+}
 
 
 class GoldObjects(NamedTuple):
@@ -66,25 +67,20 @@ def review_queue(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def gold_totals(scored: DataFrame) -> DataFrame:
     """Mergeable totals per date and risk cell: at most 120 rows for each date."""
-    cell = [F.col(QUEUE_COLUMNS[name]).alias(name) for name in _RISK_CELL]
+    cell = [F.expr(f"{QUEUE_COLUMNS[name]} AS {name}") for name in _RISK_CELL]
     return scored.groupBy("transaction_date", *cell).agg(
-        *volume(),
-        F.min("amount").alias("minimum_transaction_amount"),
-        F.max("amount").alias("maximum_transaction_amount"),
-        F.count_if(is_fraud()).alias("historical_fraud_count"),
-        F.count_if("rapid_repeat_flag").alias("rapid_repeat_count"),
-        F.count_if("repeated_anonymized_pattern_flag").alias("repeated_pattern_count"),
-        F.count("amount_z_score").alias("z_score_count"),
-        F.sum("amount_z_score").alias("z_score_sum"),
-        F.sum("amount_percentile").alias("percentile_sum"),
+        *[F.expr(f"{aggregate} AS {name}") for name, aggregate in _ADDITIVE.items()],
+        F.expr("min(amount) AS minimum_transaction_amount"),
+        F.expr("max(amount) AS maximum_transaction_amount"),
     )
 
 
 def _combined() -> list[Column]:
+    types = {name: schemas.GOLD_TOTALS[name].dataType.simpleString() for name in _ADDITIVE}
     return [
-        *[F.sum(name).cast(schemas.GOLD_TOTALS[name].dataType).alias(name) for name in _ADDITIVE],
-        F.min("minimum_transaction_amount").alias("minimum_transaction_amount"),
-        F.max("maximum_transaction_amount").alias("maximum_transaction_amount"),
+        *[F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in types.items()],
+        F.expr("min(minimum_transaction_amount) AS minimum_transaction_amount"),
+        F.expr("max(maximum_transaction_amount) AS maximum_transaction_amount"),
     ]
 
 
@@ -94,13 +90,13 @@ def merge_totals(totals: DataFrame, added: DataFrame, withdrawn: DataFrame) -> D
     A least or greatest amount can't be taken back. That is exact as long as rows are withdrawn
     only to be scored again, as when more of their batch arrives.
     """
-    negated = gold_totals(withdrawn).withColumns({name: -F.col(name) for name in _ADDITIVE})
+    negated = gold_totals(withdrawn).withColumns({name: F.expr(f"-{name}") for name in _ADDITIVE})
     parts = totals.unionByName(gold_totals(added)).unionByName(negated)
     return parts.groupBy(*_TOTALS_KEY).agg(*_combined()).where(F.col("transaction_count") > 0)
 
 
 def _roll_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    count, fraud = F.col("transaction_count"), F.col("historical_fraud_count")
+    count, fraud = "transaction_count", "historical_fraud_count"
     priority_counts = [
         count_of_priority(priority).alias(f"{priority.lower()}_review_priority_count")
         for priority in PRIORITIES
@@ -110,11 +106,11 @@ def _roll_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(*_combined(), *priority_counts)
         .withColumns(
             {
-                "average_transaction_amount": money_mean(F.col("transaction_amount"), count),
-                "historical_legitimate_count": count - fraud,
+                "average_transaction_amount": money_mean("transaction_amount", count),
+                "historical_legitimate_count": F.expr(f"{count} - {fraud}"),
                 "historical_fraud_percentage": percentage(fraud, count),
-                "average_amount_z_score": F.try_divide("z_score_sum", "z_score_count"),
-                "average_amount_percentile": F.col("percentile_sum") / count,
+                "average_amount_z_score": F.expr("try_divide(z_score_sum, z_score_count)"),
+                "average_amount_percentile": F.expr(f"percentile_sum / {count}"),
             }
         )
     )

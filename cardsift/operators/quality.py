@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import source_values
+from cardsift.functions.categories import reason_list
 from cardsift.functions.csv_text import number_or_null
 from cardsift.operators.sizing import fill_cores
 from cardsift.schemas import (
@@ -15,6 +16,7 @@ from cardsift.schemas import (
     BATCH,
     FEATURES,
     MONEY,
+    PATTERN,
     SOURCE,
     SOURCE_COLUMNS,
     SOURCE_FEATURES,
@@ -23,6 +25,19 @@ from cardsift.schemas import (
 VALID = "VALID"
 INVALID = "INVALID"
 
+# A valid row has all its values, an amount of 0 or more before rounding, and a known label.
+_IS_COMPLETE = source_values.all_usable()
+_IS_VALID_AMOUNT = "amount >= 0"
+_IS_VALID_CLASS = "class IN (0, 1)"
+_IS_VALID = f"{_IS_VALID_AMOUNT} AND {_IS_VALID_CLASS} AND {_IS_COMPLETE}"
+# What can be wrong with a row, in the order in which the reasons are listed.
+_FAULTS = (
+    ("has_nulls", "NULL_VALUE_PRESENT"),
+    ("NOT is_valid_amount", "NEGATIVE_AMOUNT"),
+    ("NOT is_valid_class", "INVALID_CLASS_VALUE"),
+)
+_UNSCORED = tuple(old for old, new in zip(SOURCE_FEATURES, FEATURES) if new not in PATTERN)
+
 
 def _with_source_columns(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """Replace the 31 source columns by SQL expressions, keeping the order of all columns."""
@@ -56,73 +71,72 @@ def dedupe_records(bronze: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
     """Keep the earliest copy of each record in its batch, with its identity and ``copy_count``.
 
     This is an aggregation rather than a window, so copies collapse before they are shuffled and
-    columns that the caller doesn't use are never carried.
+    columns that the caller doesn't use are never carried. The features that no rule reads are used
+    all or none, and travel faster as one struct.
     """
-    values = [F.expr(f"any_value({name}) AS {name}") for name in SOURCE_COLUMNS]
+    kept = [
+        *[f"any_value({name}) AS {name}" for name in SOURCE_COLUMNS if name not in _UNSCORED],
+        f"any_value(struct({', '.join(_UNSCORED)})) AS unscored",
+        f"min(struct({', '.join(ARRIVAL)})) AS arrival",
+        "count(*) AS copy_count",
+    ]
     return (
-        record_identity(bronze)
-        .groupBy(*by, "record_hash")
-        .agg(*values, F.min(F.struct(*ARRIVAL)).alias("kept"), F.count("*").alias("copy_count"))
-        .select("*", "kept.*", source_values.transaction_id().alias("transaction_id"))
-        .drop("kept")
+        bronze.groupBy(*by, source_values.record_hash().alias("record_hash"))
+        .agg(*map(F.expr, kept))
+        .selectExpr("* EXCEPT (unscored, arrival)", "unscored.*", "arrival.*")
+        .withColumn("transaction_id", source_values.transaction_id())
     )
 
 
-def _checks() -> tuple[Column, Column, Column]:
-    """Complete values, an amount of 0 or more before rounding, and a known label."""
-    return source_values.all_usable(), F.col("amount") >= 0, F.col("class").isin(0, 1)
-
-
-def _is_valid() -> Column:
-    complete, amount_ok, class_ok = _checks()
-    return F.coalesce(complete & amount_ok & class_ok, F.lit(False))
-
-
 def validation_flags(rows: DataFrame) -> DataFrame:
     """Add ``has_nulls``, ``is_valid_amount`` and ``is_valid_class``, none of them ever null."""
-    complete, amount_ok, class_ok = (F.coalesce(check, F.lit(False)) for check in _checks())
-    return mask_unusable(rows).withColumns(
-        {"has_nulls": ~complete, "is_valid_amount": amount_ok, "is_valid_class": class_ok}
+    return mask_unusable(rows).selectExpr(
+        "*",
+        f"({_IS_COMPLETE}) IS NOT TRUE AS has_nulls",
+        f"({_IS_VALID_AMOUNT}) IS TRUE AS is_valid_amount",
+        f"({_IS_VALID_CLASS}) IS TRUE AS is_valid_class",
     )
 
 
 def validation_verdict(flagged: DataFrame) -> DataFrame:
     """Add ``validation_status`` and every reason that applies, from the validation flags."""
-    reasons = F.concat_ws(
-        "; ",
-        F.when(F.col("has_nulls"), "NULL_VALUE_PRESENT"),
-        F.when(~F.col("is_valid_amount"), "NEGATIVE_AMOUNT"),
-        F.when(~F.col("is_valid_class"), "INVALID_CLASS_VALUE"),
-    )
+    has_fault = F.expr(" OR ".join(test for test, _ in _FAULTS))
     return flagged.withColumns(
         {
-            "validation_status": F.when(reasons == "", VALID).otherwise(INVALID),
-            "validation_reason": F.when(reasons == "", VALID).otherwise(reasons),
+            "validation_status": F.when(has_fault, INVALID).otherwise(VALID),
+            "validation_reason": reason_list(_FAULTS, VALID),
         }
     )
 
 
 def valid_rows(bronze: DataFrame) -> DataFrame:
-    """The rows that pass validation. Copies pass or fail together, so this can precede a dedupe."""
-    return bronze.where(_is_valid())
+    """The rows that pass validation. Copies pass or fail alike, so this can precede a dedupe."""
+    return bronze.where(_IS_VALID)
 
 
 def rejected_rows(bronze: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
     """The distinct rows of each batch that fail validation, with their values and reasons."""
-    return validation_verdict(validation_flags(dedupe_records(bronze.where(~_is_valid()), by)))
+    invalid = dedupe_records(bronze.where(f"({_IS_VALID}) IS NOT TRUE"), by)
+    return validation_verdict(validation_flags(invalid))
 
 
 def standardize(valid: DataFrame) -> DataFrame:
     """Give valid rows their Silver names and types: whole seconds, cents and a readable label."""
-    passed = valid.withColumns(
-        {
-            "time": F.col("time").cast("long"),
-            "amount": F.col("amount").cast(MONEY),
-            "fraud_label": F.when(F.col("class") == 1, "Fraud").otherwise("Legitimate"),
-        }
+    changed = {old: f"{old} AS {new}" for old, new in zip(SOURCE_FEATURES, FEATURES)} | {
+        "time": "CAST(time AS BIGINT) AS time",
+        "amount": f"CAST(amount AS {MONEY.simpleString()}) AS amount",
+    }
+    return valid.selectExpr(
+        *[changed.get(name, f"`{name}`") for name in valid.columns],
+        "if(class = 1, 'Fraud', 'Legitimate') AS fraud_label",
     )
-    names = dict(zip(SOURCE_FEATURES, FEATURES))
-    return passed.toDF(*[names.get(name, name) for name in passed.columns])
+
+
+def valid_with_copies(bronze: DataFrame) -> DataFrame:
+    """The valid rows with their ID and what the rules read, row by row, as a stream needs them."""
+    # Dropping before renaming matters: Spark infers a constraint for every way of spelling the
+    # hash with old and new names, which for all 28 features exhausts the memory.
+    return standardize(record_identity(valid_rows(bronze)).drop(*_UNSCORED))
 
 
 def distinct_valid(bronze: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:

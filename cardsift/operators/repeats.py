@@ -93,8 +93,8 @@ def pattern_episodes(distinct: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
     return episodes.where(F.col("transaction_count") > 1).select(
         F.col("first.transaction_id").alias("first_transaction_id"),
-        event_timestamp(F.col("first.time"), rules).alias("started_at"),
-        event_timestamp(F.col("last_time"), rules).alias("ended_at"),
+        event_timestamp("first.time", rules).alias("started_at"),
+        event_timestamp("last_time", rules).alias("ended_at"),
         "amount",
         "transaction_count",
         "transaction_amount",
@@ -109,7 +109,7 @@ def rescore_whole_history(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     )
     history = materialize(distinct.withColumn("history", F.lit(0)))
     rescored = score(history, SlicedBatches(history, ["history"]), rules)
-    changed = priority_of(F.col("batch_review_score"), rules) != F.col("review_priority")
+    changed = priority_of("batch_review_score", rules) != F.col("review_priority")
     return rescored.select(
         "transaction_id",
         "amount_percentile",

@@ -27,7 +27,7 @@ _BRIEF = (
 
 
 def _priority_first() -> Column:
-    return display_rank(F.col("review_priority"), PRIORITIES)
+    return display_rank("review_priority", PRIORITIES)
 
 
 def review_order(queue: DataFrame) -> list[Column | str]:

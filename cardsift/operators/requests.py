@@ -5,7 +5,8 @@ A read is a structure, never SQL text, so there is nothing to inject and no way
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import reduce
@@ -13,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.categories import each_of
+from cardsift.functions.categories import array_of
 from cardsift.functions.measures import combined_volume, or_zero
 from cardsift.operators.gold import GoldObjects
 from cardsift.operators.ordering import top_per_group, top_rows
@@ -29,6 +30,7 @@ REFUSED_COLUMN = "REFUSED_COLUMN"
 
 # Other names that analysts use for columns.
 _COLUMN_ALIASES = {"amount_bucket": "amount_range"}
+_CELL = ["gold_object", *CATEGORIES]
 
 
 class Refused(ValueError):
@@ -125,59 +127,66 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"gold_object": name, "row_limit": limit, "outcome": outcome} | filters)
 
 
-def _matches(judged: DataFrame, name: str, rows: DataFrame) -> DataFrame:
-    """Pair the rows of one object with the accepted requests whose filters they meet.
+def _wanted_cells(gold: GoldObjects, judged: DataFrame) -> DataFrame:
+    """The cells that each accepted request reads: its object and a value of every category.
 
-    A blank filter is spelled out into all of its category's values, which makes this an equi-join.
+    A blank filter is spelled out into all values, so requests meet rows in an equi-join. A category
+    that the object lacks is blank on both sides.
     """
-    categories = [column for column in CATEGORIES if column in rows.columns]
-    asking = judged.where((F.col("outcome") == OK) & (F.col("gold_object") == name))
-    asking = asking.select("request_id", "gold_object", "row_limit", *categories)
-    for column in categories:
-        asking = (
-            asking.withColumn("value", each_of(CATEGORIES[column]))
-            .where((F.col(column) == "") | (F.col(column) == F.lower("value")))
-            .withColumn(column, F.col("value"))
-            .drop("value")
+    cells = judged.where(F.col("outcome") == OK)
+    for column, values in CATEGORIES.items():
+        having = [name for name, rows in gold._asdict().items() if column in rows.columns]
+        wanted = (
+            F.when(~F.col("gold_object").isin(having), array_of([""]))
+            .when(F.col(column) == "", array_of(value.lower() for value in values))
+            .otherwise(F.array(column))
         )
-    return rows.withColumn("gold_object", each_of([name])).join(asking, ["gold_object", *categories])
+        cells = cells.withColumn(column, F.explode(wanted))
+    return cells
+
+
+def _stack(gold: GoldObjects, reduced: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """Apply ``reduced(rows, categories)`` to each object, and stack the results by cell."""
+
+    def cells(name: str, rows: DataFrame) -> DataFrame:
+        present = [column for column in CATEGORIES if column in rows.columns]
+        keys = {column: F.lower(column) if column in present else F.lit("") for column in CATEGORIES}
+        return reduced(rows, present).withColumns({"gold_object": F.lit(name)} | keys)
+
+    return reduce(DataFrame.unionByName, (cells(*item) for item in gold._asdict().items()))
 
 
 def deliver_requests(gold: GoldObjects, judged: DataFrame) -> DataFrame:
     """The first matching rows of every accepted request, within its limit, as JSON."""
 
-    def deliver(name: str, rows: DataFrame) -> DataFrame:
+    def heads(rows: DataFrame, categories: list[str]) -> DataFrame:
+        # No request reaches beyond the first rows of a cell, so the rest never meets the requests.
         order = _natural_order(rows)
-        if name == QUEUE:
-            # No request reaches beyond the head of a category combination, so the rest is cut
-            # before it could be paired with every request.
-            rows = top_per_group(rows, list(CATEGORIES), order, MAX_REPORT_ROWS, "place").drop("place")
-        matches = _matches(judged, name, rows)
-        return (
-            top_per_group(matches, ["request_id"], order, MAX_REPORT_ROWS, "row_position")
-            .where(F.col("row_position") <= F.col("row_limit"))
-            .select("request_id", "gold_object", "row_position", row_as_json(rows.columns))
-        )
-
-    return reduce(DataFrame.unionByName, (deliver(*item) for item in gold._asdict().items()))
+        most = MAX_REPORT_ROWS * math.prod(len(CATEGORIES[column]) for column in categories)
+        cut = top_per_group(rows, categories, order, MAX_REPORT_ROWS, "place_in_cell")
+        ranked = top_rows(cut, order, most, "place")
+        return ranked.select(*categories, "place", row_as_json(rows.columns))
+
+    matches = _stack(gold, heads).join(_wanted_cells(gold, judged), _CELL)
+    return (
+        top_per_group(matches, ["request_id"], ["place"], MAX_REPORT_ROWS, "row_position")
+        .where("row_position <= row_limit")
+        .select("request_id", "gold_object", "row_position", "row_json")
+    )
 
 
 def request_log(gold: GoldObjects, judged: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per request: its outcome and, unless it was refused, the rows that matched and were sent."""
-
-    def matching(name: str, rows: DataFrame) -> DataFrame:
-        cells = rows.groupBy([column for column in CATEGORIES if column in rows.columns]).count()
-        return _matches(judged, name, cells).select("request_id", F.col("count").alias("matched"))
-
-    parts = [
-        judged.select("request_id", "outcome"),
-        delivered.select("request_id", F.lit(1).alias("sent")),
-        *[matching(*item) for item in gold._asdict().items()],
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    outcome = F.max("outcome")
-    return stacked.groupBy("request_id").agg(
-        outcome.alias("outcome"),
-        F.when(outcome == OK, or_zero(F.sum("matched"))).alias("matching_rows"),
-        F.when(outcome == OK, F.count("sent")).alias("returned_rows"),
+    sizes = _stack(gold, lambda rows, categories: rows.groupBy(categories).count())
+    matched = sizes.join(_wanted_cells(gold, judged), _CELL).groupBy("request_id")
+    is_accepted = F.col("outcome") == OK
+    return (
+        judged.join(matched.agg(F.sum("count").alias("matched")), "request_id", "left")
+        .join(delivered.groupBy("request_id").agg(F.count("*").alias("sent")), "request_id", "left")
+        .select(
+            "request_id",
+            "outcome",
+            F.when(is_accepted, or_zero("matched")).alias("matching_rows"),
+            F.when(is_accepted, or_zero("sent")).alias("returned_rows"),
+        )
     )

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.categories import priority_of
+from cardsift.functions.categories import priority_of, reason_list
 from cardsift.operators import features, quality
 from cardsift.operators.batch_scope import BatchScope, per_batch
 from cardsift.rules import DEFAULT_RULES, NO_REASON, Rules
@@ -20,28 +20,28 @@ SCORING_INPUTS = ("transaction_id", "time", *PATTERN, "class", "fraud_label")
 
 def review_score(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``review_score``, the sum of the points of the rules that hold."""
-    points = [F.when(F.expr(r.condition), r.points).otherwise(0) for r in rules.score_rules]
-    return rows.withColumn("review_score", sum(points, F.lit(0)))
+    points = " + ".join(f"if({rule.condition}, {rule.points}, 0)" for rule in rules.score_rules)
+    return rows.withColumn("review_score", F.expr(points))
 
 
 def review_priority(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``review_priority`` from the score."""
-    return scored.withColumn("review_priority", priority_of(F.col("review_score"), rules))
+    return scored.withColumn("review_priority", priority_of("review_score", rules))
 
 
 def risk_reason(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``risk_reason``, which names the rules that hold."""
-    held = F.concat_ws("; ", *[F.when(F.expr(r.condition), r.reason) for r in rules.score_rules])
-    return rows.withColumn("risk_reason", F.when(held == "", NO_REASON).otherwise(held))
+    reasons = [(rule.condition, rule.reason) for rule in rules.score_rules]
+    return rows.withColumn("risk_reason", reason_list(reasons, NO_REASON))
 
 
 def score(transactions: DataFrame, scope: BatchScope, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add every feature, the score, the priority and the reasons to standardized transactions."""
     return (
         transactions.transform(features.rapid_repeat, scope, rules)
-        .transform(features.repeated_pattern, scope, rules)
         .transform(features.amount_percentile, scope)
         .transform(features.amount_z_score, scope)
+        .transform(features.repeated_pattern, scope, rules)
         .transform(features.amount_outlier, rules)
         .transform(features.row_features, rules)
         .transform(review_score, rules)

@@ -35,6 +35,6 @@ def refresh_dashboard(queue: DataFrame, selections: DataFrame, folder: str) -> d
 
 def serve_requests(gold: GoldObjects, report_requests: DataFrame, folder: str) -> DataFrame:
     """Deliver the rows of each accepted request to ``responses``, and return every outcome."""
-    judged = materialize(requests.judge_requests(report_requests))
+    judged = requests.judge_requests(report_requests)
     delivered = _publish(folder, "responses", requests.deliver_requests(gold, judged))
     return requests.request_log(gold, judged, delivered)

@@ -20,33 +20,36 @@ _CARRIED_INTO_ROWS = ("upload_id", "object_key", "source_file_name", "run_id", *
 _INCOMPLETE = "The file changed or vanished while it was being loaded."
 
 
-def load_files(
+def load_files(landing: Landing, warehouse: Warehouse, uploads: DataFrame) -> None:
+    """Load and commit those of some well-formed uploads that aren't committed yet."""
+    due = audit.unloaded_rows(uploads, warehouse.file_audit.read(), LOAD)
+    if not due.isEmpty():
+        warehouse.file_audit.append(_store_rows(landing, warehouse, due))
+
+
+def _store_rows(
     landing: Landing, warehouse: Warehouse, uploads: DataFrame, drop_copies: bool = False
-) -> None:
-    """Load those of some well-formed uploads that aren't committed yet.
+) -> DataFrame:
+    """Store uploads in place of what a stopped run left of them; return the records that commit.
 
-    Rows that a stopped run left of a load are replaced. ``drop_copies`` stores each distinct row of
-    a file once; otherwise every line is kept, and fewer rows than lines fail the load.
+    ``drop_copies`` stores each distinct row of a file once. Otherwise every line is kept, and fewer
+    rows than lines fail the load.
     """
-    due = audit.unloaded_rows(uploads, warehouse.file_audit.read(), LOAD)
-    if due.isEmpty():
-        return
-    opening = audit.file_records(due, RUNNING, source_row_count=F.col("data_line_count"))
+    opening = audit.file_records(uploads, RUNNING, source_row_count=F.col("data_line_count"))
     running = warehouse.file_audit.append(opening)
     with recording_failure(warehouse.file_audit, running):
-        rows = files.read_landing_csv(landing, due.select(*_CARRIED_INTO_ROWS))
+        rows = files.read_landing_csv(landing, uploads.select(*_CARRIED_INTO_ROWS))
         if drop_copies:
             rows = quality.distinct_source_rows(rows)
         stored = warehouse.bronze.replace(files.stamp_lineage(rows))
 
     is_complete = or_zero("row_count") >= (1 if drop_copies else F.col("source_row_count"))
-    closing = audit.close_records(
+    return audit.close_records(
         running.join(stored, list(LOAD), "left"),
         F.when(is_complete, SUCCESS).otherwise(FAILED),
         bronze_row_count=F.col("row_count"),
         error_message=F.when(~is_complete, _INCOMPLETE),
     )
-    warehouse.file_audit.append(closing)
 
 
 def _checked_files(landing: Landing) -> DataFrame:
@@ -98,16 +101,18 @@ def load_bronze_by_name(landing: Landing, warehouse: Warehouse) -> DataFrame:
     flagged = files.flag_processed_names(_checked_files(landing), warehouse.file_audit.read())
     judged = materialize(files.judge_by_name(materialize(flagged)))
     outcome = F.col("outcome")
-    audit_rejections(warehouse, _as_failures(judged.where(outcome == FAILED)))
-    load_files(landing, warehouse, judged.where(outcome == ACCEPTED), drop_copies=True)
+    failures = _as_failures(judged.where(outcome == FAILED))
+    audit_rejections(warehouse, failures)
+    closing = _store_rows(landing, warehouse, judged.where(outcome == ACCEPTED), drop_copies=True)
 
-    # All offered names are brought up to date, which also repairs a run that stopped just here.
-    records = warehouse.file_audit.read().join(judged, "source_file_name", "left_semi")
+    # The commit comes last, because a rerun skips a committed name and would never record it.
+    records = closing.unionByName(audit.decision_records(failures), allowMissingColumns=True)
     warehouse.current_audit.replace(audit.apply_records(warehouse.current_audit.read(), records))
-
-    counts = ["source_row_count", "bronze_row_count"]
-    loaded = audit.successes(records).select(*LOAD, *counts, F.lit(ACCEPTED).alias("outcome"))
-    status = F.when(F.col("bronze_row_count") > 0, SUCCESS).when(outcome == SKIPPED, SKIPPED)
-    return judged.join(loaded, [*LOAD, "outcome"], "left").select(
-        "upload_id", "source_file_name", status.otherwise(FAILED).alias("status"), *counts
+    closed = warehouse.file_audit.append(closing).withColumn("outcome", F.lit(ACCEPTED))
+    return judged.join(closed, ["source_file_name", "outcome"], "left").select(
+        "upload_id",
+        "source_file_name",
+        F.coalesce("status", "outcome").alias("status"),
+        "source_row_count",
+        "bronze_row_count",
     )

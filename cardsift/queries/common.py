@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.operators import audit, gold, quality, scoring
 from cardsift.plans.gate import History
 from cardsift.schemas import BATCH
+from cardsift.session import tuned
 from cardsift.sources.inputs import read_input
 from cardsift.sources.landing import UploadTable
 from cardsift.sources.scratch import scratch_folder
@@ -19,6 +20,11 @@ BUCKET_URI = "s3://intake.example"
 WATCHED_SINCE = datetime(2026, 8, 3, tzinfo=UTC)
 
 
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table, read by a session that has the library's preferred settings."""
+    return read_input(tuned(spark), folder, name)
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse in the cluster's shared folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -26,19 +32,19 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 def uploads(spark: SparkSession, folder: str) -> UploadTable:
     """The uploaded files."""
-    return UploadTable(read_input(spark, folder, "landing_files"), BUCKET_URI)
+    return UploadTable(table(spark, folder, "landing_files"), BUCKET_URI)
 
 
 def history(spark: SparkSession, folder: str) -> History:
     """What was seen and loaded before."""
-    seen, file_audit = (read_input(spark, folder, name) for name in ("seen_files", "file_audit"))
+    seen, file_audit = (table(spark, folder, name) for name in ("seen_files", "file_audit"))
     return History(seen, file_audit, WATCHED_SINCE)
 
 
 def committed(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze rows of loads that succeeded."""
-    bronze = read_input(spark, folder, "bronze_transactions")
-    return audit.committed_rows(bronze, read_input(spark, folder, "file_audit"))
+    bronze = table(spark, folder, "bronze_transactions")
+    return audit.committed_rows(bronze, table(spark, folder, "file_audit"))
 
 
 def valid(spark: SparkSession, folder: str) -> DataFrame:

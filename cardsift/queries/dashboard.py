@@ -8,18 +8,22 @@ from cardsift.operators import dashboard
 from cardsift.plans.analysts import refresh_dashboard
 from cardsift.queries import common
 from cardsift.sources.exports import QueueExport
-from cardsift.sources.inputs import read_input
 from cardsift.sources.scratch import scratch_folder
 
 
 def _selections(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "queue_filters")
+    return common.table(spark, folder, "queue_filters")
 
 
 def _totals(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.selection_totals(filter_queue(spark, folder))
 
 
+def normalize_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole queue in the columns and types that the dashboard works with."""
+    return dashboard.normalize_queue(common.queue(spark, folder))
+
+
 def filter_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The queue rows that meet each selection's categories, dates, amounts and ID search."""
     return dashboard.filter_queue(common.queue(spark, folder), _selections(spark, folder))

@@ -11,7 +11,6 @@ from cardsift.operators.ordering import number_rows
 from cardsift.plans import bronze, gate, loader_reports
 from cardsift.plans.landing import process_landing
 from cardsift.queries import common
-from cardsift.sources.inputs import read_input
 from cardsift.sources.landing import UploadTable
 
 
@@ -27,7 +26,7 @@ def _source_rows(landing: UploadTable, *upload_columns: str) -> DataFrame:
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landing files that wait to be handled, numbered oldest first, with their batch IDs."""
     listing = common.uploads(spark, folder).listing()
-    seen = read_input(spark, folder, "seen_files")
+    seen = common.table(spark, folder, "seen_files")
     shown = ["object_key", "etag", "modified_ts", "source_file_name", "batch_id"]
     pending = files.pending_files(listing, seen, common.WATCHED_SINCE).select("upload_id", *shown)
     numbered = number_rows(pending, files.OLDEST_FIRST, "queue_position")
@@ -52,10 +51,22 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return files.file_manifest(_source_rows(common.uploads(spark, folder), "upload_id", "object_key"))
 
 
+def known_etag_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """The content hash behind each ETag that has reached Bronze."""
+    return files.known_etag_hashes(common.table(spark, folder, "file_audit"))
+
+
+def flag_processed_names(spark: SparkSession, folder: str) -> DataFrame:
+    """For each landing file, whether one of that name has been loaded before."""
+    offered = files.landing_files(common.uploads(spark, folder).listing())
+    flagged = files.flag_processed_names(offered, common.table(spark, folder, "file_audit"))
+    return flagged.select("upload_id", "source_file_name", "is_processed")
+
+
 def flag_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each upload's fingerprint, and whether its ETag or content has reached Bronze already."""
     inspected = _inspected_files(common.uploads(spark, folder))
-    flagged = files.flag_duplicate_files(inspected, read_input(spark, folder, "file_audit"))
+    flagged = files.flag_duplicate_files(inspected, common.table(spark, folder, "file_audit"))
     return flagged.select("upload_id", "content_sha256", "known_sha256", "matched_by", "is_duplicate")
 
 
@@ -86,33 +97,39 @@ def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_load_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Load each new file name once, without identical rows, and return what became of each upload."""
     warehouse = common.scratch_warehouse(spark)
-    warehouse.file_audit.append(read_input(spark, folder, "file_audit"))
+    earlier = warehouse.file_audit.append(common.table(spark, folder, "file_audit"))
+    warehouse.current_audit.replace(audit.current_audit(earlier))
     return bronze.load_bronze_by_name(common.uploads(spark, folder), warehouse)
 
 
 def bronze_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Resume loading on a copy of the existing Bronze and audit; return what befell each load."""
     warehouse = common.scratch_warehouse(spark)
-    warehouse.bronze.replace(read_input(spark, folder, "bronze_transactions"))
-    warehouse.file_audit.append(read_input(spark, folder, "file_audit"))
+    warehouse.bronze.replace(common.table(spark, folder, "bronze_transactions"))
+    warehouse.file_audit.append(common.table(spark, folder, "file_audit"))
     return bronze.load_bronze(common.uploads(spark, folder), warehouse)
 
 
 def bronze_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each Bronze load against the file audit: PASS, FAIL or UNCOMMITTED."""
-    stored = read_input(spark, folder, "bronze_transactions")
-    return checks.reconcile_bronze(stored, read_input(spark, folder, "file_audit"))
+    stored = common.table(spark, folder, "bronze_transactions")
+    return checks.reconcile_bronze(stored, common.table(spark, folder, "file_audit"))
+
+
+def current_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The last attempt to load each file name."""
+    return audit.current_audit(common.table(spark, folder, "file_audit")).drop("event_id")
 
 
 def audit_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current audit row of each file name, after the loaders' reports are merged in."""
     warehouse = common.scratch_warehouse(spark)
-    warehouse.current_audit.replace(audit.current_audit(read_input(spark, folder, "file_audit")))
-    events = read_input(spark, folder, "load_events")
+    warehouse.current_audit.replace(audit.current_audit(common.table(spark, folder, "file_audit")))
+    events = common.table(spark, folder, "load_events")
     return loader_reports.upsert_audit(warehouse, events).drop("event_id")
 
 
 def route_finished_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The archive or reject destination of each loader run that has ended for good."""
-    events = read_input(spark, folder, "load_events")
+    events = common.table(spark, folder, "load_events")
     return loader_reports.route_runs(common.scratch_warehouse(spark), events)

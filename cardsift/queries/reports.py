@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import gold, reports
-from cardsift.operators.questions import SUGGESTED_QUESTIONS, answer_questions
+from cardsift.operators.questions import EXAMPLE_QUESTIONS, answer_questions
 from cardsift.plans.analysts import serve_requests
 from cardsift.queries import common
 from cardsift.sources.exports import ReportExport
-from cardsift.sources.inputs import read_input
 from cardsift.sources.scratch import materialize, scratch_folder
 
 
@@ -66,6 +65,11 @@ def recent_days(spark: SparkSession, folder: str) -> DataFrame:
     return reports.recent_days(gold.daily_summary(common.totals(spark, folder)))
 
 
+def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest transaction date that Gold covers."""
+    return reports.data_freshness(gold.daily_summary(common.totals(spark, folder)))
+
+
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the daily performance report for download, and return the lines of its file."""
     export = ReportExport(spark, scratch_folder(spark, "export"))
@@ -75,12 +79,12 @@ def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_query(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the reads in ``report_requests``, and return each one's outcome and row counts."""
-    requests = read_input(spark, folder, "report_requests")
+    requests = common.table(spark, folder, "report_requests")
     return serve_requests(_gold_objects(spark, folder), requests, scratch_folder(spark, "requests"))
 
 
 def answer_analyst_question(
-    spark: SparkSession, folder: str, questions: Sequence[str] = SUGGESTED_QUESTIONS
+    spark: SparkSession, folder: str, questions: Sequence[str] = EXAMPLE_QUESTIONS
 ) -> DataFrame:
     """The Gold rows that answer each plain-language question, or the reason for refusing it."""
     return answer_questions(_gold_objects(spark, folder), questions)

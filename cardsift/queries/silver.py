@@ -11,8 +11,7 @@ from cardsift.operators.batch_scope import BatchScope
 from cardsift.operators.sizing import fill_cores
 from cardsift.plans.silver import build_silver
 from cardsift.queries import common
-from cardsift.schemas import ARRIVAL, BATCH, FEATURES, VALIDATION
-from cardsift.sources.inputs import read_input
+from cardsift.schemas import ARRIVAL, BATCH, BRONZE, FEATURES, VALIDATION
 
 _KEY = (*BATCH, "transaction_id")
 
@@ -23,9 +22,14 @@ def _with_feature(
     return scoring.over_valid_batches(common.committed(spark, folder), feature)
 
 
+def committed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze as readers should see it: without the rows of loads that never succeeded."""
+    return common.committed(spark, folder).select(BRONZE.names)
+
+
 def record_identity(spark: SparkSession, folder: str) -> DataFrame:
     """The content hash and transaction ID of every Bronze row, committed or not."""
-    identified = quality.record_identity(fill_cores(read_input(spark, folder, "bronze_transactions")))
+    identified = quality.record_identity(fill_cores(common.table(spark, folder, "bronze_transactions")))
     return identified.select(*BATCH, "record_hash", "transaction_id")
 
 
@@ -35,6 +39,13 @@ def dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select(*_KEY, *ARRIVAL, "copy_count")
 
 
+def validation_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation flags, status and reasons of every distinct committed row."""
+    kept = quality.dedupe_records(fill_cores(common.committed(spark, folder)))
+    judged = quality.validation_verdict(quality.validation_flags(kept))
+    return judged.select(*_KEY, *VALIDATION.names)
+
+
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the invalid rows in a rejects table, and return them with their reasons."""
     rejects = common.scratch_warehouse(spark).rejects
@@ -79,6 +90,11 @@ def rapid_repeat(spark: SparkSession, folder: str) -> DataFrame:
     return _with_feature(spark, folder, features.rapid_repeat).select(*_KEY, "rapid_repeat_flag")
 
 
+def pattern_key(spark: SparkSession, folder: str) -> DataFrame:
+    """A key for each transaction's pattern, by which analysts can find those that share it."""
+    return features.pattern_key(common.valid(spark, folder)).select(*_KEY, "pattern_key")
+
+
 def repeated_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """How often each transaction's pattern occurred in its batch in the last five minutes."""
     counted = _with_feature(spark, folder, features.repeated_pattern)
@@ -100,7 +116,7 @@ def silver_transform(spark: SparkSession, folder: str) -> DataFrame:
 def silver_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Build Silver for the batches that never finished, and return where their rows went."""
     warehouse = common.scratch_warehouse(spark)
-    warehouse.batch_audit.append(read_input(spark, folder, "batch_audit"))
+    warehouse.batch_audit.append(common.table(spark, folder, "batch_audit"))
     records = audit.by_batch(build_silver(warehouse, common.committed(spark, folder)))
     removed = ["duplicate_rows_removed", "invalid_rows_removed"]
     return records.select(*BATCH, "status", "bronze_row_count", *removed, "silver_row_count")
@@ -110,12 +126,12 @@ def silver_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Store Silver, then check each stored batch against its audit claim and for damaged rows."""
     silver = common.scratch_warehouse(spark).silver
     silver.replace(scoring.silver_transactions(common.committed(spark, folder)))
-    return checks.reconcile_silver(silver.read(), read_input(spark, folder, "batch_audit"))
+    return checks.reconcile_silver(silver.read(), common.table(spark, folder, "batch_audit"))
 
 
 def audit_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every attempt to build each Silver batch, ranked newest first."""
-    return audit.audit_history(read_input(spark, folder, "batch_audit"))
+    return audit.audit_history(common.table(spark, folder, "batch_audit"))
 
 
 def priority_by_label(spark: SparkSession, folder: str) -> DataFrame:

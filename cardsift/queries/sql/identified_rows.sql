@@ -12,26 +12,25 @@ WITH usable AS (
         *,
         list_transform(
             [time] || list_value(*COLUMNS('^v\d+$')) || [amount],
-            lambda x, place:
-                '"' || CASE place WHEN 1 THEN 'Time' WHEN 30 THEN 'Amount' ELSE 'V' || (place - 1) END
-                || '":' || CASE
-                    WHEN x = 0 OR (abs(x) >= 0.001 AND abs(x) < 1e7) THEN x::VARCHAR
-                    ELSE regexp_replace(
-                        regexp_replace(
-                            trim(regexp_replace(x::VARCHAR, 'e.*|[-.]', '', 'g'), '0'),
-                            '^(.)$', '\10'
-                        ),
-                        '^(.)', if(x < 0, '-\1.', '\1.')
-                    ) || 'E' || CASE
-                        WHEN x::VARCHAR LIKE '%e%' THEN split_part(x::VARCHAR, 'e', 2)::INT
-                        WHEN abs(x) < 1 THEN -4
-                        ELSE length(split_part(abs(x)::VARCHAR, '.', 1)) - 1 END
-                    END
-        ) || ['"Class":' || class] AS fields
+            lambda x: CASE
+                WHEN x = 0 OR (abs(x) >= 0.001 AND abs(x) < 1e7) THEN x::VARCHAR
+                ELSE regexp_replace(
+                    regexp_replace(
+                        trim(regexp_replace(x::VARCHAR, 'e.*|[-.]', '', 'g'), '0'), '^(.)$', '\10'
+                    ),
+                    '^(.)', if(x < 0, '-\1.', '\1.')
+                ) || 'E' || CASE
+                    WHEN x::VARCHAR LIKE '%e%' THEN split_part(x::VARCHAR, 'e', 2)::INT
+                    WHEN abs(x) < 1 THEN -4
+                    ELSE length(split_part(abs(x)::VARCHAR, '.', 1)) - 1 END
+                END
+        ) || [class::VARCHAR] AS texts,
+        ['Time'] || list_transform(range(1, 29), lambda n: 'V' || n) || ['Amount', 'Class'] AS keys,
+        list_transform(keys, lambda key, place: '"' || key || '":' || texts[place]) AS fields
     FROM usable
 )
 SELECT
-    * EXCLUDE (fields),
+    * EXCLUDE (keys, fields),
     list_count(fields) < 31 AS has_nulls,
     sha256('{' || coalesce(list_aggregate(fields, 'string_agg', ','), '') || '}') AS record_hash,
     'txn_' || record_hash AS transaction_id

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators.audit import committed_rows
+from cardsift.operators.sizing import fill_cores
 from cardsift.queries import common
 from cardsift.schemas import UPLOAD
-from cardsift.sources.inputs import read_input, stream_input
+from cardsift.sources.inputs import stream_input
 from cardsift.statuses import ACCEPTED, DUPLICATE_CONTENT
 from cardsift.streaming.failures import FailureAlerts
 from cardsift.streaming.ingest import ContentDedupe, ingest_uploads
@@ -16,8 +17,9 @@ from cardsift.streaming.transactions import GoldRefresh, PatternAlerts, RecordDe
 
 
 def _committed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    bronze = stream_input(spark, folder, "bronze_transactions")
-    return committed_rows(bronze, read_input(spark, folder, "file_audit"))
+    stream = stream_input(spark, folder, "bronze_transactions")
+    bronze = fill_cores(stream, read_from=common.table(spark, folder, "bronze_transactions"))
+    return committed_rows(bronze, common.table(spark, folder, "file_audit"))
 
 
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +35,7 @@ def stream_content_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Let each file content through once; return how often each came, passed and was rejected."""
     job = ContentDedupe(common.scratch_warehouse(spark))
     uploads = stream_input(spark, folder, "landing_files")
-    job.start(uploads, common.BUCKET_URI, read_input(spark, folder, "file_audit")).awaitTermination()
+    job.start(uploads, common.BUCKET_URI, common.table(spark, folder, "file_audit")).awaitTermination()
     return job.audit.read().groupBy("content_sha256").agg(
         F.count("*").alias("upload_count"),
         F.count_if(F.col("status") == ACCEPTED).alias("accepted_count"),

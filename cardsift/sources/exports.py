@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardsift.operators.dashboard import SHOWN_COLUMNS, normalize_queue
 from cardsift.operators.ordering import Order, number_in_pieces
 from cardsift.operators.reports import MAX_REPORT_ROWS, review_order
+from cardsift.operators.sizing import shuffle_partitions
 from cardsift.schemas import DOUBLE, INT, MONEY, STRING, WALL_CLOCK, schema
 from cardsift.sources.filesystem import escape_glob
 from cardsift.sources.scratch import materialize
@@ -76,7 +77,7 @@ class QueueExport(_Export):
         # A distributed sort reads its input twice: once to sample it and once to sort it.
         rows = materialize(normalize_queue(queue))
         order = review_order(rows)
-        if int(self.spark.conf.get("spark.sql.shuffle.partitions")) <= _MAX_FILES:
+        if shuffle_partitions(rows) <= _MAX_FILES:
             ordered = rows.orderBy(order)
         else:
             ordered = rows.repartitionByRange(_MAX_FILES, *order).sortWithinPartitions(order)

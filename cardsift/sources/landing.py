@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import csv_text, object_keys
 from cardsift.operators.sizing import fill_cores
-from cardsift.schemas import SOURCE_CELLS
 from cardsift.sources.filesystem import escape_glob, locate
 from cardsift.sources.scratch import materialize
 
 _FILE_METADATA = "path string, modificationTime timestamp, length bigint, content binary"
+_NO_SEPARATOR = "\x1f\x1e\x1d"
 
 
 class Landing(Protocol):
@@ -31,8 +31,8 @@ class Landing(Protocol):
     def inspect(self, uploads: DataFrame) -> DataFrame:
         """Add ``content_sha256``, ``header`` and ``data_line_count`` to some listed uploads."""
 
-    def cells(self, uploads: DataFrame) -> DataFrame:
-        """One row per data line of some listed uploads: their columns and 31 text cells."""
+    def data_lines(self, uploads: DataFrame) -> DataFrame:
+        """One row per data line of some listed uploads: their columns and the ``line``."""
 
 
 def describe_uploads(objects: DataFrame, bucket_uri: str) -> DataFrame:
@@ -68,18 +68,14 @@ class UploadTable:
         """``inspect`` for the whole listing, in one scan and without a join."""
         return describe_uploads(_content_facts(self._uploads), self._bucket_uri)
 
-    def cells(self, uploads: DataFrame) -> DataFrame:
+    def data_lines(self, uploads: DataFrame) -> DataFrame:
         text = csv_text.without_byte_order_mark(F.col("content"))
-        data_lines = (
+        lines = (
             uploads.join(self._uploads.select("upload_id", "content"), "upload_id")
             .select(*uploads.columns, F.posexplode(csv_text.lines(text)).alias("place", "line"))
-            .where(F.col("place") > 0)
-        )
-        parsed = F.from_csv("line", SOURCE_CELLS.simpleString(), csv_text.CSV_DIALECT)
-        # A generator parses each line once, however many of its cells are used afterwards.
-        return fill_cores(data_lines, read_from=self._uploads).select(
-            *uploads.columns, F.inline(F.array(parsed))
+            .where("place > 0")
         )
+        return fill_cores(lines.drop("place"), read_from=self._uploads)
 
 
 def _content_facts(uploads: DataFrame) -> DataFrame:
@@ -139,12 +135,13 @@ class LandingFolder:
         read = uploads.repartition(tasks).withColumn("facts", _file_facts(F.col("source_s3_uri")))
         return read.select(*uploads.columns, "facts.*")
 
-    def cells(self, uploads: DataFrame) -> DataFrame:
+    def data_lines(self, uploads: DataFrame) -> DataFrame:
         unchanged = materialize(uploads.join(self.listing(), "upload_id", "left_semi"))
         # Spark's reader takes its files as a list. Only names pass through here, never content.
         paths = [escape_glob(row[0]) for row in unchanged.select("source_s3_uri").collect()]
-        reader = self._spark.read.schema(SOURCE_CELLS).options(**csv_text.CSV_DIALECT)
-        rows = reader.csv(paths, header=True)
+        # Unlike the text reader, the CSV reader drops each file's header, however it is split.
+        reader = self._spark.read.schema("line string")
+        rows = reader.csv(paths, header=True, sep=_NO_SEPARATOR, quote="")
         keyed = rows.select(self._key(F.col("_metadata.file_path")).alias("object_key"), "*")
         return unchanged.join(keyed, "object_key")
 

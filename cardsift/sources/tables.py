@@ -21,8 +21,10 @@ from cardsift.sources.filesystem import escape_glob, matching_paths
 
 def conform(rows: DataFrame, target: StructType) -> DataFrame:
     """Exactly the target's columns, by name, in its order and with its types."""
+    types = dict(rows.dtypes)
+    wanted = {field.name: field.dataType.simpleString() for field in target}
     return rows.selectExpr(
-        *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in target]
+        *[c if types.get(c) == kind else f"CAST({c} AS {kind}) AS {c}" for c, kind in wanted.items()]
     )
 
 

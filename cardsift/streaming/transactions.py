@@ -34,10 +34,6 @@ class _Deliveries:
         return self._table.read(only).drop("delivery")
 
 
-def _valid_transactions(committed: DataFrame) -> DataFrame:
-    return quality.standardize(quality.record_identity(quality.valid_rows(committed)))
-
-
 class RecordDedupe:
     """Passes each valid transaction on once, however often and in whichever files it is sent."""
 
@@ -54,7 +50,7 @@ class RecordDedupe:
         This aggregates where ``dropDuplicates`` would do, because only an aggregation collapses a
         flood of copies before the shuffle. In a stream, the current time is that of the delivery.
         """
-        timed = features.event_time(_valid_transactions(committed), self._rules)
+        timed = features.event_time(quality.valid_with_copies(committed), self._rules)
         first_sightings = (
             timed.withColumn("delivered_at", F.current_timestamp())
             .groupBy(*self._COLUMNS)
@@ -84,7 +80,7 @@ class PatternAlerts:
 
     def start(self, committed: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
         """The memory is a table rather than keyed state, where one flood would be one huge value."""
-        rows = _valid_transactions(committed).select(*self._SEEN)
+        rows = quality.valid_with_copies(committed).select(*self._SEEN)
         return start_stream(rows, self._handle, self._checkpoint, poll_seconds)
 
     def read(self) -> DataFrame:

@@ -24,10 +24,16 @@ def defined_result(folder: str, name: str, **sources: str) -> pa.Table:
         return connection.sql(sql_definition(name, **sources)).to_arrow_table()
 
 
+def _sortable(value: object) -> tuple:
+    if value is None:
+        return (0,)
+    return (1,) if isinstance(value, float) and math.isnan(value) else (2, value)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def key(row: tuple) -> list[tuple]:
-        exact = [(value is None, value) for value, is_float in zip(row, floats) if not is_float]
-        rough = [(value is None, value) for value, is_float in zip(row, floats) if is_float]
+        exact = [_sortable(value) for value, is_float in zip(row, floats) if not is_float]
+        rough = [_sortable(value) for value, is_float in zip(row, floats) if is_float]
         return exact + rough
 
     floats = [pa.types.is_floating(field.type) for field in table.schema]
@@ -36,7 +42,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
 
 
