@@ -8,7 +8,6 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,24 +93,6 @@ def label_model_benchmark(scored: DataFrame, test_from: date) -> DataFrame:
     return later.select("transaction_id", "class", "review_score", model_score.alias("model_score"))
 
 
-def feature_clusters(distinct: DataFrame, k: int = 8, starts: int = 2) -> DataFrame:
-    """Behaviour segments by k-means on the features, with each row's distance from its centre."""
-    rows = materialize(distinct.select("transaction_id", "class", *FEATURES))
-    points = rows.withColumn("features", _vector(FEATURES))
-    if rows.isEmpty():
-        return rows.selectExpr("transaction_id", "class", "0 AS cluster_id", "0D AS squared_distance")
-    fits = [KMeans(k=k, seed=seed, predictionCol="cluster_id").fit(points) for seed in range(starts)]
-    members = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
-
-    # The last assignment moves some rows, so the centres are taken again from the final members.
-    mean = F.expr(f"array({', '.join(f'avg({name})' for name in FEATURES)})")
-    at_most_k_centres = members.groupBy("cluster_id").agg(mean.alias("centre"))
-    squares = " + ".join(f"pow({name} - centre[{n}], 2)" for n, name in enumerate(FEATURES))
-    return members.join(F.broadcast(at_most_k_centres), "cluster_id").selectExpr(
-        "transaction_id", "class", "cluster_id", f"{squares} AS squared_distance"
-    )
-
-
 def feature_outlier_distance(distinct: DataFrame) -> DataFrame:
     """Each transaction's squared Mahalanobis distance; null for all if features are dependent."""
     rows = materialize(distinct.select("transaction_id", *FEATURES))

@@ -51,12 +51,12 @@ class GoldRead:
     """
 
     gold_object: str
-    columns: Sequence[str] = ()
+    columns: Sequence[str] = field(default_factory=list)
     filters: Mapping[str, str | None] = field(default_factory=dict)
     above: Decimal | None = None
     below: Decimal | None = None
-    total_by: Sequence[str] = ()
-    order_by: Sequence[str] = ()
+    total_by: Sequence[str] = field(default_factory=list)
+    order_by: Sequence[str] = field(default_factory=list)
     limit: int | None = None
 
 

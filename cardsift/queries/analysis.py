@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.operators import evaluation, features, models, repeats, resends, scoring, sketches
+from cardsift.operators import (
+    clustering,
+    evaluation,
+    features,
+    models,
+    repeats,
+    resends,
+    scoring,
+    sketches,
+)
 from cardsift.queries import common
 from cardsift.schemas import FEATURES
 
@@ -102,7 +111,7 @@ def feature_outlier_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Eight behaviour segments, in place of the customer and merchant keys that the data lacks."""
-    return models.feature_clusters(common.distinct(spark, folder))
+    return clustering.feature_clusters(common.distinct(spark, folder))
 
 
 def fit_rule_weights(spark: SparkSession, folder: str) -> DataFrame:

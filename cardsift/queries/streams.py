@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsift.operators.audit import committed_rows
 from cardsift.operators.sizing import fill_cores
 from cardsift.queries import common
 from cardsift.schemas import UPLOAD
 from cardsift.sources.inputs import stream_input
-from cardsift.statuses import ACCEPTED, DUPLICATE_CONTENT
 from cardsift.streaming.failures import FailureAlerts
 from cardsift.streaming.ingest import ContentDedupe, ingest_uploads
 from cardsift.streaming.transactions import GoldRefresh, PatternAlerts, RecordDedupe
@@ -36,11 +34,7 @@ def stream_content_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     job = ContentDedupe(common.scratch_warehouse(spark))
     uploads = stream_input(spark, folder, "landing_files")
     job.start(uploads, common.BUCKET_URI, common.table(spark, folder, "file_audit")).awaitTermination()
-    return job.audit.read().groupBy("content_sha256").agg(
-        F.count("*").alias("upload_count"),
-        F.count_if(F.col("status") == ACCEPTED).alias("accepted_count"),
-        F.count_if(F.col("status") == DUPLICATE_CONTENT).alias("duplicate_count"),
-    )
+    return job.tally()
 
 
 def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,7 +99,13 @@ class LandingFolder:
     are hidden.
     """
 
-    def __init__(self, spark: SparkSession, path: str, arrived: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        arrived: DataFrame | None = None,
+        chunk_bytes: int = 8 << 20,
+    ):
         """``arrived`` narrows the listing to the files of one delivery of ``watch``."""
         _, location = locate(spark, path)
         if f"{location.getName()}/" != object_keys.LANDING:
@@ -109,6 +115,7 @@ class LandingFolder:
         self._bucket_uri = location.getParent().toString().rstrip("/")
         self._bucket_path = location.getParent().toUri().getPath().rstrip("/") + "/"
         self._arrived = arrived
+        self._chunk_bytes = chunk_bytes
 
     def watch(self, files_per_trigger: int | None = None) -> DataFrame:
         """A stream of the metadata of arriving files, oldest first."""
@@ -132,7 +139,8 @@ class LandingFolder:
 
     def inspect(self, uploads: DataFrame) -> DataFrame:
         tasks = 4 * self._spark.sparkContext.defaultParallelism
-        read = uploads.repartition(tasks).withColumn("facts", _file_facts(F.col("source_s3_uri")))
+        facts = _file_facts(F.col("source_s3_uri"), self._chunk_bytes)
+        read = uploads.repartition(tasks).withColumn("facts", facts)
         return read.select(*uploads.columns, "facts.*")
 
     def data_lines(self, uploads: DataFrame) -> DataFrame:
@@ -166,7 +174,7 @@ class LandingFolder:
         return F.substr(path, F.lit(len(self._bucket_path) + 1))
 
 
-def _file_facts(uri: Column, chunk_bytes: int = 8 << 20) -> Column:
+def _file_facts(uri: Column, chunk_bytes: int) -> Column:
     """Hash a file and count its lines on an executor, a chunk at a time, whatever its size."""
     # What Spark's CSV reader trims from a line before it decides that the line is blank.
     blank = bytes(range(33))

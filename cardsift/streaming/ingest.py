@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.operators import audit, files
@@ -13,7 +14,7 @@ from cardsift.sources.landing import LandingFolder, UploadTable
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import LogTable
 from cardsift.sources.warehouse import Warehouse
-from cardsift.statuses import ACCEPTED
+from cardsift.statuses import ACCEPTED, DUPLICATE_CONTENT
 from cardsift.streaming.runner import start_stream
 
 
@@ -79,3 +80,11 @@ class ContentDedupe:
         inspected = files.landing_files(UploadTable(uploads, bucket_uri).inspect_all())
         considered = files.check_file_schemas(inspected).where(files.is_well_formed())
         return start_stream(considered, handle, self._checkpoint, poll_seconds)
+
+    def tally(self) -> DataFrame:
+        """Per content: how often it was uploaded, let through and rejected."""
+        return self.audit.read().groupBy("content_sha256").agg(
+            F.count("*").alias("upload_count"),
+            F.count_if(F.col("status") == ACCEPTED).alias("accepted_count"),
+            F.count_if(F.col("status") == DUPLICATE_CONTENT).alias("duplicate_count"),
+        )

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.sources.scratch import scratch_scope
 
+Handler = Callable[[DataFrame, int], object]
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_stream(
     rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Handler,
     checkpoint: str,
     poll_seconds: int | None = None,
     output_mode: str = "append",
@@ -27,17 +30,18 @@ def start_stream(
     what is there. Spark repeats an interrupted delivery under the same number, so ``handle`` must be
     safe to repeat.
     """
-
-    def handle_and_tidy_up(delivered: DataFrame, delivery: int) -> None:
-        with scratch_scope(rows.sparkSession):
-            handle(delivered, delivery)
-
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy_up)
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(partial(handle_delivery, handle))
     with _state_on_disk(rows.sparkSession):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def handle_delivery(handle: Handler, rows: DataFrame, delivery: int) -> None:
+    """Handle one delivery and remove the intermediate results that it took."""
+    with scratch_scope(rows.sparkSession):
+        handle(rows, delivery)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Unless the session chose a state store, use RocksDB.

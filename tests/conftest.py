@@ -44,7 +44,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(name, str(value))
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
