@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift.functions.categories import each_of
 from cardsift.functions.object_keys import moved_uri, routed_uri
 from cardsift.operators.ordering import count_smaller
-from cardsift.operators.sizing import is_broadcastable
 from cardsift.schemas import BATCH_AUDIT, CURRENT_AUDIT, FILE_AUDIT, LOAD
+from cardsift.skew import is_broadcastable, join_lookup
 from cardsift.sources.scratch import materialize
 from cardsift.statuses import (
     BRONZE_TARGET,
@@ -27,8 +26,6 @@ MAX_ERROR_LENGTH = 4_000
 # A run is tried once and retried twice.
 MAX_ATTEMPTS = 3
 
-_STREAM_SALTS = 32
-
 
 def successes(audit: DataFrame) -> DataFrame:
     """The SUCCESS records. No later record takes a success back."""
@@ -43,22 +40,17 @@ def by_batch(audit: DataFrame) -> DataFrame:
 def committed_rows(bronze: DataFrame, file_audit: DataFrame) -> DataFrame:
     """The Bronze rows whose load has a SUCCESS record. Rows of unfinished loads stay invisible."""
     committed = successes(file_audit).select(*LOAD)
-    if is_broadcastable(committed):
-        return bronze.join(committed, list(LOAD), "left_semi")
-    if bronze.isStreaming:
-        # Stateful streams run without adaptive joins, so a huge load is salted over several tasks.
-        salted = bronze.withColumn("salt", F.spark_partition_id() % _STREAM_SALTS)
-        copies = committed.withColumn("salt", each_of(range(_STREAM_SALTS)))
-        return salted.join(copies, [*LOAD, "salt"], "left_semi").drop("salt")
-    # The audit grows with Bronze, but unfinished loads stay few. Excluding those lets Spark
-    # broadcast a short list, where it would otherwise shuffle all of Bronze.
-    unfinished = materialize(unloaded_rows(bronze.select(*LOAD).distinct(), file_audit, LOAD))
-    return bronze.join(unfinished, list(LOAD), "left_anti")
+    if bronze.isStreaming or is_broadcastable(committed):
+        return join_lookup(bronze, committed, LOAD, "left_semi")
+    # The audit grows with Bronze, but unfinished loads stay few. Excluding those takes the broadcast
+    # of a short list, where including the others would shuffle all of Bronze.
+    unfinished = bronze.select(*LOAD).distinct().join(committed.distinct(), list(LOAD), "left_anti")
+    return join_lookup(bronze, materialize(unfinished), LOAD, "left_anti")
 
 
 def unloaded_rows(rows: DataFrame, audit: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key has no SUCCESS record yet, and whose work is therefore still due."""
-    return rows.join(successes(audit).select(*key), list(key), "left_anti")
+    return join_lookup(rows, successes(audit), key, "left_anti")
 
 
 def latest_claims(audit: DataFrame, key: Sequence[str], count: str) -> DataFrame:
@@ -129,7 +121,7 @@ def audit_history(batch_audit: DataFrame) -> DataFrame:
     batch = ["batch_id", "source_file_name"]
     aged = batch_audit.withColumn("age", -F.unix_micros("started_ts"))
     newer = count_smaller(aged, batch, "age", band=F.floor(F.col("age") / 3_600_000_000))
-    return aged.join(newer, [*batch, "age"]).select(
+    return join_lookup(aged, newer, [*batch, "age"]).select(
         *batch,
         (F.col("smaller_count") + 1).alias("recency_rank"),
         "status",

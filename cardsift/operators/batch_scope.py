@@ -18,8 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.operators.ordering import count_smaller, overlapping_blocks
-from cardsift.operators.sizing import fill_cores, max_group_rows, shuffle_partitions, split_by_size
 from cardsift.schemas import BATCH, PATTERN
+from cardsift.skew import (
+    core_count,
+    fill_cores,
+    join_lookup,
+    max_group_rows,
+    shuffle_partitions,
+    split_by_size,
+)
 from cardsift.sources.scratch import materialize
 
 # The order of a batch's transactions. Fractions of a second and arrival order don't count.
@@ -106,8 +113,9 @@ class WholeBatches:
         return rows.withColumn(name, F.lag(_sequence_entry()).over(in_sequence))
 
     def pattern_count(self, rows: DataFrame, seconds: int) -> DataFrame:
+        # A feature leads the key, as it sorts faster than the batch or the amount that many share.
+        by_time = Window.partitionBy(*reversed(PATTERN), *self._by).orderBy("time")
         # Two growing frames cost one step per row; a sliding one is recounted for every second.
-        by_time = Window.partitionBy(*self._by, *PATTERN).orderBy("time")
         until_now = F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, 0))
         too_old = F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, -seconds - 1))
         return rows.withColumn("pattern_count", until_now - too_old)
@@ -116,8 +124,7 @@ class WholeBatches:
 class SlicedBatches:
     """Pre-aggregated lookups and time slices, for batches of any size and skew.
 
-    ``population`` holds the stored transactions that the questions are about. Lookups have one row
-    per key, so where a key is hot Spark's adaptive join splits it without changing the result.
+    ``population`` holds the stored transactions that the questions are about.
     """
 
     def __init__(self, population: DataFrame, by: Sequence[str] = BATCH):
@@ -127,21 +134,21 @@ class SlicedBatches:
     def amount_rank(self, rows: DataFrame) -> DataFrame:
         band = F.floor(F.log1p("amount") * _BANDS_PER_LOG_UNIT)
         ranks = count_smaller(self._population, self._by, "amount", band)
-        return rows.join(ranks, [*self._by, "amount"], "left")
+        return self._look_up(rows, ranks, ["amount"])
 
     def amount_spread(self, rows: DataFrame) -> DataFrame:
         spreads = self._population.groupBy(self._by).agg(*_spread_columns(lambda column: column))
-        return rows.join(spreads, self._by, "left")
+        return self._look_up(rows, materialize(spreads), [])
 
     def previous(self, rows: DataFrame, name: str, alike: Sequence[str] = ()) -> DataFrame:
         """Within a slice this is a plain lag; its first row gets the last row of an earlier one."""
         group = [*self._by, *alike]
-        last_rows = self._sliced(self._population).groupBy(*group, "slice")
+        last_rows = self._sliced(self._population).groupBy("slice", *group)
         slices_in_order = Window.partitionBy(group).orderBy("slice")
         carried = last_rows.agg(F.max(_sequence_entry()).alias("last_row")).select(
             *group, "slice", F.lag("last_row").over(slices_in_order).alias("carried")
         )
-        in_slice = Window.partitionBy(*group, "slice").orderBy(*SEQUENCE)
+        in_slice = Window.partitionBy("slice", *group).orderBy(*SEQUENCE)
         return (
             self._sliced(rows)
             .repartition(shuffle_partitions(rows), *self._by, "slice")
@@ -162,9 +169,12 @@ class SlicedBatches:
             .where(F.col("is_own_block") & (F.col("pattern_count") > 1))
             .select(*pattern, "time", "pattern_count")
         )
-        counted = rows.join(repeats, [*pattern, "time"], "left")
+        counted = self._look_up(rows, repeats, [*PATTERN, "time"])
         return counted.withColumn("pattern_count", F.coalesce("pattern_count", F.lit(1)))
 
+    def _look_up(self, rows: DataFrame, lookup: DataFrame, key: list[str]) -> DataFrame:
+        return join_lookup(rows, lookup, [*self._by, *key], "left", measured_on=self._population)
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         sliced = self._slicer.transform(rows.withColumn("moment", _moment()))
         return sliced.withColumn("slice", F.col("slice").cast("int")).drop("moment")
@@ -173,7 +183,7 @@ class SlicedBatches:
     def _slicer(self) -> Bucketizer:
         """Cuts the sequence into slices of similar size. The sample affects balance only."""
         size = max(self._population.count(), 1)
-        cores = self._population.sparkSession.sparkContext.defaultParallelism
+        cores = core_count(self._population)
         slices = min(_MAX_SLICES, max(16 * cores, 2 * size // max_group_rows(self._population)))
         fraction = min(1.0, slices * _SAMPLES_PER_SLICE / size)
         sample = self._population.sample(fraction, seed=0).select(_moment()).toArrow()

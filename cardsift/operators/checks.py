@@ -12,11 +12,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.measures import combined_volume, count_total, money_total, or_zero, pass_if, volume
+from cardsift.functions.measures import (
+    combined_volume,
+    count_total,
+    money_total,
+    or_zero,
+    pass_if,
+    volume,
+)
 from cardsift.operators.audit import by_batch, latest_claims
 from cardsift.operators.gold import GoldObjects
 from cardsift.rules import PRIORITIES
 from cardsift.schemas import BATCH, LOAD, MONEY_TOTAL
+from cardsift.skew import join_lookup
 
 SERVING_TABLE = "serving_transactions"
 UNCOMMITTED = "UNCOMMITTED"
@@ -148,8 +156,9 @@ def queue_for_batch(queue: DataFrame, serving: DataFrame, batch_id: str, file: s
 def reconcile_queue(serving: DataFrame, queue: DataFrame) -> DataFrame:
     """Each batch's profile, and whether the queue shows each of its transactions exactly once."""
     ids = queue.select(F.col("review_transaction_id").alias("transaction_id"))
+    shown = row_counts(ids, ["transaction_id"], "shown")
     return (
-        serving.join(row_counts(ids, ["transaction_id"], "shown"), "transaction_id", "left")
+        join_lookup(serving, shown, "transaction_id", "left")
         .groupBy(*BATCH)
         .agg(*_profile_columns(), count_total("shown").alias("queue_row_count"))
         .withColumn("result", pass_if(F.col("queue_row_count") == F.col("transaction_count")))
@@ -163,7 +172,7 @@ def priority_distribution(serving: DataFrame, queue: DataFrame) -> DataFrame:
     """
     transaction_id = F.col("review_transaction_id").alias("transaction_id")
     shown = queue.groupBy(transaction_id, "review_priority").agg(*volume("transaction_amount"))
-    traced = serving.select(*BATCH, "transaction_id").join(shown, "transaction_id")
+    traced = join_lookup(serving.select(*BATCH, "transaction_id"), shown, "transaction_id")
     return traced.groupBy(*BATCH, "review_priority").agg(*combined_volume())
 
 

@@ -12,11 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.categories import array_of, display_rank, each_of
-from cardsift.functions.measures import combined_volume, count_total, count_of_priority, or_zero, volume
+from cardsift.functions.measures import (
+    combined_volume,
+    count_of_priority,
+    count_total,
+    or_zero,
+    volume,
+)
 from cardsift.operators.ordering import top_per_group
 from cardsift.operators.reports import review_order
 from cardsift.rules import AMOUNT_RANGES, CATEGORIES, PRIORITIES
 from cardsift.schemas import BATCH, MONEY
+from cardsift.skew import join_lookup
 
 DEFAULT_ROW_LIMIT = 100
 
@@ -88,7 +95,7 @@ def filter_queue(queue: DataFrame, selections: DataFrame) -> DataFrame:
         allowed = allowed.withColumn(category, F.explode(values))
     rows = normalize_queue(queue)
     return (
-        rows.join(allowed, list(_ALLOWED_LISTS))
+        join_lookup(rows, allowed, list(_ALLOWED_LISTS))
         .where(
             _within("transaction_date", "date_from", "date_to")
             & _within("transaction_amount", "min_amount", "max_amount")

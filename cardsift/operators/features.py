@@ -84,7 +84,9 @@ def rapid_repeat(rows: DataFrame, scope: BatchScope, rules: Rules = DEFAULT_RULE
 
 def pattern_key(rows: DataFrame) -> DataFrame:
     """Add ``pattern_key``, a name for the pattern that doesn't disclose its feature values."""
-    return rows.withColumn("pattern_key", F.sha2(F.concat_ws("||", *PATTERN), 256))
+    # Adding 0 turns -0.0 into 0.0, which is the same value but would be written differently.
+    values = ", ".join(f"{name} + 0" for name in PATTERN)
+    return rows.withColumn("pattern_key", F.expr(f"sha2(concat_ws('||', {values}), 256)"))
 
 
 def repeated_pattern(rows: DataFrame, scope: BatchScope, rules: Rules = DEFAULT_RULES) -> DataFrame:

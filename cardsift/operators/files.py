@@ -12,10 +12,10 @@ from cardsift.functions.categories import event_timestamp, utc_date
 from cardsift.functions.csv_text import header_names, source_cells
 from cardsift.functions.measures import money_total
 from cardsift.operators.audit import by_batch, short_error, successes
-from cardsift.operators.ordering import top_per_group
 from cardsift.operators.quality import cast_source
 from cardsift.rules import DEFAULT_RULES, Rules
-from cardsift.schemas import MONEY, SOURCE_HEADER, UPLOAD
+from cardsift.schemas import BATCH, MONEY, SOURCE_HEADER, UPLOAD
+from cardsift.skew import join_lookup
 from cardsift.sources.landing import Landing
 from cardsift.statuses import (
     ACCEPTED,
@@ -38,7 +38,8 @@ DUPLICATE_REASON = "A file with this content was accepted before."
 
 def oldest_per(uploads: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Of uploads that agree in ``key``, only the first to arrive."""
-    return top_per_group(uploads, key, OLDEST_FIRST, 1, "place").drop("place")
+    oldest = F.min_by(F.struct(*uploads.columns), F.struct(*OLDEST_FIRST))
+    return uploads.groupBy(*key).agg(oldest.alias("oldest")).select("oldest.*")
 
 
 def landing_files(listing: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def pending_files(
     files = landing_files(listing)
     if start_after is not None:
         files = files.where(F.col("modified_ts") > F.lit(start_after))
-    return oldest_per(files.join(seen, list(UPLOAD), "left_anti"), UPLOAD)
+    return oldest_per(files, UPLOAD).join(seen, list(UPLOAD), "left_anti")
 
 
 def check_file_schemas(inspected: DataFrame) -> DataFrame:
@@ -125,12 +126,12 @@ def known_etag_hashes(file_audit: DataFrame) -> DataFrame:
 def _mark_known(uploads: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a flag, never null, for uploads whose ``key`` occurs in ``known``."""
     marks = known.select(key).distinct().withColumn(flag, F.lit(True))
-    return uploads.join(marks, key, "left").withColumn(flag, F.col(flag).isNotNull())
+    return join_lookup(uploads, marks, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def flag_duplicate_files(inspected: DataFrame, file_audit: DataFrame) -> DataFrame:
     """Add ``is_duplicate``: the upload's ETag or content reached Bronze before, under any name."""
-    tagged = inspected.join(known_etag_hashes(file_audit), "etag", "left")
+    tagged = join_lookup(inspected, known_etag_hashes(file_audit), "etag", "left")
     marked = _mark_known(tagged, loaded_contents(file_audit), "content_sha256", "is_loaded")
     matched_by = F.when(F.col("known_sha256").isNotNull(), "ETAG").when(
         F.col("is_loaded"), "CONTENT"
@@ -194,8 +195,8 @@ def judge_by_name(flagged: DataFrame) -> DataFrame:
         .when(is_well_formed(), ACCEPTED)
         .otherwise(FAILED)
     )
-    judged = flagged.join(firsts, "source_file_name", "left").withColumn("outcome", outcome)
-    return judged.drop("first_good")
+    judged = join_lookup(flagged, firsts, "source_file_name", "left")
+    return judged.withColumn("outcome", outcome).drop("first_good")
 
 
 def route_files(decisions: DataFrame, published: DataFrame) -> DataFrame:
@@ -206,17 +207,13 @@ def route_files(decisions: DataFrame, published: DataFrame) -> DataFrame:
     is_accepted = F.col("outcome") == ACCEPTED
     served = F.when(is_accepted, F.coalesce("serving_row_count", F.lit(0)))
     status = F.when(served > 0, SUCCESS).when(is_accepted, FAILED).otherwise(F.col("outcome"))
-    return (
-        by_batch(decisions)
-        .join(published, ["batch_id", "source_file"], "left")
-        .withColumns(
-            {
-                "status": status,
-                "bronze_row_count": F.when(is_accepted, F.col("data_line_count")),
-                "serving_row_count": served,
-                "routed_key": object_keys.routed_key(F.col("object_key"), status),
-            }
-        )
+    return join_lookup(by_batch(decisions), published, BATCH, "left").withColumns(
+        {
+            "status": status,
+            "bronze_row_count": F.when(is_accepted, F.col("data_line_count")),
+            "serving_row_count": served,
+            "routed_key": object_keys.routed_key(F.col("object_key"), status),
+        }
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift import schemas
-from cardsift.functions.measures import count_of_priority, money_mean, percentage
+from cardsift.functions.measures import count_of_priority, money_mean, percentage, volume
 from cardsift.rules import PRIORITIES
 
 # The review queue's columns, each with the Silver column it shows.
@@ -121,6 +121,17 @@ def daily_summary(totals: DataFrame) -> DataFrame:
     return _roll_up(totals, ["transaction_date"]).select(schemas.DAILY_SUMMARY.names)
 
 
+def daily_volume(dated: DataFrame) -> DataFrame:
+    """The columns of the daily summary that need no scores, straight from the transactions."""
+    return dated.groupBy("transaction_date").agg(
+        *volume(),
+        money_mean("sum(amount)", "count(*)").alias("average_transaction_amount"),
+        percentage(_ADDITIVE["historical_fraud_count"], "count(*)").alias(
+            "historical_fraud_percentage"
+        ),
+    )
+
+
 def amount_bucket_summary(totals: DataFrame) -> DataFrame:
     """Volume, value, historical fraud, priorities and rapid repeats per amount range."""
     return _roll_up(totals, ["amount_range"]).select(schemas.AMOUNT_BUCKET_SUMMARY.names)

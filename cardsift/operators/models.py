@@ -12,9 +12,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.operators.sizing import fill_cores
 from cardsift.rules import DEFAULT_RULES, Rules
 from cardsift.schemas import FEATURES
+from cardsift.skew import fill_cores
 from cardsift.sources.scratch import materialize
 
 # A correlation matrix with a smaller eigenvalue is singular but for rounding.

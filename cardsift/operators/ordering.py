@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsift.skew import join_lookup
 from cardsift.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -33,7 +34,7 @@ def top_per_group(
     numbered = number_rows(rows, [*by, *order], position)
     starts = numbered.groupBy(*by).agg((F.min(position) - 1).alias("rows_before"))
     place = F.col(position) - F.col("rows_before")
-    heads = numbered.join(starts, list(by)).where(place <= k)
+    heads = join_lookup(numbered, starts, by).where(place <= k)
     return heads.select(*rows.columns, place.cast("int").alias(position))
 
 

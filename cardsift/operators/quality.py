@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cardsift.functions import source_values
 from cardsift.functions.categories import reason_list
 from cardsift.functions.csv_text import number_or_null
-from cardsift.operators.sizing import fill_cores
 from cardsift.schemas import (
     ARRIVAL,
     BATCH,
@@ -21,6 +20,7 @@ from cardsift.schemas import (
     SOURCE_COLUMNS,
     SOURCE_FEATURES,
 )
+from cardsift.skew import fill_cores
 
 VALID = "VALID"
 INVALID = "INVALID"
@@ -80,8 +80,9 @@ def dedupe_records(bronze: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
         f"min(struct({', '.join(ARRIVAL)})) AS arrival",
         "count(*) AS copy_count",
     ]
+    # The hash leads the key because Spark's sort is fastest when its first column tells rows apart.
     return (
-        bronze.groupBy(*by, source_values.record_hash().alias("record_hash"))
+        bronze.groupBy(source_values.record_hash().alias("record_hash"), *by)
         .agg(*map(F.expr, kept))
         .selectExpr("* EXCEPT (unscored, arrival)", "unscored.*", "arrival.*")
         .withColumn("transaction_id", source_values.transaction_id())

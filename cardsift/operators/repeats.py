@@ -14,6 +14,7 @@ from cardsift.operators.ordering import overlapping_blocks
 from cardsift.operators.scoring import score
 from cardsift.rules import DEFAULT_RULES, Rules
 from cardsift.schemas import BATCH, PATTERN
+from cardsift.skew import join_lookup
 from cardsift.sources.scratch import materialize
 
 
@@ -61,7 +62,7 @@ def cross_batch_repeats(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     flag = "repeated_anonymized_pattern_flag"
     stored = materialize(flagged.select(*BATCH, *SEQUENCE, *PATTERN, flag))
     matches = repeating_seconds(stored, (), rules.pattern_seconds)
-    missed = stored.where(~F.col(flag)).join(matches, [*PATTERN, "time"])
+    missed = join_lookup(stored.where(~F.col(flag)), matches, [*PATTERN, "time"])
     return missed.select(*BATCH, "transaction_id", "amount", "seconds_since_match")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.measures import money_total
 from cardsift.operators.checks import row_counts
 from cardsift.schemas import BATCH, MONEY_TOTAL
+from cardsift.skew import join_lookup
 from cardsift.sources.scratch import materialize
 
 # About this many batches lie along each side of a tile of the overlap join.
@@ -35,7 +36,7 @@ def _holdings(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     stored = materialize(transactions.select(*BATCH, "transaction_id", "amount"))
     batch = F.struct(*BATCH).alias("batch")
     sizes = row_counts(stored, BATCH, "size").select(batch, "size")
-    shared = stored.join(duplicate_ids(stored), "transaction_id", "left_semi")
+    shared = join_lookup(stored, duplicate_ids(stored), "transaction_id", "left_semi")
     return sizes, materialize(shared.select(batch, "transaction_id", "amount"))
 
 
@@ -54,7 +55,7 @@ def batch_overlap(transactions: DataFrame, tile_side: int = _TILE_SIDE) -> DataF
         F.ceil(F.count("*") / tile_side).alias("tiles"),
     )
     members = materialize(
-        shared.join(holder_sets, "transaction_id")
+        join_lookup(shared, holder_sets, "transaction_id")
         .groupBy("holders", "tiles", "batch")
         .agg(F.count("*").alias("ids"), F.sum("amount").alias("amount"))
     )
@@ -86,7 +87,7 @@ def resend_families(transactions: DataFrame) -> DataFrame:
     sizes, shared = _holdings(transactions)
     # Linking each holder of an ID to just one of them connects them all, without forming pairs.
     anchors = shared.groupBy("transaction_id").agg(F.min("batch").alias("anchor"))
-    links = shared.join(anchors, "transaction_id").select("batch", "anchor")
+    links = join_lookup(shared, anchors, "transaction_id").select("batch", "anchor")
     roots = connected_components(links).toDF("batch", "root")
     members = materialize(
         sizes.join(roots, "batch", "left").select("batch", F.coalesce("root", "batch").alias("root"))
@@ -94,7 +95,7 @@ def resend_families(transactions: DataFrame) -> DataFrame:
     families = members.groupBy("root").agg(
         F.min("batch").alias("first"), F.count("*").alias("family_size")
     )
-    return members.join(families, "root").select(
+    return join_lookup(members, families, "root").select(
         "batch.*",
         F.col("first.batch_id").alias("family_batch_id"),
         F.col("first.source_file").alias("family_source_file"),
@@ -122,14 +123,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.min("end")["root"].alias("root"))
         )
         merges.append(merge)
-        edges = (
-            edges.join(merge, "node")
-            .join(merge.toDF("other", "other_root"), "other")
-            .select(F.col("root").alias("node"), F.col("other_root").alias("other"))
-        )
+        one_end = join_lookup(edges, merge, "node")
+        both_ends = join_lookup(one_end, merge.toDF("other", "other_root"), "other", measured_on=edges)
+        edges = both_ends.selectExpr("root AS node", "other_root AS other")
 
     roots = edges.toDF("node", "root")
     for merge in reversed(merges):
-        later = merge.join(roots.toDF("root", "final_root"), "root", "left")
+        later = join_lookup(merge, roots.toDF("root", "final_root"), "root", "left")
         roots = later.select("node", F.coalesce("final_root", "root").alias("root"))
     return roots

@@ -10,7 +10,7 @@ from cardsift.functions.object_keys import routed_key
 from cardsift.operators import audit, files, quality
 from cardsift.plans.gate import audit_rejections
 from cardsift.plans.steps import recording_failure
-from cardsift.schemas import LOAD
+from cardsift.schemas import LOAD, UPLOAD
 from cardsift.sources.landing import Landing
 from cardsift.sources.scratch import materialize
 from cardsift.sources.warehouse import Warehouse
@@ -53,13 +53,14 @@ def _store_rows(
 
 
 def _checked_files(landing: Landing) -> DataFrame:
-    return files.check_file_schemas(landing.inspect(files.landing_files(landing.listing())))
+    inspected = landing.inspect(files.landing_files(landing.listing()))
+    return materialize(files.check_file_schemas(inspected))
 
 
 def _as_failures(malformed: DataFrame) -> DataFrame:
     failed = F.lit(FAILED)
     destination = routed_key(F.col("object_key"), failed)
-    return malformed.withColumns(
+    return files.oldest_per(malformed, UPLOAD).withColumns(
         {"outcome": failed, "reason": files.schema_error(), "routed_key": destination}
     )
 
@@ -71,7 +72,7 @@ def load_bronze(landing: Landing, warehouse: Warehouse) -> DataFrame:
     SKIPPED as committed or left UNTOUCHED, with its rows before and after.
     """
     stored_before, audit_before = warehouse.bronze.batches(), warehouse.file_audit.read()
-    checked = materialize(_checked_files(landing))
+    checked = _checked_files(landing)
     offered = materialize(files.oldest_per(checked.where(files.is_well_formed()), LOAD))
     audit_rejections(warehouse, _as_failures(checked.where(~files.is_well_formed())))
     load_files(landing, warehouse, offered)
@@ -99,7 +100,7 @@ def load_bronze_by_name(landing: Landing, warehouse: Warehouse) -> DataFrame:
     This suits senders who name every delivery uniquely. Returns each upload's status and counts.
     """
     flagged = files.flag_processed_names(_checked_files(landing), warehouse.file_audit.read())
-    judged = materialize(files.judge_by_name(materialize(flagged)))
+    judged = materialize(files.judge_by_name(flagged))
     outcome = F.col("outcome")
     failures = _as_failures(judged.where(outcome == FAILED))
     audit_rejections(warehouse, failures)

@@ -49,18 +49,10 @@ def gate_uploads(landing: Landing, warehouse: Warehouse, history: History | None
     history = history or History.blank(warehouse.spark)
     seen = warehouse.gate_decisions.read().select(*UPLOAD).unionByName(history.seen_files)
     pending = files.pending_files(landing.listing(), seen, history.start_after)
-
-    # This warehouse's own loads are matched by content alone, so that an outcome never depends on
-    # which uploads happened to be judged in the same run.
-    in_progress = open_decisions(warehouse).where(F.col("outcome") == ACCEPTED)
-    loaded = files.loaded_contents(warehouse.file_audit.read())
-    accepted = in_progress.select("content_sha256").union(loaded.select("content_sha256"))
-    flagged = materialize(
-        files.check_file_schemas(landing.inspect(pending))
-        .transform(files.flag_duplicate_files, history.file_audit)
-        .transform(files.flag_accepted_contents, accepted)
-    )
-    if not flagged.isEmpty():
+    checked = materialize(files.check_file_schemas(landing.inspect(pending)))
+    if not checked.isEmpty():
+        flagged = files.flag_duplicate_files(checked, history.file_audit)
+        flagged = files.flag_accepted_contents(flagged, _accepted_contents(warehouse))
         warehouse.gate_decisions.append(files.judge_by_content(flagged))
 
     decisions = open_decisions(warehouse)
@@ -68,11 +60,23 @@ def gate_uploads(landing: Landing, warehouse: Warehouse, history: History | None
     return decisions
 
 
+def _accepted_contents(warehouse: Warehouse) -> DataFrame:
+    """The contents that this warehouse has loaded or is about to load.
+
+    Their ETags aren't consulted, so that an outcome never depends on which uploads happened to be
+    judged in the same run.
+    """
+    in_progress = open_decisions(warehouse).where(F.col("outcome") == ACCEPTED)
+    loaded = files.loaded_contents(warehouse.file_audit.read())
+    return in_progress.select("content_sha256").union(loaded.select("content_sha256"))
+
+
 def audit_rejections(warehouse: Warehouse, rejected: DataFrame) -> None:
     """Give each rejected upload its file audit record, unless an earlier run did."""
     same_record = ["source_s3_uri", "source_etag", "status"]
     records = audit.decision_records(rejected).alias("new")
     matches = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in same_record]
-    missing = records.join(warehouse.file_audit.read().alias("old"), matches, "left_anti")
+    old = warehouse.file_audit.read().select(same_record).distinct().alias("old")
+    missing = records.join(old, matches, "left_anti")
     if not missing.isEmpty():
         warehouse.file_audit.append(missing)

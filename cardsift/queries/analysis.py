@@ -91,12 +91,12 @@ def approx_amount_percentile(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and upper quantiles of the amount, per date."""
-    return sketches.approx_amount_quantiles(features.event_time(common.valid(spark, folder)))
+    return sketches.approx_amount_quantiles(common.dated(spark, folder))
 
 
 def approx_distinct_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated number of distinct transactions and patterns, per date."""
-    return sketches.approx_distinct_patterns(features.event_time(common.valid(spark, folder)))
+    return sketches.approx_distinct_patterns(common.dated(spark, folder))
 
 
 def approx_frequent_amounts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.operators import audit, gold, quality, scoring
+from cardsift.operators import audit, features, gold, quality, scoring
 from cardsift.plans.gate import History
 from cardsift.schemas import BATCH
 from cardsift.session import tuned
@@ -52,6 +52,16 @@ def valid(spark: SparkSession, folder: str) -> DataFrame:
     return quality.standardize_valid(committed(spark, folder))
 
 
+def dated(spark: SparkSession, folder: str) -> DataFrame:
+    """``valid``, with each transaction's timestamp, date and hour."""
+    return features.event_time(valid(spark, folder))
+
+
+def dated_with_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """``dated`` without the cost of deduplicating, for extremes, which copies can't change."""
+    return features.event_time(quality.valid_with_copies(committed(spark, folder)))
+
+
 def distinct(spark: SparkSession, folder: str) -> DataFrame:
     """The valid transactions, once each."""
     return quality.standardize_valid(committed(spark, folder), by=())

@@ -78,7 +78,9 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """The first and latest date and the least and greatest amount in the queue."""
-    return dashboard.filter_bounds(common.queue(spark, folder))
+    shown = {"transaction_timestamp": "transaction_time", "amount": "transaction_amount"}
+    rows = common.dated_with_copies(spark, folder)
+    return dashboard.filter_bounds(rows.withColumnsRenamed(shown))
 
 
 def export_review_queue(spark: SparkSession, folder: str) -> DataFrame:

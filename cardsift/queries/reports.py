@@ -57,17 +57,17 @@ def ranges_by_high_priority(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume, value and historical fraud percentage."""
-    return reports.daily_performance(gold.daily_summary(common.totals(spark, folder)))
+    return reports.daily_performance(gold.daily_volume(common.dated(spark, folder)))
 
 
 def recent_days(spark: SparkSession, folder: str) -> DataFrame:
     """Count, total and average amount of the ten latest transaction dates."""
-    return reports.recent_days(gold.daily_summary(common.totals(spark, folder)))
+    return reports.recent_days(gold.daily_volume(common.dated(spark, folder)))
 
 
 def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """The latest transaction date that Gold covers."""
-    return reports.data_freshness(gold.daily_summary(common.totals(spark, folder)))
+    return reports.data_freshness(common.dated_with_copies(spark, folder))
 
 
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import audit, checks, features, quality, reports, scoring
 from cardsift.operators.batch_scope import BatchScope
-from cardsift.operators.sizing import fill_cores
 from cardsift.plans.silver import build_silver
 from cardsift.queries import common
 from cardsift.schemas import ARRIVAL, BATCH, BRONZE, FEATURES, VALIDATION
+from cardsift.skew import fill_cores
 
 _KEY = (*BATCH, "transaction_id")
 

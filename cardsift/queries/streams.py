@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators.audit import committed_rows
-from cardsift.operators.sizing import fill_cores
 from cardsift.queries import common
 from cardsift.schemas import UPLOAD
+from cardsift.skew import fill_cores
 from cardsift.sources.inputs import stream_input
 from cardsift.streaming.failures import FailureAlerts
 from cardsift.streaming.ingest import ContentDedupe, ingest_uploads

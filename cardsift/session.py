@@ -8,8 +8,6 @@ PREFERRED_SETTINGS = {
     # Rows here have 37 to 59 columns. Fused into one stage, their code can exceed the 8,000 bytes
     # beyond which the JVM never compiles a method, and then runs several times slower than unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Split a hot join key even where that costs the next operator a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cardsift.operators.dashboard import SHOWN_COLUMNS, normalize_queue
 from cardsift.operators.ordering import Order, number_in_pieces
 from cardsift.operators.reports import MAX_REPORT_ROWS, review_order
-from cardsift.operators.sizing import shuffle_partitions
 from cardsift.schemas import DOUBLE, INT, MONEY, STRING, WALL_CLOCK, schema
+from cardsift.skew import shuffle_partitions
 from cardsift.sources.filesystem import escape_glob
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import WriteFolders

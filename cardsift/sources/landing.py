@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions import csv_text, object_keys
-from cardsift.operators.sizing import fill_cores
+from cardsift.skew import fill_cores
 from cardsift.sources.filesystem import escape_glob, locate
 from cardsift.sources.scratch import materialize
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.schemas import INT, LONG, schema, subset
+from cardsift.skew import join_lookup
 from cardsift.sources.filesystem import escape_glob, matching_paths
 
 
@@ -152,13 +153,13 @@ class BatchTable:
         added = self._current(self._rows.scan(later), later)
         replaced = self._replaced_by(later).where(F.col("write_id") <= since)
         old_rows = self._rows.scan(row[0] for row in replaced.select("write_id").distinct().collect())
-        withdrawn = old_rows.join(replaced, [*self.key, "write_id"], "left_semi")
+        withdrawn = join_lookup(old_rows, replaced, [*self.key, "write_id"], "left_semi")
         return added.select(self._rows.schema.names), withdrawn.select(self._rows.schema.names)
 
     def append_new(self, rows: DataFrame) -> DataFrame:
         """Store the batches that the table doesn't hold yet. Returns their stored row counts."""
         write_id = self._rows.next_write()
-        new = rows.join(self.batches(), self.key, "left_anti")
+        new = join_lookup(rows, self.batches(), self.key, "left_anti")
         return self._batches.store(self._count(self._rows.store(new, write_id)), write_id)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -189,7 +190,7 @@ class BatchTable:
         )
         whole = self._rows.scan(n for n, picked, held in coverage if picked == held)
         mixed = self._rows.scan(n for n, picked, held in coverage if 0 < picked < held)
-        return whole.unionByName(mixed.join(wanted, on, "left_semi"))
+        return whole.unionByName(join_lookup(mixed, only, on, "left_semi"))
 
     def _replaced_by(self, writes: Sequence[int]) -> DataFrame:
         replacing = sorted(set(self._replaced.writes()) & set(writes))
@@ -197,4 +198,6 @@ class BatchTable:
         return self._replaced.scan(replacing).select(*self.key, old_write)
 
     def _current(self, numbered: DataFrame, writes: Sequence[int]) -> DataFrame:
-        return numbered.join(self._replaced_by(writes), [*self.key, "write_id"], "left_anti")
+        if not set(self._replaced.writes()) & set(writes):
+            return numbered
+        return join_lookup(numbered, self._replaced_by(writes), [*self.key, "write_id"], "left_anti")

@@ -72,9 +72,9 @@ class ContentDedupe:
         def handle(arrived: DataFrame, _: int) -> None:
             recorded = self.audit.read()
             accepted = recorded.where(recorded.status == ACCEPTED)
-            new = arrived.join(recorded.select("upload_id"), "upload_id", "left_anti")
+            new = materialize(arrived.join(recorded, "upload_id", "left_anti"))
             flagged = files.flag_duplicate_files(new, earlier_audit)
-            flagged = materialize(files.flag_accepted_contents(flagged, accepted))
+            flagged = files.flag_accepted_contents(flagged, accepted)
             self.audit.append(audit.decision_records(files.judge_by_content(flagged)))
 
         inspected = files.landing_files(UploadTable(uploads, bucket_uri).inspect_all())

@@ -12,6 +12,7 @@ from cardsift.operators.repeats import repeating_seconds
 from cardsift.plans.gold import merge_gold
 from cardsift.rules import DEFAULT_RULES, Rules
 from cardsift.schemas import BATCH, BRONZE, LONG, PATTERN, SILVER, schema, subset
+from cardsift.skew import join_lookup
 from cardsift.sources.tables import BatchTable
 from cardsift.sources.warehouse import Warehouse
 from cardsift.streaming.runner import start_stream
@@ -97,10 +98,10 @@ class PatternAlerts:
             *BATCH, *PATTERN, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
         )
         in_batches = self._seen.read(batches).withColumn("slot", slot)
-        nearby = in_batches.join(around_new.distinct(), around_new.columns, "left_semi")
+        nearby = join_lookup(in_batches, around_new, around_new.columns, "left_semi")
 
         repeats = repeating_seconds(nearby, BATCH, reach)
-        flagged = in_batches.join(repeats, [*BATCH, *PATTERN, "time"], "left_semi")
+        flagged = join_lookup(in_batches, repeats, [*BATCH, *PATTERN, "time"], "left_semi")
         alerts = features.event_time(flagged, self._rules).select(*self._ALERT).distinct()
         new = alerts.join(self._alerts.read(batches), [*BATCH, "transaction_id"], "left_anti")
         self._alerts.store(new, delivery)

@@ -17,7 +17,17 @@ from cardsift.sources.landing import LandingFolder, UploadTable
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import WriteFolders
 from tests import awkward
-from tests.building import BUCKET, HEADER, csv_file, csv_line, drop_file, frame, sha256, upload, values
+from tests.building import (
+    BUCKET,
+    HEADER,
+    csv_file,
+    csv_line,
+    drop_file,
+    frame,
+    sha256,
+    upload,
+    values,
+)
 from tests.comparing import assert_same_rows
 
 # Four lines, of which one is a copy and one is invalid.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cardsift.operators import ordering, quality, resends
 from cardsift.operators.batch_scope import SlicedBatches
-from cardsift.operators.sizing import MAX_GROUP_ROWS_SETTING, split_by_size
 from cardsift.queries import analysis, common, dashboard, gold, intake, reports, silver
+from cardsift.skew import MAX_GROUP_ROWS_SETTING, join_lookup, split_by_size
 from cardsift.sources.scratch import materialize
 from tests.building import frame, payment, values
 from tests.comparing import assert_same_rows, defined_result
@@ -76,6 +76,21 @@ def test_with_too_many_oversized_keys_to_list_all_rows_count_as_oversized(spark,
     assert ordinary is None and oversized.count() == 5_001
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one_in_even_tasks(spark, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    configure(MAX_GROUP_ROWS_SETTING, 1_000)
+    rows = spark.range(30_000, numPartitions=64).selectExpr(
+        "if(id % 3 < 2, id % 3, nullif(id % 1000, 5)) AS key"
+    )
+    lookup = spark.range(0, 1_000, 2).selectExpr("id AS key", "-id AS value")
+    joined = join_lookup(rows, lookup, "key", how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_one_second_of_one_batch_is_spread_over_tasks(spark):
     flood = frame(spark, [payment(7, 1, v28=n) for n in range(4_000)])
     population = materialize(quality.standardize_valid(flood))

@@ -14,8 +14,8 @@ from hypothesis import strategies as st
 
 from cardsift.operators import quality
 from cardsift.operators.scoring import scored_transactions
-from cardsift.operators.sizing import MAX_GROUP_ROWS_SETTING
 from cardsift.rules import DEFAULT_RULES, ScoreRule
+from cardsift.skew import MAX_GROUP_ROWS_SETTING
 from tests.building import frame, payment, values
 
 # Time, amount and first feature, then the score and priority that the row must get.

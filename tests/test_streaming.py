@@ -16,7 +16,16 @@ from cardsift.streaming.failures import FailureAlerts
 from cardsift.streaming.ingest import ContentDedupe, ingest_folder, ingest_uploads
 from cardsift.streaming.transactions import GoldRefresh, PatternAlerts, RecordDedupe
 from tests import awkward
-from tests.building import BUCKET, csv_file, csv_line, deliver, drop_file, load_event, payment, values
+from tests.building import (
+    BUCKET,
+    csv_file,
+    csv_line,
+    deliver,
+    drop_file,
+    load_event,
+    payment,
+    values,
+)
 from tests.comparing import assert_same_rows, defined_result
 
 
