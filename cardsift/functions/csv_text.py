@@ -9,7 +9,7 @@ from cardsift.schemas import SOURCE_CELLS
 
 # Quotes are escaped by doubling, and a quoted cell never spans lines.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
-# Spark's parser fails the whole job at a line of over 20,480 cells. Surplus cells are ignored anyway.
+# Spark's parser fails the job at a line of over 20,480 cells, though only 31 of them are read.
 _MAX_CELLS = 20_000
 
 _BYTE_ORDER_MARK = "﻿"
@@ -38,7 +38,9 @@ def first_line(text: Column) -> Column:
 
 def source_cells(line: str) -> Column:
     """The 31 cells of a data line as a struct of texts. Missing cells are null."""
-    return F.from_csv(F.substring_index(line, ",", _MAX_CELLS), SOURCE_CELLS.simpleString(), _DIALECT)
+    return F.from_csv(
+        F.substring_index(line, ",", _MAX_CELLS), SOURCE_CELLS.simpleString(), _DIALECT
+    )
 
 
 def header_names(header: Column) -> Column:

@@ -29,7 +29,10 @@ def count_total(count: str) -> Column:
 
 def volume(amount: str = "amount") -> list[Column]:
     """``transaction_count`` and ``transaction_amount`` of a group of transactions."""
-    return [F.expr("count(*) AS transaction_count"), money_total(amount).alias("transaction_amount")]
+    return [
+        F.expr("count(*) AS transaction_count"),
+        money_total(amount).alias("transaction_amount"),
+    ]
 
 
 def combined_volume() -> list[Column]:

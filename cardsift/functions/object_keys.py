@@ -42,7 +42,7 @@ def batch_id(etag: Column) -> Column:
 
 
 def routed_key(key: Column, status: Column) -> Column:
-    """Where a landing file belongs once it has a final status; null for any other file or status."""
+    """Where a landing file belongs once it has a final status; otherwise null."""
     folder = F.coalesce(*[F.when(status == name, path) for name, path in DESTINATIONS.items()])
     return F.when(key.startswith(LANDING), F.concat(folder, F.substr(key, F.lit(len(LANDING) + 1))))
 

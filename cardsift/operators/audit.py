@@ -42,8 +42,8 @@ def committed_rows(bronze: DataFrame, file_audit: DataFrame) -> DataFrame:
     committed = successes(file_audit).select(*LOAD)
     if bronze.isStreaming or is_broadcastable(committed):
         return join_lookup(bronze, committed, LOAD, "left_semi")
-    # The audit grows with Bronze, but unfinished loads stay few. Excluding those takes the broadcast
-    # of a short list, where including the others would shuffle all of Bronze.
+    # The audit grows with Bronze, but unfinished loads stay few. Excluding those takes the
+    # broadcast of a short list, where including the others would shuffle all of Bronze.
     unfinished = bronze.select(*LOAD).distinct().join(committed.distinct(), list(LOAD), "left_anti")
     return join_lookup(bronze, materialize(unfinished), LOAD, "left_anti")
 

@@ -1,9 +1,9 @@
 """Comparing a transaction with the others of its batch, however large the batch is.
 
 Most batches are small, and plain windows handle them in a single shuffle. But one file can hold a
-third of all rows, and one amount, pattern or second a third of that file. ``per_batch`` measures the
-batches and gives the oversized ones to a second plan, which has no group of unbounded size. Both
-plans give the same rows.
+third of all rows, and one amount, pattern or second a third of that file. ``per_batch`` measures
+the batches and gives the oversized ones to a second plan, which has no group of unbounded size.
+Both plans give the same rows.
 """
 
 from __future__ import annotations

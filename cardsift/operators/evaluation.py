@@ -115,12 +115,12 @@ def amount_mix_drift(bucketed: DataFrame) -> DataFrame:
     Every range starts with one imagined transaction, so an empty one keeps the index finite.
     """
     ranges = [f"range_{place}" for place in range(len(AMOUNT_RANGES))]
-    counts = [F.count_if(F.col("amount_bucket") == name) for name in AMOUNT_RANGES]
-    batches = materialize(
-        bucketed.groupBy(*BATCH).agg(
-            F.count("*").alias("transaction_count"), *[c.alias(name) for c, name in zip(counts, ranges)]
-        )
-    )
+    counts = [
+        F.count_if(F.col("amount_bucket") == bucket).alias(name)
+        for bucket, name in zip(AMOUNT_RANGES, ranges)
+    ]
+    size = F.count("*").alias("transaction_count")
+    batches = materialize(bucketed.groupBy(*BATCH).agg(size, *counts))
     history = batches.agg(*[or_zero(F.sum(name)) + 1 for name in ranges]).first()
 
     def divergence(name: str, overall: int) -> Column:

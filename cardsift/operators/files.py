@@ -167,7 +167,9 @@ def judge_by_content(flagged: DataFrame) -> DataFrame:
     )
     is_copy = outcome == DUPLICATE_CONTENT
     copy_run_id = F.concat(F.lit("duplicate_"), "batch_id")
-    marked = flagged.join(firsts.select("upload_id", F.lit(True).alias("is_first")), "upload_id", "left")
+    marked = flagged.join(
+        firsts.select("upload_id", F.lit(True).alias("is_first")), "upload_id", "left"
+    )
     return marked.withColumns(
         {
             "outcome": outcome,

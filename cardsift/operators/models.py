@@ -33,7 +33,9 @@ def fit_rule_weights(
     It minimizes the mean log loss plus ``penalty`` times the squared weights. The inputs are yes or
     no, so one pass that counts each combination of them, 128 at most, is all the data it needs.
     """
-    fired = [F.expr(r.condition).cast("int").alias(f"rule_{n}") for n, r in enumerate(rules.score_rules)]
+    fired = [
+        F.expr(r.condition).cast("int").alias(f"rule_{n}") for n, r in enumerate(rules.score_rules)
+    ]
     combinations = np.array(scored.groupBy(*fired, "class").count().collect(), dtype=float)
     terms = pa.table(
         {
@@ -110,7 +112,7 @@ def feature_outlier_distance(distinct: DataFrame) -> DataFrame:
 
 
 def _whitening(rows: DataFrame) -> tuple[np.ndarray, np.ndarray | None]:
-    """The features' mean, and the matrix that decorrelates them unless their covariance is singular.
+    """The features' mean and, unless they are dependent, the matrix that decorrelates them.
 
     Tasks add up the products of deviations and Spark sums those per matrix cell, so only one
     28-by-28 matrix is ever fetched.

@@ -48,7 +48,8 @@ def number_in_pieces(rows: DataFrame, piece: Column, position: str) -> DataFrame
 
     Only one row per piece, holding its size, meets in a single task.
     """
-    placed = materialize(rows.withColumns({"piece": piece, "place": F.monotonically_increasing_id()}))
+    place = F.monotonically_increasing_id()
+    placed = materialize(rows.withColumns({"piece": piece, "place": place}))
     pieces = placed.groupBy("piece").agg(F.count("*").alias("size"), F.min("place").alias("first"))
     rows_before = F.sum("size").over(Window.orderBy("piece")) - F.col("size")
     shifts = pieces.select("piece", (rows_before - F.col("first") + 1).alias("shift"))

@@ -1,4 +1,4 @@
-"""From Bronze rows to distinct, valid transactions: identify, deduplicate, validate, standardize."""
+"""From Bronze rows to transactions: identify, deduplicate, validate, standardize."""
 
 from __future__ import annotations
 

@@ -104,7 +104,7 @@ def pattern_episodes(distinct: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def rescore_whole_history(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Score each distinct transaction as if all had come in one batch, beside its best real score."""
+    """Score each transaction as if all had come in one batch, beside its best real score."""
     distinct = scored.groupBy(*SEQUENCE, *PATTERN).agg(
         F.max("review_score").alias("batch_review_score")
     )

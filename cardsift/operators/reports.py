@@ -125,7 +125,8 @@ def ranges_by_high_priority(amount_summary: DataFrame) -> DataFrame:
 def daily_performance(daily: DataFrame) -> DataFrame:
     """Volume, value and historical fraud percentage by date, as far as one report reaches."""
     shown = ["transaction_count", "transaction_amount", "historical_fraud_percentage"]
-    return daily.select("transaction_date", *shown).orderBy("transaction_date").limit(MAX_REPORT_ROWS)
+    earliest = daily.orderBy("transaction_date").limit(MAX_REPORT_ROWS)
+    return earliest.select("transaction_date", *shown)
 
 
 def recent_days(daily: DataFrame, k: int = 10) -> DataFrame:

@@ -105,7 +105,9 @@ def gold_query(gold: GoldObjects, read: GoldRead) -> DataFrame:
         _column(rows, "transaction_count")
         rows = rows.groupBy([_column(rows, c) for c in read.total_by]).agg(*combined_volume())
 
-    asked = [F.desc(_column(rows, c[1:])) if c[0] == "-" else _column(rows, c) for c in read.order_by]
+    asked = [
+        F.desc(_column(rows, c[1:])) if c[0] == "-" else _column(rows, c) for c in read.order_by
+    ]
     shown = [_column(rows, column) for column in read.columns] or rows.columns
     head = top_rows(rows, [*asked, *_natural_order(rows)], limit, "row_position")
     return head.select("row_position", *shown)
@@ -124,7 +126,9 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     if_approved = F.when(limit.between(0, MAX_REPORT_ROWS), OK).otherwise(REFUSED_LIMIT)
     outcome = F.when(name.isin(*GoldObjects._fields), if_approved).otherwise(REFUSED_OBJECT)
     filters = {column: category_key(F.col(column)) for column in CATEGORIES}
-    return requests.withColumns({"gold_object": name, "row_limit": limit, "outcome": outcome} | filters)
+    return requests.withColumns(
+        {"gold_object": name, "row_limit": limit, "outcome": outcome} | filters
+    )
 
 
 def _wanted_cells(gold: GoldObjects, judged: DataFrame) -> DataFrame:
@@ -150,7 +154,9 @@ def _stack(gold: GoldObjects, reduced: Callable[[DataFrame, list[str]], DataFram
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
         present = [column for column in CATEGORIES if column in rows.columns]
-        keys = {column: F.lower(column) if column in present else F.lit("") for column in CATEGORIES}
+        keys = {
+            column: F.lower(column) if column in present else F.lit("") for column in CATEGORIES
+        }
         return reduced(rows, present).withColumns({"gold_object": F.lit(name)} | keys)
 
     return reduce(DataFrame.unionByName, (cells(*item) for item in gold._asdict().items()))

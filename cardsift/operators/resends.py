@@ -89,9 +89,8 @@ def resend_families(transactions: DataFrame) -> DataFrame:
     anchors = shared.groupBy("transaction_id").agg(F.min("batch").alias("anchor"))
     links = join_lookup(shared, anchors, "transaction_id").select("batch", "anchor")
     roots = connected_components(links).toDF("batch", "root")
-    members = materialize(
-        sizes.join(roots, "batch", "left").select("batch", F.coalesce("root", "batch").alias("root"))
-    )
+    rooted = sizes.join(roots, "batch", "left")
+    members = materialize(rooted.select("batch", F.coalesce("root", "batch").alias("root")))
     families = members.groupBy("root").agg(
         F.min("batch").alias("first"), F.count("*").alias("family_size")
     )
@@ -116,15 +115,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(edges.where(F.col("node") != F.col("other")).distinct())
         if edges.isEmpty():
             break
-        ends = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("root")) for end in edges.columns]
-        merge = materialize(
-            edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("end"))
-            .groupBy("node")
-            .agg(F.min("end")["root"].alias("root"))
-        )
+        merge = materialize(_lowest_neighbours(edges, seed=step))
         merges.append(merge)
         one_end = join_lookup(edges, merge, "node")
-        both_ends = join_lookup(one_end, merge.toDF("other", "other_root"), "other", measured_on=edges)
+        both_ends = join_lookup(
+            one_end, merge.toDF("other", "other_root"), "other", measured_on=edges
+        )
         edges = both_ends.selectExpr("root AS node", "other_root AS other")
 
     roots = edges.toDF("node", "root")
@@ -132,3 +128,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         later = join_lookup(merge, roots.toDF("root", "final_root"), "root", "left")
         roots = later.select("node", F.coalesce("final_root", "root").alias("root"))
     return roots
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, as ``root``, whichever of itself and its neighbours hashes lowest."""
+    ends = [F.expr(f"struct(xxhash64({seed}, {end}), {end} AS root)") for end in edges.columns]
+    node = F.explode(F.array(*edges.columns)).alias("node")
+    offers = edges.select(node, F.least(*ends).alias("lower_end"))
+    return offers.groupBy("node").agg(F.min("lower_end")["root"].alias("root"))

@@ -29,7 +29,9 @@ def approx_amount_percentile(transactions: DataFrame, steps: int = 500) -> DataF
     quantiles = rows.approxQuantile("amount", shares, 1 / _QUANTILE_ACCURACY)
     cuts, repeats = np.unique(quantiles or [0.0], return_counts=True)
     reached = ", ".join(map(str, [0, *np.cumsum(repeats)]))
-    placer = Bucketizer(splits=[-np.inf, *cuts.tolist(), np.inf], inputCol="amount", outputCol="cut")
+    placer = Bucketizer(
+        splits=[-np.inf, *cuts.tolist(), np.inf], inputCol="amount", outputCol="cut"
+    )
     estimate = F.expr(f"array({reached})[CAST(cut AS INT)]") / steps
     return placer.transform(rows).select(*rows.columns, estimate.alias("estimated_percentile"))
 
@@ -55,7 +57,9 @@ def approx_distinct_patterns(dated: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg(value, _REGISTER_BITS)).alias(name)
         for name, value in counted.items()
     ]
-    return dated.groupBy("transaction_date").agg(F.count("*").alias("transaction_count"), *estimates)
+    return dated.groupBy("transaction_date").agg(
+        F.count("*").alias("transaction_count"), *estimates
+    )
 
 
 def approx_frequent_amounts(transactions: DataFrame, min_share: float = 0.005) -> DataFrame:

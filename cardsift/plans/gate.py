@@ -41,7 +41,9 @@ def open_decisions(warehouse: Warehouse) -> DataFrame:
     return warehouse.gate_decisions.read().join(routed, list(UPLOAD), "left_anti")
 
 
-def gate_uploads(landing: Landing, warehouse: Warehouse, history: History | None = None) -> DataFrame:
+def gate_uploads(
+    landing: Landing, warehouse: Warehouse, history: History | None = None
+) -> DataFrame:
     """Judge the pending uploads, audit those rejected, and return all open decisions.
 
     Storing a decision is also what marks its upload as seen, so no stop can lose or repeat one.

@@ -1,4 +1,4 @@
-"""Keeping Gold current, by a full rebuild or by merging in what was published since the last one."""
+"""Keeping Gold current, by a full rebuild or by merging in newly published batches."""
 
 from __future__ import annotations
 

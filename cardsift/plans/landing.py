@@ -49,11 +49,15 @@ def process_landing(
 
 
 def process_folder(
-    spark: SparkSession, landing_folder: str, warehouse_root: str, history: History | None = None
+    spark: SparkSession,
+    landing_folder: str,
+    warehouse_root: str,
+    history: History | None = None,
+    inventory: DataFrame | None = None,
 ) -> Warehouse:
     """``process_landing`` for a folder of CSV files and an output location."""
     warehouse = Warehouse(spark, warehouse_root)
-    process_landing(LandingFolder(spark, landing_folder), warehouse, history)
+    process_landing(LandingFolder(spark, landing_folder, inventory), warehouse, history)
     return warehouse
 
 

@@ -11,9 +11,13 @@ from cardsift.sources.warehouse import Warehouse
 
 def upsert_audit(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Merge reports into the audit that keeps one current row per file name, and return it."""
-    return warehouse.current_audit.replace(audit.apply_events(warehouse.current_audit.read(), events))
+    return warehouse.current_audit.replace(
+        audit.apply_events(warehouse.current_audit.read(), events)
+    )
 
 
 def route_runs(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Store and return where each finished run's file belongs. Runs that may retry are left out."""
-    return warehouse.run_routes.replace(audit.run_outcomes(events).where(F.col("outcome").isNotNull()))
+    return warehouse.run_routes.replace(
+        audit.run_outcomes(events).where(F.col("outcome").isNotNull())
+    )

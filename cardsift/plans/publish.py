@@ -22,7 +22,9 @@ def publish_batches(warehouse: Warehouse, offered: DataFrame | None = None) -> D
     )
     if not due.isEmpty():
         warehouse.serving.replace(warehouse.silver.read(due))
-    return reconcile_publish(offered, warehouse.silver.read(offered), warehouse.serving.read(offered))
+    return reconcile_publish(
+        offered, warehouse.silver.read(offered), warehouse.serving.read(offered)
+    )
 
 
 def publish_batch(warehouse: Warehouse, batch_id: str, source_file: str) -> DataFrame:

@@ -38,7 +38,8 @@ def top_filtered_queue(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store every selection's headline figures and panels, and return the headline figures."""
     target = scratch_folder(spark, "dashboard")
-    return refresh_dashboard(common.queue(spark, folder), _selections(spark, folder), target)["headline"]
+    panels = refresh_dashboard(common.queue(spark, folder), _selections(spark, folder), target)
+    return panels["headline"]
 
 
 def priority_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """What each query must return, stated as plain DuckDB SQL over the same input tables.
 
 The statements in ``sql/`` use whole-table windows, cross joins and brute force. They never run on
-Spark and share no code with its jobs, which makes them an independent check on the distributed plans.
+Spark and share no code with its jobs, which makes them an independent check on the distributed
+plans.
 """
 
 from __future__ import annotations

@@ -48,7 +48,9 @@ def read_landing_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals of each well-formed file, to compare with what its sender reports."""
-    return files.file_manifest(_source_rows(common.uploads(spark, folder), "upload_id", "object_key"))
+    return files.file_manifest(
+        _source_rows(common.uploads(spark, folder), "upload_id", "object_key")
+    )
 
 
 def known_etag_hashes(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,14 +69,15 @@ def flag_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each upload's fingerprint, and whether its ETag or content has reached Bronze already."""
     inspected = _inspected_files(common.uploads(spark, folder))
     flagged = files.flag_duplicate_files(inspected, common.table(spark, folder, "file_audit"))
-    return flagged.select("upload_id", "content_sha256", "known_sha256", "matched_by", "is_duplicate")
+    return flagged.select(
+        "upload_id", "content_sha256", "known_sha256", "matched_by", "is_duplicate"
+    )
 
 
 def landing_file_gate(spark: SparkSession, folder: str) -> DataFrame:
     """For each pending file: accepted, rejected as a copy, or rejected as malformed."""
-    decisions = gate.gate_uploads(
-        common.uploads(spark, folder), common.scratch_warehouse(spark), common.history(spark, folder)
-    )
+    landing, history = common.uploads(spark, folder), common.history(spark, folder)
+    decisions = gate.gate_uploads(landing, common.scratch_warehouse(spark), history)
     return decisions.select(
         "upload_id", "source_file_name", "batch_id", "run_id", "outcome", "routed_key"
     )
@@ -95,7 +98,7 @@ def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_load_distinct(spark: SparkSession, folder: str) -> DataFrame:
-    """Load each new file name once, without identical rows, and return what became of each upload."""
+    """Load each new file name once, without identical rows, and return each upload's status."""
     warehouse = common.scratch_warehouse(spark)
     earlier = warehouse.file_audit.append(common.table(spark, folder, "file_audit"))
     warehouse.current_audit.replace(audit.current_audit(earlier))
@@ -103,7 +106,7 @@ def bronze_load_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Resume loading on a copy of the existing Bronze and audit; return what befell each load."""
+    """Resume loading on a copy of the existing Bronze and audit; return the action per load."""
     warehouse = common.scratch_warehouse(spark)
     warehouse.bronze.replace(common.table(spark, folder, "bronze_transactions"))
     warehouse.file_audit.append(common.table(spark, folder, "file_audit"))

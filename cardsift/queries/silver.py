@@ -29,7 +29,9 @@ def committed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_identity(spark: SparkSession, folder: str) -> DataFrame:
     """The content hash and transaction ID of every Bronze row, committed or not."""
-    identified = quality.record_identity(fill_cores(common.table(spark, folder, "bronze_transactions")))
+    identified = quality.record_identity(
+        fill_cores(common.table(spark, folder, "bronze_transactions"))
+    )
     return identified.select(*BATCH, "record_hash", "transaction_id")
 
 
@@ -55,14 +57,16 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_valid(spark: SparkSession, folder: str) -> DataFrame:
     """The valid, distinct transactions of each committed batch, with Silver names and types."""
-    return common.valid(spark, folder).select(*_KEY, "time", *FEATURES, "amount", "class", "fraud_label")
+    return common.valid(spark, folder).select(
+        *_KEY, "time", *FEATURES, "amount", "class", "fraud_label"
+    )
 
 
 def time_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction's timestamp, date, hour, time of day and business-hours band."""
-    return features.row_features(common.valid(spark, folder)).select(
-        *_KEY, "transaction_timestamp", "transaction_date", "transaction_hour", "time_of_day", "time_band"
-    )
+    clock = ["transaction_timestamp", "transaction_date", "transaction_hour"]
+    segmented = features.time_segments(common.dated(spark, folder))
+    return segmented.select(*_KEY, *clock, "time_of_day", "time_band")
 
 
 def amount_percentile(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +84,8 @@ def amount_z_score(spark: SparkSession, folder: str) -> DataFrame:
 def previous_transaction(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction with the time and amount of the one before it in its batch."""
     paired = features.event_time(_with_feature(spark, folder, features.previous_transaction))
-    return paired.select(
-        *_KEY, "transaction_timestamp", "amount", "previous_transaction_timestamp", "previous_amount"
-    )
+    previous = ["previous_transaction_timestamp", "previous_amount"]
+    return paired.select(*_KEY, "transaction_timestamp", "amount", *previous)
 
 
 def rapid_repeat(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +106,9 @@ def repeated_pattern(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction's review score and priority, and the reasons for them."""
-    return common.scored(spark, folder).select(*_KEY, "review_score", "review_priority", "risk_reason")
+    return common.scored(spark, folder).select(
+        *_KEY, "review_score", "review_priority", "risk_reason"
+    )
 
 
 def silver_transform(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,8 @@ def stream_content_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Let each file content through once; return how often each came, passed and was rejected."""
     job = ContentDedupe(common.scratch_warehouse(spark))
     uploads = stream_input(spark, folder, "landing_files")
-    job.start(uploads, common.BUCKET_URI, common.table(spark, folder, "file_audit")).awaitTermination()
+    earlier_audit = common.table(spark, folder, "file_audit")
+    job.start(uploads, common.BUCKET_URI, earlier_audit).awaitTermination()
     return job.tally()
 
 
@@ -52,7 +53,7 @@ def stream_dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_pattern_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise an alert for each repeated-pattern transaction as rows arrive, and return the alerts."""
+    """Raise an alert for each repeated-pattern transaction as rows arrive; return the alerts."""
     job = PatternAlerts(common.scratch_warehouse(spark))
     job.start(_committed_stream(spark, folder)).awaitTermination()
     return job.read()

@@ -62,7 +62,9 @@ class UploadTable:
         return describe_uploads(self._uploads.drop("content"), self._bucket_uri)
 
     def inspect(self, uploads: DataFrame) -> DataFrame:
-        return uploads.join(_content_facts(self._uploads.select("upload_id", "content")), "upload_id")
+        return uploads.join(
+            _content_facts(self._uploads.select("upload_id", "content")), "upload_id"
+        )
 
     def inspect_all(self) -> DataFrame:
         """``inspect`` for the whole listing, in one scan and without a join."""
@@ -94,19 +96,20 @@ def _content_facts(uploads: DataFrame) -> DataFrame:
 class LandingFolder:
     """CSV files of any size in or below a folder, on any store that Spark and Arrow can reach.
 
-    Spark exposes no ETags, so a digest of key, size and modification time stands in: a file that
-    is written again is a new upload. As everywhere in Spark, names that start with ``_`` or ``.``
-    are hidden.
+    ``inventory`` names the files to consider, by ``object_key``, ``size_bytes`` and
+    ``modified_ts``: the store's own inventory, or one delivery of ``watch``. Without it the folder
+    is listed. Spark exposes no ETags, so unless an inventory has ``etag``, a digest of those three
+    stands in; either way a file that is written again is a new upload. As everywhere in Spark,
+    names that start with ``_`` or ``.`` are hidden.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        arrived: DataFrame | None = None,
+        inventory: DataFrame | None = None,
         chunk_bytes: int = 8 << 20,
     ):
-        """``arrived`` narrows the listing to the files of one delivery of ``watch``."""
         _, location = locate(spark, path)
         if f"{location.getName()}/" != object_keys.LANDING:
             raise ValueError(f"A landing folder's path must end in {object_keys.LANDING}: {path}")
@@ -114,7 +117,7 @@ class LandingFolder:
         self.path = location.toString()
         self._bucket_uri = location.getParent().toString().rstrip("/")
         self._bucket_path = location.getParent().toUri().getPath().rstrip("/") + "/"
-        self._arrived = arrived
+        self._inventory = inventory
         self._chunk_bytes = chunk_bytes
 
     def watch(self, files_per_trigger: int | None = None) -> DataFrame:
@@ -126,12 +129,12 @@ class LandingFolder:
         return self._metadata(files)
 
     def listing(self) -> DataFrame:
-        files = self._all_files() if self._arrived is None else self._arrived
+        files = self._all_files() if self._inventory is None else self._inventory
         version = F.concat_ws("|", "object_key", "size_bytes", F.unix_micros("modified_ts"))
         uploads = files.select(
             F.xxhash64(version).alias("upload_id"),
             "object_key",
-            F.md5(version).alias("etag"),
+            "etag" if "etag" in files.columns else F.md5(version).alias("etag"),
             F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
             F.coalesce("modified_ts", F.current_timestamp()).alias("modified_ts"),
         )
@@ -144,7 +147,9 @@ class LandingFolder:
         return read.select(*uploads.columns, "facts.*")
 
     def data_lines(self, uploads: DataFrame) -> DataFrame:
-        unchanged = materialize(uploads.join(self.listing(), "upload_id", "left_semi"))
+        """A file that has changed or vanished since it was listed gives no lines."""
+        listed = uploads.join(self.listing(), "upload_id", "left_semi")
+        unchanged = materialize(listed.join(self._all_files(), "object_key", "left_semi"))
         # Spark's reader takes its files as a list. Only names pass through here, never content.
         paths = [escape_glob(row[0]) for row in unchanged.select("source_s3_uri").collect()]
         # Unlike the text reader, the CSV reader drops each file's header, however it is split.

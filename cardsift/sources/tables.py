@@ -25,7 +25,10 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
     types = dict(rows.dtypes)
     wanted = {field.name: field.dataType.simpleString() for field in target}
     return rows.selectExpr(
-        *[c if types.get(c) == kind else f"CAST({c} AS {kind}) AS {c}" for c, kind in wanted.items()]
+        *[
+            c if types.get(c) == kind else f"CAST({c} AS {kind}) AS {c}"
+            for c, kind in wanted.items()
+        ]
     )
 
 
@@ -152,7 +155,9 @@ class BatchTable:
         later = [n for n in self._batches.writes() if n > since]
         added = self._current(self._rows.scan(later), later)
         replaced = self._replaced_by(later).where(F.col("write_id") <= since)
-        old_rows = self._rows.scan(row[0] for row in replaced.select("write_id").distinct().collect())
+        old_rows = self._rows.scan(
+            row[0] for row in replaced.select("write_id").distinct().collect()
+        )
         withdrawn = join_lookup(old_rows, replaced, [*self.key, "write_id"], "left_semi")
         return added.select(self._rows.schema.names), withdrawn.select(self._rows.schema.names)
 
@@ -171,7 +176,9 @@ class BatchTable:
             held = self._current(self._batches.scan(earlier), earlier)
             outdated = held.join(counts, self.key, "left_semi")
             if not outdated.isEmpty():
-                self._replaced.store(outdated.withColumnRenamed("write_id", "old_write_id"), write_id)
+                self._replaced.store(
+                    outdated.withColumnRenamed("write_id", "old_write_id"), write_id
+                )
         return self._batches.store(counts, write_id)
 
     def _count(self, stored: DataFrame) -> DataFrame:
@@ -200,4 +207,6 @@ class BatchTable:
     def _current(self, numbered: DataFrame, writes: Sequence[int]) -> DataFrame:
         if not set(self._replaced.writes()) & set(writes):
             return numbered
-        return join_lookup(numbered, self._replaced_by(writes), [*self.key, "write_id"], "left_anti")
+        return join_lookup(
+            numbered, self._replaced_by(writes), [*self.key, "write_id"], "left_anti"
+        )

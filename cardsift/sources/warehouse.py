@@ -63,7 +63,9 @@ class Warehouse:
         self.file_routes = LogTable(spark, f"{root}/ops/file_routes", schemas.FILE_ROUTES)
         self.file_audit = LogTable(spark, f"{root}/ops/file_audit", schemas.FILE_AUDIT)
         self.batch_audit = LogTable(spark, f"{root}/ops/batch_audit", schemas.BATCH_AUDIT)
-        self.current_audit = SnapshotTable(spark, f"{root}/ops/current_audit", schemas.CURRENT_AUDIT)
+        self.current_audit = SnapshotTable(
+            spark, f"{root}/ops/current_audit", schemas.CURRENT_AUDIT
+        )
         self.run_routes = SnapshotTable(spark, f"{root}/ops/run_routes", schemas.RUN_ROUTES)
 
     def checkpoint(self, stream: str) -> str:

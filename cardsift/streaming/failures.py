@@ -29,7 +29,9 @@ class FailureAlerts:
 
     def start(self, events: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
         """Follow a stream of loader reports, which may come late, twice or in any order."""
-        return start_stream(_run_states(events), self._handle, self._checkpoint, poll_seconds, "update")
+        return start_stream(
+            _run_states(events), self._handle, self._checkpoint, poll_seconds, "update"
+        )
 
     def read(self) -> DataFrame:
         """The standing alerts."""
@@ -43,11 +45,12 @@ class FailureAlerts:
 
 
 def _run_states(events: DataFrame) -> DataFrame:
-    """A state of fixed size per run, from aggregates to which repeats and order make no difference."""
+    """A state of fixed size per run, from aggregates that ignore repeats and order."""
     failure_id = F.when(F.col("status") == FAILED, F.col("event_id"))
     failures = F.theta_sketch_estimate(F.theta_sketch_agg(failure_id, _FAILURE_SKETCH_BITS))
+    file = F.struct("source_file_name", "source_s3_uri", "batch_id")
     runs = events.groupBy("run_id").agg(
-        F.max_by(F.struct("source_file_name", "source_s3_uri", "batch_id"), "event_id").alias("file"),
+        F.max_by(file, "event_id").alias("file"),
         F.max_by(short_error(F.col("error_message")), failure_id).alias("error_message"),
         run_outcome(F.bool_or(F.col("status") == SUCCESS), failures).alias("outcome"),
     )

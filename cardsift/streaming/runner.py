@@ -27,13 +27,16 @@ def start_stream(
     """Call ``handle(rows, delivery)`` for each delivery of a stream.
 
     With ``poll_seconds`` the stream runs until it is stopped; without, it ends once it has handled
-    what is there. Spark repeats an interrupted delivery under the same number, so ``handle`` must be
-    safe to repeat.
+    what is there. Spark repeats an interrupted delivery under the same number, so ``handle`` must
+    be safe to repeat.
     """
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(partial(handle_delivery, handle))
+    if poll_seconds:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     with _state_on_disk(rows.sparkSession):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def handle_delivery(handle: Handler, rows: DataFrame, delivery: int) -> None:

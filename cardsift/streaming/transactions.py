@@ -21,7 +21,9 @@ from cardsift.streaming.runner import start_stream
 class _Deliveries:
     """Rows stored under the number of their delivery, so a repeated delivery replaces itself."""
 
-    def __init__(self, warehouse: Warehouse, name: str, rows: StructType, key: tuple[str, ...] = ()):
+    def __init__(
+        self, warehouse: Warehouse, name: str, rows: StructType, key: tuple[str, ...] = ()
+    ):
         path = f"{warehouse.root}/streams/{name}"
         numbered = schema(rows, ("delivery", LONG))
         self._table = BatchTable(warehouse.spark, path, numbered, [*key, "delivery"])
@@ -41,7 +43,9 @@ class RecordDedupe:
     _COLUMNS = ("transaction_id", "transaction_timestamp", "amount", "class")
 
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
-        self._passed = _Deliveries(warehouse, "distinct_transactions", subset(SILVER, self._COLUMNS))
+        self._passed = _Deliveries(
+            warehouse, "distinct_transactions", subset(SILVER, self._COLUMNS)
+        )
         self._checkpoint = warehouse.checkpoint("record_dedupe")
         self._rules = rules
 
@@ -80,7 +84,7 @@ class PatternAlerts:
         self._rules = rules
 
     def start(self, committed: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
-        """The memory is a table rather than keyed state, where one flood would be one huge value."""
+        """Rows are remembered in a table; in keyed state a flood would be one huge value."""
         rows = quality.valid_with_copies(committed).select(*self._SEEN)
         return start_stream(rows, self._handle, self._checkpoint, poll_seconds)
 

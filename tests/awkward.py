@@ -31,7 +31,9 @@ def _crowded_batch(rng: random.Random, batch: str, size: int, loaded: float) ->
     starts = [-3_700, -5, 3_350, 5 * 3_600 - 20, 9 * 3_600 - 200, 18 * 3_600 - 9, 57 * DAY + 7_100]
     return [
         payment(
-            rng.choice(starts) + rng.choice([0, 1, 10, 11, 21, 300, 301, 601]) + rng.choice([0, 0.9]),
+            rng.choice(starts) + rng.choice(
+                [0, 1, 10, 11, 21, 300, 301, 601]
+            ) + rng.choice([0, 0.9]),
             rng.choice(_AMOUNTS),
             batch,
             label=int(rng.random() < 0.2),
@@ -64,7 +66,9 @@ def bronze_rows() -> list[dict]:
     rows += [payment(n, 5.0, "unfinished") for n in range(5)]
     rows += [payment(8, 8.0, "big", source_s3_uri=f"{BUCKET}/elsewhere/big.csv")]
     rows += [payment(n, 2.0 + n, "big", source_file="twin.csv") for n in range(4)]
-    rows += [payment(9 * DAY + n + step, 77.0, f"chain{n:02d}") for n in range(12) for step in (0, 1)]
+    rows += [
+        payment(9 * DAY + n + step, 77.0, f"chain{n:02d}") for n in range(12) for step in (0, 1)
+    ]
     rows += [payment(10 * DAY, 600.0, f"star{n}") for n in range(6)]
     rows += [payment(n, 3.0, "half", batch_id="s3_half") for n in range(2)]
     rng.shuffle(rows)
@@ -80,7 +84,10 @@ def landing_files() -> list[dict]:
     cells += [" 2.5 ", '"3.5"', '" 4.5 "', "+.5", "5.", "1E2", "1e16", "9.995", "1.50", "1.5"]
     damaged = csv_file(
         *[csv_line(100 + n // 2, cell) for n, cell in enumerate(cells, start=1)],
-        *[csv_line(200, 1, label) for label in ["1.0", "+1", "1e0", " 1 ", "2147483648", "-0", "7"]],
+        *[
+            csv_line(200, 1, label)
+            for label in ["1.0", "+1", "1e0", " 1 ", "2147483648", "-0", "7"]
+        ],
         csv_line("1e9", 1),
         "",
         "   ",
@@ -174,7 +181,12 @@ def load_events() -> list[dict]:
         load_event(n, run, status, event_ts=moment(-n), error_message=f"{n} " + "é" * 4_000)
         for n, (run, status) in enumerate(statuses)
     ]
-    uris = ["file:///landing/x", "s3:///landing/x", "s3://b/c/landing/x", "s3://b/landing/landing/\n"]
+    uris = [
+        "file:///landing/x",
+        "s3:///landing/x",
+        "s3://b/c/landing/x",
+        "s3://b/landing/landing/\n",
+    ]
     events += [
         load_event(1_000 + 3 * n + attempt, f"odd{n}", "FAILED", source_s3_uri=uri)
         for n, uri in enumerate(uris)
@@ -219,7 +231,9 @@ def report_requests() -> list[dict]:
         ("risk_time_summary", {"review_priority": " high", "amount_range": "_"}),
         ("amount_bucket_summary", {"amount_range": "very_low", "time_segment": "Dusk"}),
     ]
-    return [{"request_id": n, "gold_object": name} | rest for n, (name, rest) in enumerate(requests)]
+    return [
+        {"request_id": n, "gold_object": name} | rest for n, (name, rest) in enumerate(requests)
+    ]
 
 
 def write_awkward_inputs(folder: Path) -> str:

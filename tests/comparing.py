@@ -15,13 +15,17 @@ from cardsift.sources.inputs import INPUT_SCHEMAS
 
 def defined_result(folder: str, name: str, **sources: str) -> pa.Table:
     """What a SQL definition returns for the input tables in a folder."""
+    return sql_result(folder, sql_definition(name, **sources))
+
+
+def sql_result(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in INPUT_SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
-        return connection.sql(sql_definition(name, **sources)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _sortable(value: object) -> tuple:

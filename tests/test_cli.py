@@ -8,7 +8,9 @@ from cardsift.cli import main
 from tests.building import csv_file, csv_line, drop_file, values
 
 
-def test_the_layers_can_be_built_step_by_step_and_then_read(warehouse, awkward_folder, tmp_path, capsys):
+def test_the_layers_can_be_built_step_by_step_and_then_read(
+    warehouse, awkward_folder, tmp_path, capsys
+):
     def run(*arguments, code=0):
         assert main([*arguments, "--warehouse", warehouse.root]) == code
         captured = capsys.readouterr()

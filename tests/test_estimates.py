@@ -22,17 +22,24 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def blob_folder(tmp_path_factory):
-    """Eight far-apart groups of very unequal size, a weak fraud signal, a copy and a damaged row."""
+    """Eight far-apart groups of very unequal size, a weak fraud signal, a copy and a null."""
     rng = np.random.default_rng(3)
     centres = np.repeat(rng.normal(0, 30, (8, 28)), [900, 400, 200, 100, 40, 10, 3, 1], axis=0)
     noise = rng.normal(size=centres.shape)
     labels = noise[:, 3] + rng.normal(size=len(noise)) > 1.5
     rows = [
-        payment(rng.uniform(0, 5e6), rng.uniform(0, 99), label=int(label), **dict(zip(SOURCE_FEATURES, point)))
+        payment(
+            rng.uniform(0, 5e6),
+            rng.uniform(0, 99),
+            label=int(label),
+            **dict(zip(SOURCE_FEATURES, point)),
+        )
         for point, label in zip(centres + noise, labels)
     ]
     rows += [rows[0], payment(1, 1, v5=None)]
-    return write_inputs(tmp_path_factory.mktemp("blobs"), bronze_transactions=rows, file_audit=[audit_record()])
+    return write_inputs(
+        tmp_path_factory.mktemp("blobs"), bronze_transactions=rows, file_audit=[audit_record()]
+    )
 
 
 def result(query, spark, folder):
@@ -47,7 +54,9 @@ def test_percentiles_are_close_and_never_fall(spark, folder):
     rows = result(analysis.approx_amount_percentile, spark, folder).sort_values("amount")
     amounts = np.sort(silver(folder).amount.astype(float))
     assert list(rows.amount.astype(float)) == list(amounts)
-    below, up_to = (np.searchsorted(amounts, amounts, side) / len(rows) for side in ("left", "right"))
+    below, up_to = (
+        np.searchsorted(amounts, amounts, side) / len(rows) for side in ("left", "right")
+    )
     assert rows.estimated_percentile.between(below - 0.005, up_to + 0.005).all()
     assert rows.estimated_percentile.is_monotonic_increasing
     assert rows.groupby("amount").estimated_percentile.nunique().max() == 1
@@ -73,10 +82,14 @@ def test_distinct_counts_are_close(spark, folder):
 
 
 def test_frequent_amounts_are_all_found_and_rare_ones_left_out(spark, folder):
-    found = result(analysis.approx_frequent_amounts, spark, folder).set_index("amount").estimated_count
+    found = result(
+        analysis.approx_frequent_amounts, spark, folder
+    ).set_index("amount").estimated_count
     counts = silver(folder).amount.value_counts()
     shares = counts / counts.sum()
-    assert set(shares[shares >= 0.005].index) <= set(found.index) <= set(shares[shares >= 0.004].index)
+    assert set(shares[shares >= 0.005].index) <= set(found.index) <= set(
+        shares[shares >= 0.004].index
+    )
     assert (found - counts[found.index]).abs().max() <= 0.001 * counts.sum()
 
 
@@ -185,7 +198,9 @@ def test_one_label_and_one_pattern_are_not_enough_to_learn_from(spark, tmp_path)
     rows = [payment(1, 5), payment(2, 6), payment(5e6, 7)]
     inputs = write_inputs(tmp_path, bronze_transactions=rows, file_audit=[audit_record()])
     assert analysis.fit_rule_weights(spark, inputs).count() == 0
-    assert [row.model_score for row in analysis.label_model_benchmark(spark, inputs).collect()] == [None]
+    assert [
+        row.model_score for row in analysis.label_model_benchmark(spark, inputs).collect()
+    ] == [None]
     clusters = result(analysis.feature_clusters, spark, inputs)
     assert clusters.cluster_id.nunique() == 1 and list(clusters.squared_distance) == [0] * 3
 

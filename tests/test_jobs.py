@@ -74,14 +74,20 @@ def test_loading_twice_adds_no_row_and_no_record(spark, warehouse):
 
 
 def test_loading_by_name_keeps_one_current_record_per_name(spark, warehouse):
-    first = [upload(1, "landing/a.csv", ""), upload(2, "landing/a.csv", TWICE), upload(3, "landing/b.csv", "")]
+    first = [
+        upload(1, "landing/a.csv", ""),
+        upload(2, "landing/a.csv", TWICE),
+        upload(3, "landing/b.csv", ""),
+    ]
     load_bronze_by_name(uploaded(spark, *first), warehouse)
     current = warehouse.current_audit.read()
     assert values(current, "source_file_name", "status", "bronze_row_count", "error_message") == [
         ("a.csv", "SUCCESS", 1, None),
         ("b.csv", "FAILED", None, "The file is empty."),
     ]
-    again = load_bronze_by_name(uploaded(spark, first[1], upload(4, "landing/b.csv", TWICE)), warehouse)
+    again = load_bronze_by_name(
+        uploaded(spark, first[1], upload(4, "landing/b.csv", TWICE)), warehouse
+    )
     assert values(again, "upload_id", "status") == [(2, "SKIPPED"), (4, "SUCCESS")]
     assert values(warehouse.bronze.read(), "source_file") == ["a.csv", "b.csv"]
     changed = warehouse.current_audit.read().exceptAll(current)
@@ -97,7 +103,9 @@ def test_silver_is_built_for_a_named_batch_then_for_the_rest_then_for_nothing(sp
     assert values(warehouse.batch_audit.read(), "status") == ["RUNNING"] * 2 + ["SUCCESS"] * 2
 
 
-def test_a_failed_silver_run_is_audited_and_its_leftovers_are_replaced(spark, warehouse, silver, monkeypatch):
+def test_a_failed_silver_run_is_audited_and_its_leftovers_are_replaced(
+    spark, warehouse, silver, monkeypatch
+):
     def full_disk(_):
         raise OSError("No space left. " * 500)
 
@@ -113,8 +121,12 @@ def test_a_failed_silver_run_is_audited_and_its_leftovers_are_replaced(spark, wa
 
 def test_batches_are_published_whole_and_once(warehouse, silver):
     warehouse.silver.replace(silver)
-    assert values(publish_batch(warehouse, "a", "a.csv"), "serving_row_count", "result") == [(2, "PASS")]
-    assert values(publish_batch(warehouse, "x", "x.csv"), "serving_row_count", "result") == [(0, "FAIL")]
+    assert values(
+        publish_batch(warehouse, "a", "a.csv"), "serving_row_count", "result"
+    ) == [(2, "PASS")]
+    assert values(
+        publish_batch(warehouse, "x", "x.csv"), "serving_row_count", "result"
+    ) == [(0, "FAIL")]
     assert warehouse.serving.read().count() == 2
     publish_batches(warehouse)
     assert_same_rows(warehouse.serving.read(), silver)
@@ -144,7 +156,9 @@ def test_stale_gold_fails_its_reconciliation(warehouse, silver):
 def test_damage_to_silver_shows_in_its_validation(spark, silver):
     # These rows are deliberately corrupted.
     row = silver.where("time = 1")
-    nulls = dict.fromkeys(["transaction_id", "transaction_timestamp", "amount", "fraud_label"], F.lit(None))
+    nulls = dict.fromkeys(
+        ["transaction_id", "transaction_timestamp", "amount", "fraud_label"], F.lit(None)
+    )
     wrong = {"amount": F.lit(-1), "review_priority": F.lit("HIGH")}
     damaged = row.union(row.withColumns(nulls)).union(row.withColumns(wrong))
     claims = frame(spark, [audit_record(silver_row_count=1)], BATCH_AUDIT)

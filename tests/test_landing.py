@@ -61,12 +61,19 @@ def test_a_folder_goes_through_every_layer_once(spark, landing, warehouse):
         ("reject/validation_failed/partial.csv", "FAILED", None, None),
     ]
     same_bytes = warehouse.file_audit.read().where(F.col("content_sha256") == sha256(GOOD))
-    assert values(same_bytes, "status", "source_row_count", "bronze_row_count", "routed_s3_uri") == [
+    assert values(
+        same_bytes, "status", "source_row_count", "bronze_row_count", "routed_s3_uri"
+    ) == [
         ("DUPLICATE_CONTENT", None, None, f"file:{landing.parent}/reject/duplicates/copy.csv"),
         ("RUNNING", 4, None, None),
         ("SUCCESS", 4, 4, None),
     ]
-    counts = ["bronze_row_count", "duplicate_rows_removed", "invalid_rows_removed", "silver_row_count"]
+    counts = [
+        "bronze_row_count",
+        "duplicate_rows_removed",
+        "invalid_rows_removed",
+        "silver_row_count",
+    ]
     built = warehouse.batch_audit.read().where("status = 'SUCCESS'")
     assert values(built, *counts) == [(1, 0, 1, 0), (4, 1, 1, 2)]
     assert values(warehouse.rejects.read(), "amount") == [-5, -1]
@@ -94,7 +101,9 @@ def test_a_folder_and_a_table_read_the_same_text_alike(spark, landing):
 
     def read(source):
         checked = materialize(files.check_file_schemas(source.inspect(source.listing())))
-        readable = checked.where(files.is_well_formed()).select("upload_id", "object_key", "source_s3_uri")
+        readable = checked.where(files.is_well_formed()).select(
+            "upload_id", "object_key", "source_s3_uri"
+        )
         facts = ["content_sha256", "size_bytes", "data_line_count", "verdict", "unexpected_columns"]
         rows = files.read_landing_csv(source, readable).drop("upload_id", "source_s3_uri")
         return checked.select("object_key", *facts), rows
@@ -107,11 +116,17 @@ def test_a_folder_and_a_table_read_the_same_text_alike(spark, landing):
     assert values(corrupted, "amount") == [None, 2, 4]
 
 
-def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_first_header(spark, landing, configure):
+def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_first_header(
+    spark, landing, configure
+):
     configure("spark.sql.files.maxPartitionBytes", 10_000)
-    drop_file(landing, "large.csv", csv_file(*[csv_line(n, 1) for n in range(500)], *[HEADER] * 200))
+    drop_file(
+        landing, "large.csv", csv_file(*[csv_line(n, 1) for n in range(500)], *[HEADER] * 200)
+    )
     folder = LandingFolder(spark, str(landing))
-    rows = files.read_landing_csv(folder, folder.listing()).withColumn("task", F.spark_partition_id())
+    rows = files.read_landing_csv(folder, folder.listing()).withColumn(
+        "task", F.spark_partition_id()
+    )
     assert values(rows, "time") == [None] * 200 + list(range(500))
     assert len(set(values(rows, "task"))) > 1
 
@@ -144,7 +159,9 @@ def test_a_run_may_be_stopped_before_every_write(spark, warehouse, monkeypatch):
     layers = [warehouse.bronze, warehouse.rejects, warehouse.silver, warehouse.serving]
     assert [layer.read().count() for layer in layers] == [4, 1, 2, 2]
     assert daily_counts(warehouse) == [(date(2026, 8, 1), 1), (date(2026, 8, 2), 1)]
-    for records in (warehouse.file_audit.read().where("status <> 'RUNNING'"), warehouse.file_routes.read()):
+    for records in (
+        warehouse.file_audit.read().where("status <> 'RUNNING'"), warehouse.file_routes.read()
+    ):
         assert values(records, "status") == ["DUPLICATE_CONTENT", "SUCCESS"]
     assert set(values(validate_warehouse(warehouse)["gold"], "result")) == {"PASS"}
 

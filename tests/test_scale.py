@@ -1,4 +1,4 @@
-"""What keeps the plans fit for large, skewed data: their shape, and exactness of the spread forms."""
+"""What keeps the plans fit for large, skewed data: their shape, balance and exactness."""
 
 from __future__ import annotations
 
@@ -56,7 +56,9 @@ def test_oversized_batches_are_picked_at_the_scan(spark, configure, awkward_fold
 
 def test_top_lists_are_cut_before_they_are_shuffled(spark, sample_folder):
     assert "TakeOrderedAndProject" in plan(reports.top_review_queue(spark, sample_folder))
-    assert re.search("WindowGroupLimit.*Partial", plan(dashboard.top_filtered_queue(spark, sample_folder)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan(dashboard.top_filtered_queue(spark, sample_folder))
+    )
 
 
 def test_validating_bronze_reads_only_the_load_key(spark, sample_folder):
@@ -65,7 +67,9 @@ def test_validating_bronze_reads_only_the_load_key(spark, sample_folder):
 
 
 def test_a_key_with_a_third_of_all_rows_is_set_apart(spark):
-    rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 ELSE nullif(id % 500, 1) END AS key")
+    rows = spark.range(300_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN -1 ELSE nullif(id % 500, 1) END AS key"
+    )
     ordinary, oversized = split_by_size(rows, "key")
     assert (ordinary.count(), oversized.count()) == (200_000, 100_000)
 
@@ -102,7 +106,9 @@ def test_one_second_of_one_batch_is_spread_over_tasks(spark):
 
 def test_distributed_numbering_and_ranking_agree_with_plain_windows(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(6_000).selectExpr("id", "least(id % 9, 2) AS key", "pmod(hash(id), 50) AS value")
+    rows = spark.range(6_000).selectExpr(
+        "id", "least(id % 9, 2) AS key", "pmod(hash(id), 50) AS value"
+    )
     order, group = [F.desc("value"), "id"], Window.partitionBy("key")
 
     numbered = rows.select(F.row_number().over(Window.orderBy(order)).cast("long").alias("n"), "*")
@@ -125,4 +131,6 @@ def test_components_of_long_chains_and_big_stars(spark):
     links += [(2_000, leaf) for leaf in range(2_000, 3_000)]
     roots = resends.connected_components(spark.createDataFrame(links, "a long, b long"))
     families = roots.groupBy("root").agg(F.min("node"), F.max("node"), F.count("*")).drop("root")
-    assert sorted(families.collect()) == [(start, start + 999, 1_000) for start in (0, 1_000, 2_000)]
+    assert sorted(families.collect()) == [
+        (start, start + 999, 1_000) for start in (0, 1_000, 2_000)
+    ]

@@ -144,4 +144,6 @@ def test_the_identity_is_the_hash_of_the_usable_values_as_json(spark):
     row = {"time": 12.0, "v1": 0.000512, "v2": math.inf, "v3": -0.25, "amount": 1e7, "class": 1}
     text = '{"Time":12.0,"V1":5.12E-4,"V3":-0.25,"Amount":1.0E7,"Class":1}'
     identified = quality.record_identity(frame(spark, [row]))
-    assert values(identified, "transaction_id") == ["txn_" + hashlib.sha256(text.encode()).hexdigest()]
+    assert values(identified, "transaction_id") == [
+        "txn_" + hashlib.sha256(text.encode()).hexdigest()
+    ]

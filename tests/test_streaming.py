@@ -42,7 +42,7 @@ def feed(spark, tmp_path):
 
 @pytest.fixture
 def feed_roughly(feed, monkeypatch):
-    """Feeds rows in thirds. The second is handled in full but not acknowledged, so it is repeated."""
+    """Feeds rows in thirds. The second is handled but not acknowledged, so it comes again."""
     handle_delivery, calls = runner.handle_delivery, count()
 
     def handle_then_fail_once(*arguments):
@@ -73,7 +73,9 @@ def feed_bronze(spark, feed_roughly, awkward_folder):
 
 
 def oldest_first(uploads):
-    return sorted(uploads, key=lambda upload: (upload["modified_ts"], upload["object_key"].encode()))
+    return sorted(
+        uploads, key=lambda upload: (upload["modified_ts"], upload["object_key"].encode())
+    )
 
 
 def test_each_transaction_is_passed_on_once(warehouse, feed_bronze, awkward_folder):
@@ -93,7 +95,9 @@ def test_a_late_row_raises_the_alert_of_one_that_came_before_it(warehouse, feed)
     feed("bronze_transactions", [payment(400, 5), payment(400, 5)], job.start)
     assert job.read().isEmpty()
     feed("bronze_transactions", [payment(100, 5)], job.start)
-    assert [str(time) for time in values(job.read(), "transaction_timestamp")] == ["2026-08-01 00:06:40"]
+    assert [str(time) for time in values(job.read(), "transaction_timestamp")] == [
+        "2026-08-01 00:06:40"
+    ]
 
 
 def test_batches_that_arrive_in_pieces_are_scored_whole(warehouse, feed_bronze, awkward_folder):
@@ -106,7 +110,9 @@ def test_batches_that_arrive_in_pieces_are_scored_whole(warehouse, feed_bronze,
 def test_uploads_go_through_every_layer_once(spark, warehouse, feed_roughly, awkward_folder):
     history = common.history(spark, awkward_folder)
     uploads = oldest_first(awkward.landing_files())
-    feed_roughly("landing_files", uploads, lambda rows: ingest_uploads(rows, BUCKET, warehouse, history))
+    feed_roughly(
+        "landing_files", uploads, lambda rows: ingest_uploads(rows, BUCKET, warehouse, history)
+    )
     routes = warehouse.file_routes.read().drop(*UPLOAD)
     assert_same_rows(routes, defined_result(awkward_folder, "ingest_stream"))
     daily = defined_result(awkward_folder, "daily_summary", bronze_rows="accepted_rows")

@@ -63,7 +63,9 @@ def test_a_failed_write_stays_invisible(spark, tmp_path, rows):
     snapshot = SnapshotTable(spark, str(tmp_path), ROW)
     snapshot.replace(rows(a=[1]))
     with pytest.raises(PySparkException):
-        snapshot.replace(spark.range(2).select(F.lit("x").alias("key"), F.expr("1 div id AS value")))
+        snapshot.replace(
+            spark.range(2).select(F.lit("x").alias("key"), F.expr("1 div id AS value"))
+        )
     assert values(snapshot.read(), "value") == [1]
     snapshot.replace(snapshot.read().withColumn("value", F.col("value") + 1))
     assert values(snapshot.read(), "value") == [2]
