@@ -9,7 +9,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from cardsift.operators.gold import review_queue
 from cardsift.operators.questions import answer_question
 from cardsift.operators.reports import MAX_REPORT_ROWS
 from cardsift.operators.requests import Refused
@@ -87,9 +86,8 @@ def _refresh_dashboard(warehouse: Warehouse, options: Namespace) -> None:
 
 def _export_queue(warehouse: Warehouse, _: Namespace) -> None:
     """Export the whole review queue as CSV, and print the folder of its files."""
-    served = warehouse.serving.read(version=warehouse.gold.source_version())
     export = QueueExport(warehouse.spark, f"{warehouse.root}/exports/review_queue")
-    print(export.write(review_queue(served, keep=BATCH)))
+    print(export.write(warehouse.gold.review_queue(keep=BATCH)))
 
 
 def _ask(warehouse: Warehouse, options: Namespace) -> bool:

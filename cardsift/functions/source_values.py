@@ -12,6 +12,8 @@ from cardsift.schemas import SOURCE_COLUMNS, SOURCE_HEADER
 
 # Beyond these magnitudes a time is no offset in seconds and an amount overflows its decimal.
 _MAGNITUDE_LIMITS = {"time": "1e9", "amount": "1e16"}
+# The exponents of numbers from 1e10 up or below 1e-7.
+_EXTREME = "E(-?[0-9]{2}|-[89])"
 
 
 def _is_usable(name: str) -> str:
@@ -32,13 +34,28 @@ def all_usable() -> str:
     return " AND ".join(_is_usable(name) for name in SOURCE_COLUMNS)
 
 
-def record_hash() -> Column:
-    """SHA-256 of the usable source values as compact JSON, keyed by the source header names."""
+def record_json() -> Column:
+    """The usable source values as compact JSON, keyed by the source header names."""
     fields = ", ".join(
         f"'{heading}', {usable_or_null(name)}"
         for heading, name in zip(SOURCE_HEADER, SOURCE_COLUMNS)
     )
-    return F.expr(f"sha2(to_json(named_struct({fields}), map('ignoreNullFields', 'true')), 256)")
+    return F.expr(f"to_json(named_struct({fields}), map('ignoreNullFields', 'true'))")
+
+
+def record_hash(json: str) -> Column:
+    """SHA-256 of a ``record_json`` column, with each number in the fewest digits that identify it.
+
+    Before version 19, Java writes some huge and tiny numbers with surplus digits, 2.0E23 as
+    1.9999999999999998E23. Those rare numbers are written again; all others stay as they are.
+    """
+    spellings = "transform(sequence(1, 16), n -> format_string('%.' || n || 'E', double(part)))"
+    shortest = f"filter({spellings}, spelling -> double(spelling) = double(part))[0]"
+    rewritten = f"regexp_replace({shortest}, 'E[+]?(-?)0*', 'E$1')"
+    parts = f"split({json}, '(?<=:)|(?=[,}}])')"
+    repaired = f"transform({parts}, part -> if(part RLIKE '{_EXTREME}', {rewritten}, part))"
+    is_affected = f"contains({json}, 'E') AND {json} RLIKE '{_EXTREME}'"
+    return F.expr(f"sha2(if({is_affected}, array_join({repaired}, ''), {json}), 256)")
 
 
 def transaction_id() -> Column:

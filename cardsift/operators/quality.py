@@ -63,8 +63,9 @@ def distinct_source_rows(rows: DataFrame) -> DataFrame:
 
 def record_identity(rows: DataFrame) -> DataFrame:
     """Add ``record_hash`` and ``transaction_id``, which depend on the source values alone."""
-    hashed = rows.withColumn("record_hash", source_values.record_hash())
-    return hashed.withColumn("transaction_id", source_values.transaction_id())
+    written = rows.withColumn("record_json", source_values.record_json())
+    hashed = written.withColumn("record_hash", source_values.record_hash("record_json"))
+    return hashed.withColumn("transaction_id", source_values.transaction_id()).drop("record_json")
 
 
 def dedupe_records(bronze: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
@@ -82,7 +83,8 @@ def dedupe_records(bronze: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
     ]
     # The hash leads the key because Spark's sort is fastest when its first column tells rows apart.
     return (
-        bronze.groupBy(source_values.record_hash().alias("record_hash"), *by)
+        record_identity(bronze)
+        .groupBy("record_hash", *by)
         .agg(*map(F.expr, kept))
         .selectExpr("* EXCEPT (unscored, arrival)", "unscored.*", "arrival.*")
         .withColumn("transaction_id", source_values.transaction_id())

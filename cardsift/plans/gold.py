@@ -12,9 +12,10 @@ from cardsift.sources.warehouse import GoldTables
 
 
 def refresh_gold(gold: GoldTables) -> None:
-    """Rebuild all four objects from the whole source, in one scan of it."""
+    """Rebuild the summaries in one scan of the source, and publish them and the queue as views."""
     version = gold.source.version()
     _store(gold, summaries.gold_totals(gold.source.read(version=version)), version)
+    gold.create_views()
 
 
 def merge_gold(gold: GoldTables) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsift import schemas
 from cardsift.operators.gold import GoldObjects, review_queue
@@ -37,9 +39,13 @@ class GoldTables:
             self.daily_summary.read(),
             self.amount_bucket_summary.read(),
             self.risk_time_summary.read(),
-            review_queue(self.source.read(version=self.source_version())),
+            self.review_queue(),
         )
 
+    def review_queue(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The queue alone, optionally with further columns of the source."""
+        return review_queue(self.source.read(version=self.source_version()), keep)
+
     def create_views(self) -> None:
         """Offer the four objects to ``spark.sql`` under their names."""
         for name, rows in self.read()._asdict().items():

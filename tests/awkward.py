@@ -53,6 +53,8 @@ def bronze_rows() -> list[dict]:
     rows += [payment(41_000, 7.0, "big")] * 80
     rows += [payment(45_000, 9_000.0, "big"), payment(45_001, 9.9e12, "mid")]
     rows += [payment(50_000, 5.0, "big", v2=zero) for zero in (0.0, -0.0)]
+    extremes = [2e23, -2.82879384806159e17, 2.0**-44, 1e10, 1.5e-120]
+    rows += [payment(55_000, 5.0, "unfinished", v9=extreme) for extreme in extremes]
     rows += [payment(60_000 + 300 * n, 33.0, rng.choice(["big", "mid"])) for n in range(30)]
 
     unusable = [None, math.nan, math.inf, -math.inf]

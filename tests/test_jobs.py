@@ -139,7 +139,6 @@ def test_merging_gives_what_rebuilding_gives_and_a_replay_changes_nothing(spark,
     merge_gold(warehouse.gold)
     merged = warehouse.gold.read()
     refresh_gold(warehouse.gold)
-    warehouse.gold.create_views()
     for name, rows in merged._asdict().items():
         assert_same_rows(rows, spark.table(name))
     assert values(merged.daily_summary, "transaction_count") == [1, 3]
