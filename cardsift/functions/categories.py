@@ -6,6 +6,7 @@ reaches the JVM in one call where column operators take dozens.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -83,6 +84,11 @@ def display_rank(value: str, preferred: Sequence[str]) -> Column:
     return _first_match(places, len(preferred) + 1)
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Text with A to Z in lower case. Unlike ``lower``, this needs no Unicode tables loaded."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def array_of(values: Iterable[str | int]) -> Column:
     """A few fixed values as an array."""
     return F.expr(f"array({', '.join(map(sql_literal, values))})")

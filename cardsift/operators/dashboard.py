@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.functions.categories import array_of, display_rank, each_of
+from cardsift.functions.categories import array_of, ascii_lower, display_rank, each_of
 from cardsift.functions.measures import (
     combined_volume,
     count_of_priority,
@@ -64,11 +64,12 @@ def normalize_queue(queue: DataFrame) -> DataFrame:
 
 
 def _id_contains(text: Column) -> Column:
-    return (text == "") | F.lower("review_transaction_id").contains(text)
+    """IDs are lower-case throughout, so only the search text needs folding."""
+    return F.col("review_transaction_id").contains(text)
 
 
 def _search_term(text: Column) -> Column:
-    return F.lower(F.trim(F.coalesce(text, F.lit(""))))
+    return ascii_lower(F.trim(F.coalesce(text, F.lit(""))))
 
 
 def _within(value: str, low: str, high: str) -> Column:

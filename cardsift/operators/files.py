@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import object_keys
-from cardsift.functions.categories import event_timestamp, utc_date
+from cardsift.functions.categories import ascii_lower, event_timestamp, utc_date
 from cardsift.functions.csv_text import header_names, source_cells
 from cardsift.functions.measures import money_total
 from cardsift.operators.audit import by_batch, short_error, successes
@@ -68,8 +68,8 @@ def check_file_schemas(inspected: DataFrame) -> DataFrame:
     headings = F.split(F.lit(",".join(SOURCE_HEADER)), ",")
     expected = F.split(F.lit(",".join(SOURCE_HEADER).lower()), ",")
     names, folded = F.col("names"), F.col("folded")
-    missing = F.filter(headings, lambda name: ~F.array_contains(folded, F.lower(name)))
-    unexpected = F.filter(names, lambda name: ~F.array_contains(expected, F.lower(name)))
+    missing = F.filter(headings, lambda name: ~F.array_contains(folded, ascii_lower(name)))
+    unexpected = F.filter(names, lambda name: ~F.array_contains(expected, ascii_lower(name)))
     verdict = (
         F.when(F.col("header").isNull(), EMPTY)
         .when(folded != expected, BAD_HEADER)
@@ -78,7 +78,7 @@ def check_file_schemas(inspected: DataFrame) -> DataFrame:
     )
     return (
         inspected.withColumn("names", F.coalesce(header_names(F.col("header")), F.array()))
-        .withColumn("folded", F.transform(names, lambda name: F.lower(name)))
+        .withColumn("folded", F.transform(names, ascii_lower))
         .withColumns(
             {
                 "missing_columns": F.array_join(missing, ","),
@@ -223,7 +223,7 @@ def read_landing_csv(landing: Landing, uploads: DataFrame) -> DataFrame:
     """One typed row per data line of well-formed uploads, beside the uploads' own columns."""
     # A generator parses each line once, however many of its cells are used afterwards.
     cells = F.inline(F.array(source_cells("line")))
-    return cast_source(landing.data_lines(uploads).select(*uploads.columns, cells))
+    return cast_source(landing.data_lines(uploads).select("*", cells).drop("line"))
 
 
 def stamp_lineage(rows: DataFrame) -> DataFrame:

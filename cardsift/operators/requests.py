@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.categories import array_of
+from cardsift.functions.categories import array_of, ascii_lower
 from cardsift.functions.measures import combined_volume, or_zero
 from cardsift.operators.gold import GoldObjects
 from cardsift.operators.ordering import top_per_group, top_rows
@@ -63,7 +63,7 @@ class GoldRead:
 def category_key(value: Column) -> Column:
     """A category as filters compare it: in any case, with underscores or spaces; blank if null."""
     spaced = F.replace(F.coalesce(value, F.lit("")), F.lit("_"), F.lit(" "))
-    key = F.lower(F.trim(spaced))
+    key = ascii_lower(F.trim(spaced))
     return F.when(key == "early morning", "morning").otherwise(key)
 
 
@@ -96,7 +96,7 @@ def gold_query(gold: GoldObjects, read: GoldRead) -> DataFrame:
             raise Refused(REFUSED_COLUMN, f"Only these can be filtered: {', '.join(CATEGORIES)}.")
         if column in rows.columns:
             wanted = category_key(F.lit(value))
-            rows = rows.where((wanted == "") | (F.lower(column) == wanted))
+            rows = rows.where((wanted == "") | (ascii_lower(column) == wanted))
     if read.above is not None:
         rows = rows.where(F.col("transaction_amount") > F.lit(read.above))
     if read.below is not None:
@@ -120,7 +120,7 @@ def row_as_json(columns: Sequence[str]) -> Column:
 
 def judge_requests(requests: DataFrame) -> DataFrame:
     """Add each request's ``outcome``, and normalize its object name, filters and row limit."""
-    name = F.lower(F.trim("gold_object"))
+    name = ascii_lower(F.trim("gold_object"))
     default_limit = F.when(name == QUEUE, DEFAULT_QUEUE_ROWS).otherwise(MAX_REPORT_ROWS)
     limit = F.coalesce("row_limit", default_limit)
     if_approved = F.when(limit.between(0, MAX_REPORT_ROWS), OK).otherwise(REFUSED_LIMIT)
@@ -155,7 +155,7 @@ def _stack(gold: GoldObjects, reduced: Callable[[DataFrame, list[str]], DataFram
     def cells(name: str, rows: DataFrame) -> DataFrame:
         present = [column for column in CATEGORIES if column in rows.columns]
         keys = {
-            column: F.lower(column) if column in present else F.lit("") for column in CATEGORIES
+            column: ascii_lower(column) if column in present else F.lit("") for column in CATEGORIES
         }
         return reduced(rows, present).withColumns({"gold_object": F.lit(name)} | keys)
 

@@ -49,7 +49,7 @@ def gate_uploads(
     Storing a decision is also what marks its upload as seen, so no stop can lose or repeat one.
     """
     history = history or History.blank(warehouse.spark)
-    seen = warehouse.gate_decisions.read().select(*UPLOAD).unionByName(history.seen_files)
+    seen = warehouse.gate_decisions.read().select(*UPLOAD).union(history.seen_files.select(*UPLOAD))
     pending = files.pending_files(landing.listing(), seen, history.start_after)
     checked = materialize(files.check_file_schemas(landing.inspect(pending)))
     if not checked.isEmpty():

@@ -20,7 +20,7 @@ def _inspected_files(landing: UploadTable) -> DataFrame:
 
 def _source_rows(landing: UploadTable, *upload_columns: str) -> DataFrame:
     readable = files.check_file_schemas(_inspected_files(landing)).where(files.is_well_formed())
-    return files.read_landing_csv(landing, readable.select(*upload_columns))
+    return files.read_landing_csv(landing, readable.select(*upload_columns, "content"))
 
 
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:

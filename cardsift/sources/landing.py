@@ -56,32 +56,30 @@ class UploadTable:
 
     def __init__(self, uploads: DataFrame, bucket_uri: str):
         self._uploads = uploads
+        self._contents = uploads.select("upload_id", "content")
         self._bucket_uri = bucket_uri
 
     def listing(self) -> DataFrame:
         return describe_uploads(self._uploads.drop("content"), self._bucket_uri)
 
     def inspect(self, uploads: DataFrame) -> DataFrame:
-        return uploads.join(
-            _content_facts(self._uploads.select("upload_id", "content")), "upload_id"
-        )
+        facts = _content_facts(self._contents).drop("content")
+        return uploads.join(facts, "upload_id")
 
     def inspect_all(self) -> DataFrame:
-        """``inspect`` for the whole listing, in one scan and without a join."""
+        """``inspect`` for the whole listing. It keeps ``content``, so nothing has to be joined."""
         return describe_uploads(_content_facts(self._uploads), self._bucket_uri)
 
     def data_lines(self, uploads: DataFrame) -> DataFrame:
+        if "content" not in uploads.columns:
+            uploads = uploads.join(self._contents, "upload_id")
         text = csv_text.without_byte_order_mark(F.col("content"))
-        lines = (
-            uploads.join(self._uploads.select("upload_id", "content"), "upload_id")
-            .select(*uploads.columns, F.posexplode(csv_text.lines(text)).alias("place", "line"))
-            .where("place > 0")
-        )
-        return fill_cores(lines.drop("place"), read_from=self._uploads)
+        lines = uploads.select("*", F.posexplode(csv_text.lines(text)).alias("place", "line"))
+        return fill_cores(lines.where("place > 0").drop("content", "place"), self._uploads)
 
 
 def _content_facts(uploads: DataFrame) -> DataFrame:
-    """Reduce ``content`` to a few facts where it is read, so that no file text is shuffled."""
+    """Take the facts from ``content`` where it is read, so that no file text is shuffled."""
     text = csv_text.without_byte_order_mark(F.col("content"))
     data_lines = F.greatest(F.size(csv_text.lines(text)) - 1, F.lit(0))
     return uploads.withColumns(
@@ -90,7 +88,7 @@ def _content_facts(uploads: DataFrame) -> DataFrame:
             "header": csv_text.first_line(text),
             "data_line_count": data_lines.cast("long"),
         }
-    ).drop("content")
+    )
 
 
 class LandingFolder:

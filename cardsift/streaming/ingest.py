@@ -79,7 +79,7 @@ class ContentDedupe:
 
         inspected = files.landing_files(UploadTable(uploads, bucket_uri).inspect_all())
         considered = files.check_file_schemas(inspected).where(files.is_well_formed())
-        return start_stream(considered, handle, self._checkpoint, poll_seconds)
+        return start_stream(considered.drop("content"), handle, self._checkpoint, poll_seconds)
 
     def tally(self) -> DataFrame:
         """Per content: how often it was uploaded, let through and rejected."""
