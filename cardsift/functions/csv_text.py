@@ -12,13 +12,13 @@ _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 # Spark's parser fails the job at a line of over 20,480 cells, though only 31 of them are read.
 _MAX_CELLS = 20_000
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BOM}"
 # From a line's first character that isn't a space to its end, so blank lines never match.
 _LINE = r"[^ \r\n][^\r\n]*"
 _CELL_AND_COMMA = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
 _QUOTED_CELL = r'(?s)\A *"(.*)" *\z'
 # Spark's casts also accept tabs, hexadecimal digits and suffixes, as in "1d" or "0x1p3".
-_NOT_IN_A_NUMBER = "[^0-9+.eE -]"
+_NOT_IN_NUMBERS = '[^0-9+.eE," -]'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -37,10 +37,12 @@ def first_line(text: Column) -> Column:
 
 
 def source_cells(line: str) -> Column:
-    """The 31 cells of a data line as a struct of texts. Missing cells are null."""
-    return F.from_csv(
-        F.substring_index(line, ",", _MAX_CELLS), SOURCE_CELLS.simpleString(), _DIALECT
-    )
+    """The 31 cells of a data line as a struct of texts. Missing cells are null.
+
+    Characters that belong in no plain number are blotted out, so that no cast can accept them.
+    """
+    blotted = F.regexp_replace(F.substring_index(line, ",", _MAX_CELLS), _NOT_IN_NUMBERS, "?")
+    return F.from_csv(blotted, SOURCE_CELLS.simpleString(), _DIALECT)
 
 
 def header_names(header: Column) -> Column:
@@ -52,8 +54,3 @@ def header_names(header: Column) -> Column:
 
     cells = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
     return F.transform(cells, name_in)
-
-
-def number_or_null(cell: str, sql_type: str) -> str:
-    """SQL that reads a cell as a plain decimal number, and anything else as null."""
-    return f"if({cell} RLIKE '{_NOT_IN_A_NUMBER}', NULL, try_cast({cell} AS {sql_type}))"

@@ -66,7 +66,7 @@ def _records(
     now = F.current_timestamp()
     unset = {f.name: F.lit(None).cast(f.dataType) for f in target if f.name not in rows.columns}
     started = {} if "started_ts" in rows.columns else {"started_ts": now}
-    ended = {"status": status, "completed_ts": F.when(status != RUNNING, now)}
+    ended = {"status": status, "completed_ts": F.when(~status.isin(RUNNING), now)}
     return rows.withColumns(unset | started | ended | values)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cardsift.functions import source_values
 from cardsift.functions.categories import reason_list
-from cardsift.functions.csv_text import number_or_null
 from cardsift.schemas import (
     ARRIVAL,
     BATCH,
@@ -47,7 +46,7 @@ def _with_source_columns(rows: DataFrame, values: Sequence[str]) -> DataFrame:
 
 def cast_source(cells: DataFrame) -> DataFrame:
     """Turn the 31 text cells of a line into numbers. A bad cell becomes null; the line stays."""
-    numbers = [number_or_null(field.name, field.dataType.simpleString()) for field in SOURCE]
+    numbers = [f"try_cast({field.name} AS {field.dataType.simpleString()})" for field in SOURCE]
     return mask_unusable(_with_source_columns(cells, numbers))
 
 

@@ -63,10 +63,11 @@ def fill_cores(rows: DataFrame, read_from: DataFrame | None = None) -> DataFrame
 def _measure(rows: DataFrame, key: Column) -> tuple[dict[object, int], int]:
     """The row counts of the largest keys, and the count beyond which a key overloads a task.
 
-    That is the session's limit, or one core's share of the rows if that is less.
+    That is the session's limit or, if less, a quarter of all rows or twice one core's share of
+    them. Below that, waiting for the longest task is cheaper than splitting its work.
     """
     sizes = dict(rows.groupBy(key).count().orderBy(F.desc("count")).take(_MAX_LISTED_KEYS))
-    share = sum(sizes.values()) // core_count(rows)
+    share = sum(sizes.values()) // max(4, core_count(rows) // 2)
     return sizes, min(max_group_rows(rows), max(share, _NOT_WORTH_SPLITTING_ROWS))
 
 

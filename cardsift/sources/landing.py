@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions import csv_text, object_keys
-from cardsift.skew import fill_cores
+from cardsift.schemas import SOURCE_HEADER
+from cardsift.skew import core_count, fill_cores, join_lookup
 from cardsift.sources.filesystem import escape_glob, locate
 from cardsift.sources.scratch import materialize
 
 _FILE_METADATA = "path string, modificationTime timestamp, length bigint, content binary"
+_HEADER_LINE = ",".join(SOURCE_HEADER)
 _NO_SEPARATOR = "\x1f\x1e\x1d"
 
 
@@ -127,34 +129,38 @@ class LandingFolder:
         return self._metadata(files)
 
     def listing(self) -> DataFrame:
-        files = self._all_files() if self._inventory is None else self._inventory
-        version = F.concat_ws("|", "object_key", "size_bytes", F.unix_micros("modified_ts"))
-        uploads = files.select(
-            F.xxhash64(version).alias("upload_id"),
-            "object_key",
-            "etag" if "etag" in files.columns else F.md5(version).alias("etag"),
-            F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
-            F.coalesce("modified_ts", F.current_timestamp()).alias("modified_ts"),
-        )
-        return describe_uploads(uploads, self._bucket_uri)
+        return self._describe(self._all_files() if self._inventory is None else self._inventory)
 
     def inspect(self, uploads: DataFrame) -> DataFrame:
-        tasks = 4 * self._spark.sparkContext.defaultParallelism
+        """A file that has vanished since it was listed is left out."""
         facts = _file_facts(F.col("source_s3_uri"), self._chunk_bytes)
-        read = uploads.repartition(tasks).withColumn("facts", facts)
-        return read.select(*uploads.columns, "facts.*")
+        read = uploads.repartition(4 * core_count(uploads)).withColumn("facts", facts)
+        return read.select(*uploads.columns, "facts.*").where("content_sha256 IS NOT NULL")
 
     def data_lines(self, uploads: DataFrame) -> DataFrame:
         """A file that has changed or vanished since it was listed gives no lines."""
-        listed = uploads.join(self.listing(), "upload_id", "left_semi")
-        unchanged = materialize(listed.join(self._all_files(), "object_key", "left_semi"))
+        present = self._describe(self._all_files())
+        versions = present if self._inventory is None else present.union(self.listing())
+        listed = uploads.join(versions, "upload_id", "left_semi")
+        unchanged = materialize(listed.join(present, "object_key", "left_semi"))
         # Spark's reader takes its files as a list. Only names pass through here, never content.
         paths = [escape_glob(row[0]) for row in unchanged.select("source_s3_uri").collect()]
         # Unlike the text reader, the CSV reader drops each file's header, however it is split.
-        reader = self._spark.read.schema("line string")
+        reader = self._spark.read.schema(f"`{_HEADER_LINE}` string")
         rows = reader.csv(paths, header=True, sep=_NO_SEPARATOR, quote="")
-        keyed = rows.select(self._key(F.col("_metadata.file_path")).alias("object_key"), "*")
-        return unchanged.join(keyed, "object_key")
+        keyed = rows.select(self._key(F.col("_metadata.file_path")), "*").toDF("object_key", "line")
+        return join_lookup(keyed, unchanged, "object_key")
+
+    def _describe(self, files: DataFrame) -> DataFrame:
+        version = F.concat_ws("|", "object_key", "size_bytes", F.unix_micros("modified_ts"))
+        uploads = files.select(
+            F.xxhash64(version).alias("upload_id"),
+            "object_key",
+            "etag" if "etag" in files.columns else F.md5(version).alias("etag"),
+            F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
+            F.coalesce("modified_ts", F.current_timestamp()).alias("modified_ts"),
+        )
+        return describe_uploads(uploads, self._bucket_uri)
 
     def _all_files(self) -> DataFrame:
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -182,7 +188,7 @@ def _file_facts(uri: Column, chunk_bytes: int) -> Column:
     # What Spark's CSV reader trims from a line before it decides that the line is blank.
     blank = bytes(range(33))
 
-    def read(address: str) -> tuple[str, str | None, int]:
+    def read(address: str) -> tuple[str | None, str | None, int]:
         store, key = re.fullmatch(r"(?s)([^:]+:(?://[^/]*)?)(.*)", address).groups()
         filesystem, root = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", store) + "/")
         digest = hashlib.sha256()
@@ -200,7 +206,10 @@ def _file_facts(uri: Column, chunk_bytes: int) -> Column:
                 yield from unfinished.splitlines()
 
         filled = (line for line in lines() if line.strip(blank))
-        header = next(filled, None)
+        try:
+            header = next(filled, None)
+        except FileNotFoundError:
+            return None, None, 0
         data_lines = sum(1 for _ in filled)
         return digest.hexdigest(), header and header.decode(errors="replace"), data_lines
 

@@ -155,9 +155,8 @@ class BatchTable:
         later = [n for n in self._batches.writes() if n > since]
         added = self._current(self._rows.scan(later), later)
         replaced = self._replaced_by(later).where(F.col("write_id") <= since)
-        old_rows = self._rows.scan(
-            row[0] for row in replaced.select("write_id").distinct().collect()
-        )
+        old_writes = [row.write_id for row in replaced.select("write_id").distinct().collect()]
+        old_rows = self._rows.scan(old_writes)
         withdrawn = join_lookup(old_rows, replaced, [*self.key, "write_id"], "left_semi")
         return added.select(self._rows.schema.names), withdrawn.select(self._rows.schema.names)
 
@@ -174,11 +173,10 @@ class BatchTable:
         counts = self._count(self._rows.store(rows, write_id))
         if earlier:
             held = self._current(self._batches.scan(earlier), earlier)
+            held = held.withColumnRenamed("write_id", "old_write_id")
             outdated = held.join(counts, self.key, "left_semi")
             if not outdated.isEmpty():
-                self._replaced.store(
-                    outdated.withColumnRenamed("write_id", "old_write_id"), write_id
-                )
+                self._replaced.store(outdated, write_id)
         return self._batches.store(counts, write_id)
 
     def _count(self, stored: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def landing_files() -> list[dict]:
         HEADER,
         csv_line(300, 1) + ",surplus" * 3,
         *[csv_line(400, 1)] * 3,
-        header="﻿\r\n  \r\n" + HEADER.lower().replace("v3,", ' v3 ,').replace("v4,", '"v4",'),
+        header="\N{BOM}\r\n  \r\n" + HEADER.lower().replace("v3,v4,", ' v3 ,"v4",'),
         end="\r\n",
     )
     contents = [
@@ -109,7 +109,7 @@ def landing_files() -> list[dict]:
         ("landing/old mac.csv", csv_file(csv_line(5, 5), csv_line(6, 6), end="\r").rstrip("\r")),
         ("landing/retry.csv", ""),
         ("landing/retry.csv", _good(3)),
-        ("landing/retry.csv", "﻿ \n\n"),
+        ("landing/retry.csv", "\N{BOM} \n\n"),
         ("landing/bare.csv", HEADER),
         ("landing/short.csv", 'Time,Amount,"a ""b"", c",,x,x\n1,2\n'),
         ("landing/short again.csv", 'Time,Amount,"a ""b"", c",,x,x\n1,2\n'),

@@ -179,6 +179,16 @@ def test_a_file_that_vanishes_after_the_gate_fails_and_may_be_sent_again(spark,
     ]
 
 
+def test_an_inventory_supplies_etags_and_may_be_out_of_date(spark, landing, warehouse):
+    drop_file(landing, "a.csv", GOOD)
+    drop_file(landing, "unlisted.csv", LATE)
+    listed = [upload(1, "landing/a.csv", GOOD, "tag"), upload(2, "landing/gone.csv", LATE)]
+    folder = LandingFolder(spark, str(landing), frame(spark, listed, LANDING_FILES))
+    assert values(gate_uploads(folder, warehouse), "batch_id", "outcome") == [
+        ("s3_tag", "ACCEPTED")
+    ]
+
+
 def test_gold_waits_while_the_serving_table_disagrees_with_silver(spark, warehouse, monkeypatch):
     source = UploadTable(frame(spark, [upload(1, "landing/a.csv", GOOD)], LANDING_FILES), BUCKET)
     replace = warehouse.serving.replace

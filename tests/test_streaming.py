@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsift.operators.audit import committed_rows
+from cardsift.plans.gate import gate_uploads
 from cardsift.queries import common
 from cardsift.schemas import UPLOAD
 from cardsift.sources.inputs import read_input, stream_input
+from cardsift.sources.landing import LandingFolder
 from cardsift.streaming import runner
 from cardsift.streaming.failures import FailureAlerts
 from cardsift.streaming.ingest import ContentDedupe, ingest_folder, ingest_uploads
@@ -148,10 +150,13 @@ def test_a_watched_folder_is_taken_oldest_first_and_resumed(warehouse, tmp_path)
     drop_file(landing, "süd/the original.csv", content, hours=1)
     ingest_folder(str(landing), warehouse, files_per_trigger=1).awaitTermination()
     drop_file(landing, "bad.csv", "note\n", hours=3)
-    ingest_folder(str(landing), warehouse).awaitTermination()
+    drop_file(landing, "judged by hand.csv", csv_file(csv_line(2, 6)), hours=4)
+    gate_uploads(LandingFolder(warehouse.spark, str(landing)), warehouse)
+    ingest_folder(str(landing), warehouse, files_per_trigger=1).awaitTermination()
     assert values(warehouse.file_routes.read(), "routed_key") == [
+        "archive/judged by hand.csv",
         "archive/süd/the original.csv",
         "reject/duplicates/a copy.csv",
         "reject/validation_failed/bad.csv",
     ]
-    assert values(warehouse.gold.daily_summary.read(), "transaction_count") == [1]
+    assert values(warehouse.gold.daily_summary.read(), "transaction_count") == [2]
