@@ -41,11 +41,10 @@ def repeating_seconds(transactions: DataFrame, by: Sequence[str], reach: int) ->
     per pattern and second, in blocks of time, however heavy the flood.
     """
     pattern = [*by, *PATTERN]
-    seconds = (
-        transactions.select(*pattern, *SEQUENCE).distinct().groupBy(*pattern, "time").count()
-    )
+    has_several = F.min("transaction_id") < F.max("transaction_id")
+    seconds = transactions.groupBy("time", *pattern).agg(has_several.alias("has_several"))
     last_seen = F.lag("time").over(Window.partitionBy(*pattern, "block").orderBy("time"))
-    gap = F.when(F.col("count") > 1, 0).otherwise(F.col("time") - last_seen)
+    gap = F.when(F.col("has_several"), 0).otherwise(F.col("time") - last_seen)
     return (
         overlapping_blocks(seconds, reach)
         .withColumn("seconds_since_match", gap)
@@ -73,17 +72,24 @@ def pattern_episodes(distinct: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     first. A pattern's window then grows with the calendar, not with the number of rows.
     """
     slot = F.floor(F.col("time") / (rules.pattern_seconds + 1)).alias("slot")
-    slots = distinct.groupBy(*PATTERN, slot).agg(
+    slots = distinct.groupBy(slot, *PATTERN).agg(
         F.min(F.struct(*SEQUENCE)).alias("first"),
         F.max("time").alias("last_time"),
         *volume(),
         F.count_if(F.col("class") == 1).alias("historical_fraud_count"),
     )
-    in_time = Window.partitionBy(*PATTERN).orderBy("slot")
-    is_break = F.col("first.time") - F.lag("last_time").over(in_time) > rules.pattern_seconds
+    in_time = Window.partitionBy(*reversed(PATTERN)).orderBy("slot")
+    gaps = {
+        "gap_before": F.col("first.time") - F.lag("last_time").over(in_time),
+        "gap_after": F.lead("first.time").over(in_time) - F.col("last_time"),
+    }
+    is_break = F.col("gap_before") > rules.pattern_seconds
+    # Most transactions stand alone, and are dropped before the last shuffle.
+    has_company = (F.col("transaction_count") > 1) | (F.least(*gaps) <= rules.pattern_seconds)
     episodes = (
-        slots.withColumn("is_break", is_break)
-        .withColumn("episode", F.count_if("is_break").over(in_time))
+        slots.withColumns(gaps)
+        .withColumn("episode", F.count_if(is_break).over(in_time))
+        .where(has_company)
         .groupBy(*PATTERN, "episode")
         .agg(
             F.min("first").alias("first"),
@@ -92,7 +98,7 @@ def pattern_episodes(distinct: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
             F.sum("historical_fraud_count").alias("historical_fraud_count"),
         )
     )
-    return episodes.where(F.col("transaction_count") > 1).select(
+    return episodes.select(
         F.col("first.transaction_id").alias("first_transaction_id"),
         event_timestamp("first.time", rules).alias("started_at"),
         event_timestamp("last_time", rules).alias("ended_at"),

@@ -54,10 +54,11 @@ def process_folder(
     warehouse_root: str,
     history: History | None = None,
     inventory: DataFrame | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> Warehouse:
     """``process_landing`` for a folder of CSV files and an output location."""
     warehouse = Warehouse(spark, warehouse_root)
-    process_landing(LandingFolder(spark, landing_folder, inventory), warehouse, history)
+    process_landing(LandingFolder(spark, landing_folder, inventory), warehouse, history, rules)
     return warehouse
 
 

@@ -14,8 +14,13 @@ from cardsift.streaming.ingest import ContentDedupe, ingest_uploads
 from cardsift.streaming.transactions import GoldRefresh, PatternAlerts, RecordDedupe
 
 
+def _in_any_order(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table in deliveries of a few files per core, for jobs that don't depend on their order."""
+    return stream_input(spark, folder, name, 4 * spark.sparkContext.defaultParallelism)
+
+
 def _committed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    stream = stream_input(spark, folder, "bronze_transactions")
+    stream = _in_any_order(spark, folder, "bronze_transactions")
     bronze = fill_cores(stream, read_from=common.table(spark, folder, "bronze_transactions"))
     return committed_rows(bronze, common.table(spark, folder, "file_audit"))
 
@@ -23,6 +28,7 @@ def _committed_stream(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Take arriving files through every layer; return each one's status, counts and destination."""
     warehouse = common.scratch_warehouse(spark)
+    # The table's files needn't be in upload order, so all that are there form one delivery.
     uploads = stream_input(spark, folder, "landing_files")
     history = common.history(spark, folder)
     ingest_uploads(uploads, common.BUCKET_URI, warehouse, history).awaitTermination()
@@ -32,7 +38,7 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_content_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Let each file content through once; return how often each came, passed and was rejected."""
     job = ContentDedupe(common.scratch_warehouse(spark))
-    uploads = stream_input(spark, folder, "landing_files")
+    uploads = _in_any_order(spark, folder, "landing_files")
     earlier_audit = common.table(spark, folder, "file_audit")
     job.start(uploads, common.BUCKET_URI, earlier_audit).awaitTermination()
     return job.tally()
@@ -62,5 +68,5 @@ def stream_pattern_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the loaders' reports, and return the alert of each run that failed for good."""
     job = FailureAlerts(common.scratch_warehouse(spark))
-    job.start(stream_input(spark, folder, "load_events")).awaitTermination()
+    job.start(_in_any_order(spark, folder, "load_events")).awaitTermination()
     return job.read()

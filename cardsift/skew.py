@@ -21,7 +21,7 @@ _NOT_WORTH_SPLITTING_ROWS = 25_000
 _MAX_LISTED_KEYS = 2_000
 # A stream can't be measured ahead, so each of its keys gets this many salts.
 _STREAM_SALTS = 32
-_BYTES_TO_KEEP_A_CORE_BUSY = 32 << 20
+_BYTES_TO_KEEP_A_CORE_BUSY = 16 << 20
 
 
 def max_group_rows(rows: DataFrame) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardsift.operators import audit, files
 from cardsift.plans.gate import History
 from cardsift.plans.landing import process_landing
+from cardsift.rules import DEFAULT_RULES, Rules
 from cardsift.schemas import UPLOAD_AUDIT
 from cardsift.sources.landing import LandingFolder, UploadTable
 from cardsift.sources.scratch import materialize
@@ -24,6 +25,7 @@ def ingest_folder(
     history: History | None = None,
     files_per_trigger: int | None = 10_000,
     poll_seconds: int | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Watch a folder and take arriving CSV files, oldest first, through every layer exactly once.
 
@@ -32,7 +34,8 @@ def ingest_folder(
     """
 
     def handle(arrived: DataFrame, _: int) -> None:
-        process_landing(LandingFolder(warehouse.spark, landing_folder, arrived), warehouse, history)
+        landing = LandingFolder(warehouse.spark, landing_folder, arrived)
+        process_landing(landing, warehouse, history, rules)
 
     arriving = LandingFolder(warehouse.spark, landing_folder).watch(files_per_trigger)
     return start_stream(arriving, handle, warehouse.checkpoint("ingest_folder"), poll_seconds)
@@ -44,11 +47,12 @@ def ingest_uploads(
     warehouse: Warehouse,
     history: History | None = None,
     poll_seconds: int | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Take a stream of uploads that carry their content through every layer exactly once."""
 
     def handle(arrived: DataFrame, _: int) -> None:
-        process_landing(UploadTable(arrived, bucket_uri), warehouse, history)
+        process_landing(UploadTable(arrived, bucket_uri), warehouse, history, rules)
 
     return start_stream(uploads, handle, warehouse.checkpoint("ingest_uploads"), poll_seconds)
 
