@@ -8,8 +8,8 @@ WITH batches AS (
 )
 SELECT
     batch_id, source_file, transaction_id, amount,
-    round((amount::DECIMAL(30, 2) * 1000000 - mean_in_millionths::DECIMAL(30, 0)) / deviation) / 1e6 + 0
-        AS amount_z_score,
+    round((amount::DECIMAL(30, 2) * 1000000 - mean_in_millionths::DECIMAL(30, 0)) / deviation)
+        / 1e6 + 0 AS amount_z_score,
     (abs(amount_z_score) >= 3) IS TRUE AS amount_outlier_flag
 FROM valid_rows
 JOIN batches USING (batch_id, source_file)

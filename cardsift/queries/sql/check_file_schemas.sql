@@ -4,7 +4,8 @@ WITH headers AS (
         len(f.lines) AS line_count,
         coalesce(h.cells, []) AS names,
         list_transform(names, lambda name: lower(name)) AS folded,
-        ['Time'] || list_transform(range(1, 29), lambda n: 'V' || n) || ['Amount', 'Class'] AS wanted,
+        ['Time'] || list_transform(range(1, 29), lambda n: 'V' || n) || ['Amount', 'Class']
+            AS wanted,
         list_transform(wanted, lambda name: lower(name)) AS wanted_folded
     FROM upload_lines f
     LEFT JOIN upload_cells h ON h.upload_id = f.upload_id AND h.line_number = 1

@@ -14,6 +14,7 @@ WITH loaded AS (
 )
 SELECT
     upload_id, content_sha256, known_sha256,
-    CASE WHEN known_sha256 IS NOT NULL THEN 'ETAG' WHEN same_content THEN 'CONTENT' END AS matched_by,
+    CASE WHEN known_sha256 IS NOT NULL THEN 'ETAG'
+         WHEN same_content THEN 'CONTENT' END AS matched_by,
     known_sha256 IS NOT NULL OR same_content AS is_duplicate
 FROM looked_up

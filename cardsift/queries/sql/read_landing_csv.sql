@@ -21,5 +21,6 @@ SELECT
     n[21] AS v20, n[22] AS v21, n[23] AS v22, n[24] AS v23, n[25] AS v24, n[26] AS v25,
     n[27] AS v26, n[28] AS v27, n[29] AS v28,
     CASE WHEN abs(n[30]) < 1e16 THEN n[30] END AS amount,
-    CASE WHEN regexp_full_match(cells[31], '[+-]?[0-9]+') THEN try_cast(cells[31] AS INT) END AS class
+    CASE WHEN regexp_full_match(cells[31], '[+-]?[0-9]+')
+         THEN try_cast(cells[31] AS INT) END AS class
 FROM parsed
