@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardsift.operators import ordering, quality, resends
+from cardsift.operators import graphs, ordering, quality, resends
 from cardsift.operators.batch_scope import SlicedBatches
 from cardsift.queries import analysis, common, dashboard, gold, intake, reports, silver
 from cardsift.skew import MAX_GROUP_ROWS_SETTING, join_lookup, split_by_size
@@ -129,7 +129,7 @@ def test_components_of_long_chains_and_big_stars(spark):
     shuffled = random.Random(5).sample(range(1_000, 2_000), 1_000)
     links = [*zip(range(999), range(1, 1_000)), *zip(shuffled, shuffled[1:])]
     links += [(2_000, leaf) for leaf in range(2_000, 3_000)]
-    roots = resends.connected_components(spark.createDataFrame(links, "a long, b long"))
+    roots = graphs.connected_components(spark.createDataFrame(links, "a long, b long"))
     families = roots.groupBy("root").agg(F.min("node"), F.max("node"), F.count("*")).drop("root")
     assert sorted(families.collect()) == [
         (start, start + 999, 1_000) for start in (0, 1_000, 2_000)
