@@ -6,10 +6,23 @@ Tokenizer files are looked up in the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.llm import sentence_pieces, token_counts, token_store
+from cardsift.llm import (
+    decontamination,
+    html_extraction,
+    language_model,
+    quality_classifier,
+    quality_rules,
+    sentence_pieces,
+    simhash,
+    token_counts,
+    token_store,
+    toxicity,
+    word_baseline,
+)
+from cardsift.llm.documents import in_fold
 from cardsift.sources.filesystem import escape_glob
 from cardsift.sources.scratch import scratch_folder
 
@@ -18,6 +31,12 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 DOCUMENT_END_ID = 2
 CONTEXT_LIMIT = 512
+# The score from which a classifier predicts label 1.
+DECISION_THRESHOLD = 0.3
+# The documents that each model never learns from, as (folds, fold) for ``in_fold``.
+QUALITY_HELD_OUT = 5, 0
+TOXICITY_HELD_OUT = 4, 2
+LANGUAGE_MODEL_HELD_OUT = 7, 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,16 +60,78 @@ def cached_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_LIMIT)
 
 
-def piece_digests(docs: DataFrame) -> DataFrame:
-    """The number of each text's SentencePiece IDs, their digest, and that of the decoded text."""
+def pieces_with_digests(docs: DataFrame) -> DataFrame:
+    """Each text's SentencePiece IDs, their number and digest, and that of the decoded text."""
     return sentence_pieces.encode_and_decode(docs, PIECE_MODEL).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document."""
-    return piece_digests(table(spark, folder, "documents"))
+    return pieces_with_digests(table(spark, folder, "documents")).drop("ids")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    articles = html_extraction.extract_articles(table(spark, folder, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts, and whether the rules of its language and source keep it."""
+    return quality_rules.judge_quality(table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal, and its group."""
+    groups = simhash.near_duplicate_groups(table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark."""
+    docs, benchmark = (table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good, learned from the labels that aren't held out."""
+    held_out = in_fold(*QUALITY_HELD_OUT)
+    statistics = quality_classifier.document_statistics(table(spark, folder, "documents"))
+    labels = table(spark, folder, "labels").where(~held_out)
+    model = quality_classifier.fit_quality(statistics, labels)
+    return _predictions(quality_classifier.score_quality(statistics, model), held_out)
+
+
+def toxicity_model(docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """The classifier that these documents and the labels that aren't held out teach."""
+    labels = table(docs.sparkSession, folder, "labels")
+    return toxicity.fit_toxicity(docs, labels.where(~in_fold(*TOXICITY_HELD_OUT)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    docs = table(spark, folder, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity_model(docs, folder))
+    return _predictions(scores, in_fold(*TOXICITY_HELD_OUT))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under the attention model and the word baseline."""
+    docs, held_out = table(spark, folder, "documents"), in_fold(*LANGUAGE_MODEL_HELD_OUT)
+    baseline = word_baseline.baseline_scores(docs, held_out)
+    corpus = language_model.encode_corpus(docs, WORD_TOKENIZER, held_out)
+    scores = language_model.score_corpus(corpus, language_model.fit_language_model(corpus))
+    return scores.join(baseline, "row_key").select(
+        "row_key.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -46,6 +46,11 @@ class Ragged(NamedTuple):
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def rows(self, run: slice) -> Ragged:
+        """A view of some consecutive rows."""
+        offsets = self.offsets[run.start : run.stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def sums(self, dtype: DTypeLike = np.int64) -> np.ndarray:
         """Each row's total, which is 0 for an empty row."""
         totals = np.zeros(len(self.offsets) - 1, dtype)
