@@ -119,10 +119,8 @@ class Term:
         terms = self.children or []
         # A group would swallow a fixed ending with the same tags, so that is matched first.
         ending = 0
-        for term, node in zip(reversed(terms), reversed(nodes), strict=False):
-            if term.digest is None or not _same_content(term, Term.of_page(node)):
-                break
-            ending += 1
+        if any(term.label == REPEAT for term in terms[:-1]):
+            ending = _common_start(terms[::-1], [Term.of_page(node) for node in reversed(nodes)])
         stop, position = len(terms) - ending, 0
         for node in nodes[: len(nodes) - ending]:
             places = ((at, one) for at in range(position, stop) for one in terms[at].members)
@@ -137,12 +135,8 @@ def _members(terms: list[Term]) -> list[Term]:
     return [one for term in terms for one in term.members]
 
 
-def _same_content(one: Term, other: Term) -> bool:
-    return one.digest is not None and (one.label, one.digest) == (other.label, other.digest)
-
-
 def _align(left: list[Term], right: list[Term]) -> list[Term] | None:
-    """A sequence that matches whatever either does. Equal content at the ends anchors them."""
+    """A sequence that matches whatever either does. What agrees at the ends anchors them."""
     labels = [term.label for term in left]
     if labels == [term.label for term in right] and REPEAT not in labels:
         return _pairwise(left, right)
@@ -156,8 +150,13 @@ def _align(left: list[Term], right: list[Term]) -> list[Term] | None:
 
 
 def _common_start(left: list[Term], right: list[Term]) -> int:
-    pairs = enumerate(zip(left, right, strict=False))
-    return next((at for at, pair in pairs if not _same_content(*pair)), min(len(left), len(right)))
+    """How many leading terms surely correspond, by equal content or a label that occurs once."""
+    uses = Counter(one.label for one in _members(left + right))
+    for at, (one, other) in enumerate(zip(left, right, strict=False)):
+        same_content = one.digest is not None and one.digest == other.digest
+        if one.label != other.label or not (same_content or uses[one.label] == 2):
+            return at
+    return min(len(left), len(right))
 
 
 def _pairwise(left: list[Term], right: list[Term]) -> list[Term]:
