@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,23 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= max(limit, 0)
+def _sql_settings(rows: DataFrame) -> Any:
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+def is_broadcastable(rows: DataFrame, fan_out: int = 1) -> bool:
+    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate ignores generators, so ``fan_out`` says how many rows those make of one.
+    """
+    limit = _sql_settings(rows).autoBroadcastJoinThreshold()
+    return fan_out * _estimated_bytes(rows) <= max(limit, 0)
+
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether the files behind the rows are too small to give every core a split."""
+    split = min(_BYTES_TO_KEEP_A_CORE_BUSY, _sql_settings(rows).filesMaxPartitionBytes())
+    return _estimated_bytes(rows) < core_count(rows) * split
 
 
 def fill_cores(rows: DataFrame, read_from: DataFrame | None = None) -> DataFrame:
@@ -55,20 +68,19 @@ def fill_cores(rows: DataFrame, read_from: DataFrame | None = None) -> DataFrame
 
     A large input has enough file splits already and is never shuffled for this.
     """
-    cores = core_count(rows)
-    size = _estimated_bytes(rows if read_from is None else read_from)
-    return rows.repartition(cores) if size < cores * _BYTES_TO_KEEP_A_CORE_BUSY else rows
+    is_small = leaves_cores_idle(rows if read_from is None else read_from)
+    return rows.repartition(core_count(rows)) if is_small else rows
 
 
-def _measure(rows: DataFrame, key: Column) -> tuple[dict[object, int], int]:
-    """The row counts of the largest keys, and the count beyond which a key overloads a task.
+def _measure(counts: DataFrame) -> tuple[dict[object, int], int]:
+    """The largest of some keys' ``count``, and the count beyond which a key overloads a task.
 
     That is the session's limit or, if less, a quarter of all rows or twice one core's share of
     them. Below that, waiting for the longest task is cheaper than splitting its work.
     """
-    sizes = dict(rows.groupBy(key).count().orderBy(F.desc("count")).take(_MAX_LISTED_KEYS))
-    share = sum(sizes.values()) // max(4, core_count(rows) // 2)
-    return sizes, min(max_group_rows(rows), max(share, _NOT_WORTH_SPLITTING_ROWS))
+    sizes = dict(counts.orderBy(F.desc("count")).take(_MAX_LISTED_KEYS))
+    share = sum(sizes.values()) // max(4, core_count(counts) // 2)
+    return sizes, min(max_group_rows(counts), max(share, _NOT_WORTH_SPLITTING_ROWS))
 
 
 class SizeSplit(NamedTuple):
@@ -78,13 +90,14 @@ class SizeSplit(NamedTuple):
     oversized: DataFrame | None
 
 
-def split_by_size(rows: DataFrame, key: str) -> SizeSplit:
+def split_by_size(rows: DataFrame, key: str, counts: DataFrame | None = None) -> SizeSplit:
     """Separate the rows of keys that would overload a task from all others.
 
-    This costs one pass over the key column, and the parts are plain filters that reach the scan.
-    If there are too many oversized keys to list, all rows count as oversized.
+    Unless the caller knows the ``counts`` of the keys, this costs one pass over the key column. The
+    parts are plain filters that reach the scan. If there are too many oversized keys to list, all
+    rows count as oversized.
     """
-    sizes, limit = _measure(rows, F.col(key))
+    sizes, limit = _measure(rows.groupBy(key).count() if counts is None else counts)
     keys = [value for value, size in sizes.items() if size > limit]
     if not keys:
         return SizeSplit(rows, None)
@@ -100,6 +113,7 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "inner",
     measured_on: DataFrame | None = None,
+    fan_out: int = 1,
 ) -> DataFrame:
     """Join rows that may have hot keys with a lookup that has few rows per key.
 
@@ -109,12 +123,13 @@ def join_lookup(
     on instead, as it passes over joins whose other side comes straight from an aggregation.
 
     ``how`` is inner, left, left_semi or left_anti. For the last two the lookup may repeat keys.
+    ``fan_out`` is as for ``is_broadcastable``.
     """
     on = [on] if isinstance(on, str) else list(on)
     is_filter = how in ("left_semi", "left_anti")
     if is_filter:
         lookup = lookup.select(on)
-    if is_broadcastable(lookup):
+    if is_broadcastable(lookup, fan_out):
         return rows.join(F.broadcast(lookup), on, how)
     if is_filter:
         lookup = lookup.distinct()
@@ -122,13 +137,16 @@ def join_lookup(
     if rows.isStreaming:
         salts = F.lit(_STREAM_SALTS)
     else:
-        sizes, limit = _measure(rows if measured_on is None else measured_on, F.xxhash64(*on))
+        measured = rows if measured_on is None else measured_on
+        sizes, limit = _measure(measured.groupBy(F.xxhash64(*on)).count())
         hot = [key for key, size in sizes.items() if size > limit]
         if not hot:
             return rows.join(lookup, on, how)
         # Salts are hashed onto tasks and collide, so there are several for each task needed.
         pieces = 8 * math.ceil(max(sizes.values()) / limit)
-        salts = F.when(F.xxhash64(*on).isin(hot), pieces).otherwise(1)
+        # If even the smallest listed key is hot, then unlisted ones may be, and all are salted.
+        of_others = math.ceil(min(sizes.values()) / limit) if len(sizes) == _MAX_LISTED_KEYS else 1
+        salts = F.when(F.xxhash64(*on).isin(hot), pieces).otherwise(of_others)
     # The partition number differs even between identical rows, and is the same in a retried task.
     dealt = rows.withColumn("salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
