@@ -10,17 +10,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from cardsift.operators.questions import answer_question
+from cardsift.operators.reads import Refused
 from cardsift.operators.reports import MAX_REPORT_ROWS
-from cardsift.operators.requests import Refused
 from cardsift.plans import bronze, gold, publish, silver
-from cardsift.plans.analysts import refresh_dashboard
-from cardsift.plans.gate import History
+from cardsift.plans.analysts import refresh_dashboard, serve_and_log
+from cardsift.plans.gate import FILES_PER_STEP, History
+from cardsift.plans.handover import Target, hand_over
 from cardsift.plans.landing import process_landing
 from cardsift.plans.validation import validate_warehouse
-from cardsift.schemas import BATCH, QUEUE_FILTERS
+from cardsift.schemas import ANALYST_QUESTIONS, BATCH, QUEUE_FILTERS, REPORT_REQUESTS
 from cardsift.session import get_session
 from cardsift.sources.exports import QueueExport, ReportExport
-from cardsift.sources.landing import LandingFolder
+from cardsift.sources.landing_folder import LandingFolder
 from cardsift.sources.warehouse import Warehouse
 from cardsift.statuses import PASS
 from cardsift.streaming.ingest import ingest_folder
@@ -29,6 +30,13 @@ from cardsift.streaming.ingest import ingest_folder
 Command = Callable[[Warehouse, Namespace], bool | None]
 
 _FAILURES_SHOWN = 20
+# An argument that may be given several times, each time as NAME=VALUE.
+_SETTINGS = {
+    "action": "append",
+    "default": [],
+    "metavar": "NAME=VALUE",
+    "type": lambda text: text.partition("=")[::2],
+}
 
 
 def _run(warehouse: Warehouse, options: Namespace) -> None:
@@ -42,7 +50,7 @@ def _watch(warehouse: Warehouse, options: Namespace) -> None:
     """Watch the landing folder and take arriving files through every layer."""
     history = History.blank(warehouse.spark, options.start_after)
     stream = ingest_folder(
-        options.landing, warehouse, history, options.files_per_trigger, options.poll_seconds
+        options.landing, warehouse, history, options.files_per_step, options.poll_seconds
     )
     stream.awaitTermination()
 
@@ -68,6 +76,17 @@ def _publish(warehouse: Warehouse, options: Namespace) -> bool:
     return _has_failures("serving", publish.publish_batches(warehouse))
 
 
+def _hand_over(warehouse: Warehouse, options: Namespace) -> bool:
+    """Stage Silver batches as CSV, load them into an outside table, and reconcile."""
+    target = Target(options.target, options.format, dict(options.option), options.name)
+    return _has_failures(target.name, hand_over(warehouse, target, options.batch))
+
+
+def _withdraw(warehouse: Warehouse, _: Namespace) -> None:
+    """Withdraw the batches that corrected files have replaced, and restate Gold."""
+    print(f"Transactions withdrawn: {publish.withdraw_superseded(warehouse).count()}")
+
+
 def _refresh_gold(warehouse: Warehouse, options: Namespace) -> None:
     """Merge newly published batches into Gold, or rebuild it."""
     (gold.refresh_gold if options.rebuild else gold.merge_gold)(warehouse.gold)
@@ -84,16 +103,31 @@ def _refresh_dashboard(warehouse: Warehouse, options: Namespace) -> None:
     refresh_dashboard(warehouse.gold.read().review_queue, selections, f"{warehouse.root}/dashboard")
 
 
-def _export_queue(warehouse: Warehouse, _: Namespace) -> None:
-    """Export the whole review queue as CSV, and print the folder of its files."""
-    export = QueueExport(warehouse.spark, f"{warehouse.root}/exports/review_queue")
-    print(export.write(warehouse.gold.review_queue(keep=BATCH)))
+def _export_queue(warehouse: Warehouse, options: Namespace) -> None:
+    """Export the review queue as CSV, whole or by selection, and print the folder of its files."""
+    spark, queue = warehouse.spark, warehouse.gold.review_queue(keep=BATCH)
+    if not options.selections:
+        print(QueueExport(spark, f"{warehouse.root}/exports/review_queue").write(queue))
+        return
+    selections = spark.read.schema(QUEUE_FILTERS).parquet(options.selections)
+    if options.filter_id is not None:
+        selections = selections.where(selections.filter_id == options.filter_id)
+    export = QueueExport(spark, f"{warehouse.root}/exports/selections")
+    print(export.write_selections(queue, selections))
+
+
+def _serve_requests(warehouse: Warehouse, options: Namespace) -> None:
+    """Answer and log the questions and structured reads that haven't been served yet."""
+    questions = warehouse.spark.read.schema(ANALYST_QUESTIONS).parquet(options.questions)
+    reads = warehouse.spark.read.schema(REPORT_REQUESTS).parquet(options.reports)
+    log = serve_and_log(warehouse.gold.read(), questions, reads, f"{warehouse.root}/requests")
+    log.groupBy("request_kind", "outcome").count().orderBy("request_kind", "outcome").show()
 
 
 def _ask(warehouse: Warehouse, options: Namespace) -> bool:
     """Answer a plain-language question from Gold."""
     try:
-        answer = answer_question(warehouse.gold.read(), options.question)
+        answer = answer_question(warehouse.gold.read(), options.question, dict(options.filter))
     except Refused as refusal:
         print(refusal, file=sys.stderr)
         return True
@@ -134,18 +168,30 @@ def _parser() -> ArgumentParser:
     for options in (run, watch):
         options.add_argument("--start-after", type=_instant, help="ignore older files (ISO, UTC)")
     watch.add_argument("--poll-seconds", type=int, default=30, help="0 stops when nothing is new")
-    watch.add_argument("--files-per-trigger", type=int, default=10_000)
+    watch.add_argument("--files-per-step", type=int, default=FILES_PER_STEP)
     add("load-bronze", _load_bronze, True).add_argument(
         "--by-name", action="store_true", help="load each file name once, without identical rows"
     )
-    for options in (add("build-silver", _build_silver), add("publish", _publish)):
+    outside = add("hand-over", _hand_over)
+    outside.add_argument("--target", required=True, help="location of the outside table")
+    outside.add_argument("--format", default=Target.format)
+    outside.add_argument("--name", default=Target.name, help="tells several targets apart")
+    outside.add_argument("--option", **_SETTINGS, help="an option of Spark's writer and reader")
+    for options in (add("build-silver", _build_silver), add("publish", _publish), outside):
         options.add_argument("--batch", nargs=2, metavar=("ID", "FILE"), help="only this batch")
     add("refresh-gold", _refresh_gold).add_argument("--rebuild", action="store_true")
+    add("withdraw-superseded", _withdraw)
     add("validate", _validate)
     add("refresh-dashboard", _refresh_dashboard).add_argument("--selections", required=True)
-    add("export-queue", _export_queue)
+    export = add("export-queue", _export_queue)
+    export.add_argument("--selections", help="Parquet table of selections to export one by one")
+    export.add_argument("--filter-id", type=int, help="only this one of the selections")
+    serve = add("serve-requests", _serve_requests)
+    serve.add_argument("--questions", required=True, help="Parquet table of questions")
+    serve.add_argument("--reports", required=True, help="Parquet table of structured reads")
     ask = add("ask", _ask)
     ask.add_argument("question")
+    ask.add_argument("--filter", **_SETTINGS, help="such as time_segment=Night or min_amount=5")
     ask.add_argument("--csv", action="store_true", help="export the answer instead of showing it")
     return parser
 

@@ -9,12 +9,14 @@ from cardsift.schemas import SOURCE_CELLS
 
 # Quotes are escaped by doubling, and a quoted cell never spans lines.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
-# Spark's parser fails the job at a line of over 20,480 cells, though only 31 of them are read.
+# Spark's parser fails the job at a line of over 20,480 cells, though only 31 of them are read. So a
+# line that is long enough for that is cut after its 31st cell; a quoted comma ends no cell.
 _MAX_CELLS = 20_000
+_SOURCE_CELLS = r'\A(?:(?:"(?:[^"]++|"")*+" *+|[^,]*+),){1,31}+'
 
 _BYTE_ORDER_MARK = "\N{BOM}"
 # From a line's first character that isn't a space to its end, so blank lines never match.
-_LINE = r"[^ \r\n][^\r\n]*"
+LINE = r"[^ \r\n][^\r\n]*"
 _CELL_AND_COMMA = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
 _QUOTED_CELL = r'(?s)\A *"(.*)" *\z'
 # Spark's casts also accept tabs, hexadecimal digits and suffixes, as in "1d" or "0x1p3".
@@ -28,12 +30,17 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def lines(text: Column) -> Column:
     """The lines of a text that hold more than spaces; they end at LF, CR or CRLF."""
-    return F.regexp_extract_all(text, F.lit(_LINE), 0)
+    return F.regexp_extract_all(text, F.lit(LINE), 0)
+
+
+def line_count(text: Column) -> Column:
+    """The number of ``lines``."""
+    return F.regexp_count(text, F.lit(LINE))
 
 
 def first_line(text: Column) -> Column:
     """The first of ``lines``, or null if there is none."""
-    return F.regexp_substr(text, F.lit(_LINE))
+    return F.regexp_substr(text, F.lit(LINE))
 
 
 def source_cells(line: str) -> Column:
@@ -41,7 +48,9 @@ def source_cells(line: str) -> Column:
 
     Characters that belong in no plain number are blotted out, so that no cast can accept them.
     """
-    blotted = F.regexp_replace(F.substring_index(line, ",", _MAX_CELLS), _NOT_IN_NUMBERS, "?")
+    cut = F.regexp_extract(F.concat(line, F.lit(",")), _SOURCE_CELLS, 0)
+    cells = F.when(F.octet_length(line) > _MAX_CELLS, cut).otherwise(F.col(line))
+    blotted = F.regexp_replace(cells, _NOT_IN_NUMBERS, "?")
     return F.from_csv(blotted, SOURCE_CELLS.simpleString(), _DIALECT)
 
 

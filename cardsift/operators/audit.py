@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cardsift.functions.object_keys import moved_uri, routed_uri
 from cardsift.operators.ordering import count_smaller
-from cardsift.schemas import BATCH_AUDIT, CURRENT_AUDIT, FILE_AUDIT, LOAD
+from cardsift.schemas import CURRENT_AUDIT, LOAD, STORED_BATCH_AUDIT, STORED_FILE_AUDIT
 from cardsift.skew import is_broadcastable, join_lookup
 from cardsift.sources.scratch import materialize
 from cardsift.statuses import (
@@ -39,13 +39,23 @@ def by_batch(audit: DataFrame) -> DataFrame:
 
 def committed_rows(bronze: DataFrame, file_audit: DataFrame) -> DataFrame:
     """The Bronze rows whose load has a SUCCESS record. Rows of unfinished loads stay invisible."""
-    committed = successes(file_audit).select(*LOAD)
-    if bronze.isStreaming or is_broadcastable(committed):
-        return join_lookup(bronze, committed, LOAD, "left_semi")
-    # The audit grows with Bronze, but unfinished loads stay few. Excluding those takes the
-    # broadcast of a short list, where including the others would shuffle all of Bronze.
-    unfinished = bronze.select(*LOAD).distinct().join(committed.distinct(), list(LOAD), "left_anti")
-    return join_lookup(bronze, materialize(unfinished), LOAD, "left_anti")
+    return rows_with_keys(bronze, successes(file_audit).select(*LOAD))
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree in all of its columns with one of ``keys``, which an audit has named."""
+    on = keys.columns
+    if rows.isStreaming or is_broadcastable(keys):
+        return join_lookup(rows, keys, on, "left_semi")
+    # An audit grows with its table, but unfinished work stays rare. Excluding that takes the
+    # broadcast of a short list, where including the rest would shuffle the whole table.
+    others = rows.select(on).distinct().join(keys.distinct(), on, "left_anti")
+    return join_lookup(rows, materialize(others), on, "left_anti")
+
+
+def adopted(records: DataFrame, rows_attempt: int | None = None) -> DataFrame:
+    """Another system's audit records as a warehouse stores them, naming its copy of their rows."""
+    return records.withColumn("rows_attempt", F.lit(rows_attempt))
 
 
 def unloaded_rows(rows: DataFrame, audit: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -78,7 +88,7 @@ def file_records(uploads: DataFrame, status: Column | str, **values: Column) ->
         "content_sha256": F.nullif(F.col("content_sha256"), F.lit("")),
         "target_table": F.lit(BRONZE_TARGET),
     }
-    return _records(uploads, FILE_AUDIT, F.lit(status), described | values)
+    return _records(uploads, STORED_FILE_AUDIT, F.lit(status), described | values)
 
 
 def decision_records(decisions: DataFrame) -> DataFrame:
@@ -93,16 +103,15 @@ def decision_records(decisions: DataFrame) -> DataFrame:
     )
 
 
-def running_batch_records(bronze: DataFrame) -> DataFrame:
-    """One RUNNING batch audit record for each batch among some Bronze rows."""
-    # Counting per load first keeps the scan a hash aggregation; a maximum of texts needs a sort.
-    loads = bronze.groupBy(*LOAD, "source_file", "run_id").count()
+def running_batch_records(loads: DataFrame) -> DataFrame:
+    """One RUNNING batch audit record for each batch among some counted Bronze loads."""
     batches = loads.groupBy("batch_id", F.col("source_file").alias("source_file_name")).agg(
         F.max("source_s3_uri").alias("source_s3_uri"),
         F.max("run_id").alias("run_id"),
-        F.sum("count").alias("bronze_row_count"),
+        F.sum("bronze_row_count").alias("bronze_row_count"),
     )
-    return _records(batches, BATCH_AUDIT, F.lit(RUNNING), {"target_table": F.lit(SILVER_TARGET)})
+    target = {"target_table": F.lit(SILVER_TARGET)}
+    return _records(batches, STORED_BATCH_AUDIT, F.lit(RUNNING), target)
 
 
 def close_records(running: DataFrame, status: Column | str, **values: Column) -> DataFrame:

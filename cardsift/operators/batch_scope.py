@@ -23,6 +23,7 @@ from cardsift.skew import (
     core_count,
     fill_cores,
     join_lookup,
+    leaves_cores_idle,
     max_group_rows,
     shuffle_partitions,
     split_by_size,
@@ -57,22 +58,30 @@ class BatchScope(Protocol):
 def per_batch(
     rows: DataFrame,
     compute: Callable[[DataFrame, BatchScope], DataFrame],
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    by: Sequence[str] = BATCH,
+    per_row: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``compute`` to all batches, each with the scope that suits its size.
 
-    ``prepare`` turns the input into standardized transactions first. For ordinary batches it
-    shares the one shuffle; for oversized ones its result is stored, so it should keep only the
-    columns that are needed. The ``by`` columns must not be null.
+    ``per_row`` and then ``prepare`` turn the input into standardized transactions. The first runs
+    at the scan, so that what only it reads is never shuffled; but an input with too few splits for
+    all cores is shuffled first. For ordinary batches ``prepare`` shares the one shuffle. For
+    oversized ones its result is stored, so it should keep only the columns that are needed.
+
+    ``sizes``, a ``count`` for each ``batch_id``, saves measuring the batches.
     """
-    ordinary, oversized = split_by_size(rows, by[0])
+    ordinary, oversized = split_by_size(rows, "batch_id", sizes)
     parts = []
     if ordinary is not None:
-        parts.append(compute(prepare(ordinary.repartition(*by)), WholeBatches(by)))
+        if leaves_cores_idle(ordinary):
+            gathered = per_row(ordinary.repartition(*BATCH))
+        else:
+            gathered = per_row(ordinary).repartition(*BATCH)
+        parts.append(compute(prepare(gathered), WholeBatches()))
     if oversized is not None:
-        population = materialize(prepare(fill_cores(oversized)))
-        parts.append(compute(population, SlicedBatches(population, by)))
+        population = materialize(prepare(per_row(fill_cores(oversized))))
+        parts.append(compute(population, SlicedBatches(population)))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -109,6 +109,31 @@ def reconcile_publish(offered: DataFrame, silver: DataFrame, serving: DataFrame)
     )
 
 
+def reconcile_handover(silver: DataFrame, staged: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each Silver batch must have as many rows staged and loaded, and the same amount loaded."""
+    in_silver = silver.groupBy(*BATCH).agg(
+        F.count("*").alias("silver_row_count"), money_total("amount").alias("silver_amount")
+    )
+    in_target = loaded.groupBy(*BATCH).agg(
+        F.count("*").alias("loaded_row_count"),
+        money_total("amount").alias("loaded_amount"),
+        F.count_if(F.isnull("amount_z_score")).alias("null_z_score_count"),
+        F.max("transaction_timestamp").alias("last_transaction_time"),
+        F.max("load_ts").alias("last_load_ts"),
+    )
+    agrees = F.expr(
+        "staged_row_count = silver_row_count AND loaded_row_count = silver_row_count "
+        "AND loaded_amount = silver_amount"
+    )
+    return (
+        in_silver.join(row_counts(staged, BATCH, "staged_row_count"), list(BATCH), "left")
+        .join(in_target, list(BATCH), "left")
+        .fillna(0)
+        .withColumn("result", pass_if(agrees))
+        .drop("silver_amount")
+    )
+
+
 def object_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its rows, the transactions that they stand for, and their total amount."""
 

@@ -22,7 +22,8 @@ from cardsift.sources.scratch import materialize
 _DRAWS = 3
 _CANDIDATES_PER_CLUSTER_AND_DRAW = 4
 _RESTARTS = 30
-_MAX_REFINEMENTS = 20
+# Passes over the few candidates, which only choose where the passes over all rows start.
+_PASSES_PER_RESTART = 20
 # Refining ends when a pass lowers the total squared distance by less than this share.
 _MIN_GAIN = 0.002
 
@@ -42,7 +43,7 @@ def feature_clusters(distinct: DataFrame, k: int = 8) -> DataFrame:
     means, sizes, _ = _cell_means(rows, candidates)
     means = _best_local_centres(means, sizes, k)
 
-    for _ in range(_MAX_REFINEMENTS):
+    while True:
         centres = means
         means, sizes, cost = _cell_means(rows, centres)
         if sizes @ ((means - centres) ** 2).sum(axis=1) <= _MIN_GAIN * cost:
@@ -118,7 +119,7 @@ def _best_local_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.n
         while len(centres) < k and chances.any():
             centres = np.vstack([centres, rng.choice(points, p=chances / chances.sum())])
             chances = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_REFINEMENTS):
+        for _ in range(_PASSES_PER_RESTART):
             nearest = distances(centres).argmin(axis=1)
             shares = weights * (np.unique(nearest)[:, None] == nearest)
             centres = shares @ points / shares.sum(axis=1, keepdims=True)

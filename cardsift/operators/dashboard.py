@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -94,9 +95,9 @@ def filter_queue(queue: DataFrame, selections: DataFrame) -> DataFrame:
         known = array_of(CATEGORIES[category])
         values = F.when(F.size(listed) > 0, F.array_intersect(known, listed)).otherwise(known)
         allowed = allowed.withColumn(category, F.explode(values))
-    rows = normalize_queue(queue)
+    rows, combinations = normalize_queue(queue), math.prod(map(len, CATEGORIES.values()))
     return (
-        join_lookup(rows, allowed, list(_ALLOWED_LISTS))
+        join_lookup(rows, allowed, list(_ALLOWED_LISTS), fan_out=combinations)
         .where(
             _within("transaction_date", "date_from", "date_to")
             & _within("transaction_amount", "min_amount", "max_amount")

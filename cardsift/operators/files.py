@@ -28,6 +28,7 @@ from cardsift.statuses import (
     OK,
     SKIPPED,
     SUCCESS,
+    UNREADABLE,
 )
 
 # The order in which uploads are handled.
@@ -71,7 +72,8 @@ def check_file_schemas(inspected: DataFrame) -> DataFrame:
     missing = F.filter(headings, lambda name: ~F.array_contains(folded, ascii_lower(name)))
     unexpected = F.filter(names, lambda name: ~F.array_contains(expected, ascii_lower(name)))
     verdict = (
-        F.when(F.col("header").isNull(), EMPTY)
+        F.when(F.col("read_error").isNotNull(), UNREADABLE)
+        .when(F.col("header").isNull(), EMPTY)
         .when(folded != expected, BAD_HEADER)
         .when(F.col("data_line_count") == 0, NO_ROWS)
         .otherwise(OK)
@@ -103,8 +105,10 @@ def schema_error() -> Column:
         "missing_columns",
         "unexpected_columns",
     )
+    unreadable = F.concat(F.lit("The file can't be read: "), "read_error")
     return (
-        F.when(verdict == EMPTY, "The file is empty.")
+        F.when(verdict == UNREADABLE, short_error(unreadable))
+        .when(verdict == EMPTY, "The file is empty.")
         .when(verdict == BAD_HEADER, short_error(bad_header))
         .when(verdict == NO_ROWS, "The file has a header but no rows.")
     )
@@ -209,7 +213,8 @@ def route_files(decisions: DataFrame, published: DataFrame) -> DataFrame:
     is_accepted = F.col("outcome") == ACCEPTED
     served = F.when(is_accepted, F.coalesce("serving_row_count", F.lit(0)))
     status = F.when(served > 0, SUCCESS).when(is_accepted, FAILED).otherwise(F.col("outcome"))
-    return join_lookup(by_batch(decisions), published, BATCH, "left").withColumns(
+    counts = published.select(*BATCH, "serving_row_count")
+    return join_lookup(by_batch(decisions), counts, BATCH, "left").withColumns(
         {
             "status": status,
             "bronze_row_count": F.when(is_accepted, F.col("data_line_count")),

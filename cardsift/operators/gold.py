@@ -7,6 +7,7 @@ new batches can be merged in without reading the old ones again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -84,15 +85,9 @@ def _combined() -> list[Column]:
     ]
 
 
-def merge_totals(totals: DataFrame, added: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """Totals after some scored rows were added and others withdrawn.
-
-    A least or greatest amount can't be taken back. That is exact as long as rows are withdrawn
-    only to be scored again, as when more of their batch arrives.
-    """
-    negated = gold_totals(withdrawn).withColumns({name: F.expr(f"-{name}") for name in _ADDITIVE})
-    parts = totals.unionByName(gold_totals(added)).unionByName(negated)
-    return parts.groupBy(*_TOTALS_KEY).agg(*_combined()).where(F.col("transaction_count") > 0)
+def merge_totals(parts: Sequence[DataFrame]) -> DataFrame:
+    """The totals of all the transactions behind several tables of totals."""
+    return reduce(DataFrame.unionByName, parts).groupBy(*_TOTALS_KEY).agg(*_combined())
 
 
 def _roll_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -163,3 +158,20 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     )
     compared = after.join(old, "transaction_date", "left")
     return compared.select(*after.columns, action.alias("merge_action"))
+
+
+def withdrawal_effects(withdrawn: DataFrame, restated: DataFrame) -> DataFrame:
+    """Per date: the rows withdrawn, beside what the restated daily summary still has of it."""
+    lost = withdrawn.groupBy("transaction_date").agg(*volume())
+    kept = restated.select(
+        "transaction_date",
+        "transaction_count",
+        "transaction_amount",
+        "minimum_transaction_amount",
+        "maximum_transaction_amount",
+        "historical_fraud_count",
+        "high_review_priority_count",
+    )
+    lost = lost.toDF("transaction_date", "withdrawn_count", "withdrawn_amount")
+    both = lost.join(kept, "transaction_date", "full")
+    return both.fillna(0, [name for name in both.columns if not name.startswith(("min", "max"))])

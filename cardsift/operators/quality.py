@@ -68,7 +68,12 @@ def record_identity(rows: DataFrame) -> DataFrame:
 
 
 def dedupe_records(bronze: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
-    """Keep the earliest copy of each record in its batch, with its identity and ``copy_count``.
+    """Keep the earliest copy of each record in its batch, with its identity and ``copy_count``."""
+    return first_copies(record_identity(bronze), by)
+
+
+def first_copies(identified: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
+    """``dedupe_records`` for rows that have their identity already.
 
     This is an aggregation rather than a window, so copies collapse before they are shuffled and
     columns that the caller doesn't use are never carried. The features that no rule reads are used
@@ -82,8 +87,7 @@ def dedupe_records(bronze: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
     ]
     # The hash leads the key because Spark's sort is fastest when its first column tells rows apart.
     return (
-        record_identity(bronze)
-        .groupBy("record_hash", *by)
+        identified.groupBy("record_hash", *by)
         .agg(*map(F.expr, kept))
         .selectExpr("* EXCEPT (unscored, arrival)", "unscored.*", "arrival.*")
         .withColumn("transaction_id", source_values.transaction_id())
@@ -141,11 +145,6 @@ def valid_with_copies(bronze: DataFrame) -> DataFrame:
     return standardize(record_identity(valid_rows(bronze)).drop(*_UNSCORED))
 
 
-def distinct_valid(bronze: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
-    """``standardize_valid`` for rows that the caller has partitioned already."""
-    return standardize(dedupe_records(valid_rows(bronze), by))
-
-
 def standardize_valid(bronze: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
     """The valid transactions, standardized, once per batch; with ``by=()``, once overall."""
-    return distinct_valid(fill_cores(bronze), by)
+    return standardize(dedupe_records(valid_rows(fill_cores(bronze)), by))

@@ -1,123 +1,37 @@
-"""Governed reads of Gold: only the four approved objects, and never more than 1,000 rows.
-
-A read is a structure, never SQL text, so there is nothing to inject and no way to write.
-"""
+"""Serving a whole table of structured report requests at once, under the rules of ``reads``."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from decimal import Decimal
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.categories import array_of, ascii_lower
-from cardsift.functions.measures import combined_volume, or_zero
+from cardsift.functions.measures import or_zero
 from cardsift.operators.gold import GoldObjects
 from cardsift.operators.ordering import top_per_group, top_rows
-from cardsift.operators.reports import MAX_REPORT_ROWS, review_order
+from cardsift.operators.reads import (
+    DEFAULT_QUEUE_ROWS,
+    QUEUE,
+    REFUSED_LIMIT,
+    REFUSED_OBJECT,
+    category_key,
+    natural_order,
+    row_as_json,
+)
+from cardsift.operators.reports import MAX_REPORT_ROWS
 from cardsift.rules import CATEGORIES
 from cardsift.statuses import OK
 
-QUEUE = "review_queue"
-DEFAULT_QUEUE_ROWS = 100
-REFUSED_OBJECT = "REFUSED_OBJECT"
-REFUSED_LIMIT = "REFUSED_LIMIT"
-REFUSED_COLUMN = "REFUSED_COLUMN"
+# The Gold objects that accepted requests name.
+Objects = Mapping[str, DataFrame]
 
-# Other names that analysts use for columns.
-_COLUMN_ALIASES = {"amount_bucket": "amount_range"}
 _CELL = ["gold_object", *CATEGORIES]
 
 
-class Refused(ValueError):
-    """A read or question that the access rules don't allow. ``outcome`` says which rule."""
-
-    def __init__(self, outcome: str, message: str):
-        super().__init__(message)
-        self.outcome = outcome
-
-
-@dataclass(frozen=True)
-class GoldRead:
-    """One read of a Gold object.
-
-    ``filters`` maps category columns to a value; one that the object lacks is ignored. ``above``
-    and ``below`` are strict bounds on the amount. ``total_by`` rolls a summary's count and amount
-    up to some of its columns. A name in ``order_by`` that starts with "-" sorts descending.
-    """
-
-    gold_object: str
-    columns: Sequence[str] = field(default_factory=list)
-    filters: Mapping[str, str | None] = field(default_factory=dict)
-    above: Decimal | None = None
-    below: Decimal | None = None
-    total_by: Sequence[str] = field(default_factory=list)
-    order_by: Sequence[str] = field(default_factory=list)
-    limit: int | None = None
-
-
-def category_key(value: Column) -> Column:
-    """A category as filters compare it: in any case, with underscores or spaces; blank if null."""
-    spaced = F.replace(F.coalesce(value, F.lit("")), F.lit("_"), F.lit(" "))
-    key = ascii_lower(F.trim(spaced))
-    return F.when(key == "early morning", "morning").otherwise(key)
-
-
-def _natural_order(rows: DataFrame) -> list[Column | str]:
-    """Review order for the queue. Summaries list their key columns first."""
-    return [*(review_order(rows) if "review_transaction_id" in rows.columns else []), *rows.columns]
-
-
-def _column(rows: DataFrame, name: str) -> str:
-    name = _COLUMN_ALIASES.get(name.lower(), name.lower())
-    if name not in rows.columns:
-        raise Refused(REFUSED_COLUMN, f"There is no column {name!r} here.")
-    return name
-
-
-def gold_query(gold: GoldObjects, read: GoldRead) -> DataFrame:
-    """The rows of one read, numbered by ``row_position``. Raises ``Refused`` before reading."""
-    name = read.gold_object.strip(" ").lower()
-    if name not in gold._fields:
-        raise Refused(REFUSED_OBJECT, f"Only these can be read: {', '.join(gold._fields)}.")
-    default_limit = DEFAULT_QUEUE_ROWS if name == QUEUE else MAX_REPORT_ROWS
-    limit = default_limit if read.limit is None else read.limit
-    if not 0 <= limit <= MAX_REPORT_ROWS:
-        raise Refused(REFUSED_LIMIT, f"A result holds from 0 to {MAX_REPORT_ROWS:,} rows.")
-
-    rows = getattr(gold, name)
-    for column, value in read.filters.items():
-        column = _COLUMN_ALIASES.get(column.lower(), column.lower())
-        if column not in CATEGORIES:
-            raise Refused(REFUSED_COLUMN, f"Only these can be filtered: {', '.join(CATEGORIES)}.")
-        if column in rows.columns:
-            wanted = category_key(F.lit(value))
-            rows = rows.where((wanted == "") | (ascii_lower(column) == wanted))
-    if read.above is not None:
-        rows = rows.where(F.col("transaction_amount") > F.lit(read.above))
-    if read.below is not None:
-        rows = rows.where(F.col("transaction_amount") < F.lit(read.below))
-    if read.total_by:
-        _column(rows, "transaction_count")
-        rows = rows.groupBy([_column(rows, c) for c in read.total_by]).agg(*combined_volume())
-
-    asked = [
-        F.desc(_column(rows, c[1:])) if c[0] == "-" else _column(rows, c) for c in read.order_by
-    ]
-    shown = [_column(rows, column) for column in read.columns] or rows.columns
-    head = top_rows(rows, [*asked, *_natural_order(rows)], limit, "row_position")
-    return head.select("row_position", *shown)
-
-
-def row_as_json(columns: Sequence[str]) -> Column:
-    """A row of any Gold object as text, so that one table can deliver them all."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("row_json")
-
-
 def judge_requests(requests: DataFrame) -> DataFrame:
     """Add each request's ``outcome``, and normalize its object name, filters and row limit."""
     name = ascii_lower(F.trim("gold_object"))
@@ -131,7 +45,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _wanted_cells(gold: GoldObjects, judged: DataFrame) -> DataFrame:
+def _wanted_cells(objects: Objects, judged: DataFrame) -> DataFrame:
     """The cells that each accepted request reads: its object and a value of every category.
 
     A blank filter is spelled out into all values, so requests meet rows in an equi-join. A category
@@ -139,7 +53,7 @@ def _wanted_cells(gold: GoldObjects, judged: DataFrame) -> DataFrame:
     """
     cells = judged.where(F.col("outcome") == OK)
     for column, values in CATEGORIES.items():
-        having = [name for name, rows in gold._asdict().items() if column in rows.columns]
+        having = [name for name, rows in objects.items() if column in rows.columns]
         wanted = (
             F.when(~F.col("gold_object").isin(having), array_of([""]))
             .when(F.col(column) == "", array_of(value.lower() for value in values))
@@ -149,8 +63,10 @@ def _wanted_cells(gold: GoldObjects, judged: DataFrame) -> DataFrame:
     return cells
 
 
-def _stack(gold: GoldObjects, reduced: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
-    """Apply ``reduced(rows, categories)`` to each object, and stack the results by cell."""
+def _matches(
+    objects: Objects, judged: DataFrame, reduced: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """Apply ``reduced(rows, categories)`` to each object, and join the results to the requests."""
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
         present = [column for column in CATEGORIES if column in rows.columns]
@@ -159,21 +75,23 @@ def _stack(gold: GoldObjects, reduced: Callable[[DataFrame, list[str]], DataFram
         }
         return reduced(rows, present).withColumns({"gold_object": F.lit(name)} | keys)
 
-    return reduce(DataFrame.unionByName, (cells(*item) for item in gold._asdict().items()))
+    named = objects or {"": judged.sparkSession.range(0)}
+    stacked = reduce(DataFrame.unionByName, (cells(*item) for item in named.items()))
+    return stacked.join(_wanted_cells(objects, judged), _CELL)
 
 
-def deliver_requests(gold: GoldObjects, judged: DataFrame) -> DataFrame:
+def deliver_requests(objects: Objects, judged: DataFrame) -> DataFrame:
     """The first matching rows of every accepted request, within its limit, as JSON."""
 
     def heads(rows: DataFrame, categories: list[str]) -> DataFrame:
         # No request reaches beyond the first rows of a cell, so the rest never meets the requests.
-        order = _natural_order(rows)
+        order = natural_order(rows)
         most = MAX_REPORT_ROWS * math.prod(len(CATEGORIES[column]) for column in categories)
         cut = top_per_group(rows, categories, order, MAX_REPORT_ROWS, "place_in_cell")
         ranked = top_rows(cut, order, most, "place")
         return ranked.select(*categories, "place", row_as_json(rows.columns))
 
-    matches = _stack(gold, heads).join(_wanted_cells(gold, judged), _CELL)
+    matches = _matches(objects, judged, heads)
     return (
         top_per_group(matches, ["request_id"], ["place"], MAX_REPORT_ROWS, "row_position")
         .where("row_position <= row_limit")
@@ -181,18 +99,21 @@ def deliver_requests(gold: GoldObjects, judged: DataFrame) -> DataFrame:
     )
 
 
-def request_log(gold: GoldObjects, judged: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per request: its outcome and, unless it was refused, the rows that matched and were sent."""
-    sizes = _stack(gold, lambda rows, categories: rows.groupBy(categories).count())
-    matched = sizes.join(_wanted_cells(gold, judged), _CELL).groupBy("request_id")
+def request_outcomes(objects: Objects, judged: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per request: its outcome and, unless refused, its read and the rows matched and sent."""
+    sizes = _matches(objects, judged, lambda rows, categories: rows.groupBy(categories).count())
+    matched = sizes.groupBy("request_id").agg(F.sum("count").alias("matched"))
+    filters = [F.nullif(F.col(column), F.lit("")).alias(column) for column in CATEGORIES]
+    read = F.to_json(F.struct("gold_object", *filters, "row_limit"))
     is_accepted = F.col("outcome") == OK
     return (
-        judged.join(matched.agg(F.sum("count").alias("matched")), "request_id", "left")
+        judged.join(matched, "request_id", "left")
         .join(delivered.groupBy("request_id").agg(F.count("*").alias("sent")), "request_id", "left")
         .select(
             "request_id",
             "outcome",
             F.when(is_accepted, or_zero("matched")).alias("matching_rows"),
             F.when(is_accepted, or_zero("sent")).alias("returned_rows"),
+            F.when(is_accepted, read).alias("executed_read"),
         )
     )

@@ -70,7 +70,10 @@ def batch_overlap(transactions: DataFrame, tile_side: int = _TILE_SIDE) -> DataF
         .groupBy("batch", "other")
         .agg(F.sum("ids").alias("shared_count"), money_total("amount").alias("shared_amount"))
     )
-    sized = pairs.join(sizes, "batch").join(sizes.toDF("other", "other_size"), "other")
+    # A batch that overlaps all others is a hot key on either side of its pairs.
+    pairs, sizes = materialize(pairs), materialize(sizes)
+    one_sized, other_sizes = join_lookup(pairs, sizes, "batch"), sizes.toDF("other", "other_size")
+    sized = join_lookup(one_sized, other_sizes, "other", measured_on=pairs)
     return sized.select(
         "batch.*",
         F.col("other.batch_id").alias("other_batch_id"),
@@ -99,3 +102,18 @@ def resend_families(transactions: DataFrame) -> DataFrame:
         F.col("first.source_file").alias("family_source_file"),
         "family_size",
     )
+
+
+def superseded_batches(served: DataFrame) -> DataFrame:
+    """The batches that share a transaction with a later one of the same file name.
+
+    A batch is as old as the earliest ``load_ts`` of its rows. Only names that have batches of
+    different ages are looked into, and batches are never paired.
+    """
+    ages = materialize(served.groupBy(*BATCH).agg(F.min("load_ts").alias("loaded_at")))
+    names = ages.groupBy("source_file").agg(F.expr("min(loaded_at) < max(loaded_at) AS is_resent"))
+    rivals = materialize(join_lookup(ages, names.where("is_resent"), "source_file", "left_semi"))
+    held = materialize(join_lookup(served.select(*BATCH, "transaction_id"), rivals, BATCH))
+    key = ["source_file", "transaction_id"]
+    latest = held.groupBy(key).agg(F.max("loaded_at").alias("latest"))
+    return join_lookup(held, latest, key).where("loaded_at < latest").select(*BATCH).distinct()

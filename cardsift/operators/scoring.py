@@ -54,13 +54,21 @@ def over_valid_batches(
     bronze: DataFrame,
     compute: Callable[[DataFrame, BatchScope], DataFrame],
     carry: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Deduplicate and validate each Bronze batch, then apply ``compute`` to what is left of it.
 
     The result has the batch key, the scoring inputs, the ``carry`` columns and what was computed.
+    ``sizes`` is as for ``per_batch``.
     """
     columns = list(dict.fromkeys([*BATCH, *SCORING_INPUTS, *carry]))
-    return per_batch(bronze, compute, lambda rows: quality.distinct_valid(rows).select(columns))
+    return per_batch(
+        bronze,
+        compute,
+        per_row=lambda rows: quality.record_identity(quality.valid_rows(rows)),
+        prepare=lambda rows: quality.standardize(quality.first_copies(rows)).select(columns),
+        sizes=sizes,
+    )
 
 
 def scored_transactions(
@@ -70,9 +78,12 @@ def scored_transactions(
     return over_valid_batches(bronze, partial(score, rules=rules), carry)
 
 
-def silver_transactions(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def silver_transactions(
+    bronze: DataFrame, rules: Rules = DEFAULT_RULES, sizes: DataFrame | None = None
+) -> DataFrame:
     """The Silver rows of committed Bronze rows, with all 59 columns."""
-    scored = scored_transactions(bronze, rules, carry=[*FEATURES, "record_hash", *ARRIVAL])
+    carry = [*FEATURES, "record_hash", *ARRIVAL]
+    scored = over_valid_batches(bronze, partial(score, rules=rules), carry, sizes)
     passed = {"has_nulls": False, "is_valid_amount": True, "is_valid_class": True}
     flagged = scored.withColumns({name: F.lit(value) for name, value in passed.items()})
     return quality.validation_verdict(flagged).select(SILVER.names)

@@ -1,16 +1,28 @@
-"""Jobs that prepare what analysts asked for: dashboard panels and answers to structured reads."""
+"""Jobs that prepare what analysts asked for: dashboard panels, reads, answers, and their log."""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from cardsift.operators import dashboard, requests
 from cardsift.operators.gold import GoldObjects
+from cardsift.operators.questions import MAX_QUESTION_LENGTH, screened_read
+from cardsift.operators.reads import Refused, gold_query, row_as_json
 from cardsift.plans.steps import write_together
+from cardsift.schemas import ANSWERS, REQUEST_LOG, RESPONSES, subset
 from cardsift.sources.scratch import materialize
-from cardsift.sources.tables import SnapshotTable
+from cardsift.sources.tables import LogTable, SnapshotTable, empty
+from cardsift.statuses import OK
+
+# Each question is a query of its own, so its text is fetched to plan it: this many at a time.
+_QUESTIONS_PER_PAGE = 500
+_CONCURRENT_JOBS = 8
+_ASKER = ("session_id", "asked_ts")
 
 
 def _publish(folder: str, name: str, rows: DataFrame) -> DataFrame:
@@ -34,7 +46,91 @@ def refresh_dashboard(queue: DataFrame, selections: DataFrame, folder: str) -> d
 
 
 def serve_requests(gold: GoldObjects, report_requests: DataFrame, folder: str) -> DataFrame:
-    """Deliver the rows of each accepted request to ``responses``, and return every outcome."""
+    """Deliver the rows of each accepted request to ``responses``, and return every outcome.
+
+    The requests are judged first, and only the objects that accepted ones name are touched.
+    """
     judged = requests.judge_requests(report_requests)
-    delivered = _publish(folder, "responses", requests.deliver_requests(gold, judged))
-    return requests.request_log(gold, judged, delivered)
+    named = judged.where(F.col("outcome") == OK).select("gold_object").distinct().collect()
+    objects = {name: getattr(gold, name) for (name,) in named}
+    responses = LogTable(judged.sparkSession, f"{folder}/responses", RESPONSES)
+    delivered = responses.append(requests.deliver_requests(objects, judged))
+    return requests.request_outcomes(objects, judged, delivered)
+
+
+def serve_questions(gold: GoldObjects, questions: DataFrame, folder: str) -> DataFrame:
+    """Deliver each question's answer to ``answers``, a row to a line, and return them as stored.
+
+    A refusal or an empty answer takes one row without a ``row_position``.
+    """
+    spark = questions.sparkSession
+    answers = LogTable(spark, f"{folder}/answers", ANSWERS)
+    # One character too many is enough to refuse a question, whatever its length.
+    asked = questions.withColumn("question", F.left("question", F.lit(MAX_QUESTION_LENGTH + 1)))
+    rows = asked.drop(*_ASKER).toLocalIterator()
+    stored = empty(spark, ANSWERS)
+    while page := list(islice(rows, _QUESTIONS_PER_PAGE)):
+        lines: dict[str, DataFrame] = {}
+        outcomes = list(_plan_answers(gold, page, lines))
+        told = spark.createDataFrame(outcomes, subset(ANSWERS, ANSWERS.names[:4]))
+        found = _run_together(list(lines.values()), empty(spark, ANSWERS).select(ANSWERS.names[3:]))
+        stored = stored.union(answers.append(told.join(found, "executed_read", "left")))
+    return stored
+
+
+def _plan_answers(
+    gold: GoldObjects, page: Sequence[Row], lines: dict[str, DataFrame]
+) -> Iterator[tuple]:
+    """Each question's ID, outcome, reply and read. Adds the plan of each new read to ``lines``."""
+    for row in page:
+        filters = row.asDict()
+        question_id, question = filters.pop("question_id"), filters.pop("question")
+        try:
+            read = screened_read(question, filters)
+            if str(read) not in lines:
+                rows = gold_query(gold, read)
+                figures = row_as_json(rows.columns[1:])
+                named = F.lit(str(read)).alias("executed_read")
+                lines[str(read)] = rows.select(named, "row_position", figures)
+        except Refused as refusal:
+            yield question_id, refusal.outcome, str(refusal), None
+        else:
+            yield question_id, OK, None, str(read)
+
+
+def _run_together(plans: list[DataFrame], nothing: DataFrame) -> DataFrame:
+    """The rows of many small queries, computed in a few jobs side by side."""
+    shares = [plans[start::_CONCURRENT_JOBS] for start in range(_CONCURRENT_JOBS)]
+    jobs = [partial(materialize, reduce(DataFrame.union, share)) for share in shares if share]
+    return reduce(DataFrame.union, write_together(nothing.sparkSession, *jobs), nothing)
+
+
+def serve_and_log(
+    gold: GoldObjects, questions: DataFrame, report_requests: DataFrame, folder: str
+) -> DataFrame:
+    """Serve the questions and requests that ``request_log`` lacks, and return the whole log.
+
+    Each gets one record, refused or not, with the number of rows that were delivered. Records hold
+    what was sent and what was read, and nothing of the session's settings.
+    """
+    log = LogTable(questions.sparkSession, f"{folder}/request_log", REQUEST_LOG)
+
+    def unlogged(rows: DataFrame, kind: str, id_column: str) -> DataFrame:
+        logged = log.read().where(F.col("request_kind") == kind)
+        return materialize(rows.join(logged, F.col(id_column) == F.col("source_id"), "left_anti"))
+
+    def record(served: DataFrame, kind: str, id_column: str, text_column: str) -> None:
+        named = served.withColumnsRenamed({id_column: "source_id", text_column: "request_text"})
+        stamps = {"request_kind": F.lit(kind), "logged_ts": F.current_timestamp()}
+        log.append(named.withColumns(stamps))
+
+    if not (due := unlogged(questions, "QUESTION", "question_id")).isEmpty():
+        lines = F.when(F.col("outcome") == OK, F.count("row_position")).alias("row_count")
+        answers = serve_questions(gold, due, folder)
+        outcomes = answers.groupBy("question_id", "outcome", "executed_read").agg(lines)
+        record(due.join(outcomes, "question_id"), "QUESTION", "question_id", "question")
+    if not (due := unlogged(report_requests, "REPORT", "request_id")).isEmpty():
+        outcomes = serve_requests(gold, due, folder).withColumnRenamed("returned_rows", "row_count")
+        anonymous = due.withColumns(dict.fromkeys(_ASKER, F.lit(None)))
+        record(anonymous.join(outcomes, "request_id"), "REPORT", "request_id", "gold_object")
+    return log.read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.measures import or_zero
 from cardsift.functions.object_keys import routed_key
 from cardsift.operators import audit, files, quality
+from cardsift.operators.checks import row_counts
 from cardsift.plans.gate import audit_rejections
 from cardsift.plans.steps import recording_failure
 from cardsift.schemas import LOAD, UPLOAD
@@ -16,8 +17,8 @@ from cardsift.sources.scratch import materialize
 from cardsift.sources.warehouse import Warehouse
 from cardsift.statuses import ACCEPTED, FAILED, RUNNING, SKIPPED, SUCCESS
 
-_CARRIED_INTO_ROWS = ("upload_id", "object_key", "source_file_name", "run_id", *LOAD)
-_INCOMPLETE = "The file changed or vanished while it was being loaded."
+_NEEDED_TO_LOAD = ("upload_id", "size_bytes", "file_version", "source_file_name", "run_id", *LOAD)
+_INCOMPLETE = "The file changed, vanished or became unreadable while it was being loaded."
 
 
 def load_files(landing: Landing, warehouse: Warehouse, uploads: DataFrame) -> None:
@@ -36,22 +37,29 @@ def _store_rows(
     rows than lines fail the load.
     """
     opening = audit.file_records(uploads, RUNNING, source_row_count=F.col("data_line_count"))
-    running = warehouse.file_audit.append(opening)
+    running, attempt = warehouse.file_audit.append(opening), warehouse.bronze.last_attempt() + 1
     with recording_failure(warehouse.file_audit, running):
-        rows = files.read_landing_csv(landing, uploads.select(*_CARRIED_INTO_ROWS))
+        rows = files.read_landing_csv(landing, uploads.select(*_NEEDED_TO_LOAD))
         if drop_copies:
             rows = quality.distinct_source_rows(rows)
-        stored = warehouse.bronze.replace(files.stamp_lineage(rows))
+        stored = warehouse.bronze.append(files.stamp_lineage(rows), attempt)
 
     is_complete = or_zero("row_count") >= (1 if drop_copies else F.col("source_row_count"))
     return audit.close_records(
-        running.join(stored, list(LOAD), "left"),
+        running.join(row_counts(stored, LOAD, "row_count"), list(LOAD), "left"),
         F.when(is_complete, SUCCESS).otherwise(FAILED),
+        rows_attempt=F.lit(attempt),
         bronze_row_count=F.col("row_count"),
         error_message=F.when(~is_complete, _INCOMPLETE),
     )
 
 
+def _stored_counts(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows of each load's latest attempt, whether that was committed or not."""
+    attempts = row_counts(warehouse.bronze.scan(), [*LOAD, "attempt"], name)
+    return attempts.groupBy(*LOAD).agg(F.max_by(name, "attempt").alias(name))
+
+
 def _checked_files(landing: Landing) -> DataFrame:
     inspected = landing.inspect(files.landing_files(landing.listing()))
     return materialize(files.check_file_schemas(inspected))
@@ -71,7 +79,8 @@ def load_bronze(landing: Landing, warehouse: Warehouse) -> DataFrame:
     Returns one row per load that was offered or stored before: whether it was LOADED, REPLACED,
     SKIPPED as committed or left UNTOUCHED, with its rows before and after.
     """
-    stored_before, audit_before = warehouse.bronze.batches(), warehouse.file_audit.read()
+    stored_before = _stored_counts(warehouse, "rows_before")
+    audit_before = warehouse.file_audit.read()
     checked = _checked_files(landing)
     offered = materialize(files.oldest_per(checked.where(files.is_well_formed()), LOAD))
     audit_rejections(warehouse, _as_failures(checked.where(~files.is_well_formed())))
@@ -87,8 +96,8 @@ def load_bronze(landing: Landing, warehouse: Warehouse) -> DataFrame:
     return (
         offered.select(*LOAD, "upload_id")
         .join(committed.distinct(), list(LOAD), "left")
-        .join(stored_before.toDF(*LOAD, "rows_before"), list(LOAD), "full")
-        .join(warehouse.bronze.batches().toDF(*LOAD, "rows_after"), list(LOAD), "left")
+        .join(stored_before, list(LOAD), "full")
+        .join(_stored_counts(warehouse, "rows_after"), list(LOAD), "left")
         .fillna(0, ["rows_before", "rows_after"])
         .select(*LOAD, action.alias("action"), "rows_before", "rows_after")
     )

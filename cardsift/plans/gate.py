@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators import audit, files
+from cardsift.operators.ordering import number_rows
 from cardsift.schemas import FILE_AUDIT, SEEN_FILES, UPLOAD
 from cardsift.sources.landing import Landing
 from cardsift.sources.scratch import materialize
@@ -16,6 +18,9 @@ from cardsift.sources.tables import empty
 from cardsift.sources.warehouse import Warehouse
 from cardsift.statuses import ACCEPTED
 
+# How many uploads are handled together. A longer backlog takes several steps, oldest first.
+FILES_PER_STEP = 10_000
+
 
 @dataclass(frozen=True)
 class History:
@@ -41,22 +46,41 @@ def open_decisions(warehouse: Warehouse) -> DataFrame:
     return warehouse.gate_decisions.read().join(routed, list(UPLOAD), "left_anti")
 
 
-def gate_uploads(
-    landing: Landing, warehouse: Warehouse, history: History | None = None
-) -> DataFrame:
-    """Judge the pending uploads, audit those rejected, and return all open decisions.
+def pending_steps(
+    landing: Landing, warehouse: Warehouse, history: History, files_per_step: int
+) -> Iterator[DataFrame]:
+    """Every upload whose key and ETag are unseen, in consecutive groups of the oldest first."""
+    seen = warehouse.gate_decisions.read().select(*UPLOAD).union(history.seen_files.select(*UPLOAD))
+    pending = materialize(files.pending_files(landing.listing(), seen, history.start_after))
+    count = pending.count()
+    if count > files_per_step:
+        queue = materialize(number_rows(pending, files.OLDEST_FIRST, "place"))
+        for done in range(0, count, files_per_step):
+            yield queue.where(F.col("place").between(done + 1, done + files_per_step)).drop("place")
+    elif count:
+        yield pending
+
+
+def judge_uploads(
+    landing: Landing, warehouse: Warehouse, history: History, pending: DataFrame
+) -> None:
+    """Store the decision on each of some pending uploads.
 
     Storing a decision is also what marks its upload as seen, so no stop can lose or repeat one.
     """
-    history = history or History.blank(warehouse.spark)
-    seen = warehouse.gate_decisions.read().select(*UPLOAD).union(history.seen_files.select(*UPLOAD))
-    pending = files.pending_files(landing.listing(), seen, history.start_after)
     checked = materialize(files.check_file_schemas(landing.inspect(pending)))
-    if not checked.isEmpty():
-        flagged = files.flag_duplicate_files(checked, history.file_audit)
-        flagged = files.flag_accepted_contents(flagged, _accepted_contents(warehouse))
-        warehouse.gate_decisions.append(files.judge_by_content(flagged))
+    flagged = files.flag_duplicate_files(checked, history.file_audit)
+    flagged = files.flag_accepted_contents(flagged, _accepted_contents(warehouse))
+    warehouse.gate_decisions.append(files.judge_by_content(flagged))
 
+
+def gate_uploads(
+    landing: Landing, warehouse: Warehouse, history: History | None = None
+) -> DataFrame:
+    """Judge all pending uploads, audit those rejected, and return all open decisions."""
+    history = history or History.blank(warehouse.spark)
+    for pending in pending_steps(landing, warehouse, history, FILES_PER_STEP):
+        judge_uploads(landing, warehouse, history, pending)
     decisions = open_decisions(warehouse)
     audit_rejections(warehouse, decisions.where(F.col("outcome") != ACCEPTED))
     return decisions

@@ -1,4 +1,4 @@
-"""Keeping Gold current, by a full rebuild or by merging in newly published batches."""
+"""Keeping Gold current, by a full rebuild or by merging in what the serving table has gained."""
 
 from __future__ import annotations
 
@@ -6,37 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators import gold as summaries
+from cardsift.operators.audit import successes
 from cardsift.plans.steps import write_together
-from cardsift.sources.scratch import materialize
+from cardsift.schemas import BATCH
 from cardsift.sources.warehouse import GoldTables
+from cardsift.statuses import FAILED
 
 
 def refresh_gold(gold: GoldTables) -> None:
     """Rebuild the summaries in one scan of the source, and publish them and the queue as views."""
-    version = gold.source.version()
-    _store(gold, summaries.gold_totals(gold.source.read(version=version)), version)
-    gold.create_views()
+    audited_until = gold.source.audit.last_attempt()
+    _store(gold, summaries.gold_totals(gold.source.read()), audited_until)
 
 
 def merge_gold(gold: GoldTables) -> None:
-    """Bring Gold up to date, reading only the batches that changed. Late rows restate old dates.
+    """Bring Gold and its views up to date. Late rows restate old dates.
 
-    The totals are stored with the source version that they cover, so nothing is merged twice.
+    Only newly published batches are read, and added to the stored totals. If a merged batch has
+    been scored again or withdrawn since, its dates are totalled afresh. The totals are stored with
+    how much of the source's audit they cover, so nothing is merged twice.
     """
-    merged, version = gold.source_version(), gold.source.version()
-    if version > merged:
-        added, withdrawn = gold.source.changes(since=merged)
-        so_far = gold.totals.read().drop("source_version")
-        _store(gold, summaries.merge_totals(so_far, added, withdrawn), version)
-
-
-def _store(gold: GoldTables, totals: DataFrame, version: int) -> None:
-    # The totals are written last: until then a restart finds the work undone and repeats all of it.
-    totals = materialize(totals)
-    write_together(
+    source, merged_until = gold.source, gold.merged_until()
+    if not merged_until:
+        return refresh_gold(gold)
+    audited_until, records = source.audit.last_attempt(), source.audit.scan()
+    is_new = F.col("attempt") > merged_until
+    changes = records.where(is_new & (F.col("status") != FAILED))
+    outdated = successes(records.where(~is_new)).join(changes, list(BATCH), "left_semi")
+    # Valid times span 63 years, so there are never more than 23,200 dates.
+    dates = outdated.select(F.explode("transaction_dates")).distinct().collect()
+    is_restated = F.col("transaction_date").isin([date for (date,) in dates])
+
+    parts = [gold.totals.read().drop("merged_until").where(~is_restated)]
+    if dates:
+        parts.append(summaries.gold_totals(source.read().where(is_restated)))
+    if (added := source.read_if_any(source.committed().where(is_new))) is not None:
+        parts.append(summaries.gold_totals(added.where(~is_restated)))
+    return _store(gold, summaries.merge_totals(parts), audited_until)
+
+
+def _store(gold: GoldTables, totals: DataFrame, audited_until: int) -> None:
+    """Every refresh writes all summaries, so one that was stopped halfway leaves none stale."""
+    totals = gold.totals.replace(totals.withColumn("merged_until", F.lit(audited_until)))
+    stored = write_together(
         totals.sparkSession,
         lambda: gold.daily_summary.replace(summaries.daily_summary(totals)),
         lambda: gold.amount_bucket_summary.replace(summaries.amount_bucket_summary(totals)),
         lambda: gold.risk_time_summary.replace(summaries.risk_time_summary(totals)),
     )
-    gold.totals.replace(totals.withColumn("source_version", F.lit(version)))
+    for name, rows in summaries.GoldObjects(*stored, gold.review_queue())._asdict().items():
+        rows.createOrReplaceTempView(name)

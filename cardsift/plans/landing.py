@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.audit import by_batch
 from cardsift.operators.files import route_files
+from cardsift.plans import gate
 from cardsift.plans.bronze import load_files
-from cardsift.plans.gate import History, gate_uploads
+from cardsift.plans.gate import FILES_PER_STEP, History
 from cardsift.plans.gold import merge_gold
-from cardsift.plans.publish import publish_batches
+from cardsift.plans.publish import ServingMismatch, publish_due
 from cardsift.plans.silver import build_due_batches
 from cardsift.rules import DEFAULT_RULES, Rules
-from cardsift.sources.landing import Landing, LandingFolder
-from cardsift.sources.scratch import materialize, scratch_scope
+from cardsift.sources.landing import Landing
+from cardsift.sources.landing_folder import LandingFolder
+from cardsift.sources.scratch import scratch_scope
 from cardsift.sources.warehouse import Warehouse
-from cardsift.statuses import ACCEPTED
-
-
-class ServingMismatch(RuntimeError):
-    """The serving table doesn't hold what Silver holds, so Gold must not be built from it."""
+from cardsift.statuses import ACCEPTED, FAILED
 
 
 def process_landing(
@@ -28,24 +26,22 @@ def process_landing(
     warehouse: Warehouse,
     history: History | None = None,
     rules: Rules = DEFAULT_RULES,
+    files_per_step: int = FILES_PER_STEP,
 ) -> None:
     """Take new uploads through the gate, Bronze, Silver and the serving table to Gold.
 
-    All uploads go through each step together. A step works out from the stored tables what is left
-    to do, and an upload stays open until its destination is recorded at the very end. So the run
-    may be stopped anywhere and simply started again.
+    They go oldest first, ``files_per_step`` together, which doesn't change the result. Each layer
+    works out from the stored tables what is left to do, and an upload stays open until its
+    destination is recorded at the very end. So the run may be stopped anywhere and started again.
     """
+    history = history or History.blank(warehouse.spark)
     with scratch_scope(warehouse.spark):
-        decisions = gate_uploads(landing, warehouse, history)
-        if decisions.isEmpty():
-            return
-        accepted = decisions.where(F.col("outcome") == ACCEPTED)
-        load_files(landing, warehouse, accepted)
-        build_due_batches(warehouse, rules=rules)
-        published = materialize(publish_batches(warehouse, by_batch(accepted)))
-        _require_equal_counts(published)
-        merge_gold(warehouse.gold)
-        warehouse.file_routes.append(route_files(decisions, published))
+        if not gate.open_decisions(warehouse).isEmpty():
+            _finish_open_uploads(landing, warehouse, rules)
+        for pending in gate.pending_steps(landing, warehouse, history, files_per_step):
+            with scratch_scope(warehouse.spark):
+                gate.judge_uploads(landing, warehouse, history, pending)
+                _finish_open_uploads(landing, warehouse, rules)
 
 
 def process_folder(
@@ -62,10 +58,17 @@ def process_folder(
     return warehouse
 
 
-def _require_equal_counts(published: DataFrame) -> None:
-    wrong = published.where(F.col("silver_row_count") != F.col("serving_row_count")).first()
-    if wrong:
+def _finish_open_uploads(landing: Landing, warehouse: Warehouse, rules: Rules) -> None:
+    decisions = gate.open_decisions(warehouse)
+    accepted = decisions.where(F.col("outcome") == ACCEPTED)
+    gate.audit_rejections(warehouse, decisions.where(F.col("outcome") != ACCEPTED))
+    load_files(landing, warehouse, accepted)
+    build_due_batches(warehouse, rules=rules)
+    published = publish_due(warehouse, by_batch(accepted))
+    if wrong := published.where(F.col("status") == FAILED).first():
         raise ServingMismatch(
             f"Batch {wrong.batch_id} of {wrong.source_file} has {wrong.silver_row_count} rows in "
             f"Silver but {wrong.serving_row_count} in the serving table."
         )
+    merge_gold(warehouse.gold)
+    warehouse.file_routes.append(route_files(decisions, warehouse.serving.committed()))

@@ -1,33 +1,102 @@
-"""Publishing: copying finished Silver batches to the serving table that Gold is built from."""
+"""The serving table that Gold is built from: publishing Silver batches, and withdrawing them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardsift.operators.checks import reconcile_publish
+from cardsift.operators.checks import reconcile_gold, reconcile_publish
+from cardsift.operators.resends import superseded_batches
+from cardsift.plans.gold import merge_gold
 from cardsift.schemas import BATCH
 from cardsift.sources.warehouse import Warehouse
+from cardsift.statuses import FAILED, PASS, SUCCESS, WITHDRAWN
+
+
+class ServingMismatch(RuntimeError):
+    """The serving table disagrees with the layer before or after it."""
+
+
+def serve_rows(
+    warehouse: Warehouse, scored: DataFrame, expected: DataFrame | None = None
+) -> DataFrame:
+    """Store whole batches in place of what was served of them, and return their audit records.
+
+    ``expected`` gives each batch's ``silver_row_count``. A batch of which another number is stored
+    is audited as FAILED, and so stays invisible.
+    """
+    attempt = warehouse.serving.last_attempt() + 1
+    records = warehouse.serving.append(scored, attempt).groupBy(*BATCH).agg(
+        F.count("*").alias("serving_row_count"),
+        F.collect_set("transaction_date").alias("transaction_dates"),
+    )
+    if expected is None:
+        records = records.withColumn("silver_row_count", F.col("serving_row_count"))
+    else:
+        records = expected.select(*BATCH, "silver_row_count").join(records, list(BATCH), "left")
+    is_whole = F.col("serving_row_count") == F.col("silver_row_count")
+    records = records.fillna(0, ["serving_row_count"]).withColumn("rows_attempt", F.lit(attempt))
+    return _audit(warehouse, records, F.when(is_whole, SUCCESS).otherwise(FAILED))
+
+
+def publish_due(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
+    """Copy the offered Silver batches that were never served. Returns their audit records."""
+    settled = warehouse.publish_audit.read().where(F.col("status") != FAILED)
+    due = (
+        warehouse.silver.committed()
+        .where("silver_row_count > 0")
+        .join(offered, list(BATCH), "left_semi")
+        .join(settled, list(BATCH), "left_anti")
+    )
+    rows = warehouse.silver.read_if_any(due)
+    return settled.limit(0) if rows is None else serve_rows(warehouse, rows, expected=due)
 
 
 def publish_batches(warehouse: Warehouse, offered: DataFrame | None = None) -> DataFrame:
-    """Copy the offered batches, by default all of Silver, unless the serving table has them.
+    """``publish_due``, by default for all of Silver that hasn't been withdrawn.
 
     Returns each offered batch's counts on both sides, measured on the stored rows. A batch without
     Silver rows fails and doesn't hold up the others.
     """
-    in_silver = warehouse.silver.batches()
-    offered = in_silver if offered is None else offered
-    due = in_silver.join(offered, list(BATCH), "left_semi").join(
-        warehouse.serving.batches(), list(BATCH), "left_anti"
-    )
-    if not due.isEmpty():
-        warehouse.serving.replace(warehouse.silver.read(due))
-    return reconcile_publish(
-        offered, warehouse.silver.read(offered), warehouse.serving.read(offered)
+    offered = servable_batches(warehouse) if offered is None else offered
+    publish_due(warehouse, offered)
+    silver, serving = (
+        table.read(table.committed().join(offered, list(BATCH), "left_semi"))
+        for table in (warehouse.silver, warehouse.serving)
     )
+    return reconcile_publish(offered, silver, serving)
 
 
 def publish_batch(warehouse: Warehouse, batch_id: str, source_file: str) -> DataFrame:
     """``publish_batches`` for one named batch."""
     offered = warehouse.spark.sql("SELECT ? AS batch_id, ? AS source_file", [batch_id, source_file])
     return publish_batches(warehouse, offered)
+
+
+def servable_batches(warehouse: Warehouse) -> DataFrame:
+    """The batches that have Silver rows and haven't been withdrawn."""
+    withdrawn = warehouse.publish_audit.read().where(F.col("status") == WITHDRAWN)
+    in_silver = warehouse.silver.committed().where("silver_row_count > 0").select(*BATCH)
+    return in_silver.join(withdrawn, list(BATCH), "left_anti")
+
+
+def withdraw_superseded(warehouse: Warehouse) -> DataFrame:
+    """Take the batches that a corrected file has replaced out of the serving table and Gold.
+
+    A WITHDRAWN record hides a batch's rows and keeps it from being published again; Bronze and
+    Silver stay as they are. Returns the rows withdrawn by this run.
+    """
+    serving = warehouse.serving
+    superseded = superseded_batches(serving.read())
+    replaced = serving.committed().join(superseded, list(BATCH), "left_semi")
+    records = _audit(warehouse, replaced, F.lit(WITHDRAWN))
+    merge_gold(warehouse.gold)
+    results = reconcile_gold(serving.read(), warehouse.gold.read())
+    if wrong := results.where(F.col("result") != PASS).first():
+        raise ServingMismatch(f"The restated {wrong.table_name} disagrees with the serving table.")
+    return serving.read(records)
+
+
+def _audit(warehouse: Warehouse, records: DataFrame, status: Column) -> DataFrame:
+    ended = {"status": status, "completed_ts": F.current_timestamp()}
+    return warehouse.publish_audit.append(records.withColumns(ended))

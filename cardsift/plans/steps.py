@@ -28,7 +28,7 @@ def recording_failure(audit: LogTable, running: DataFrame) -> Iterator[None]:
 
 def write_together(spark: SparkSession, *writes: Callable[[], DataFrame]) -> list[DataFrame]:
     """Run independent writes at the same time, so small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(writes)) as pool:
+    with ThreadPoolExecutor(max(len(writes), 1)) as pool:
         started = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(write))
             for write in writes

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cardsift.operators import checks
+from cardsift.plans.publish import servable_batches
 from cardsift.sources.warehouse import Warehouse
 
 
@@ -14,7 +15,7 @@ def validate_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {
         "bronze": checks.reconcile_bronze(warehouse.bronze.read(), warehouse.file_audit.read()),
         "silver": checks.reconcile_silver(silver, warehouse.batch_audit.read()),
-        "serving": checks.reconcile_publish(warehouse.silver.batches(), silver, serving),
+        "serving": checks.reconcile_publish(servable_batches(warehouse), silver, serving),
         "gold": checks.reconcile_gold(serving, gold),
         "queue": checks.reconcile_queue(serving, gold.review_queue),
     }

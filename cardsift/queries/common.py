@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import audit, features, gold, quality, scoring
 from cardsift.plans.gate import History
+from cardsift.plans.silver import build_silver
 from cardsift.schemas import BATCH
 from cardsift.session import tuned
 from cardsift.sources.inputs import read_input
@@ -47,6 +48,13 @@ def committed(spark: SparkSession, folder: str) -> DataFrame:
     return audit.committed_rows(bronze, table(spark, folder, "file_audit"))
 
 
+def warehouse_with_silver(spark: SparkSession, folder: str) -> Warehouse:
+    """A new warehouse whose Silver holds all committed batches."""
+    warehouse = scratch_warehouse(spark)
+    build_silver(warehouse, committed(spark, folder))
+    return warehouse
+
+
 def valid(spark: SparkSession, folder: str) -> DataFrame:
     """The valid transactions, once for each batch that holds them."""
     return quality.standardize_valid(committed(spark, folder))

@@ -89,3 +89,10 @@ def export_review_queue(spark: SparkSession, folder: str) -> DataFrame:
     export = QueueExport(spark, scratch_folder(spark, "export"))
     export.write(common.queue_with_batch(spark, folder))
     return export.read()
+
+
+def export_filtered_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each selection's whole queue as its own CSV, and return the rows read back from it."""
+    export = QueueExport(spark, scratch_folder(spark, "export"))
+    export.write_selections(common.queue_with_batch(spark, folder), _selections(spark, folder))
+    return export.read_selections()

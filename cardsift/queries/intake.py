@@ -100,7 +100,7 @@ def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_load_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Load each new file name once, without identical rows, and return each upload's status."""
     warehouse = common.scratch_warehouse(spark)
-    earlier = warehouse.file_audit.append(common.table(spark, folder, "file_audit"))
+    earlier = warehouse.file_audit.append(audit.adopted(common.table(spark, folder, "file_audit")))
     warehouse.current_audit.replace(audit.current_audit(earlier))
     return bronze.load_bronze_by_name(common.uploads(spark, folder), warehouse)
 
@@ -108,8 +108,9 @@ def bronze_load_distinct(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Resume loading on a copy of the existing Bronze and audit; return the action per load."""
     warehouse = common.scratch_warehouse(spark)
-    warehouse.bronze.replace(common.table(spark, folder, "bronze_transactions"))
-    warehouse.file_audit.append(common.table(spark, folder, "file_audit"))
+    warehouse.bronze.append(common.table(spark, folder, "bronze_transactions"))
+    earlier = common.table(spark, folder, "file_audit")
+    warehouse.file_audit.append(audit.adopted(earlier, warehouse.bronze.last_attempt()))
     return bronze.load_bronze(common.uploads(spark, folder), warehouse)
 
 

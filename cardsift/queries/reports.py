@@ -2,22 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import gold, reports
-from cardsift.operators.questions import EXAMPLE_QUESTIONS, answer_questions
-from cardsift.plans.analysts import serve_requests
+from cardsift.plans import analysts
 from cardsift.queries import common
 from cardsift.sources.exports import ReportExport
 from cardsift.sources.scratch import materialize, scratch_folder
 
 
-def _gold_objects(spark: SparkSession, folder: str) -> gold.GoldObjects:
-    """All four objects, scored once however many reads follow."""
-    scored = materialize(common.scored(spark, folder).select(*gold.GOLD_INPUTS))
-    return gold.gold_objects(scored, materialize(gold.gold_totals(scored)))
+class _GoldOnDemand:
+    """The four objects, each built when it is first read. Bronze is scored once at most."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._inputs = spark, folder
+
+    @cached_property
+    def _scored(self) -> DataFrame:
+        return materialize(common.scored(*self._inputs).select(*gold.GOLD_INPUTS))
+
+    @cached_property
+    def _totals(self) -> DataFrame:
+        return materialize(gold.gold_totals(self._scored))
+
+    @cached_property
+    def daily_summary(self) -> DataFrame:
+        return materialize(gold.daily_summary(self._totals))
+
+    @cached_property
+    def amount_bucket_summary(self) -> DataFrame:
+        return materialize(gold.amount_bucket_summary(self._totals))
+
+    @cached_property
+    def risk_time_summary(self) -> DataFrame:
+        return materialize(gold.risk_time_summary(self._totals))
+
+    @cached_property
+    def review_queue(self) -> DataFrame:
+        return gold.review_queue(self._scored)
 
 
 def top_review_queue(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,11 +104,19 @@ def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
 def gold_query(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the reads in ``report_requests``, and return each one's outcome and row counts."""
     requests = common.table(spark, folder, "report_requests")
-    return serve_requests(_gold_objects(spark, folder), requests, scratch_folder(spark, "requests"))
+    gold_objects, outbox = _GoldOnDemand(spark, folder), scratch_folder(spark, "requests")
+    return analysts.serve_requests(gold_objects, requests, outbox).drop("executed_read")
+
+
+def answer_analyst_question(spark: SparkSession, folder: str) -> DataFrame:
+    """The Gold rows that answer each of ``analyst_questions``, or the reason for refusing it."""
+    questions = common.table(spark, folder, "analyst_questions")
+    gold_objects, outbox = _GoldOnDemand(spark, folder), scratch_folder(spark, "requests")
+    return analysts.serve_questions(gold_objects, questions, outbox)
 
 
-def answer_analyst_question(
-    spark: SparkSession, folder: str, questions: Sequence[str] = EXAMPLE_QUESTIONS
-) -> DataFrame:
-    """The Gold rows that answer each plain-language question, or the reason for refusing it."""
-    return answer_questions(_gold_objects(spark, folder), questions)
+def analyst_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve every question and structured read, and return the stored log of them."""
+    asked = [common.table(spark, folder, name) for name in ("analyst_questions", "report_requests")]
+    gold_objects, outbox = _GoldOnDemand(spark, folder), scratch_folder(spark, "requests")
+    return analysts.serve_and_log(gold_objects, *asked, outbox)

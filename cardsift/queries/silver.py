@@ -113,15 +113,13 @@ def review_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_transform(spark: SparkSession, folder: str) -> DataFrame:
     """Build Silver from all committed batches, and return the stored table."""
-    warehouse = common.scratch_warehouse(spark)
-    build_silver(warehouse, common.committed(spark, folder))
-    return warehouse.silver.read()
+    return common.warehouse_with_silver(spark, folder).silver.read()
 
 
 def silver_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Build Silver for the batches that never finished, and return where their rows went."""
     warehouse = common.scratch_warehouse(spark)
-    warehouse.batch_audit.append(common.table(spark, folder, "batch_audit"))
+    warehouse.batch_audit.append(audit.adopted(common.table(spark, folder, "batch_audit")))
     records = audit.by_batch(build_silver(warehouse, common.committed(spark, folder)))
     removed = ["duplicate_rows_removed", "invalid_rows_removed"]
     return records.select(*BATCH, "status", "bronze_row_count", *removed, "silver_row_count")
@@ -129,9 +127,8 @@ def silver_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Store Silver, then check each stored batch against its audit claim and for damaged rows."""
-    silver = common.scratch_warehouse(spark).silver
-    silver.replace(scoring.silver_transactions(common.committed(spark, folder)))
-    return checks.reconcile_silver(silver.read(), common.table(spark, folder, "batch_audit"))
+    stored = silver_transform(spark, folder)
+    return checks.reconcile_silver(stored, common.table(spark, folder, "batch_audit"))
 
 
 def audit_history(spark: SparkSession, folder: str) -> DataFrame:

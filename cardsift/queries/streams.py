@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators.audit import committed_rows
@@ -10,7 +12,7 @@ from cardsift.schemas import UPLOAD
 from cardsift.skew import fill_cores
 from cardsift.sources.inputs import stream_input
 from cardsift.streaming.failures import FailureAlerts
-from cardsift.streaming.ingest import ContentDedupe, ingest_uploads
+from cardsift.streaming.ingest import ContentDedupe, ingest
 from cardsift.streaming.transactions import GoldRefresh, PatternAlerts, RecordDedupe
 
 
@@ -28,10 +30,9 @@ def _committed_stream(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Take arriving files through every layer; return each one's status, counts and destination."""
     warehouse = common.scratch_warehouse(spark)
-    # The table's files needn't be in upload order, so all that are there form one delivery.
-    uploads = stream_input(spark, folder, "landing_files")
-    history = common.history(spark, folder)
-    ingest_uploads(uploads, common.BUCKET_URI, warehouse, history).awaitTermination()
+    arrivals = _in_any_order(spark, folder, "landing_files").select("upload_id")
+    uploads, history = partial(common.uploads, spark, folder), common.history(spark, folder)
+    ingest(arrivals, uploads, warehouse, history).awaitTermination()
     return warehouse.file_routes.read().drop(*UPLOAD)
 
 
@@ -47,7 +48,7 @@ def stream_content_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Keep Gold current as Bronze rows arrive, and return the stored daily summary."""
     warehouse = common.scratch_warehouse(spark)
-    GoldRefresh(warehouse).start(_committed_stream(spark, folder)).awaitTermination()
+    GoldRefresh(warehouse).run(_committed_stream(spark, folder))
     return warehouse.gold.daily_summary.read()
 
 

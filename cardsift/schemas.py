@@ -103,7 +103,7 @@ GATE_DECISIONS = schema(
     ("upload_id", LONG),
     ("object_key etag source_file_name source_s3_uri batch_id run_id content_sha256", STRING),
     ("size_bytes data_line_count", LONG),
-    ("outcome reason routed_key", STRING),
+    ("file_version outcome reason routed_key", STRING),
 )
 FILE_ROUTES = schema(
     ("upload_id", LONG),
@@ -126,6 +126,26 @@ BATCH_AUDIT = schema(
     ("started_ts completed_ts", INSTANT),
     ("error_message target_table", STRING),
 )
+# In a warehouse's own audits, a SUCCESS also names the write that holds its rows.
+_ROWS_ATTEMPT = ("rows_attempt", INT)
+STORED_FILE_AUDIT = schema(FILE_AUDIT, _ROWS_ATTEMPT)
+STORED_BATCH_AUDIT = schema(BATCH_AUDIT, _ROWS_ATTEMPT)
+PUBLISH_AUDIT = schema(
+    ((*BATCH, "status"), STRING),
+    ("silver_row_count serving_row_count", LONG),
+    ("transaction_dates", T.ArrayType(DATE)),
+    ("completed_ts", INSTANT),
+    _ROWS_ATTEMPT,
+)
+HANDOVER_AUDIT = schema(
+    (BATCH, STRING),
+    ("silver_row_count staged_row_count loaded_row_count", LONG),
+    ("loaded_amount", MONEY_TOTAL),
+    ("null_z_score_count", LONG),
+    ("last_transaction_time", WALL_CLOCK),
+    ("last_load_ts", INSTANT),
+    ("result staged_folder archive_folder", STRING),
+)
 CURRENT_AUDIT = schema(
     ("source_file_name source_s3_uri batch_id run_id status", STRING),
     ("source_row_count bronze_row_count", LONG),
@@ -160,6 +180,28 @@ REPORT_REQUESTS = schema(
     ("gold_object review_priority time_segment time_window amount_range", STRING),
     ("row_limit", INT),
 )
+ANALYST_QUESTIONS = schema(
+    ("question_id", LONG),
+    ("session_id", STRING),
+    ("asked_ts", INSTANT),
+    ("question review_priority time_segment time_window amount_range", STRING),
+    ("date_from date_to", DATE),
+    ("min_amount max_amount", MONEY),
+    ("search_text", STRING),
+)
+_DELIVERED_ROW = schema(("row_position", INT), ("row_json", STRING))
+RESPONSES = schema(("request_id", LONG), ("gold_object", STRING), _DELIVERED_ROW)
+ANSWERS = schema(("question_id", LONG), ("outcome reply executed_read", STRING), _DELIVERED_ROW)
+REQUEST_LOG = schema(
+    ("request_kind", STRING),
+    ("source_id", LONG),
+    ("session_id", STRING),
+    ("asked_ts", INSTANT),
+    ("request_text outcome", STRING),
+    ("row_count", LONG),
+    ("executed_read", STRING),
+    ("logged_ts", INSTANT),
+)
 
 _VOLUME = schema(("transaction_count", LONG), ("transaction_amount", MONEY_TOTAL))
 _PRIORITY_COUNTS = schema(

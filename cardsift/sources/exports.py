@@ -1,20 +1,34 @@
-"""CSV exports for people: ordered rows under readable headings."""
+"""CSV exports for people: ordered rows under readable headings, at a location that stays the same.
 
-from __future__ import annotations
+An export's files are named ``part-<number>.csv`` and sort in the order of its rows. Exporting again
+writes over them, and leaves just the headings in any that it no longer needs. So the location holds
+only the new rows, and yet nothing in a folder that the caller names is ever deleted.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import fnmatch
+import posixpath
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cardsift.operators.dashboard import SHOWN_COLUMNS, normalize_queue
+from cardsift.operators.dashboard import SHOWN_COLUMNS, filter_queue, normalize_queue
 from cardsift.operators.ordering import Order, number_in_pieces
 from cardsift.operators.reports import MAX_REPORT_ROWS, review_order
-from cardsift.schemas import DOUBLE, INT, MONEY, STRING, WALL_CLOCK, schema
-from cardsift.skew import shuffle_partitions
-from cardsift.sources.filesystem import escape_glob
+from cardsift.schemas import DOUBLE, INT, LONG, MONEY, STRING, WALL_CLOCK, schema
+from cardsift.skew import join_lookup
+from cardsift.sources.filesystem import arrow_location, escape_glob, locate
 from cardsift.sources.scratch import materialize
-from cardsift.sources.tables import WriteFolders
+from cardsift.workers import Batches, map_batches, map_records
 
 # The queue export's columns, in order, with their headings.
 QUEUE_HEADINGS = {
@@ -37,70 +51,138 @@ _QUEUE_FILE = schema(
     ("rapid_repeat_indicator", INT),
     ("amount_deviation_score amount_percentile_rank", DOUBLE),
 )
-_CSV = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_CSV = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _DOWNLOAD_CSV = _CSV | {
-    "quoteAll": True,
-    "lineSep": "\r\n",
+    "quoteAll": "true",
     "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
-# Spark pads the numbers in file names to five digits; more files wouldn't sort by name.
-_MAX_FILES = 100_000
+_FILE_NAME = "part-%07d.csv"
+_FILE_NAMES = f"part-{'[0-9]' * 7}.csv"
+
 
+class _Export:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
 
-def _with_headings(rows: DataFrame, headings: Mapping[str, str]) -> DataFrame:
-    return rows.select(*headings).toDF(*headings.values())
+    def _write(self, lines: DataFrame, folders: DataFrame, heading: str, line_end: str) -> str:
+        """Write each task's sorted rows of ``folder`` and ``line`` to one file in each folder.
 
+        ``folders`` names all that are to be replaced, those without lines too.
+        """
+        filesystem, location = locate(self.spark, self.path)
+        filesystem.mkdirs(location)
+        uri = location.toString()
 
-class _Export(WriteFolders):
-    """Each export supersedes the one before, as a whole and only once it is complete."""
+        def save(named: DataFrame) -> DataFrame:
+            writer = partial(_write_files, uri, (heading + line_end).encode())
+            return materialize(map_batches(named, writer, "file string"))
 
-    def current(self) -> str:
-        """The folder that holds the files of the latest export."""
-        writes = self.writes()
-        if not writes:
-            raise FileNotFoundError(f"Nothing has been exported to {self.path} yet.")
-        return self.folder(writes[-1])
+        file = F.concat("folder", F.format_string(_FILE_NAME, F.spark_partition_id()))
+        text = F.concat("line", F.lit(line_end)).cast("binary")
+        written = save(lines.select(file.alias("file"), text.alias("text")))
+        expected = map_records(folders, partial(_files_or_first, uri), schema(("file", STRING)))
+        save(expected.join(written, "file", "left_anti").withColumn("text", F.lit(b"")))
+        return self.path
+
+    def _own_folder(self) -> DataFrame:
+        return self.spark.range(0, 1, 1, 1).select(F.lit("").alias("folder"))
 
     @staticmethod
     def _in_file_order(rows: DataFrame, position: str) -> DataFrame:
-        split = F.struct("_metadata.file_name", "_metadata.file_block_start")
+        split = F.struct("_metadata.file_path", "_metadata.file_block_start")
         return number_in_pieces(rows, split, position)
 
 
+def _write_files(uri: str, heading: bytes, batches: Batches) -> Batches:
+    """Write each run of rows that name one ``file``. A retried task writes the same files again."""
+    filesystem, root = arrow_location(uri)
+
+    def runs() -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            files = pc.run_end_encode(batch["file"])
+            spans = pairwise([0, *files.run_ends.to_pylist()])
+            for file, (start, stop) in zip(files.values.to_pylist(), spans, strict=True):
+                yield file, b"".join(batch["text"][start:stop].to_numpy(zero_copy_only=False))
+
+    for file, texts in groupby(runs(), key=itemgetter(0)):
+        filesystem.create_dir(posixpath.dirname(f"{root}/{file}"))
+        with filesystem.open_output_stream(f"{root}/{file}") as stream:
+            stream.write(heading)
+            for _, text in texts:
+                stream.write(text)
+        yield pa.record_batch({"file": [file]})
+
+
+def _files_or_first(uri: str, row: dict) -> Iterator[dict]:
+    """The export files in a folder or, if it has none, the name of its first."""
+    filesystem, root = arrow_location(uri)
+    found = filesystem.get_file_info(FileSelector(f"{root}/{row['folder']}", allow_not_found=True))
+    names = fnmatch.filter([info.base_name for info in found], _FILE_NAMES) or [_FILE_NAME % 0]
+    return ({"file": row["folder"] + name} for name in names)
+
+
+def _csv_line(cells: Sequence[Column | str], options: Mapping[str, str]) -> Column:
+    return F.to_csv(F.struct(*cells), options).alias("line")
+
+
 class QueueExport(_Export):
-    """A review queue of any size, in review order, over files whose names sort in that order."""
+    """A review queue of any size, in review order: whole, or once for each analyst's selection."""
 
     def write(self, queue: DataFrame) -> str:
-        """Export the queue and return the folder of its files."""
-        # A distributed sort reads its input twice: once to sample it and once to sort it.
-        rows = materialize(normalize_queue(queue))
-        order = review_order(rows)
-        if shuffle_partitions(rows) <= _MAX_FILES:
-            ordered = rows.orderBy(order)
-        else:
-            ordered = rows.repartitionByRange(_MAX_FILES, *order).sortWithinPartitions(order)
-        writer = _with_headings(ordered, QUEUE_HEADINGS).write.format("csv").options(**_CSV)
-        return self.folder(self.save(writer))
+        """Export the whole queue and return the folder of its files."""
+        rows = normalize_queue(queue).withColumn("folder", F.lit(""))
+        return self._write_queue(rows, self._own_folder())
+
+    def write_selections(self, queue: DataFrame, selections: DataFrame) -> str:
+        """Export all rows of each selection to its own folder, ``filter_id=<id>``.
+
+        One that matches nothing gets a file of headings. Other selections' exports are kept.
+        """
+        folder = F.format_string("filter_id=%d/", "filter_id").alias("folder")
+        rows = filter_queue(queue, selections).select("*", folder)
+        return self._write_queue(rows, selections.select(folder))
 
     def read(self) -> DataFrame:
-        """The exported rows, typed, with their place in the export as ``queue_position``."""
-        rows = self.spark.read.schema(_QUEUE_FILE).options(**_CSV).csv(escape_glob(self.current()))
-        return self._in_file_order(rows, "queue_position").select("queue_position", *SHOWN_COLUMNS)
+        """The whole queue's rows, typed, with their place in the export as ``queue_position``."""
+        return self._read(_QUEUE_FILE, f"/{_FILE_NAMES}").select("queue_position", *SHOWN_COLUMNS)
+
+    def read_selections(self) -> DataFrame:
+        """Like ``read`` for each selection's export, with its ``filter_id``."""
+        rows = self._read(schema(_QUEUE_FILE, ("filter_id", LONG)))
+        starts = rows.groupBy("filter_id").agg((F.min("queue_position") - 1).alias("rows_before"))
+        position = (F.col("queue_position") - F.col("rows_before")).alias("queue_position")
+        placed = join_lookup(rows, materialize(starts), "filter_id")
+        return placed.select("filter_id", position, *SHOWN_COLUMNS)
+
+    def _write_queue(self, rows: DataFrame, folders: DataFrame) -> str:
+        # A distributed sort reads its input twice: once to sample it and once to sort it.
+        ordered = materialize(rows).orderBy("folder", *review_order(rows))
+        lines = ordered.select("folder", _csv_line(list(QUEUE_HEADINGS), _CSV))
+        return self._write(lines, folders, ",".join(QUEUE_HEADINGS.values()), "\n")
+
+    def _read(self, columns: StructType, pattern: str = "") -> DataFrame:
+        reader = self.spark.read.schema(columns).options(**_CSV, pathGlobFilter=_FILE_NAMES)
+        rows = reader.csv(escape_glob(self.path) + pattern, header=True)
+        return self._in_file_order(rows, "queue_position")
 
 
 class ReportExport(_Export):
     """A report as one file for download: every field quoted, null as empty, lines ended by CRLF."""
 
     def write(self, report: DataFrame, order: Order) -> str:
-        """Export a report, which holds 1,000 rows at most, and return the folder of its file."""
-        rows = report.orderBy(*order).limit(MAX_REPORT_ROWS).coalesce(1)
-        headings = {name: name.replace("_", " ").title() for name in report.columns}
-        writer = _with_headings(rows, headings).write.format("csv").options(**_DOWNLOAD_CSV)
-        return self.folder(self.save(writer))
+        """Export a report and return the folder of its file. Over 1,000 rows are an error."""
+        rows = materialize(report)
+        if (size := rows.count()) > MAX_REPORT_ROWS:
+            raise ValueError(f"A download holds at most {MAX_REPORT_ROWS:,} rows, not {size:,}.")
+        heading = ",".join(f'"{name}"' for name in rows.columns).replace("_", " ").title()
+        ordered = rows.coalesce(1).sortWithinPartitions(*order)
+        lines = ordered.select(F.lit("").alias("folder"), _csv_line(rows.columns, _DOWNLOAD_CSV))
+        return self._write(lines, self._own_folder(), heading, "\r\n")
 
     def read_lines(self) -> DataFrame:
         """The file's lines, numbered from 1."""
-        lines = self.spark.read.text(escape_glob(self.current()))
+        lines = self.spark.read.text(f"{escape_glob(self.path)}/{_FILE_NAME % 0}")
         return self._in_file_order(lines, "line_number").toDF("line_number", "line_text")

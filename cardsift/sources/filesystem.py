@@ -1,18 +1,21 @@
 """The few file-system calls that Spark's readers and writers don't offer.
 
-They go through Hadoop, so they work on every store the session can reach, with its credentials.
+Outside tasks they go through Hadoop, with the session's credentials; in tasks, through Arrow.
 """
 
 from __future__ import annotations
 
+import re
+from functools import cache
 from typing import Any
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the fully qualified path in it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem, filesystem.makeQualified(location)
 
@@ -22,7 +25,20 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern; none if the folder is absent."""
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """Of the paths below ``folder`` that match a glob pattern, the last by name, if any."""
     filesystem, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+    found = filesystem.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a fully qualified path, for Python code on executors."""
+    store, key = re.fullmatch(r"(?s)([^:]+:(?://[^/]*)?)(.*)", uri).groups()
+    filesystem, root = _arrow_store(store)
+    return filesystem, root.rstrip("/") + key
+
+
+@cache
+def _arrow_store(store: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", store) + "/")

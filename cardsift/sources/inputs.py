@@ -16,6 +16,7 @@ INPUT_SCHEMAS = {
     "load_events": schemas.LOAD_EVENTS,
     "queue_filters": schemas.QUEUE_FILTERS,
     "report_requests": schemas.REPORT_REQUESTS,
+    "analyst_questions": schemas.ANALYST_QUESTIONS,
 }
 
 

@@ -1,27 +1,19 @@
-"""The two places uploads come from: a folder of CSV files, or a table that holds their text."""
+"""Where uploads come from, and the source that holds each file's text in a table."""
 
 from __future__ import annotations
 
-import hashlib
-import re
-from collections.abc import Iterator
+import math
+from functools import reduce
 from typing import Protocol
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import csv_text, object_keys
-from cardsift.schemas import SOURCE_HEADER
-from cardsift.skew import core_count, fill_cores, join_lookup
-from cardsift.sources.filesystem import escape_glob, locate
-from cardsift.sources.scratch import materialize
+from cardsift.skew import fill_cores, is_broadcastable
 
-_FILE_METADATA = "path string, modificationTime timestamp, length bigint, content binary"
-_HEADER_LINE = ",".join(SOURCE_HEADER)
-_NO_SEPARATOR = "\x1f\x1e\x1d"
+# The most uploads whose descriptions are broadcast at once.
+_UPLOADS_PER_BROADCAST = 200_000
 
 
 class Landing(Protocol):
@@ -31,10 +23,14 @@ class Landing(Protocol):
         """One row per upload, with the columns of ``describe_uploads``. Reads no content."""
 
     def inspect(self, uploads: DataFrame) -> DataFrame:
-        """Add ``content_sha256``, ``header`` and ``data_line_count`` to some listed uploads."""
+        """Read some listed uploads, and no others, for the facts that the gate needs.
+
+        Adds ``content_sha256``, ``header``, ``data_line_count``, the ``file_version`` that was read
+        and, for a file that couldn't be read, the ``read_error``.
+        """
 
     def data_lines(self, uploads: DataFrame) -> DataFrame:
-        """One row per data line of some listed uploads: their columns and the ``line``."""
+        """One row per data line of some inspected uploads: their columns and the ``line``."""
 
 
 def describe_uploads(objects: DataFrame, bucket_uri: str) -> DataFrame:
@@ -58,15 +54,13 @@ class UploadTable:
 
     def __init__(self, uploads: DataFrame, bucket_uri: str):
         self._uploads = uploads
-        self._contents = uploads.select("upload_id", "content")
         self._bucket_uri = bucket_uri
 
     def listing(self) -> DataFrame:
         return describe_uploads(self._uploads.drop("content"), self._bucket_uri)
 
     def inspect(self, uploads: DataFrame) -> DataFrame:
-        facts = _content_facts(self._contents).drop("content")
-        return uploads.join(facts, "upload_id")
+        return _content_facts(self._with_content(uploads)).drop("content")
 
     def inspect_all(self) -> DataFrame:
         """``inspect`` for the whole listing. It keeps ``content``, so nothing has to be joined."""
@@ -74,149 +68,29 @@ class UploadTable:
 
     def data_lines(self, uploads: DataFrame) -> DataFrame:
         if "content" not in uploads.columns:
-            uploads = uploads.join(self._contents, "upload_id")
+            uploads = self._with_content(uploads)
         text = csv_text.without_byte_order_mark(F.col("content"))
         lines = uploads.select("*", F.posexplode(csv_text.lines(text)).alias("place", "line"))
         return fill_cores(lines.where("place > 0").drop("content", "place"), self._uploads)
 
+    def _with_content(self, uploads: DataFrame) -> DataFrame:
+        """The uploads go to the scan in groups of bounded size, so no file text ever moves."""
+        contents = self._uploads.select("upload_id", "content")
+        count = 1 if is_broadcastable(uploads) else max(uploads.count(), 1)
+        groups = math.ceil(count / _UPLOADS_PER_BROADCAST)
+        group = F.pmod(F.xxhash64("upload_id"), F.lit(groups))
+        parts = (F.broadcast(uploads.where(group == number)) for number in range(groups))
+        return reduce(DataFrame.union, (part.join(contents, "upload_id") for part in parts))
+
 
 def _content_facts(uploads: DataFrame) -> DataFrame:
-    """Take the facts from ``content`` where it is read, so that no file text is shuffled."""
     text = csv_text.without_byte_order_mark(F.col("content"))
-    data_lines = F.greatest(F.size(csv_text.lines(text)) - 1, F.lit(0))
     return uploads.withColumns(
         {
             "content_sha256": F.sha2("content", 256),
             "header": csv_text.first_line(text),
-            "data_line_count": data_lines.cast("long"),
+            "data_line_count": F.greatest(csv_text.line_count(text) - 1, F.lit(0)).cast("long"),
+            "file_version": F.lit(None).cast("string"),
+            "read_error": F.lit(None).cast("string"),
         }
     )
-
-
-class LandingFolder:
-    """CSV files of any size in or below a folder, on any store that Spark and Arrow can reach.
-
-    ``inventory`` names the files to consider, by ``object_key``, ``size_bytes`` and
-    ``modified_ts``: the store's own inventory, or one delivery of ``watch``. Without it the folder
-    is listed. Spark exposes no ETags, so unless an inventory has ``etag``, a digest of those three
-    stands in; either way a file that is written again is a new upload. As everywhere in Spark,
-    names that start with ``_`` or ``.`` are hidden.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        inventory: DataFrame | None = None,
-        chunk_bytes: int = 8 << 20,
-    ):
-        _, location = locate(spark, path)
-        if f"{location.getName()}/" != object_keys.LANDING:
-            raise ValueError(f"A landing folder's path must end in {object_keys.LANDING}: {path}")
-        self._spark = spark
-        self.path = location.toString()
-        self._bucket_uri = location.getParent().toString().rstrip("/")
-        self._bucket_path = location.getParent().toUri().getPath().rstrip("/") + "/"
-        self._inventory = inventory
-        self._chunk_bytes = chunk_bytes
-
-    def watch(self, files_per_trigger: int | None = None) -> DataFrame:
-        """A stream of the metadata of arriving files, oldest first."""
-        reader = self._spark.readStream.format("binaryFile").schema(_FILE_METADATA)
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        files = reader.option("recursiveFileLookup", True).load(escape_glob(self.path))
-        return self._metadata(files)
-
-    def listing(self) -> DataFrame:
-        return self._describe(self._all_files() if self._inventory is None else self._inventory)
-
-    def inspect(self, uploads: DataFrame) -> DataFrame:
-        """A file that has vanished since it was listed is left out."""
-        facts = _file_facts(F.col("source_s3_uri"), self._chunk_bytes)
-        read = uploads.repartition(4 * core_count(uploads)).withColumn("facts", facts)
-        return read.select(*uploads.columns, "facts.*").where("content_sha256 IS NOT NULL")
-
-    def data_lines(self, uploads: DataFrame) -> DataFrame:
-        """A file that has changed or vanished since it was listed gives no lines."""
-        present = self._describe(self._all_files())
-        versions = present if self._inventory is None else present.union(self.listing())
-        listed = uploads.join(versions, "upload_id", "left_semi")
-        unchanged = materialize(listed.join(present, "object_key", "left_semi"))
-        # Spark's reader takes its files as a list. Only names pass through here, never content.
-        paths = [escape_glob(row[0]) for row in unchanged.select("source_s3_uri").collect()]
-        # Unlike the text reader, the CSV reader drops each file's header, however it is split.
-        reader = self._spark.read.schema(f"`{_HEADER_LINE}` string")
-        rows = reader.csv(paths, header=True, sep=_NO_SEPARATOR, quote="")
-        keyed = rows.select(self._key(F.col("_metadata.file_path")), "*").toDF("object_key", "line")
-        return join_lookup(keyed, unchanged, "object_key")
-
-    def _describe(self, files: DataFrame) -> DataFrame:
-        version = F.concat_ws("|", "object_key", "size_bytes", F.unix_micros("modified_ts"))
-        uploads = files.select(
-            F.xxhash64(version).alias("upload_id"),
-            "object_key",
-            "etag" if "etag" in files.columns else F.md5(version).alias("etag"),
-            F.coalesce("size_bytes", F.lit(0)).alias("size_bytes"),
-            F.coalesce("modified_ts", F.current_timestamp()).alias("modified_ts"),
-        )
-        return describe_uploads(uploads, self._bucket_uri)
-
-    def _all_files(self) -> DataFrame:
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load(escape_glob(self.path))
-        # Scans skip files of zero bytes, which the gate still has to reject.
-        uris = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-        keys = self._spark.createDataFrame(uris).select(self._key(F.col("uri")).alias("object_key"))
-        return keys.join(self._metadata(files), "object_key", "left")
-
-    def _metadata(self, files: DataFrame) -> DataFrame:
-        return files.select(
-            self._key(F.col("_metadata.file_path")).alias("object_key"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_ts"),
-        )
-
-    def _key(self, encoded_uri: Column) -> Column:
-        encoded_path = F.regexp_replace(encoded_uri, "^[^:/]+:(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(self._bucket_path) + 1))
-
-
-def _file_facts(uri: Column, chunk_bytes: int) -> Column:
-    """Hash a file and count its lines on an executor, a chunk at a time, whatever its size."""
-    # What Spark's CSV reader trims from a line before it decides that the line is blank.
-    blank = bytes(range(33))
-
-    def read(address: str) -> tuple[str | None, str | None, int]:
-        store, key = re.fullmatch(r"(?s)([^:]+:(?://[^/]*)?)(.*)", address).groups()
-        filesystem, root = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", store) + "/")
-        digest = hashlib.sha256()
-
-        def lines() -> Iterator[bytes]:
-            with filesystem.open_input_stream(root.rstrip("/") + key, compression=None) as stream:
-                start = stream.read(3)
-                digest.update(start)
-                unfinished = start.removeprefix(b"\xef\xbb\xbf")
-                while chunk := stream.read(chunk_bytes):
-                    digest.update(chunk)
-                    *whole, unfinished = (unfinished + chunk).replace(b"\r", b"\n").split(b"\n")
-                    unfinished = unfinished.lstrip(b" ")[:chunk_bytes]
-                    yield from whole
-                yield from unfinished.splitlines()
-
-        filled = (line for line in lines() if line.strip(blank))
-        try:
-            header = next(filled, None)
-        except FileNotFoundError:
-            return None, None, 0
-        data_lines = sum(1 for _ in filled)
-        return digest.hexdigest(), header and header.decode(errors="replace"), data_lines
-
-    @F.pandas_udf("content_sha256 string, header string, data_line_count bigint")
-    def file_facts(addresses: pd.Series) -> pd.DataFrame:
-        facts = [read(address) for address in addresses]
-        return pd.DataFrame(facts, columns=["content_sha256", "header", "data_line_count"])
-
-    # Not deterministic: it reads a store, and the optimizer must not evaluate it twice.
-    return file_facts.asNondeterministic()(uri)

@@ -1,23 +1,22 @@
-"""Plain Parquet tables that jobs can be stopped and rerun against.
+"""Parquet tables that jobs only append to, so that a stopped job can't damage stored rows.
 
-Every write goes to a new ``write_id=N`` partition and counts only once Spark has marked it
-complete. Nothing is overwritten or deleted, so a stopped job can't damage stored rows, readers
-never see half a write, and a job may read a table while it writes the next version. Each table
-expects one writer at a time.
+Each append is an ordinary Spark write to a partition of its own, ``attempt=N``. In a table of
+transactions, rows count once a SUCCESS record in the audit names their batch and attempt. That
+record is the only commit. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift.schemas import INT, LONG, schema, subset
-from cardsift.skew import join_lookup
-from cardsift.sources.filesystem import escape_glob, matching_paths
+from cardsift.operators.audit import by_batch, rows_with_keys, successes
+from cardsift.schemas import INT, schema
+from cardsift.sources.filesystem import escape_glob, last_match
+from cardsift.statuses import SUCCESS, WITHDRAWN
 
 
 def conform(rows: DataFrame, target: StructType) -> DataFrame:
@@ -38,173 +37,95 @@ def empty(spark: SparkSession, target: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-class WriteFolders:
-    """A folder of numbered Spark outputs."""
+class LogTable:
+    """A table that only grows, such as an audit. Before its first write it reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, columns: StructType, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def folder(self, write_id: int) -> str:
-        """Where one write's files lie."""
-        return f"{self.path}/write_id={write_id}"
-
-    def writes(self) -> list[int]:
-        """The complete writes, oldest first."""
-        return self._numbers("write_id=*/_SUCCESS")
-
-    def next_write(self) -> int:
-        """A number that no write has used, not even an abandoned one."""
-        return max(self._numbers("write_id=*"), default=0) + 1
-
-    def save(self, writer: DataFrameWriter, write_id: int | None = None) -> int:
-        """Run a writer into a new folder and return its number."""
-        write_id = write_id or self.next_write()
+        self.schema = columns
+        self._partition_by = partition_by
+
+    def last_attempt(self, holding: str = "") -> int:
+        """The number of the latest write, or of the latest with some file; 0 if there is none."""
+        found = last_match(self.spark, self.path, f"attempt=*/{holding}")
+        return int(found.rpartition("attempt=")[2].partition("/")[0]) if found else 0
+
+    def append(self, rows: DataFrame, attempt: int | None = None) -> DataFrame:
+        """Write rows, by default as the next attempt, and return them as stored."""
+        attempt = attempt or self.last_attempt() + 1
+        writer = conform(rows, self.schema).write.partitionBy(*self._partition_by)
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.mode("errorifexists").save(self.folder(write_id))
-        return write_id
-
-    def _numbers(self, pattern: str) -> list[int]:
-        paths = matching_paths(self.spark, self.path, pattern)
-        return sorted(int(re.findall(r"write_id=(\d+)", path)[-1]) for path in paths)
-
-
-class _ParquetFolders(WriteFolders):
-    """Numbered Parquet outputs of one declared schema; without any, an empty table."""
-
-    def __init__(self, spark: SparkSession, path: str, table_schema: StructType):
-        super().__init__(spark, path)
-        self.schema = table_schema
-
-    def scan(self, write_ids: Iterable[int]) -> DataFrame:
-        """The rows of some writes, each with its ``write_id``."""
-        numbered = schema(self.schema, ("write_id", INT))
-        folders = [escape_glob(self.folder(write_id)) for write_id in write_ids]
-        if not folders:
-            return empty(self.spark, numbered)
-        return self.spark.read.schema(numbered).option("basePath", self.path).parquet(*folders)
+        marked.parquet(self._folder(attempt))
+        return self._read_folder(self._folder(attempt)).select(self.schema.names)
 
-    def store(self, rows: DataFrame, write_id: int | None = None) -> DataFrame:
-        """Write rows and return them as stored."""
-        write_id = self.save(conform(rows, self.schema).write.format("parquet"), write_id)
-        return self.scan([write_id]).drop("write_id")
-
-
-class LogTable(_ParquetFolders):
-    """A table that only grows, such as an audit."""
+    def scan(self) -> DataFrame:
+        """All that has been written so far, each row with its ``attempt``."""
+        last = self.last_attempt()
+        if not last:
+            return empty(self.spark, schema(self.schema, ("attempt", INT)))
+        # Without the bound, Spark takes an earlier and a later scan in one plan for the same.
+        return self._read_folder(self.path).where(f"attempt <= {last}")
 
     def read(self) -> DataFrame:
         """Every record."""
-        return self.scan(self.writes()).drop("write_id")
+        return self.scan().select(self.schema.names)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add records, all or none, and return them as stored."""
-        return self.store(rows)
+    def _folder(self, attempt: int) -> str:
+        return f"{self.path}/attempt={attempt:09d}"
 
+    def _read_folder(self, folder: str) -> DataFrame:
+        reader = self.spark.read.schema(schema(self.schema, ("attempt", INT)))
+        return reader.option("basePath", self.path).parquet(escape_glob(folder))
 
-class SnapshotTable(_ParquetFolders):
-    """A table that is replaced whole, such as a summary."""
+
+class SnapshotTable(LogTable):
+    """A small table that is written anew each time, such as a summary."""
 
     def read(self) -> DataFrame:
-        """The newest complete version."""
-        return self.scan(self.writes()[-1:]).drop("write_id")
+        """The rows of the latest write that Spark finished."""
+        attempt = self.last_attempt(holding="_SUCCESS")
+        if not attempt:
+            return empty(self.spark, self.schema)
+        return self._read_folder(self._folder(attempt)).select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
-        return self.store(rows)
+        return self.append(rows)
 
 
-class BatchTable:
-    """A large table that holds each batch of rows once.
+class AuditedTable(LogTable):
+    """Transactions, of which the ``audit`` says by ``key`` and ``rows_attempt`` which ones count.
 
     One write takes any number of batches, so the number of files follows the volume of data, not
-    the number of uploads. Beside the ``rows`` lie two small tables: ``batches`` says how many rows
-    of each batch a write holds and, being written last, commits it; ``replaced`` names the earlier
-    copies of those batches, which readers leave out from then on.
+    the number of uploads.
     """
 
-    def __init__(self, spark: SparkSession, path: str, row_schema: StructType, key: Sequence[str]):
+    def __init__(self, path: str, columns: StructType, audit: LogTable, key: Sequence[str]):
+        super().__init__(audit.spark, path, columns)
+        self.audit = audit
         self.key = list(key)
-        keys = subset(row_schema, key)
-        self._rows = _ParquetFolders(spark, f"{path}/rows", row_schema)
-        self._batches = _ParquetFolders(spark, f"{path}/batches", schema(keys, ("row_count", LONG)))
-        self._replaced = _ParquetFolders(
-            spark, f"{path}/replaced", schema(keys, ("old_write_id", INT))
-        )
-
-    def version(self) -> int:
-        """The number of the last committed write; 0 for a new table."""
-        return max(self._batches.writes(), default=0)
-
-    def batches(self) -> DataFrame:
-        """The key and ``row_count`` of each stored batch, without a scan of the rows."""
-        writes = self._batches.writes()
-        return self._current(self._batches.scan(writes), writes).drop("write_id")
-
-    def read(self, only: DataFrame | None = None, version: int | None = None) -> DataFrame:
-        """The stored rows, optionally as they stood at an earlier version.
-
-        ``only`` picks batches by those key columns that it has.
-        """
-        writes = [n for n in self._batches.writes() if version is None or n <= version]
-        rows = self._rows.scan(writes) if only is None else self._scan_batches(only, writes)
-        return self._current(rows, writes).select(self._rows.schema.names)
-
-    def changes(self, since: int) -> tuple[DataFrame, DataFrame]:
-        """The rows added and the rows withdrawn by the writes after version ``since``."""
-        later = [n for n in self._batches.writes() if n > since]
-        added = self._current(self._rows.scan(later), later)
-        replaced = self._replaced_by(later).where(F.col("write_id") <= since)
-        old_writes = [row.write_id for row in replaced.select("write_id").distinct().collect()]
-        old_rows = self._rows.scan(old_writes)
-        withdrawn = join_lookup(old_rows, replaced, [*self.key, "write_id"], "left_semi")
-        return added.select(self._rows.schema.names), withdrawn.select(self._rows.schema.names)
-
-    def append_new(self, rows: DataFrame) -> DataFrame:
-        """Store the batches that the table doesn't hold yet. Returns their stored row counts."""
-        write_id = self._rows.next_write()
-        new = join_lookup(rows, self.batches(), self.key, "left_anti")
-        return self._batches.store(self._count(self._rows.store(new, write_id)), write_id)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store batches in place of whatever the table held of them. Returns their row counts."""
-        earlier = self._batches.writes()
-        write_id = self._rows.next_write()
-        counts = self._count(self._rows.store(rows, write_id))
-        if earlier:
-            held = self._current(self._batches.scan(earlier), earlier)
-            held = held.withColumnRenamed("write_id", "old_write_id")
-            outdated = held.join(counts, self.key, "left_semi")
-            if not outdated.isEmpty():
-                self._replaced.store(outdated, write_id)
-        return self._batches.store(counts, write_id)
-
-    def _count(self, stored: DataFrame) -> DataFrame:
-        return stored.groupBy(self.key).agg(F.count("*").alias("row_count"))
-
-    def _scan_batches(self, only: DataFrame, writes: list[int]) -> DataFrame:
-        """Skip writes without a wanted batch, and join only those that also hold other batches."""
-        on = [name for name in self.key if name in only.columns]
-        wanted = only.select(*on, F.lit(True).alias("wanted")).distinct()
-        coverage = (
-            self._batches.scan(writes)
-            .join(wanted, on, "left")
-            .groupBy("write_id")
-            .agg(F.count("wanted"), F.count("*"))
-            .collect()
-        )
-        whole = self._rows.scan(n for n, picked, held in coverage if picked == held)
-        mixed = self._rows.scan(n for n, picked, held in coverage if 0 < picked < held)
-        return whole.unionByName(join_lookup(mixed, only, on, "left_semi"))
-
-    def _replaced_by(self, writes: Sequence[int]) -> DataFrame:
-        replacing = sorted(set(self._replaced.writes()) & set(writes))
-        old_write = F.col("old_write_id").alias("write_id")
-        return self._replaced.scan(replacing).select(*self.key, old_write)
-
-    def _current(self, numbered: DataFrame, writes: Sequence[int]) -> DataFrame:
-        if not set(self._replaced.writes()) & set(writes):
-            return numbered
-        return join_lookup(
-            numbered, self._replaced_by(writes), [*self.key, "write_id"], "left_anti"
-        )
+    def committed(self) -> DataFrame:
+        """For each batch that counts, its latest SUCCESS record."""
+        records = by_batch(self.audit.scan()).where(F.col("status").isin(SUCCESS, WITHDRAWN))
+        others = [name for name in records.columns if name not in self.key]
+        latest = F.max_by(F.struct(*others), "attempt").alias("latest")
+        return successes(records.groupBy(self.key).agg(latest).select(*self.key, "latest.*"))
+
+    def read(self, records: DataFrame | None = None, from_attempt: int = 1) -> DataFrame:
+        """The rows that count, or those of some ``committed`` records.
+
+        Writes before ``from_attempt`` aren't opened.
+        """
+        records = self.committed() if records is None else records
+        named = records.select(*self.key, F.col("rows_attempt").alias("attempt"))
+        rows = self.scan().where(f"attempt >= {from_attempt}")
+        return rows_with_keys(rows, named).select(self.schema.names)
+
+    def read_if_any(self, records: DataFrame) -> DataFrame | None:
+        """The rows of some ``committed`` records, without older writes; None for no records."""
+        first = records.agg(F.min("rows_attempt")).first()[0]
+        return None if first is None else self.read(records, first)

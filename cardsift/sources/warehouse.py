@@ -5,20 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardsift import schemas
 from cardsift.operators.gold import GoldObjects, review_queue
 from cardsift.schemas import BATCH, INT, LOAD, schema
-from cardsift.sources.tables import BatchTable, LogTable, SnapshotTable
+from cardsift.sources.tables import AuditedTable, LogTable, SnapshotTable
 
 
 class GoldTables:
     """The stored Gold layer over a table of scored transactions."""
 
-    def __init__(self, spark: SparkSession, path: str, source: BatchTable):
+    def __init__(self, spark: SparkSession, path: str, source: AuditedTable):
         self.source = source
         self.totals = SnapshotTable(
-            spark, f"{path}/totals", schema(schemas.GOLD_TOTALS, ("source_version", INT))
+            spark, f"{path}/totals", schema(schemas.GOLD_TOTALS, ("merged_until", INT))
         )
         self.daily_summary = SnapshotTable(spark, f"{path}/daily_summary", schemas.DAILY_SUMMARY)
         self.amount_bucket_summary = SnapshotTable(
@@ -28,13 +29,13 @@ class GoldTables:
             spark, f"{path}/risk_time_summary", schemas.RISK_TIME_SUMMARY
         )
 
-    def source_version(self) -> int:
-        """The version of the source whose batches Gold counts; 0 while it counts none."""
-        first = self.totals.read().select("source_version").first()
+    def merged_until(self) -> int:
+        """The last write to the source's audit that the totals cover; 0 while there are none."""
+        first = self.totals.read().select("merged_until").first()
         return first[0] if first else 0
 
     def read(self) -> GoldObjects:
-        """The four objects. The queue is a view of the source as the last refresh saw it."""
+        """The four objects. The queue is a view of the source."""
         return GoldObjects(
             self.daily_summary.read(),
             self.amount_bucket_summary.read(),
@@ -44,12 +45,7 @@ class GoldTables:
 
     def review_queue(self, keep: Sequence[str] = ()) -> DataFrame:
         """The queue alone, optionally with further columns of the source."""
-        return review_queue(self.source.read(version=self.source_version()), keep)
-
-    def create_views(self) -> None:
-        """Offer the four objects to ``spark.sql`` under their names."""
-        for name, rows in self.read()._asdict().items():
-            rows.createOrReplaceTempView(name)
+        return review_queue(self.source.read(), keep)
 
 
 class Warehouse:
@@ -59,21 +55,34 @@ class Warehouse:
         self.spark = spark
         self.root = root = root.rstrip("/")
 
-        self.bronze = BatchTable(spark, f"{root}/bronze/transactions", schemas.BRONZE, LOAD)
-        self.silver = BatchTable(spark, f"{root}/silver/transactions", schemas.SILVER, BATCH)
-        self.rejects = BatchTable(spark, f"{root}/rejects/silver", schemas.REJECTS, BATCH)
-        self.serving = BatchTable(spark, f"{root}/serving/transactions", schemas.SILVER, BATCH)
-        self.gold = GoldTables(spark, f"{root}/gold", self.serving)
-
-        self.gate_decisions = LogTable(spark, f"{root}/ops/gate_decisions", schemas.GATE_DECISIONS)
-        self.file_routes = LogTable(spark, f"{root}/ops/file_routes", schemas.FILE_ROUTES)
-        self.file_audit = LogTable(spark, f"{root}/ops/file_audit", schemas.FILE_AUDIT)
-        self.batch_audit = LogTable(spark, f"{root}/ops/batch_audit", schemas.BATCH_AUDIT)
+        self.gate_decisions = self.log("gate_decisions", schemas.GATE_DECISIONS)
+        self.file_routes = self.log("file_routes", schemas.FILE_ROUTES)
+        self.file_audit = self.log("file_audit", schemas.STORED_FILE_AUDIT)
+        self.batch_audit = self.log("batch_audit", schemas.STORED_BATCH_AUDIT)
+        self.publish_audit = self.log("publish_audit", schemas.PUBLISH_AUDIT)
         self.current_audit = SnapshotTable(
             spark, f"{root}/ops/current_audit", schemas.CURRENT_AUDIT
         )
         self.run_routes = SnapshotTable(spark, f"{root}/ops/run_routes", schemas.RUN_ROUTES)
 
+        self.bronze = AuditedTable(
+            f"{root}/bronze/transactions", schemas.BRONZE, self.file_audit, LOAD
+        )
+        self.silver = AuditedTable(
+            f"{root}/silver/transactions", schemas.SILVER, self.batch_audit, BATCH
+        )
+        self.rejects = AuditedTable(
+            f"{root}/rejects/silver", schemas.REJECTS, self.batch_audit, BATCH
+        )
+        self.serving = AuditedTable(
+            f"{root}/serving/transactions", schemas.SILVER, self.publish_audit, BATCH
+        )
+        self.gold = GoldTables(spark, f"{root}/gold", self.serving)
+
+    def log(self, name: str, columns: StructType) -> LogTable:
+        """One of the tables in which jobs keep their records."""
+        return LogTable(self.spark, f"{self.root}/ops/{name}", columns)
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress."""
         return f"{self.root}/checkpoints/{stream}"

@@ -7,8 +7,10 @@ FAILED = "FAILED"
 DUPLICATE_CONTENT = "DUPLICATE_CONTENT"
 ACCEPTED = "ACCEPTED"
 SKIPPED = "SKIPPED"
+WITHDRAWN = "WITHDRAWN"
 
 # Verdicts on the shape of a file.
+UNREADABLE = "UNREADABLE"
 EMPTY = "EMPTY"
 BAD_HEADER = "BAD_HEADER"
 NO_ROWS = "NO_ROWS"

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.functions.object_keys import routed_uri
-from cardsift.operators.audit import run_outcome, short_error
-from cardsift.schemas import FAILURE_ALERTS
-from cardsift.sources.scratch import materialize
-from cardsift.sources.tables import SnapshotTable
+from cardsift.operators.audit import MAX_ATTEMPTS, run_outcome, short_error
+from cardsift.schemas import FAILURE_ALERTS, STRING, schema
 from cardsift.sources.warehouse import Warehouse
 from cardsift.statuses import FAILED, SUCCESS
 from cardsift.streaming.runner import start_stream
@@ -20,31 +18,33 @@ _FAILURE_SKETCH_BITS = 5
 
 
 class FailureAlerts:
-    """Keeps one alert for each run that used up its attempts; a late success withdraws it."""
+    """Keeps one alert for each run that used up its attempts; a late success withdraws it.
+
+    A delivery appends to ``changes`` only those of its runs that have used up their attempts. The
+    latest record of a run counts, so a repeated delivery does no harm.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        path = f"{warehouse.root}/ops/failure_alerts"
-        self._alerts = SnapshotTable(warehouse.spark, path, FAILURE_ALERTS)
+        self.changes = warehouse.log("failure_alerts", schema(FAILURE_ALERTS, ("outcome", STRING)))
         self._checkpoint = warehouse.checkpoint("failure_alerts")
 
     def start(self, events: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
         """Follow a stream of loader reports, which may come late, twice or in any order."""
         return start_stream(
-            _run_states(events), self._handle, self._checkpoint, poll_seconds, "update"
+            _exhausted_runs(events), self._handle, self._checkpoint, poll_seconds, "update"
         )
 
     def read(self) -> DataFrame:
         """The standing alerts."""
-        return self._alerts.read()
+        latest = F.max_by(F.struct(*self.changes.schema.names), "attempt").alias("latest")
+        runs = self.changes.scan().groupBy("run_id").agg(latest).select("latest.*")
+        return runs.where(F.col("outcome") == FAILED).drop("outcome")
 
     def _handle(self, changed: DataFrame, _: int) -> None:
-        changed = materialize(changed)
-        unchanged = self._alerts.read().join(changed, "run_id", "left_anti")
-        failed = changed.where(F.col("outcome") == FAILED).select(FAILURE_ALERTS.names)
-        self._alerts.replace(unchanged.unionByName(failed))
+        self.changes.append(changed)
 
 
-def _run_states(events: DataFrame) -> DataFrame:
+def _exhausted_runs(events: DataFrame) -> DataFrame:
     """A state of fixed size per run, from aggregates that ignore repeats and order."""
     failure_id = F.when(F.col("status") == FAILED, F.col("event_id"))
     failures = F.theta_sketch_estimate(F.theta_sketch_agg(failure_id, _FAILURE_SKETCH_BITS))
@@ -53,6 +53,8 @@ def _run_states(events: DataFrame) -> DataFrame:
         F.max_by(file, "event_id").alias("file"),
         F.max_by(short_error(F.col("error_message")), failure_id).alias("error_message"),
         run_outcome(F.bool_or(F.col("status") == SUCCESS), failures).alias("outcome"),
+        failures.alias("failures"),
     )
     rejected_uri = routed_uri(F.col("file.source_s3_uri"), F.lit(FAILED)).alias("rejected_s3_uri")
-    return runs.select("run_id", "outcome", "file.*", "error_message", rejected_uri)
+    exhausted = runs.where(F.col("failures") >= MAX_ATTEMPTS)
+    return exhausted.select("run_id", "outcome", "file.*", "error_message", rejected_uri)

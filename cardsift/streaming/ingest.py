@@ -2,66 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.operators import audit, files
-from cardsift.plans.gate import History
+from cardsift.plans.gate import FILES_PER_STEP, History
 from cardsift.plans.landing import process_landing
 from cardsift.rules import DEFAULT_RULES, Rules
 from cardsift.schemas import UPLOAD_AUDIT
-from cardsift.sources.landing import LandingFolder, UploadTable
+from cardsift.sources.landing import Landing, UploadTable
+from cardsift.sources.landing_folder import LandingFolder
 from cardsift.sources.scratch import materialize
-from cardsift.sources.tables import LogTable
 from cardsift.sources.warehouse import Warehouse
 from cardsift.statuses import ACCEPTED, DUPLICATE_CONTENT
 from cardsift.streaming.runner import start_stream
 
 
-def ingest_folder(
-    landing_folder: str,
+def ingest(
+    arrivals: DataFrame,
+    open_landing: Callable[[], Landing],
     warehouse: Warehouse,
     history: History | None = None,
-    files_per_trigger: int | None = 10_000,
+    files_per_step: int = FILES_PER_STEP,
     poll_seconds: int | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Watch a folder and take arriving CSV files, oldest first, through every layer exactly once.
+    """Whenever ``arrivals`` delivers, take all pending uploads through every layer exactly once.
 
-    Spark's file source notices new paths only and skips empty files. An occasional
-    ``process_folder`` between two starts picks up files that were overwritten or are empty.
+    A delivery only starts the work. What is pending, and in which order, follows from the whole
+    listing and the stored decisions. So neither the size nor the order of deliveries matters.
     """
 
-    def handle(arrived: DataFrame, _: int) -> None:
-        landing = LandingFolder(warehouse.spark, landing_folder, arrived)
-        process_landing(landing, warehouse, history, rules)
+    def handle(*_: object) -> None:
+        process_landing(open_landing(), warehouse, history, rules, files_per_step)
 
-    arriving = LandingFolder(warehouse.spark, landing_folder).watch(files_per_trigger)
-    return start_stream(arriving, handle, warehouse.checkpoint("ingest_folder"), poll_seconds)
+    return start_stream(arrivals, handle, warehouse.checkpoint("ingest"), poll_seconds)
 
 
-def ingest_uploads(
-    uploads: DataFrame,
-    bucket_uri: str,
+def ingest_folder(
+    landing_folder: str,
     warehouse: Warehouse,
     history: History | None = None,
+    files_per_step: int = FILES_PER_STEP,
     poll_seconds: int | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Take a stream of uploads that carry their content through every layer exactly once."""
-
-    def handle(arrived: DataFrame, _: int) -> None:
-        process_landing(UploadTable(arrived, bucket_uri), warehouse, history, rules)
+    """Watch a folder of CSV files, looking at every trigger.
 
-    return start_stream(uploads, handle, warehouse.checkpoint("ingest_uploads"), poll_seconds)
+    Spark's file source would miss files that are old, empty, hidden or written again.
+    """
+    spark = warehouse.spark
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    landing = partial(LandingFolder, spark, landing_folder)
+    return ingest(ticks, landing, warehouse, history, files_per_step, poll_seconds, rules)
 
 
 class ContentDedupe:
     """Lets each well-formed file content through once. Its ``audit`` is also its memory."""
 
     def __init__(self, warehouse: Warehouse):
-        self.audit = LogTable(warehouse.spark, f"{warehouse.root}/ops/upload_audit", UPLOAD_AUDIT)
+        self.audit = warehouse.log("upload_audit", UPLOAD_AUDIT)
         self._checkpoint = warehouse.checkpoint("content_dedupe")
 
     def start(

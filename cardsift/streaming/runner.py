@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardsift.sources.scratch import scratch_scope
 
@@ -31,6 +31,13 @@ def start_stream(
     be safe to repeat.
     """
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(partial(handle_delivery, handle))
+    return start_writer(rows, writer, checkpoint, poll_seconds)
+
+
+def start_writer(
+    rows: DataFrame, writer: DataStreamWriter, checkpoint: str, poll_seconds: int | None = None
+) -> StreamingQuery:
+    """Start the writer of some streaming rows, with ``poll_seconds`` as for ``start_stream``."""
     if poll_seconds:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     else:

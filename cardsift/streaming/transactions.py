@@ -2,130 +2,159 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from cardsift.operators import features, quality, scoring
+from cardsift.operators.audit import rows_with_keys
 from cardsift.operators.repeats import repeating_seconds
 from cardsift.plans.gold import merge_gold
+from cardsift.plans.publish import serve_rows
 from cardsift.rules import DEFAULT_RULES, Rules
-from cardsift.schemas import BATCH, BRONZE, LONG, PATTERN, SILVER, schema, subset
+from cardsift.schemas import BATCH, BRONZE, INT, PATTERN, SILVER, schema, subset
 from cardsift.skew import join_lookup
-from cardsift.sources.tables import BatchTable
+from cardsift.sources.filesystem import escape_glob
+from cardsift.sources.scratch import materialize, scratch_scope
+from cardsift.sources.tables import LogTable
 from cardsift.sources.warehouse import Warehouse
-from cardsift.streaming.runner import start_stream
-
-
-class _Deliveries:
-    """Rows stored under the number of their delivery, so a repeated delivery replaces itself."""
-
-    def __init__(
-        self, warehouse: Warehouse, name: str, rows: StructType, key: tuple[str, ...] = ()
-    ):
-        path = f"{warehouse.root}/streams/{name}"
-        numbered = schema(rows, ("delivery", LONG))
-        self._table = BatchTable(warehouse.spark, path, numbered, [*key, "delivery"])
-
-    def store(self, rows: DataFrame, delivery: int) -> DataFrame:
-        """Store one delivery and return the keys that it has rows of."""
-        return self._table.replace(rows.withColumn("delivery", F.lit(delivery))).drop("row_count")
+from cardsift.streaming.runner import start_stream, start_writer
+from cardsift.workers import Batches, map_batches
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The rows of all deliveries, or only those of some keys."""
-        return self._table.read(only).drop("delivery")
+_SECONDS_PER_DAY = 86_400
 
 
 class RecordDedupe:
     """Passes each valid transaction on once, however often and in whichever files it is sent."""
 
-    _COLUMNS = ("transaction_id", "transaction_timestamp", "amount", "class")
+    _SCHEMA = subset(SILVER, ("transaction_id", "transaction_timestamp", "amount", "class"))
 
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
-        self._passed = _Deliveries(
-            warehouse, "distinct_transactions", subset(SILVER, self._COLUMNS)
-        )
-        self._checkpoint = warehouse.checkpoint("record_dedupe")
+        self._warehouse = warehouse
+        self._path = f"{warehouse.root}/streams/distinct_transactions"
         self._rules = rules
 
     def start(self, committed: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
-        """Spark's state store remembers the IDs.
-
-        This aggregates where ``dropDuplicates`` would do, because only an aggregation collapses a
-        flood of copies before the shuffle. In a stream, the current time is that of the delivery.
-        """
+        """Spark's state store remembers the IDs, and its file sink writes each delivery once."""
         timed = features.event_time(quality.valid_with_copies(committed), self._rules)
-        first_sightings = (
-            timed.withColumn("delivered_at", F.current_timestamp())
-            .groupBy(*self._COLUMNS)
-            .agg((F.min("delivered_at") == F.max("delivered_at")).alias("is_new"))
-            .where("is_new")
-        )
-        return start_stream(
-            first_sightings, self._passed.store, self._checkpoint, poll_seconds, "update"
-        )
+        thinned = map_batches(timed.select(self._SCHEMA.names), _without_copies, self._SCHEMA)
+        writer = thinned.dropDuplicates(["transaction_id"]).writeStream.format("parquet")
+        checkpoint = self._warehouse.checkpoint("record_dedupe")
+        return start_writer(committed, writer.option("path", self._path), checkpoint, poll_seconds)
 
     def read(self) -> DataFrame:
         """The transactions passed on so far."""
-        return self._passed.read()
+        return self._warehouse.spark.read.schema(self._SCHEMA).parquet(escape_glob(self._path))
+
+
+def _without_copies(batches: Batches) -> Batches:
+    """Collapse a flood of copies before the shuffle, which a stream's dedupe doesn't do itself."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
 
 
 class PatternAlerts:
-    """Raises one alert for each repeated-pattern transaction as soon as its match has arrived."""
+    """Raises one alert for each repeated-pattern transaction as soon as its match has arrived.
+
+    Rows are remembered in a table, as in keyed state a flood would be one huge value. It and the
+    alerts are partitioned by day, and a delivery opens only the days within reach of its own rows.
+    A repeated delivery adds only copies, which raise nothing.
+    """
 
     _SEEN = (*BATCH, "transaction_id", "time", *PATTERN)
     _ALERT = (*BATCH, "transaction_id", "transaction_timestamp", "amount")
 
     def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
-        self._seen = _Deliveries(warehouse, "seen_patterns", subset(SILVER, self._SEEN), BATCH)
-        self._alerts = _Deliveries(warehouse, "pattern_alerts", subset(SILVER, self._ALERT), BATCH)
+        def by_day(name: str, columns: tuple[str, ...]) -> LogTable:
+            dated = schema(subset(SILVER, columns), ("day", INT))
+            return LogTable(warehouse.spark, f"{warehouse.root}/streams/{name}", dated, ["day"])
+
+        self._seen = by_day("seen_patterns", self._SEEN)
+        self._alerts = by_day("pattern_alerts", self._ALERT)
         self._checkpoint = warehouse.checkpoint("pattern_alerts")
         self._rules = rules
 
     def start(self, committed: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
-        """Rows are remembered in a table; in keyed state a flood would be one huge value."""
+        """Follow a stream of committed Bronze rows."""
         rows = quality.valid_with_copies(committed).select(*self._SEEN)
         return start_stream(rows, self._handle, self._checkpoint, poll_seconds)
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
-        return self._alerts.read()
+        return self._alerts.read().drop("day")
+
+    def _handle(self, arrived: DataFrame, _: int) -> None:
+        def day(shift: int = 0) -> Column:
+            return F.floor((F.col("time") + shift) / _SECONDS_PER_DAY).alias("day")
 
-    def _handle(self, arrived: DataFrame, delivery: int) -> None:
-        pieces = self._seen.store(arrived, delivery)
-        batches = pieces.select(*BATCH)
         reach = self._rules.pattern_seconds
+        new = self._seen.append(arrived.select("*", day()).hint("rebalance", "day"))
+        # Valid times span 63 years, so there are never more than 23,200 days.
+        days = new.select(F.explode(F.sequence(day(-reach), day(reach)))).distinct().collect()
+        is_near = F.col("day").isin([number for (number,) in days])
         # A new row can only match rows of its pattern in its own or a neighbouring slot of time.
         slot = F.floor(F.col("time") / (reach + 1))
-        around_new = self._seen.read(pieces).select(
-            *BATCH, *PATTERN, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-        )
-        in_batches = self._seen.read(batches).withColumn("slot", slot)
-        nearby = join_lookup(in_batches, around_new, around_new.columns, "left_semi")
+        around = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
+        slots = new.select(*BATCH, *PATTERN, around)
+        in_days = self._seen.read().where(is_near).withColumn("slot", slot)
+        nearby = materialize(join_lookup(in_days, slots, slots.columns, "left_semi", fan_out=3))
 
         repeats = repeating_seconds(nearby, BATCH, reach)
-        flagged = join_lookup(in_batches, repeats, [*BATCH, *PATTERN, "time"], "left_semi")
-        alerts = features.event_time(flagged, self._rules).select(*self._ALERT).distinct()
-        new = alerts.join(self._alerts.read(batches), [*BATCH, "transaction_id"], "left_anti")
-        self._alerts.store(new, delivery)
+        flagged = join_lookup(nearby, repeats, [*BATCH, *PATTERN, "time"], "left_semi")
+        alerts = features.event_time(flagged, self._rules).select(*self._ALERT, "day").distinct()
+        raised = self._alerts.read().where(is_near)
+        fresh = alerts.join(raised, [*BATCH, "transaction_id"], "left_anti")
+        self._alerts.append(fresh.hint("rebalance", "day"))
 
 
 class GoldRefresh:
-    """Keeps the serving table and Gold current as the rows of batches arrive."""
+    """Keeps the serving table and Gold current as the rows of batches arrive.
 
-    def __init__(self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES):
+    Scores need a whole batch. So deliveries are only stored, and each batch that has gained rows is
+    scored once when the backlog is drained or, during a long backlog, every ``refresh_seconds``. A
+    repeated delivery adds only copies, which scoring removes.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, refresh_seconds: float = 1_800
+    ):
         self._warehouse = warehouse
-        self._arrived = _Deliveries(warehouse, "arrived_rows", BRONZE, BATCH)
+        self._arrived = LogTable(warehouse.spark, f"{warehouse.root}/streams/arrived_rows", BRONZE)
+        pieces = schema(subset(BRONZE, BATCH), ("rows_attempt", INT))
+        self._arrived_pieces = warehouse.log("arrived_pieces", pieces)
+        self._scored_pieces = warehouse.log("scored_pieces", pieces)
         self._rules = rules
+        self._refresh_seconds = refresh_seconds
+        self._refreshed_at = time.monotonic()
 
-    def start(self, committed: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
-        """Scores need a whole batch, so each new piece has its batch scored again, and no other."""
+    def run(self, committed: DataFrame, poll_seconds: int | None = None) -> None:
+        """Take in what the stream holds and refresh; with ``poll_seconds``, again and again."""
         checkpoint = self._warehouse.checkpoint("gold_refresh")
-        return start_stream(committed, self._handle, checkpoint, poll_seconds)
-
-    def _handle(self, arrived: DataFrame, delivery: int) -> None:
-        batches = self._arrived.store(arrived, delivery).select(*BATCH)
-        scored = scoring.silver_transactions(self._arrived.read(batches), self._rules)
-        self._warehouse.serving.replace(scored)
-        merge_gold(self._warehouse.gold)
+        while True:
+            start_stream(committed, self._store, checkpoint).awaitTermination()
+            with scratch_scope(self._warehouse.spark):
+                self._refresh()
+            if not poll_seconds:
+                return
+            time.sleep(poll_seconds)
+
+    def _store(self, arrived: DataFrame, _: int) -> None:
+        attempt = self._arrived.last_attempt() + 1
+        batches = self._arrived.append(arrived, attempt).select(*BATCH).distinct()
+        self._arrived_pieces.append(batches.withColumn("rows_attempt", F.lit(attempt)))
+        if time.monotonic() - self._refreshed_at >= self._refresh_seconds:
+            self._refresh()
+
+    def _refresh(self) -> None:
+        pieces = self._arrived_pieces.read()
+        new = pieces.join(self._scored_pieces.read(), pieces.columns, "left_anti")
+        wanted = materialize(pieces.join(new, list(BATCH), "left_semi")).toDF(*BATCH, "attempt")
+        if (first := wanted.agg(F.min("attempt")).first()[0]) is not None:
+            rows = rows_with_keys(self._arrived.scan().where(F.col("attempt") >= first), wanted)
+            serve_rows(self._warehouse, scoring.silver_transactions(rows, self._rules))
+            merge_gold(self._warehouse.gold)
+            self._scored_pieces.append(new)
+        self._refreshed_at = time.monotonic()

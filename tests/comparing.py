@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -59,3 +60,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"\n{got}\ninstead of\n{wanted}"
+
+
+def exchanged_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that some shuffle or broadcast of the plan carries."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) \w*Exchange\nInput.*", plan)
+    assert inputs
+    return set(re.findall(r"(\w+)#", "".join(inputs)))

@@ -19,7 +19,7 @@ def test_the_layers_can_be_built_step_by_step_and_then_read(
     landing = tmp_path / "landing"
     drop_file(landing, "a.csv", csv_file(csv_line(1, 5), csv_line(2, 812.5)))
     assert "LOADED" in run("load-bronze", "--landing", str(landing))
-    [batch] = values(warehouse.bronze.batches(), "batch_id")
+    [batch] = values(warehouse.bronze.committed(), "batch_id")
     assert run("build-silver", "--batch", batch, "other.csv") == "Batches built: 0"
     assert run("build-silver", "--batch", batch, "a.csv") == "Batches built: 1"
     assert "FAIL" in run("validate", code=1)
@@ -33,7 +33,14 @@ def test_the_layers_can_be_built_step_by_step_and_then_read(
     assert '"817.50"' in download.read_text()
     [exported] = Path(run("export-queue")).glob("*.csv")
     assert len(exported.read_text().splitlines()) == 3
-    run("refresh-dashboard", "--selections", f"{awkward_folder}/queue_filters.parquet")
+    assert "812.50" not in run("ask", "List transactions", "--filter", "max_amount=10")
+    selections = ["--selections", f"{awkward_folder}/queue_filters.parquet"]
+    [selected] = Path(run("export-queue", *selections, "--filter-id", "1")).iterdir()
+    assert selected.name == "filter_id=1"
+    outside = ["--target", str(tmp_path / "outside"), "--format", "csv", "--option", "sep=|"]
+    assert run("hand-over", *outside) == "warehouse: PASS"
+    assert run("withdraw-superseded") == "Transactions withdrawn: 0"
+    run("refresh-dashboard", *selections)
     assert Path(warehouse.root, "dashboard", "headline").is_dir()
 
     run("watch", "--landing", str(landing), "--start-after", "2026-09-01", "--poll-seconds", "0")

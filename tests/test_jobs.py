@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from cardsift.operators.scoring import silver_transactions
 from cardsift.plans.bronze import load_bronze, load_bronze_by_name
 from cardsift.plans.gate import gate_uploads
 from cardsift.plans.gold import merge_gold, refresh_gold
+from cardsift.plans.handover import Target, hand_over
 from cardsift.plans.loader_reports import upsert_audit
-from cardsift.plans.publish import publish_batch, publish_batches
+from cardsift.plans.publish import publish_batch, publish_batches, serve_rows, withdraw_superseded
 from cardsift.plans.silver import build_silver
-from cardsift.schemas import BATCH_AUDIT, LANDING_FILES, LOAD_EVENTS
+from cardsift.schemas import BATCH_AUDIT, LANDING_FILES, LOAD_EVENTS, MONEY
 from cardsift.sources.landing import UploadTable
 from cardsift.sources.scratch import materialize
 from tests.building import (
@@ -106,12 +108,12 @@ def test_silver_is_built_for_a_named_batch_then_for_the_rest_then_for_nothing(sp
 def test_a_failed_silver_run_is_audited_and_its_leftovers_are_replaced(
     spark, warehouse, silver, monkeypatch
 ):
-    def full_disk(_):
+    def full_disk(*_):
         raise OSError("No space left. " * 500)
 
     bronze = frame(spark, PAYMENTS)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(warehouse.rejects, "replace", full_disk)
+        patch.setattr(warehouse.rejects, "append", full_disk)
         build_silver(warehouse, bronze)
     failed = warehouse.batch_audit.read().where("status <> 'RUNNING'").collect()
     assert [(r.status, len(r.error_message)) for r in failed] == [("FAILED", 4_000)] * 2
@@ -119,8 +121,15 @@ def test_a_failed_silver_run_is_audited_and_its_leftovers_are_replaced(
     assert_same_rows(warehouse.silver.read(), silver)
 
 
-def test_batches_are_published_whole_and_once(warehouse, silver):
-    warehouse.silver.replace(silver)
+def test_a_batch_that_is_rebuilt_to_no_rows_reads_as_empty(spark, warehouse, silver):
+    warehouse.silver.append(silver)
+    built = build_silver(warehouse, frame(spark, [payment(1, -5)]))
+    assert values(built, "status", "silver_row_count") == [("SUCCESS", 0)]
+    assert warehouse.silver.read().isEmpty()
+
+
+def test_batches_are_published_whole_and_once(spark, warehouse, silver):
+    build_silver(warehouse, frame(spark, PAYMENTS))
     assert values(
         publish_batch(warehouse, "a", "a.csv"), "serving_row_count", "result"
     ) == [(2, "PASS")]
@@ -134,8 +143,9 @@ def test_batches_are_published_whole_and_once(warehouse, silver):
 
 def test_merging_gives_what_rebuilding_gives_and_a_replay_changes_nothing(spark, warehouse, silver):
     for rows in (silver.where("batch_id = 'b'"), silver, silver):
-        warehouse.serving.append_new(rows)
+        serve_rows(warehouse, rows)
         merge_gold(warehouse.gold)
+        assert spark.table("review_queue").count() == rows.count()
     merge_gold(warehouse.gold)
     merged = warehouse.gold.read()
     refresh_gold(warehouse.gold)
@@ -145,11 +155,71 @@ def test_merging_gives_what_rebuilding_gives_and_a_replay_changes_nothing(spark,
 
 
 def test_stale_gold_fails_its_reconciliation(warehouse, silver):
-    warehouse.serving.append_new(silver.where("batch_id = 'a'"))
+    serve_rows(warehouse, silver.where("batch_id = 'a'"))
     refresh_gold(warehouse.gold)
-    warehouse.serving.append_new(silver)
+    serve_rows(warehouse, silver)
     results = checks.reconcile_gold(warehouse.serving.read(), warehouse.gold.read())
-    assert values(results.where("result = 'PASS'"), "table_name") == ["serving_transactions"]
+    failed = values(results.where("result = 'FAIL'"), "table_name")
+    assert failed == ["amount_bucket_summary", "daily_summary", "risk_time_summary"]
+
+
+def test_superseded_batches_leave_gold_and_are_not_published_again(spark, warehouse):
+    def version(batch, loaded, *payments, file="day.csv"):
+        return [payment(*one, batch, loaded=loaded, source_file=file) for one in payments]
+
+    bronze = [
+        *version("first", 1, (1, 1), (2, 20), (90_000, 900)),
+        *version("second", 2, (2, 20), (3, 30)),
+        *version("third", 3, (3, 30)),
+        *version("as old as the third", 3, (3, 30)),
+        *version("unrelated", 0, (4, 40)),
+        *version("another name", 9, (4, 40), file="Day.csv"),
+    ]
+    build_silver(warehouse, frame(spark, bronze))
+    publish_batches(warehouse)
+    merge_gold(warehouse.gold)
+    assert values(withdraw_superseded(warehouse), "amount") == [1, 20, 20, 30, 900]
+    publish_batch(warehouse, "first", "day.csv")
+    assert withdraw_superseded(warehouse).isEmpty()
+    daily = warehouse.gold.daily_summary.read()
+    assert values(daily, "transaction_amount", "minimum_transaction_amount") == [(140, 30)]
+    assert (spark.table("review_queue").count(), warehouse.silver.read().count()) == (4, 9)
+
+
+@pytest.mark.parametrize("kind", [("json", {"compression": "gzip"}), ("orc", {})])
+def test_a_handover_keeps_every_value_and_resumes_without_repeats(
+    spark, warehouse, tmp_path, monkeypatch, kind
+):
+    texts = ["", " padded ", 'a "quoted", é\\', "two\r\nlines\r", "#", "\\N"]
+    odd = [payment(n, 5, text, loaded=1e-9, v9=n / 3e9) for n, text in enumerate(texts)]
+    build_silver(warehouse, frame(spark, PAYMENTS + odd))
+    target, write = Target(str(tmp_path / "outside"), *kind), Target.write
+    assert values(hand_over(warehouse, target, ("a", "a.csv")), "loaded_row_count") == [2]
+
+    def stop_halfway(self, rows, mode):
+        write(self, rows.where("time = 2"), mode)
+        if mode == "append":
+            raise OSError("Connection lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Target, "write", stop_halfway)
+        hand_over(warehouse, target)
+    assert values(hand_over(warehouse, target), "result") == ["PASS"] * 7
+    assert hand_over(warehouse, target).isEmpty()
+    assert_same_rows(target.read(spark), warehouse.silver.read())
+
+
+def test_only_a_batch_that_reconciles_is_marked_for_the_archive(spark, warehouse, tmp_path, silver):
+    build_silver(warehouse, frame(spark, PAYMENTS))
+    target = Target(str(tmp_path / "outside"))
+    # This row is deliberately corrupted.
+    wrong = silver.where("time = 1").withColumn("amount", F.lit(6).cast(MONEY))
+    target.write(wrong, "append")
+    failed, passed = hand_over(warehouse, target).orderBy("batch_id").collect()
+    assert (failed.result, failed.archive_folder) == ("FAIL", None)
+    assert (passed.result, passed.archive_folder) == ("PASS", f"archive/{passed.staged_folder}")
+    [staged] = Path(warehouse.root, passed.staged_folder).glob("*.csv")
+    assert staged.read_text().splitlines()[0] == ",".join(silver.columns)
 
 
 def test_damage_to_silver_shows_in_its_validation(spark, silver):

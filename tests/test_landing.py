@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 from datetime import date
 
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 
 from cardsift.operators import files
 from cardsift.plans.gate import gate_uploads
-from cardsift.plans.landing import ServingMismatch, process_folder, process_landing
+from cardsift.plans.landing import process_folder, process_landing
+from cardsift.plans.publish import ServingMismatch
 from cardsift.plans.validation import validate_warehouse
-from cardsift.schemas import LANDING_FILES
-from cardsift.sources.landing import LandingFolder, UploadTable
+from cardsift.queries import common
+from cardsift.schemas import LANDING_FILES, SOURCE_COLUMNS
+from cardsift.sources.landing import UploadTable
+from cardsift.sources.landing_folder import LandingFolder
 from cardsift.sources.scratch import materialize
-from cardsift.sources.tables import WriteFolders
+from cardsift.sources.tables import LogTable
+from cardsift.streaming.ingest import ingest_folder
 from tests import awkward
 from tests.building import (
     BUCKET,
@@ -28,7 +33,7 @@ from tests.building import (
     upload,
     values,
 )
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, exchanged_columns
 
 # Four lines, of which one is a copy and one is invalid.
 GOOD = csv_file(csv_line(10, 5), csv_line(10, 5), csv_line(90_000, 700, 1), csv_line(20, -1))
@@ -91,42 +96,84 @@ def test_a_folder_goes_through_every_layer_once(spark, landing, warehouse):
         assert set(values(results, "result")) == {"PASS"}, name
 
 
+@pytest.mark.parametrize("watched", [False, True])
+def test_no_file_is_passed_over_and_none_stops_the_others(spark, landing, warehouse, watched):
+    def run():
+        if watched:
+            ingest_folder(str(landing), warehouse).awaitTermination()
+        else:
+            process_folder(spark, str(landing), warehouse.root)
+        return values(warehouse.file_routes.read(), "routed_key")
+
+    drop_file(landing, "good.csv", GOOD, hours=1_000)
+    assert run() == ["archive/good.csv"]
+    names = ["good.csv", "30 days old.csv", "_a.csv", ".b.csv", "plain.csv.gz", "pay 10:30.csv"]
+    for number, name in enumerate(names):
+        drop_file(landing, name, csv_file(csv_line(number, 5)), hours=280)
+    drop_file(landing, "_sub/empty.csv", "")
+    (landing / "packed.csv.gz").write_bytes(gzip.compress(LATE.encode()))
+    failed = ["reject/validation_failed/_sub/empty.csv", "reject/validation_failed/packed.csv.gz"]
+    expected = sorted([f"archive/{name}" for name in ["good.csv", *names]] + failed)
+    assert run() == run() == expected
+    audited = warehouse.file_audit.read().where("status <> 'RUNNING'")
+    assert values(audited, "status") == ["FAILED"] * 2 + ["SUCCESS"] * 7
+    assert warehouse.serving.read().count() == 8
+
+
+def test_an_unreadable_file_is_audited_and_routed(spark, landing, warehouse):
+    drop_file(landing, "a.csv", GOOD)
+    (landing / "loop.csv").symlink_to("loop.csv")
+    listed = [upload(1, "landing/loop.csv", LATE), upload(2, "landing/a.csv", GOOD)]
+    process_folder(spark, str(landing), warehouse.root, None, frame(spark, listed, LANDING_FILES))
+    routes = values(warehouse.file_routes.read(), "routed_key")
+    assert routes == ["archive/a.csv", "reject/validation_failed/loop.csv"]
+    [error] = values(warehouse.file_audit.read().where("status = 'FAILED'"), "error_message")
+    assert error.startswith("The file can't be read")
+
+
+def test_only_pending_uploads_are_hashed_and_no_text_is_moved(spark, sample_folder, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    source = common.uploads(spark, sample_folder)
+    pending = materialize(source.listing().limit(3))
+    plan = source.inspect(pending)._jdf.queryExecution().executedPlan()
+    assert plan.toString().rindex("sha2") < plan.toString().index("BroadcastHashJoin")
+    assert "content" not in exchanged_columns(source.inspect(pending))
+    assert "content" not in exchanged_columns(source.data_lines(pending))
+
+
 def test_a_folder_and_a_table_read_the_same_text_alike(spark, landing):
-    # The last file is deliberately corrupted: a line of far too many cells, and an open quote.
+    # The last file is deliberately corrupted: a line of far too many cells, an open quote, lines of
+    # just a tab or a control character, and a quoted cell full of commas.
     contents = [entry["content"] for entry in awkward.landing_files()]
-    contents.append(csv_file(csv_line(1, 2) + "," * 30_000, '"7,8', csv_line(3, 4)))
+    commas = csv_line(5, 6, v2='"' + "," * 30_001 + '"')
+    too_long = csv_line(1, 2) + "," * 30_000
+    contents.append(csv_file(too_long, '"7,8', "\t", "\x01", commas, csv_line(3, 4)))
     uploads = [upload(n, f"landing/{n}.csv", content) for n, content in enumerate(contents)]
     for n, content in enumerate(contents):
         drop_file(landing, f"{n}.csv", content)
 
     def read(source):
         checked = materialize(files.check_file_schemas(source.inspect(source.listing())))
-        readable = checked.where(files.is_well_formed()).select(
-            "upload_id", "object_key", "source_s3_uri"
-        )
         facts = ["content_sha256", "size_bytes", "data_line_count", "verdict", "unexpected_columns"]
-        rows = files.read_landing_csv(source, readable).drop("upload_id", "source_s3_uri")
-        return checked.select("object_key", *facts), rows
+        rows = files.read_landing_csv(source, checked.where(files.is_well_formed()))
+        return checked.select("object_key", *facts), rows.select("object_key", *SOURCE_COLUMNS)
 
     from_folder = read(LandingFolder(spark, str(landing), chunk_bytes=150))
     from_table = read(UploadTable(frame(spark, uploads, LANDING_FILES), BUCKET))
     for got, wanted in zip(from_folder, from_table):
         assert_same_rows(got, wanted)
     corrupted = from_folder[1].where(F.col("object_key") == uploads[-1]["object_key"])
-    assert values(corrupted, "amount") == [None, 2, 4]
+    assert values(corrupted, "amount") == [None, None, None, 2, 4, 6]
 
 
-def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_first_header(
-    spark, landing, configure
-):
-    configure("spark.sql.files.maxPartitionBytes", 10_000)
+def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_first_header(spark, landing):
     drop_file(
         landing, "large.csv", csv_file(*[csv_line(n, 1) for n in range(500)], *[HEADER] * 200)
     )
-    folder = LandingFolder(spark, str(landing))
-    rows = files.read_landing_csv(folder, folder.listing()).withColumn(
-        "task", F.spark_partition_id()
-    )
+    folder = LandingFolder(spark, str(landing), chunk_bytes=10_000)
+    rows = files.read_landing_csv(folder, folder.inspect(folder.listing()))
+    rows = rows.withColumn("task", F.spark_partition_id())
     assert values(rows, "time") == [None] * 200 + list(range(500))
     assert len(set(values(rows, "task"))) > 1
 
@@ -138,7 +185,7 @@ class Stop(BaseException):
 def test_a_run_may_be_stopped_before_every_write(spark, warehouse, monkeypatch):
     uploads = [upload(1, "landing/a.csv", GOOD), upload(2, "landing/b.csv", GOOD)]
     source = UploadTable(frame(spark, uploads, LANDING_FILES), BUCKET)
-    save, stopped_at, this_run = WriteFolders.save, set(), Counter()
+    save, stopped_at, this_run = LogTable.append, set(), Counter()
 
     def save_unless_new(self, *arguments):
         this_run[self.path] += 1
@@ -147,15 +194,15 @@ def test_a_run_may_be_stopped_before_every_write(spark, warehouse, monkeypatch):
             raise Stop
         return save(self, *arguments)
 
-    monkeypatch.setattr(WriteFolders, "save", save_unless_new)
-    while not warehouse.file_routes.writes():
+    monkeypatch.setattr(LogTable, "append", save_unless_new)
+    while not warehouse.file_routes.last_attempt():
         this_run.clear()
         try:
             process_landing(source, warehouse)
         except Stop:
             continue
 
-    assert len(stopped_at) >= 18
+    assert len(stopped_at) == 16
     layers = [warehouse.bronze, warehouse.rejects, warehouse.silver, warehouse.serving]
     assert [layer.read().count() for layer in layers] == [4, 1, 2, 2]
     assert daily_counts(warehouse) == [(date(2026, 8, 1), 1), (date(2026, 8, 2), 1)]
@@ -191,8 +238,10 @@ def test_an_inventory_supplies_etags_and_may_be_out_of_date(spark, landing, ware
 
 def test_gold_waits_while_the_serving_table_disagrees_with_silver(spark, warehouse, monkeypatch):
     source = UploadTable(frame(spark, [upload(1, "landing/a.csv", GOOD)], LANDING_FILES), BUCKET)
-    replace = warehouse.serving.replace
-    monkeypatch.setattr(warehouse.serving, "replace", lambda rows: replace(rows.where("class = 1")))
+    append = warehouse.serving.append
+    monkeypatch.setattr(
+        warehouse.serving, "append", lambda rows, attempt: append(rows.where("class = 1"), attempt)
+    )
     with pytest.raises(ServingMismatch, match="2 rows in Silver but 1"):
         process_landing(source, warehouse)
     assert daily_counts(warehouse) == []

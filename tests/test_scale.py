@@ -15,7 +15,7 @@ from cardsift.queries import analysis, common, dashboard, gold, intake, reports,
 from cardsift.skew import MAX_GROUP_ROWS_SETTING, join_lookup, split_by_size
 from cardsift.sources.scratch import materialize
 from tests.building import frame, payment, values
-from tests.comparing import assert_same_rows, defined_result
+from tests.comparing import assert_same_rows, defined_result, exchanged_columns
 
 
 def plan(rows):
@@ -46,6 +46,18 @@ def test_ordinary_batches_are_deduplicated_and_scored_in_one_shuffle(spark, samp
     assert plan(gold.review_queue(spark, sample_folder)).count("Exchange hashpartitioning") == 1
 
 
+def test_an_input_of_many_splits_is_hashed_before_its_one_shuffle(spark, configure, sample_folder):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    configure("spark.sql.debug.maxToStringFields", 100)
+    shuffled = exchanged_columns(gold.daily_summary(spark, sample_folder))
+    assert {"record_hash", "v5"} <= shuffled and not {f"v{n}" for n in range(6, 29)} & shuffled
+    queue = gold.review_queue(spark, sample_folder)
+    assert plan(queue).count("Exchange hashpartitioning") == 1
+    assert_same_rows(queue, defined_result(sample_folder, "review_queue"))
+    stored = silver.silver_transform(spark, sample_folder)
+    assert_same_rows(stored, defined_result(sample_folder, "silver_transform"))
+
+
 def test_oversized_batches_are_picked_at_the_scan(spark, configure, awkward_folder):
     configure(MAX_GROUP_ROWS_SETTING, 200)
     configure("spark.sql.maxMetadataStringLength", 5_000)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from functools import partial
 from itertools import count
+from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,10 +16,10 @@ from cardsift.plans.gate import gate_uploads
 from cardsift.queries import common
 from cardsift.schemas import UPLOAD
 from cardsift.sources.inputs import read_input, stream_input
-from cardsift.sources.landing import LandingFolder
+from cardsift.sources.landing_folder import LandingFolder
 from cardsift.streaming import runner
 from cardsift.streaming.failures import FailureAlerts
-from cardsift.streaming.ingest import ContentDedupe, ingest_folder, ingest_uploads
+from cardsift.streaming.ingest import ContentDedupe, ingest, ingest_folder
 from cardsift.streaming.transactions import GoldRefresh, PatternAlerts, RecordDedupe
 from tests import awkward
 from tests.building import (
@@ -37,7 +41,8 @@ def feed(spark, tmp_path):
 
     def run(name, rows, start):
         deliver(tmp_path, name, rows)
-        start(stream_input(spark, str(tmp_path), name, files_per_trigger=1)).awaitTermination()
+        if stream := start(stream_input(spark, str(tmp_path), name, files_per_trigger=1)):
+            stream.awaitTermination()
 
     return run
 
@@ -67,28 +72,22 @@ def feed_roughly(feed, monkeypatch):
 @pytest.fixture
 def feed_bronze(spark, feed_roughly, awkward_folder):
     file_audit = read_input(spark, awkward_folder, "file_audit")
-    return lambda job: feed_roughly(
+    return lambda start: feed_roughly(
         "bronze_transactions",
         awkward.bronze_rows(),
-        lambda rows: job.start(committed_rows(rows, file_audit)),
-    )
-
-
-def oldest_first(uploads):
-    return sorted(
-        uploads, key=lambda upload: (upload["modified_ts"], upload["object_key"].encode())
+        lambda rows: start(committed_rows(rows, file_audit)),
     )
 
 
 def test_each_transaction_is_passed_on_once(warehouse, feed_bronze, awkward_folder):
     job = RecordDedupe(warehouse)
-    feed_bronze(job)
+    feed_bronze(job.start)
     assert_same_rows(job.read(), defined_result(awkward_folder, "stream_dedupe_records"))
 
 
 def test_each_pattern_alert_is_raised_once(warehouse, feed_bronze, awkward_folder):
     job = PatternAlerts(warehouse)
-    feed_bronze(job)
+    feed_bronze(job.start)
     assert_same_rows(job.read(), defined_result(awkward_folder, "stream_pattern_alerts"))
 
 
@@ -102,23 +101,56 @@ def test_a_late_row_raises_the_alert_of_one_that_came_before_it(warehouse, feed)
     ]
 
 
+def test_pattern_alerts_open_only_the_days_around_a_delivery(warehouse, feed):
+    job, midnight = PatternAlerts(warehouse), 5 * 86_400
+    feed("bronze_transactions", [payment(1, 5), payment(2, 5), payment(midnight + 9, 5)], job.start)
+    [far] = Path(warehouse.root).glob("streams/seen_patterns/*/day=0/*.parquet")
+    far.write_text("Deliberately corrupted, so that reading it fails.")
+    feed("bronze_transactions", [payment(midnight - 9, 5)], job.start)
+    assert job.read().count() == 2
+
+
 def test_batches_that_arrive_in_pieces_are_scored_whole(warehouse, feed_bronze, awkward_folder):
-    feed_bronze(GoldRefresh(warehouse))
+    feed_bronze(GoldRefresh(warehouse).run)
     assert_same_rows(warehouse.serving.read(), defined_result(awkward_folder, "silver_transform"))
     for name, rows in warehouse.gold.read()._asdict().items():
         assert_same_rows(rows, defined_result(awkward_folder, name))
 
 
-def test_uploads_go_through_every_layer_once(spark, warehouse, feed_roughly, awkward_folder):
+def test_a_backlog_of_interleaved_deliveries_is_scored_once(warehouse, feed, tmp_path):
+    pieces = [[payment(n, 5, batch) for batch in "abc"] for n in range(10)]
+    for rows in pieces[:-1]:
+        deliver(tmp_path, "bronze_transactions", rows)
+    feed("bronze_transactions", pieces[-1], GoldRefresh(warehouse).run)
+    assert warehouse.serving.scan().count() == warehouse.serving.read().count() == 30
+    feed("bronze_transactions", [payment(1, 5, "d")], GoldRefresh(warehouse, refresh_seconds=0).run)
+    assert warehouse.serving.scan().count() == 31
+    assert values(warehouse.gold.daily_summary.read(), "transaction_count") == [31]
+
+
+@pytest.mark.parametrize(("files_per_trigger", "files_per_step"), [(1, 99), (2, 12), (None, 99)])
+def test_uploads_go_through_every_layer_once_in_deliveries_of_any_size(
+    spark, warehouse, tmp_path, monkeypatch, awkward_folder, files_per_trigger, files_per_step
+):
+    newest_first = sorted(awkward.landing_files(), key=itemgetter("modified_ts"), reverse=True)
+    for start in range(3):
+        deliver(tmp_path, "landing_files", newest_first[start::3])
     history = common.history(spark, awkward_folder)
-    uploads = oldest_first(awkward.landing_files())
-    feed_roughly(
-        "landing_files", uploads, lambda rows: ingest_uploads(rows, BUCKET, warehouse, history)
-    )
+
+    def run():
+        arrivals = stream_input(spark, str(tmp_path), "landing_files", files_per_trigger)
+        uploads = partial(common.uploads, spark, str(tmp_path))
+        ingest(arrivals, uploads, warehouse, history, files_per_step).awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(warehouse.bronze, "append", None)
+        run()
+    run()
     routes = warehouse.file_routes.read().drop(*UPLOAD)
     assert_same_rows(routes, defined_result(awkward_folder, "ingest_stream"))
     daily = defined_result(awkward_folder, "daily_summary", bronze_rows="accepted_rows")
     assert_same_rows(warehouse.gold.daily_summary.read(), daily)
+    assert warehouse.file_routes.last_attempt() == math.ceil(routes.count() / files_per_step)
 
 
 def test_each_content_is_let_through_once(spark, warehouse, feed_roughly, awkward_folder):
@@ -140,6 +172,8 @@ def test_a_late_success_withdraws_the_alert(warehouse, feed):
     job = FailureAlerts(warehouse)
     feed("load_events", [load_event(n, "run", "FAILED") for n in range(3)], job.start)
     assert values(job.read(), "rejected_s3_uri") == [f"{BUCKET}/reject/validation_failed/run.csv"]
+    feed("load_events", [load_event(5, "another run", "FAILED")], job.start)
+    assert job.changes.read().count() == 1
     feed("load_events", [load_event(9, "run", "SUCCESS")], job.start)
     assert job.read().isEmpty()
 
@@ -148,11 +182,11 @@ def test_a_watched_folder_is_taken_oldest_first_and_resumed(warehouse, tmp_path)
     landing, content = tmp_path / "landing", csv_file(csv_line(1, 5))
     drop_file(landing, "a copy.csv", content, hours=2)
     drop_file(landing, "süd/the original.csv", content, hours=1)
-    ingest_folder(str(landing), warehouse, files_per_trigger=1).awaitTermination()
+    ingest_folder(str(landing), warehouse, files_per_step=1).awaitTermination()
     drop_file(landing, "bad.csv", "note\n", hours=3)
     drop_file(landing, "judged by hand.csv", csv_file(csv_line(2, 6)), hours=4)
     gate_uploads(LandingFolder(warehouse.spark, str(landing)), warehouse)
-    ingest_folder(str(landing), warehouse, files_per_trigger=1).awaitTermination()
+    ingest_folder(str(landing), warehouse, files_per_step=1).awaitTermination()
     assert values(warehouse.file_routes.read(), "routed_key") == [
         "archive/judged by hand.csv",
         "archive/süd/the original.csv",

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cardsift.schemas import LONG, STRING, schema
+from cardsift.schemas import INT, LONG, STRING, schema
 from cardsift.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
-from cardsift.sources.tables import BatchTable, LogTable, SnapshotTable
+from cardsift.sources.tables import AuditedTable, LogTable, SnapshotTable
 from tests.building import frame, values
 
 ROW = schema(("key", STRING), ("value", LONG))
+RECORD = schema(("key status", STRING), ("rows_attempt", INT))
 
 
 @pytest.fixture
@@ -27,36 +28,48 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return BatchTable(spark, str(tmp_path / "odd [name] {1}*"), ROW, ["key"])
+    root = tmp_path / "odd [name] {1}*"
+    return AuditedTable(f"{root}/rows", ROW, LogTable(spark, f"{root}/audit", RECORD), ["key"])
 
 
-def test_a_table_that_was_never_written_is_empty_with_its_schema(table):
-    assert table.read().dtypes == [("key", "string"), ("value", "bigint")]
-    assert (table.read().count(), table.batches().count(), table.version()) == (0, 0, 0)
-
-
-def test_appending_skips_the_batches_that_are_present(table, rows):
-    table.append_new(rows(a=[1, 1]))
-    assert values(table.append_new(rows(a=[7], b=[2])), "key", "row_count") == [("b", 1)]
-    assert values(table.read(), "key", "value") == [("a", 1), ("a", 1), ("b", 2)]
-
+@pytest.fixture
+def audit(spark, table):
+    def record(keys, status="SUCCESS"):
+        named = {"status": status, "rows_attempt": table.last_attempt()}
+        return table.audit.append(frame(spark, [named | {"key": key} for key in keys], RECORD))
 
-def test_replacing_a_batch_leaves_the_others_and_earlier_versions_alone(table, rows):
-    table.replace(rows(a=[1, 2], b=[3]))
-    table.replace(rows(a=[4], c=[5]))
-    table.replace(rows(a=[6]))
-    assert values(table.read(), "value") == [3, 5, 6]
-    assert values(table.batches(), "key", "row_count") == [("a", 1), ("b", 1), ("c", 1)]
-    assert values(table.read(version=1), "value") == [1, 2, 3]
-    assert values(table.read(only=rows(a=[0], b=[0])), "value") == [3, 6]
-    assert [values(part, "value") for part in table.changes(since=1)] == [[5, 6], [1, 2]]
+    return record
 
 
-def test_reading_some_batches_opens_only_the_writes_that_hold_them(table, rows):
-    table.replace(rows(a=[1]))
-    table.replace(rows(b=[2]))
-    files = table.read(only=rows(b=[0])).inputFiles()
-    assert files and all("write_id=2" in name for name in files)
+def test_a_table_that_was_never_written_is_empty_with_its_schema(table):
+    assert table.read().dtypes == [("key", "string"), ("value", "bigint")]
+    assert (table.read().count(), table.committed().count(), table.last_attempt()) == (0, 0, 0)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+def test_rows_count_only_where_the_latest_record_names_them(
+    table, rows, audit, configure, broadcast_bytes
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    table.append(rows(a=[1, 1], b=[2], c=[3], d=[4], unaudited=[5]))
+    assert table.read().isEmpty()
+    audit("abcd")
+    table.append(rows(a=[6], b=[7]))
+    audit("a", "FAILED")
+    assert values(table.read(), "value") == [1, 1, 2, 3, 4]
+    audit("bc")
+    audit("d", "WITHDRAWN")
+    assert values(table.read(), "key", "value") == [("a", 1), ("a", 1), ("b", 7)]
+
+
+def test_reading_new_batches_skips_older_writes(table, rows, audit):
+    table.append(rows(a=[1]))
+    table.append(rows(b=[2]))
+    for file in Path(table.path).glob("attempt=*1/*.parquet"):
+        file.write_text("Deliberately corrupted, so that reading it fails.")
+    newer = audit("b")
+    assert values(table.read_if_any(newer), "value") == [2]
+    assert table.read_if_any(newer.limit(0)) is None
 
 
 def test_a_failed_write_stays_invisible(spark, tmp_path, rows):
