@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.html_tokens import TEXT, Node, parse_page
-from cardsift.llm.tasks import Batches, map_batches, slices
+from cardsift.llm.tasks import slices
 from cardsift.llm.wrappers import Term
 from cardsift.skew import fill_cores, join_lookup
 from cardsift.sources.scratch import materialize
+from cardsift.workers import Batches, map_batches
 
 _WRAPPERS = "host string, wrapper binary"
 # A host's partial wrappers are merged in up to this many tasks, and their results in one.

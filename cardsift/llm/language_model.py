@@ -21,9 +21,10 @@ from cardsift.llm.attention import Adagrad, Weights, Windows
 from cardsift.llm.documents import row_key, whole_text
 from cardsift.llm.ragged import Ragged
 from cardsift.llm.subwords import JsonTokenizer
-from cardsift.llm.tasks import Batches, map_column, slices, sum_partitions
+from cardsift.llm.tasks import map_column, slices, sum_partitions
 from cardsift.skew import fill_cores
 from cardsift.sources.scratch import materialize
+from cardsift.workers import Batches
 
 
 class Phase(NamedTuple):
@@ -149,7 +150,7 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
 
 
 def _alphabetical_classes(pieces: list[str], counts: np.ndarray, most: int) -> np.ndarray:
-    """Classes of about equal frequency whose tokens begin alike, which is what context foretells."""
+    """Classes of about equal frequency whose tokens begin alike, as context foretells that."""
     order = sorted(range(len(pieces)), key=pieces.__getitem__)
     middles = (np.cumsum(counts[order]) - counts[order] / 2) / counts.sum()
     classes = np.empty(len(pieces), np.int32)

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.documents import whole_text
-from cardsift.llm.tasks import Batches, map_batches, map_column, sum_partitions
+from cardsift.llm.tasks import map_column, sum_partitions
 from cardsift.skew import fill_cores
 from cardsift.sources.scratch import materialize
+from cardsift.workers import Batches, map_batches
 
 # Kinds of bytes whose share of a text is a statistic.
 _BYTE_KINDS = {

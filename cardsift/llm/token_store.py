@@ -24,9 +24,10 @@ from cardsift.llm.documents import whole_text
 from cardsift.llm.elias_fano import EliasFano
 from cardsift.llm.ragged import Ragged
 from cardsift.llm.subwords import PACKED_ID, JsonTokenizer
-from cardsift.llm.tasks import Batches, bounded_runs, map_batches, slices
+from cardsift.llm.tasks import bounded_runs, slices
 from cardsift.skew import shuffle_partitions
 from cardsift.sources.filesystem import escape_glob
+from cardsift.workers import Batches, map_batches
 
 _BOUNDARIES = pa.struct(zip(EliasFano._fields, [pa.int32(), *[pa.binary()] * 3], strict=True))
 _BLOCKS = pa.schema(

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from cardsift.llm.documents import whole_text
 from cardsift.llm.logistic import fit_logistic, sigmoid
 from cardsift.llm.ragged import Ragged
-from cardsift.llm.tasks import Batches, map_batches, map_column, slices, sum_partitions
+from cardsift.llm.tasks import map_column, slices, sum_partitions
 from cardsift.skew import fill_cores
 from cardsift.sources.scratch import materialize
+from cardsift.workers import Batches, map_batches
 
 # In bytes of UTF-8, so an accented letter counts twice. Eight is the most that fits one integer.
 NGRAM_SIZES = (4, 6, 8)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.documents import row_key, whole_text
 from cardsift.llm.ragged import offsets_of
-from cardsift.llm.tasks import Batches, map_batches, map_column, slices
+from cardsift.llm.tasks import map_column, slices
 from cardsift.skew import fill_cores
 from cardsift.sources.scratch import materialize
+from cardsift.workers import Batches, map_batches
 
 _SLICE_BYTES = 12 << 20
 # What a word costs beside its letters: a count and an offset.

@@ -130,7 +130,10 @@ def test_the_rules_agree_with_the_labels_of_long_enough_texts(result, sample):
 
 @pytest.mark.parametrize(
     ("query", "label", "folds", "fold", "accuracy"),
-    [(queries.quality_scores, "quality", 5, 0, 0.97), (queries.toxicity_scores, "toxic", 4, 2, 0.92)],
+    [
+        (queries.quality_scores, "quality", 5, 0, 0.97),
+        (queries.toxicity_scores, "toxic", 4, 2, 0.92),
+    ],
 )
 def test_held_out_labels_are_predicted(result, sample, query, label, folds, fold, accuracy):
     scores = result(query)
@@ -162,7 +165,8 @@ def test_every_stage_takes_effect_on_odd_rows_and_keeps_extra_columns(spark, tmp
     columns = docs.columns
     for (name, stage), expected in zip(corpus_pipeline.STAGES, survivors):
         docs = materialize(stage(spark, docs, str(tmp_path)))
-        assert docs.columns == columns and values(docs, "doc_id", "text") == in_order(expected), name
+        assert docs.columns == columns
+        assert values(docs, "doc_id", "text") == in_order(expected), name
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert values(encoded, "doc_id", "ids") == in_order(
         (doc_id, packed(PIECES.encode(text, add_bos=True, add_eos=True)))

@@ -22,7 +22,7 @@ def benchmark(spark, items):
 def overlaps(text, item):
     words, wanted = (re.findall(r"[^\W_]+", (one or "").lower()) for one in (text, item))
     for shift in range(-len(wanted), len(words)) if len(wanted) >= 8 else ():
-        same = [0 <= shift + at < len(words) and words[shift + at] == w for at, w in enumerate(wanted)]
+        same = [0 <= at < len(words) and words[at] == word for at, word in enumerate(wanted, shift)]
         if any(sum(same[at : at + 13]) >= min(11, len(wanted)) for at in range(len(wanted))):
             return True
     return False

@@ -88,7 +88,8 @@ def test_furniture_is_left_out_and_text_is_tidied():
         <body class="has-sidebar"><form id="page"><header><h1>Site</h1></header>
         <div class="cookieNotice">We use cookies</div><nav><a href="/a>b">Home</a></nav>
         <main><article><header><h1>Fish &amp;\n chips</h1><p>Posted today</p></header>
-        <p>One <b>bo</b>ld &lt;b&gt; &#233;<span class="ad"><span>Buy</span> now</span> 1 < 2<!-- c -->
+        <p>One <b>bo</b>ld &lt;b&gt; &#233;<span class="ad"><span>Buy</span> now</span>
+        1 < 2<!-- c -->
         <div class="ad-slot">Advert</div><p>  Two<br>Three</p><ul><li>Four<li>Four</ul>
         <form><button>Send</button></form><section id="comments"><article>Reader</article></section>
         </article><aside>Elsewhere</aside></main><footer>Imprint</footer></form>"""

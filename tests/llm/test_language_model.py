@@ -93,7 +93,9 @@ def test_the_model_learns_word_order_and_nothing_from_held_out_texts(spark):
     assert scores[50] > -15 and scores[51] < -80 and scores[52] < -250
 
 
-@pytest.mark.parametrize(("budget", "training_below"), [(0, 105), (600, 105), (1 << 24, 105), (0, -9)])
+@pytest.mark.parametrize(
+    ("budget", "training_below"), [(0, 105), (600, 105), (1 << 24, 105), (0, -9)]
+)
 def test_the_baseline_follows_its_formula_whatever_is_broadcast(spark, budget, training_below):
     rows = [*odd_rows(), *((100 + n, prose(n).title()) for n in range(10))]
 

@@ -31,8 +31,8 @@ def with_symbols(text):
 
 
 def test_counts_follow_their_definitions(spark):
-    half_repeated = " ".join(f"w{n}" for n in [*range(15), *range(15), *range(15, 45)])
-    texts = ["a a a a", "a b c\na b c\n \n \na b c \n#$|", half_repeated, half_repeated + " w0 w1 w2"]
+    half = " ".join(f"w{n}" for n in [*range(15), *range(15), *range(15, 45)])
+    texts = ["a a a a", "a b c\na b c\n \n \na b c \n#$|", half, half + " w0 w1 w2"]
     rows = [*odd_rows(), *enumerate([*texts, prose(7, 49), prose(7, 50)], start=100)]
     judged = judge_quality(documents(spark, rows))
     expected = [(doc_id, *plain_counts(text)) for doc_id, text in rows]

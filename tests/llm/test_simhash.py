@@ -53,7 +53,7 @@ def test_groups_are_the_components_of_all_close_pairs(spark):
     assert max(map(len, groups.values())) > 5
 
     def least_id(node):
-        return min((n for n, other in rows if other in groups[node] and n is not None), default=None)
+        return min({n for n, other in rows if other in groups[node]} - {None}, default=None)
 
     docs = documents(spark, corpus())
     got = values(near_duplicate_groups(docs), "doc_id", "fingerprint", "component_id")
