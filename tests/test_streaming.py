@@ -79,9 +79,14 @@ def feed_bronze(spark, feed_roughly, awkward_folder):
     )
 
 
-def test_each_transaction_is_passed_on_once(warehouse, feed_bronze, awkward_folder):
-    job = RecordDedupe(warehouse)
-    feed_bronze(job.start)
+def test_each_transaction_is_passed_on_once(spark, warehouse, feed, awkward_folder):
+    job, file_audit = RecordDedupe(warehouse), read_input(spark, awkward_folder, "file_audit")
+    for delivery in range(3):
+        rows = awkward.bronze_rows()[delivery::3]
+        feed("bronze_transactions", rows, lambda rows: job.start(committed_rows(rows, file_audit)))
+        # As if the stream had been lost between writing the delivery and acknowledging it.
+        for marker in Path(warehouse.checkpoint("record_dedupe"), "commits").glob(f"*{delivery}*"):
+            marker.unlink()
     assert_same_rows(job.read(), defined_result(awkward_folder, "stream_dedupe_records"))
 
 
