@@ -54,5 +54,6 @@ def _store(gold: GoldTables, totals: DataFrame, audited_until: int) -> None:
         lambda: gold.amount_bucket_summary.replace(summaries.amount_bucket_summary(totals)),
         lambda: gold.risk_time_summary.replace(summaries.risk_time_summary(totals)),
     )
-    for name, rows in summaries.GoldObjects(*stored, gold.review_queue())._asdict().items():
+    objects = summaries.GoldObjects(*stored, summaries.review_queue(gold.source.view()))
+    for name, rows in objects._asdict().items():
         rows.createOrReplaceTempView(name)

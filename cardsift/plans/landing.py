@@ -16,7 +16,7 @@ from cardsift.plans.silver import build_due_batches
 from cardsift.rules import DEFAULT_RULES, Rules
 from cardsift.sources.landing import Landing
 from cardsift.sources.landing_folder import LandingFolder
-from cardsift.sources.scratch import scratch_scope
+from cardsift.sources.scratch import materialize, scratch_scope
 from cardsift.sources.warehouse import Warehouse
 from cardsift.statuses import ACCEPTED, FAILED
 
@@ -59,7 +59,7 @@ def process_folder(
 
 
 def _finish_open_uploads(landing: Landing, warehouse: Warehouse, rules: Rules) -> None:
-    decisions = gate.open_decisions(warehouse)
+    decisions = materialize(gate.open_decisions(warehouse))
     accepted = decisions.where(F.col("outcome") == ACCEPTED)
     gate.audit_rejections(warehouse, decisions.where(F.col("outcome") != ACCEPTED))
     load_files(landing, warehouse, accepted)

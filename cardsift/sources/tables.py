@@ -120,12 +120,19 @@ class AuditedTable(LogTable):
 
         Writes before ``from_attempt`` aren't opened.
         """
-        records = self.committed() if records is None else records
-        named = records.select(*self.key, F.col("rows_attempt").alias("attempt"))
         rows = self.scan().where(f"attempt >= {from_attempt}")
-        return rows_with_keys(rows, named).select(self.schema.names)
+        return rows_with_keys(rows, self._named_by(records)).select(self.schema.names)
+
+    def view(self) -> DataFrame:
+        """The rows that count, as a plain join that costs nothing until it is queried."""
+        named = self._named_by(None)
+        return self.scan().join(named, named.columns, "left_semi").select(self.schema.names)
 
     def read_if_any(self, records: DataFrame) -> DataFrame | None:
         """The rows of some ``committed`` records, without older writes; None for no records."""
         first = records.agg(F.min("rows_attempt")).first()[0]
         return None if first is None else self.read(records, first)
+
+    def _named_by(self, records: DataFrame | None) -> DataFrame:
+        records = self.committed() if records is None else records
+        return records.select(*self.key, F.col("rows_attempt").alias("attempt"))

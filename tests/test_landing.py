@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import gzip
-from collections import Counter
+import inspect
 from datetime import date
 
 import pytest
@@ -185,18 +185,18 @@ class Stop(BaseException):
 def test_a_run_may_be_stopped_before_every_write(spark, warehouse, monkeypatch):
     uploads = [upload(1, "landing/a.csv", GOOD), upload(2, "landing/b.csv", GOOD)]
     source = UploadTable(frame(spark, uploads, LANDING_FILES), BUCKET)
-    save, stopped_at, this_run = LogTable.append, set(), Counter()
+    save, stopped_at = LogTable.append, set()
 
     def save_unless_new(self, *arguments):
-        this_run[self.path] += 1
-        if (self.path, this_run[self.path]) not in stopped_at:
-            stopped_at.add((self.path, this_run[self.path]))
+        caller = inspect.currentframe().f_back
+        write = self.path, caller.f_code.co_filename, caller.f_lineno
+        if write not in stopped_at:
+            stopped_at.add(write)
             raise Stop
         return save(self, *arguments)
 
     monkeypatch.setattr(LogTable, "append", save_unless_new)
     while not warehouse.file_routes.last_attempt():
-        this_run.clear()
         try:
             process_landing(source, warehouse)
         except Stop:

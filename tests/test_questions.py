@@ -22,7 +22,7 @@ from tests.comparing import assert_same_rows, defined_result
 
 FIRST, SECOND = date(2026, 8, 1), date(2026, 8, 2)
 HOUR, DAY = 3_600, 86_400
-# One batch. In review order: the second 5, 600, the first 5, 200, 100, 20; see below.
+# One batch. In review order: the second 5, 600, the first 5, 200, 100, 20.
 PAYMENTS = [
     payment(2 * HOUR, 5),  # Night, extreme: Medium
     payment(2 * HOUR + 3, 5, label=1),  # also a rapid repeat and a repeated pattern: High
@@ -55,6 +55,7 @@ def objects(spark):
         ("Show Night transactions above $4 ordered by review score", [5, 600, 5]),
         ("The 2 largest transactions with their amount range, score and time segment", [600, 200]),
         ("What is the oldest payment outside the Very Low amount range?", [100]),
+        ("Top 2 payments by amount, under 500", [200, 100]),
         ("Which 2 transactions should be reviewed first?", [5, 600]),
     ],
 )
@@ -139,6 +140,11 @@ def test_filters_beside_a_question_narrow_it(objects, filters, count):
         ("Give the total amount per day above $500", "NOT_UNDERSTOOD"),
         ("How many transactions and how many rapid repeats are there?", "NOT_UNDERSTOOD"),
         ("Compare rapid repeats and outliers", "NOT_UNDERSTOOD"),
+        ("Show High priority transactions and Morning transactions", "NOT_UNDERSTOOD"),
+        ("Show the transactions of 2026", "NOT_UNDERSTOOD"),
+        ("Show up to 10 high priority transactions", "NOT_UNDERSTOOD"),
+        ("How many transactions were there in the last 7 days?", "NOT_UNDERSTOOD"),
+        ("Which day had the most transactions per time segment?", "NOT_UNDERSTOOD"),
     ],
 )
 def test_questions_outside_the_rules_are_refused(objects, question, outcome):
