@@ -51,8 +51,8 @@ def validation_verdict(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the invalid rows in a rejects table, and return them with their reasons."""
     rejects = common.scratch_warehouse(spark).rejects
-    rejects.replace(quality.rejected_rows(common.committed(spark, folder)))
-    return rejects.read().select(*_KEY, "time", "amount", "class", *VALIDATION.names)
+    stored = rejects.append(quality.rejected_rows(common.committed(spark, folder)))
+    return stored.select(*_KEY, "time", "amount", "class", *VALIDATION.names)
 
 
 def standardize_valid(spark: SparkSession, folder: str) -> DataFrame:
