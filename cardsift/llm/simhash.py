@@ -55,9 +55,11 @@ def drop_near_duplicates(
     """One row of each group: that with the least ID, and just once if the row is repeated."""
     _, leaders = _grouped(docs, shingle_words, max_distance)
     key, copy = unused_name(docs, "leader"), unused_name(docs, "copy")
-    kept = docs.withColumn(key, row_key()).join(leaders.toDF("root", key), key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    # With exactly the stored key's type, the window and the join share one shuffle of the texts.
+    keyed = docs.withColumn(key, row_key().cast(leaders.schema["leader"].dataType))
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    kept = numbered.where(F.col(copy) == 1).join(leaders.select("leader").toDF(key), key)
+    return kept.drop(key, copy)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

@@ -66,6 +66,14 @@ def test_groups_are_the_components_of_all_close_pairs(spark):
     assert all(doc_id == least_id(node) for doc_id, node in leaders)
 
 
+def test_the_filter_shuffles_the_texts_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_duplicates(documents(spark, [(1, "a text"), (1, "a text"), (2, "A text")]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2, "one for the documents and one for the keys to keep"
+    assert values(kept, "doc_id") == [1]
+
+
 @pytest.mark.parametrize(
     ("distance", "segments", "tile_rows"), [(4, 2, 2_000), (4, 3, 2_000), (4, 3, 40), (2, 4, 40)]
 )
