@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +25,9 @@ ASCII_SPACES = b" \t\n\x0b\x0c\r"
 _MAX_VOCABULARY_BYTES = 64 << 20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 4096
+_WORDS_PER_LINE = 64
+# One space and visible characters that no normalisation combines, so that offsets are exact.
+_PLAIN_WORD = re.compile(" [!-~À-ÿ]+")
 # Texts that come out differently when cut up, if a tokenizer marks starts or merges across words.
 _PROBES = ["Of the\tend,  it's in the \n\n 12 3.\r\nÉté ! (a)   b \n", " a b", "a.\n\nb"]
 
@@ -138,10 +144,24 @@ class JsonTokenizer:
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         return [one.ids for one in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """The library spends as long on setting up a text as on a word, so words share lines."""
+        plain = list(filter(_PLAIN_WORD.fullmatch, words))
+        found: dict[str, list[int]] = {}
+        for first in range(0, len(plain), _WORDS_PER_LINE):
+            line = plain[first : first + _WORDS_PER_LINE]
+            encoded = self.library.encode("".join(line), add_special_tokens=False)
+            ids, starts = encoded.ids, [start for start, _ in encoded.offsets]
+            cuts = [bisect_left(starts, at) for at in accumulate(map(len, line), initial=0)]
+            found.update(zip(line, (ids[one:other] for one, other in pairwise(cuts)), strict=True))
+        others = [word for word in words if word not in found]
+        found.update(zip(others, self._encode_each(others), strict=True))
+        return [found[word] for word in words]
+
     @cached_property
     def _memo(self) -> WordMemo:
         """By words, or by whole texts for a tokenizer whose tokens depend on neighbouring words."""
-        by_words = WordMemo(self._encode_each, ASCII_SPACES)
+        by_words = WordMemo(self._encode_words, ASCII_SPACES)
         by_texts = WordMemo(self._encode_each, b"")
         cut, whole = (memo.encode(pa.array(_PROBES)).values for memo in (by_words, by_texts))
         return by_words if np.array_equal(cut, whole) else by_texts

@@ -52,6 +52,14 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, some):
     assert as_lists(encoded) == [library_ids(name, text) for text in some]
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_words_that_share_a_line_keep_their_own_tokens(name):
+    characters = list(map(chr, range(0x21, 0x250)))
+    words = [f" {one}" for one in characters] + [f" a{one}'s{one}" for one in characters]
+    words += [" <|endoftext|>", " x<|endoftext|>y", "first", "\nsecond", "  third", " ", " last"]
+    assert MEMOIZED[name]._encode_words(words) == [library_ids(name, word) for word in words]
+
+
 def test_a_full_memo_forgets_words_but_not_how_to_encode_them(monkeypatch):
     monkeypatch.setattr(subwords, "_REMEMBERED_WORDS", 50)
     tokenizer = subwords.JsonTokenizer(BYTE_TOKENIZER)
