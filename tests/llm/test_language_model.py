@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsift.llm import language_model as lm
-from cardsift.llm.attention import Weights, Windows
+from cardsift.llm.attention import Adagrad, Weights, Windows
 from cardsift.llm.queries import WORD_TOKENIZER
 from cardsift.llm.ragged import Ragged
 from cardsift.llm.word_baseline import baseline_scores
@@ -73,6 +73,20 @@ def test_gradients_equal_finite_differences(weights):
     assert gradients._replace(tokens=of_tokens).flat() == pytest.approx(numeric, abs=1e-5)
 
 
+def test_a_step_follows_the_gradient_and_leaves_unseen_tokens_alone(weights):
+    ids = Ragged.from_lists([[1, 2, 1, END]], np.uint8)
+    inputs, targets, scored = Windows.over(ids, CONTEXT, overlap=0).batch(slice(None))
+    seen, gradients = weights.gradients(inputs, CLASSES[targets], scored)
+    of_tokens = np.zeros_like(weights.tokens)
+    of_tokens[seen] = gradients.tokens
+    slope = gradients._replace(tokens=of_tokens).flat()
+
+    optimizer = Adagrad(weights, rate=0.1)
+    optimizer.step(inputs, CLASSES[targets], scored)
+    moved = optimizer.weights.flat() - weights.flat()
+    assert moved == pytest.approx(-0.1 * slope / np.sqrt(1 + slope**2))
+
+
 def test_the_model_learns_word_order_and_nothing_from_held_out_texts(spark):
     words = "the quick brown fox jumps over a lazy dog and runs into this dark wood".split()
     ordered, shuffled = words * 4, random.Random(0).sample(words * 4, len(words) * 4)
