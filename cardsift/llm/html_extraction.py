@@ -6,8 +6,9 @@ links, and which part usually holds the most text. The article is the slots of t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Iterator
+from functools import lru_cache, partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.html_tokens import TEXT, Node, parse_page
 from cardsift.llm.tasks import slices
-from cardsift.llm.wrappers import Term
+from cardsift.llm.wrappers import Term, places
 from cardsift.skew import fill_cores, join_lookup
 from cardsift.sources.scratch import materialize
 from cardsift.workers import Batches, map_batches
@@ -27,8 +28,8 @@ _WRAPPERS = "host string, wrapper binary"
 # A host's partial wrappers are merged in up to this many tasks, and their results in one.
 _SALTS = 32
 _INFERENCE_SLICE_BYTES = 16 << 20
-# Unchanging text is template only if at least this many pages, and half of all, have it.
-_MIN_TEMPLATE_PAGES = 4
+# Besides every place that may hold template, a host's wrapper has room for this many rarer ones.
+_RARE_PLACES = 1500
 # The article lies within a part that has this share of the text around it; a part that is marked
 # as the article needs only the smaller share.
 _DOMINANT_SHARE, _MARKED_SHARE = 2 / 3, 1 / 4
@@ -47,27 +48,37 @@ def _whole_html() -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """For each ``host``, the packed ``wrapper`` that matches all of its pages.
+    """For each ``host``, the packed ``wrapper`` of the parts that its pages share.
 
-    Pages are aligned where they are read. Only wrappers, whose size is bounded, are shuffled.
+    Every page is aligned, where it is read. A wrapper grows with the size of the host's template,
+    but not with the number of its pages, however irregular they are.
     """
 
     def align_pages(batches: Batches) -> Batches:
         for piece in slices(batches, "html", _INFERENCE_SLICE_BYTES):
-            rows = piece.sort_by("host").to_pylist()
-            terms = ((row["host"], Term.of_page(parse_page(row["html"]))) for row in rows)
-            yield pa.RecordBatch.from_pylist(list(_merge_by_host(terms)))
-
-    def align_wrappers(batches: Batches) -> Batches:
+            hosts, merged = piece["host"].to_pylist(), []
+            by_host = sorted(range(len(hosts)), key=hosts.__getitem__)
+            for host, (*rows,) in groupby(by_host, key=hosts.__getitem__):
+                kept = set(piece["places"][rows[0]].as_py() or ())
+                parsed = (parse_page(piece["html"][row].as_py()) for row in rows)
+                wrapper = reduce(Term.absorb, (Term.of_page(page).within(kept) for page in parsed))
+                merged.append({"host": host, "wrapper": wrapper.pack()})
+            yield pa.RecordBatch.from_pylist(merged)
+
+    def align_wrappers(batches: Batches, is_last: bool) -> Batches:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for merged in _merge_by_host((row["host"], Term.unpack(row["wrapper"])) for row in rows):
-            yield pa.RecordBatch.from_pylist([merged])
+        for host, some in groupby(rows, key=itemgetter("host")):
+            wrapper = reduce(Term.absorb, (Term.unpack(row["wrapper"]) for row in some))
+            packed = (wrapper.bounded() if is_last else wrapper).pack()
+            yield pa.RecordBatch.from_pylist([{"host": host, "wrapper": packed}])
 
     hosted = pages.select(_host(), _whole_html()).where("host != '' AND html != ''")
-    wrappers = map_batches(fill_cores(hosted, read_from=pages), align_pages, _WRAPPERS)
+    hosted = fill_cores(hosted, read_from=pages)
+    placed = join_lookup(hosted, materialize(_shared_places(hosted)), "host", "left")
+    wrappers = map_batches(placed, align_pages, _WRAPPERS)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
         gathered = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = map_batches(gathered, align_wrappers, _WRAPPERS)
+        wrappers = map_batches(gathered, partial(align_wrappers, is_last=len(keys) == 1), _WRAPPERS)
     return wrappers
 
 
@@ -76,7 +87,8 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
     ``wrappers`` may be stored ones from an earlier crawl; by default they come from these pages.
     Null or empty HTML, or a page with nothing but furniture, gives an empty text. A page without a
-    host, or of an unknown one, is its own wrapper. Of equally heavy parts, the first is taken.
+    host, or of an unknown one, is its own wrapper, and so is a part that its host's wrapper lacks.
+    Of equally heavy parts, the first is taken.
     """
     if wrappers is None:
         wrappers = materialize(infer_wrappers(pages))
@@ -96,19 +108,34 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     return map_batches(join_lookup(rows, wrappers, "host", "left"), extract, schema)
 
 
-def _merge_by_host(terms: Iterable[tuple[str, Term]]) -> Iterator[dict[str, object]]:
-    for host, rows in groupby(terms, key=itemgetter(0)):
-        _, wrapper = next(rows)
-        for _, other in rows:
-            wrapper.absorb(other).bounded()
-        yield {"host": host, "wrapper": wrapper.bounded().pack()}
+def _shared_places(hosted: DataFrame) -> DataFrame:
+    """For each ``host``, the ``places`` to align, chosen by exact counts over all of its pages.
+
+    Any place that half of the pages have is among them, so no template text is overlooked.
+    """
+
+    def count(batches: Batches) -> Batches:
+        for piece in slices(batches, "html"):
+            rows = piece.to_pylist()
+            seen = Counter((r["host"], at) for r in rows for at in places(parse_page(r["html"])))
+            yield pa.RecordBatch.from_pylist(
+                [{"host": host, "place": at, "pages": n} for (host, at), n in seen.items()]
+            )
+
+    seen = map_batches(hosted, count, "host string, place long, pages long")
+    counts = seen.groupBy("host", "place").agg(F.sum("pages").alias("pages"))
+    counts = materialize(counts.where("pages > 1"))
+    fitting = F.when(F.count("*") > _RARE_PLACES, F.sum("pages") / _RARE_PLACES).otherwise(0)
+    needed = counts.groupBy("host").agg(F.least(F.max("pages") / 2, fitting).alias("needed"))
+    shared = join_lookup(counts, materialize(needed), "host").where("pages >= needed")
+    return shared.groupBy("host").agg(F.collect_list("place").alias("places"))
 
 
 class _Part(NamedTuple):
     """A page's node, its term, and how much varying text outside links it usually holds."""
 
     node: Node
-    term: Term | None
+    term: Term
     weight: float
 
 
@@ -117,11 +144,11 @@ class Template:
 
     def __init__(self, wrapper: Term) -> None:
         self._wrapper = wrapper
-        self._min_count: float = max(_MIN_TEMPLATE_PAGES, wrapper.count / 2)
+        self._min_pages = wrapper.min_template_pages
         self._weights: dict[int, float] = {}
         # If hardly anything varies, the pages are copies, and what they share is their article.
         if 3 * self._weigh(wrapper) < wrapper.chars - wrapper.link_chars:
-            self._min_count = float("inf")
+            self._min_pages = float("inf")
             self._weigh(wrapper)
 
     def article(self, page: Node) -> str:
@@ -131,28 +158,30 @@ class Template:
         return "\n".join(self._blocks(region))
 
     def _is_fixed(self, term: Term) -> bool:
-        return term.digest is not None and term.count >= self._min_count
+        return term.digest is not None and term.pages >= self._min_pages
 
     def _weigh(self, term: Term) -> int:
         """Note the weight of each term. Returns this one's total over all its matches."""
         if self._is_fixed(term):
             return 0
-        own = term.chars - term.link_chars
-        total = sum(map(self._weigh, term.children)) if term.children else own
+        total = term.chars - term.link_chars
+        for one in term.inner:
+            total += self._weigh(one) - (one.chars - one.link_chars)
         self._weights[id(term)] = total / max(term.count, 1)
         return total
 
     def _parts(self, outer: _Part) -> list[_Part]:
         """The children that are neither furniture, nor template text, nor a list of links."""
         nodes, parts = outer.node.children, []
-        terms = outer.term.match(nodes) if outer.term else [None] * len(nodes)
-        for node, term in zip(nodes, terms, strict=True):
-            usual = term if term and term.chars else node
+        for node, shared in zip(nodes, outer.term.match(nodes), strict=True):
+            term = shared or Term.of_page(node)
+            usual = term if term.chars else node
             is_menu = node.tag in _LISTS and usual.link_chars > _MENU_LINK_SHARE * usual.chars
             if node.is_furniture or (is_menu and not (node.has_headline or node.has_article)):
                 continue
-            if not (term and self._is_fixed(term) and term.digest == Term.of_page(node).digest):
-                own_weight = node.chars - node.link_chars
+            if not (self._is_fixed(term) and term.digest == Term.of_page(node).digest):
+                own = node if shared else term
+                own_weight = own.chars - own.link_chars
                 parts.append(_Part(node, term, self._weights.get(id(term), own_weight)))
         return parts
 

@@ -8,6 +8,8 @@ that matches only itself. Each further page is aligned with it, and every mismat
 - any other tags that one side lacks become *optional*, ``...?``.
 
 Two wrappers align in the same way, so the pages of a large site can be divided among many tasks.
+Alignment never gives up, whatever the size. A wrapper stays small because parts that are too rare
+to be template can be left out beforehand, by their *place*: the labels that lead down to them.
 """
 
 from __future__ import annotations
@@ -15,36 +17,39 @@ from __future__ import annotations
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import groupby
 
 import xxhash
 
 from cardsift.llm.html_tokens import TEXT, Node
 
 REPEAT = "+"
-# Where pages share no structure, an element becomes one slot for whatever it holds. That happens
-# beyond so many terms in a row or in all, and keeps a wrapper's size bounded. No text is lost.
-_MAX_SEQUENCE = 64
+# A finished wrapper with more terms than this is written more briefly.
 _MAX_TERMS = 1500
+# Unchanging text is template only if at least this many pages, and half of all, have it.
+_MIN_TEMPLATE_PAGES = 4
 
 
 @dataclass(slots=True)
 class Term:
     """An element, a text or a repeated group, with totals over the places that it has matched.
 
-    ``children`` is None if anything may be inside. ``digest`` is that of the content if it has been
-    the same everywhere, and otherwise None.
+    ``digest`` is that of the content if it has been the same everywhere, and otherwise None.
+    ``count`` is the number of matches; ``pages`` discounts those that repeat within a page. The
+    totals and the digest include children that have been left out.
     """
 
     label: str
-    children: list[Term] | None = field(default_factory=list)
+    children: list[Term] = field(default_factory=list)
     optional: bool = False
     digest: int | None = None
     count: int = 0
     chars: int = 0
     link_chars: int = 0
+    pages: int = 1
 
     @classmethod
     def of_page(cls, node: Node) -> Term:
@@ -76,9 +81,19 @@ class Term:
         """A repeated group's body, or else just the term."""
         return self.children if self.label == REPEAT else [self]
 
+    @property
+    def inner(self) -> list[Term]:
+        """The children, with each repeated group replaced by its body."""
+        return _members(self.children)
+
+    @property
+    def min_template_pages(self) -> float:
+        """How many of this wrapper's pages must have a text for it to be template."""
+        return max(_MIN_TEMPLATE_PAGES, self.count / 2)
+
     def __str__(self) -> str:
         """The expression, with ``#text`` for a slot and ``#fixed`` for an unchanging text."""
-        inside = "..." if self.children is None else " ".join(map(str, self.children))
+        inside = " ".join(map(str, self.children))
         if self.label == TEXT:
             shown = TEXT if self.digest is None else "#fixed"
         else:
@@ -88,35 +103,38 @@ class Term:
     def absorb(self, other: Term) -> Term:
         """Generalise this term to match all that ``other`` does, which is used up."""
         self.count += other.count
+        self.pages += other.pages
         self.chars += other.chars
         self.link_chars += other.link_chars
         self.optional |= other.optional
         if self.digest != other.digest:
             self.digest = None
-        if self.children is None or other.children is None:
-            self.children = None
-        elif self.label == REPEAT:
+        if self.label == REPEAT:
             self.children = _repeated([self, other]).children
         elif self.children or other.children:
             self.children = _align(self.children, other.children)
         return self
 
+    def within(self, kept: Container[int], place: int = 0) -> Term:
+        """This wrapper of one page, with only the terms at the ``kept`` places."""
+        below = ((child, _place(place, child.label)) for child in self.children)
+        self.children = [child.within(kept, at) for child, at in below if at in kept]
+        return self
+
     def bounded(self) -> Term:
-        """This wrapper, with its deepest levels made slots if it has too many terms."""
-        level, room = [self], _MAX_TERMS
-        while level:
-            below = [one for term in level for one in _members(term.children or [])]
-            room -= len(below)
-            if room < 0:
-                for term in level:
-                    term.children = None
-                break
-            level = below
+        """This finished wrapper. If it is large, runs too rare to be template become groups."""
+        if sum(1 for _ in _walk(self)) > _MAX_TERMS:
+            _fold_rare(self, self.min_template_pages)
         return self
 
     def match(self, nodes: list[Node]) -> Iterator[Term | None]:
-        """The term for each of an element's children; None where the wrapper has only a slot."""
-        terms = self.children or []
+        """The term for each of an element's children; None where the wrapper has none."""
+        labels = {one.label for one in self.inner}
+        found = self._match_known([node for node in nodes if node.label in labels])
+        return (next(found) if node.label in labels else None for node in nodes)
+
+    def _match_known(self, nodes: list[Node]) -> Iterator[Term | None]:
+        terms = self.children
         # A group would swallow a fixed ending with the same tags, so that is matched first.
         ending = 0
         if any(term.label == REPEAT for term in terms[:-1]):
@@ -131,11 +149,44 @@ class Term:
         yield from terms[stop:]
 
 
+def places(page: Node) -> set[int]:
+    """The places of the terms in a page's wrapper. That of the page itself is 0."""
+    found, pending = set(), [(page, 0)]
+    while pending:
+        node, place = pending.pop()
+        found.add(place)
+        if not node.is_furniture:
+            pending += [(child, _place(place, child.label)) for child in node.children]
+    return found
+
+
+def _place(outer: int, label: str) -> int:
+    return xxhash.xxh3_64_intdigest(label.encode(), outer) >> 1
+
+
+def _walk(term: Term) -> Iterator[Term]:
+    pending = [term]
+    while pending:
+        yield (term := pending.pop())
+        pending += term.children
+
+
+def _fold_rare(term: Term, min_pages: float) -> None:
+    runs = groupby(term.children, lambda child: all(one.pages < min_pages for one in child.members))
+    term.children = []
+    for is_rare, (*run,) in runs:
+        term.children += [_group(run)] if is_rare and len(run) > 1 else run
+    for one in term.inner:
+        if one.pages < min_pages:
+            one.digest = None
+        _fold_rare(one, min_pages)
+
+
 def _members(terms: list[Term]) -> list[Term]:
     return [one for term in terms for one in term.members]
 
 
-def _align(left: list[Term], right: list[Term]) -> list[Term] | None:
+def _align(left: list[Term], right: list[Term]) -> list[Term]:
     """A sequence that matches whatever either does. What agrees at the ends anchors them."""
     labels = [term.label for term in left]
     if labels == [term.label for term in right] and REPEAT not in labels:
@@ -143,8 +194,6 @@ def _align(left: list[Term], right: list[Term]) -> list[Term] | None:
     head = _common_start(left, right)
     tail = _common_start(left[head:][::-1], right[head:][::-1])
     middle = _resolve(left[head : len(left) - tail], right[head : len(right) - tail])
-    if middle is None:
-        return None
     ending = _pairwise(left[len(left) - tail :], right[len(right) - tail :])
     return [*_pairwise(left[:head], right[:head]), *middle, *ending]
 
@@ -163,12 +212,10 @@ def _pairwise(left: list[Term], right: list[Term]) -> list[Term]:
     return [one.absorb(other) for one, other in zip(left, right, strict=True)]
 
 
-def _resolve(left: list[Term], right: list[Term]) -> list[Term] | None:
+def _resolve(left: list[Term], right: list[Term]) -> list[Term]:
     """Explain a mismatch by repetition as far as possible, and what remains by options."""
     sides = [left, right]
     counts = [Counter(one.label for one in _members(side)) for side in sides]
-    if len(counts[0] | counts[1]) > _MAX_SEQUENCE:
-        return None
     repeating = {term.children[0].label for term in left + right if term.label == REPEAT}
     repeating |= {
         label
@@ -176,11 +223,10 @@ def _resolve(left: list[Term], right: list[Term]) -> list[Term] | None:
         if most > 1 and counts[0][label] != counts[1][label]
     }
     group_keys: dict[str, str] = {}
-    for label in sorted(repeating):
+    # A side that lacks a label says nothing about which of the other's terms are repetitions.
+    for label in sorted(repeating.intersection(*counts)):
         if label not in group_keys:
             group_keys |= dict.fromkeys(_fold(sides, label), REPEAT + label)
-    if max(map(len, sides)) > _MAX_SEQUENCE:
-        return None
 
     keys = [[group_keys.get(term.members[0].label, term.label) for term in side] for side in sides]
     if keys[0] == keys[1]:
@@ -209,10 +255,20 @@ def _fold(sides: list[list[Term]], label: str) -> set[str]:
             labels.update(one.label for one in _members(side[spans[-1]]))
     for side, span in zip(sides, spans, strict=True):
         if side[span]:
-            side[span] = [_repeated(side[span])]
+            side[span] = [_group(side[span])]
     return labels
 
 
+def _group(run: list[Term]) -> Term:
+    """Neighbours as one group. They stem from the same pages, so this adds no page to a term."""
+    most = max(one.pages for one in _members(run))
+    group = _repeated(run)
+    if len(run) > 1:
+        for term in _walk(group):
+            term.pages = min(term.pages, most)
+    return group
+
+
 def _repeated(terms: list[Term]) -> Term:
     """A group with each label once. Unless they recur in strict turns, each is optional."""
     members = _members(terms)

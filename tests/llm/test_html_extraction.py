@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import reduce
 
 import pytest
@@ -133,3 +134,54 @@ def test_each_host_teaches_its_own_template(spark):
     assert counts == {"site.example": 41, "other.example": 1}
     later = spark.createDataFrame([(1, "http://site.example/new", *unmarked_page(77))], schema)
     assert extract_articles(later, wrappers).first().text == unmarked_page(77)[1]
+
+
+def classed_blocks(numbers):
+    """Blocks that each have a class of their own, and their lines."""
+    names = ["".join(chr(ord("q") + int(digit)) for digit in str(number)) for number in numbers]
+    blocks = "".join(f"<p class={name}>Block {name}</p>" for name in names)
+    return blocks, [f"Block {name}" for name in names]
+
+
+def wrongly_extracted(spark, sites):
+    """For each host with its pairs of page and article, how many pages come out differently."""
+    pairs = [(host, *pair) for host, site in sites.items() for pair in site]
+    rows = [(at, f"https://{host}/{at}", page) for at, (host, page, _) in enumerate(pairs)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = dict(values(extract_articles(pages), "page_id", "text"))
+    return dict(Counter(host for at, (host, _, text) in enumerate(pairs) if found[at] != text))
+
+
+def test_long_irregular_and_wide_pages_erase_no_template(spark):
+    def extended(number, blocks, lines):
+        page, text = unmarked_page(number)
+        return page.replace("<p>Like", blocks + "<p>Like"), "\n".join([text, *lines])
+
+    def wide(number):
+        page, text = extended(number, f"<p>{number} {'word ' * 2_000}", [])
+        return page + classed_blocks(range(900))[0], f"{text}\n{number}{' word' * 2_000}"
+
+    site = [unmarked_page(number) for number in range(40)]
+    lines = [f"Paragraph {number}" for number in range(1_600)]
+    long = extended(40, "".join(f"<p>{line}</p>" for line in lines), lines)
+    blocks, block_lines = classed_blocks(range(70))
+    unlike = (f"<div class=b>{blocks}</div>", "\n".join(block_lines))
+    sites = {
+        "odd.example": [long, extended(41, blocks, block_lines), *site],
+        "unlike.example": [unlike, *site],
+        "varied.example": [extended(n, *classed_blocks(range(n, 2_000, 40))) for n in range(40)],
+        "paired.example": [
+            extended(n, *classed_blocks(range(n // 2, 2_000, 20))) for n in range(40)
+        ],
+        "wide.example": [wide(number) for number in range(6)],
+    }
+    assert wrongly_extracted(spark, sites) == {}
+
+
+def test_text_that_repeats_within_few_pages_is_no_template():
+    def page(number):
+        lines = [" ".join(prose(number, 60).split()), *["Chorus"] * (5 + number)]
+        return f"<p>{lines[0]}</p>" + "<pre>Chorus</pre>" * (5 + number), "\n".join(lines)
+
+    first, text = page(0)
+    assert article(first, "<h2>Song</h2>" + page(1)[0] + "<h3>End</h3>") == text
