@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -35,8 +36,10 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-# Deeper blocks still break the text, but add no further level.
-_MAX_DEPTH = 48
+# Wrappers are recursive, so in a very deep page the levels between so many outer and inner ones are
+# joined into one. That is done last, when every tag is closed and all furniture is known.
+_OUTER_LEVELS, _INNER_LEVELS = 48, 16
+_ARTICLE_TAGS = frozenset({"article", "main"})
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -63,6 +66,7 @@ class Node:
     link_chars: int = 0
     has_headline: bool = False
     has_article: bool = False
+    height: int = 0
 
 
 def parse_page(html: str) -> Node:
@@ -83,6 +87,7 @@ def parse_page(html: str) -> Node:
 class _Builder:
     def __init__(self) -> None:
         self._open = [Node("html", "html")]
+        self._open_tags: Counter[str] = Counter()
         self._furniture: list[Node] = []
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -100,8 +105,8 @@ class _Builder:
             self._end_text()
             while self._open[-1].tag == "p" or self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
                 self._close()
-            if len(self._open) < _MAX_DEPTH:
-                self._open.append(Node(tag, *_describe(tag, attributes)))
+            self._open.append(Node(tag, *_describe(tag, attributes)))
+            self._open_tags[tag] += 1
         elif tag in _BREAKS:
             self._end_text()
         elif tag not in _VOID and not attributes.endswith((" /", '"/')):
@@ -112,7 +117,7 @@ class _Builder:
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_text()
-            if self._open[-1].tag == tag or any(node.tag == tag for node in self._open):
+            if self._open_tags[tag]:
                 while self._close().tag != tag:
                     pass
         else:
@@ -128,6 +133,7 @@ class _Builder:
         # A layout named after its sidebar, or a form around everything, is no furniture.
         for node in self._furniture:
             node.is_furniture = 2 * node.chars <= page.chars
+        _join_middle_levels(page, _OUTER_LEVELS - 1)
         return page
 
     def _end_text(self) -> None:
@@ -138,14 +144,15 @@ class _Builder:
 
     def _close(self) -> Node:
         node = self._open.pop()
+        self._open_tags[node.tag] -= 1
         if node.label in ("div", "section", "td") and node.children:
             node.label += ">" + node.children[0].tag
         node.has_headline |= node.tag == "h1"
-        node.has_article |= node.tag in ("article", "main")
+        node.has_article |= node.tag in _ARTICLE_TAGS
         if node.is_furniture and node.has_headline:
             if node.tag != "header":
                 self._furniture.append(node)
-            elif any(outer.tag in ("article", "main") for outer in self._open):
+            elif any(self._open_tags[tag] for tag in _ARTICLE_TAGS):
                 # Of an article's own header, the headline belongs to the article.
                 node.is_furniture = False
                 node.children = [child for child in node.children if child.has_headline]
@@ -160,6 +167,25 @@ class _Builder:
             parent.link_chars += node.link_chars
             parent.has_headline |= node.has_headline
             parent.has_article |= node.has_article and not node.is_furniture
+            parent.height = max(parent.height, node.height + 1)
+
+
+def _join_middle_levels(node: Node, outer: int, marks: frozenset[str] = _ARTICLE_TAGS) -> None:
+    """Below ``outer`` levels, unwrap tall elements, except furniture and the first ``marks``."""
+
+    def is_tall(child: Node) -> bool:
+        return child.height > _INNER_LEVELS and not child.is_furniture
+
+    if outer <= 0:
+        pending, node.children = node.children[::-1], []
+        marks -= {node.tag}
+        while pending:
+            if is_tall(child := pending.pop()) and child.tag not in marks:
+                pending += reversed(child.children)
+            else:
+                node.children.append(child)
+    for child in filter(is_tall, node.children):
+        _join_middle_levels(child, outer - 1, marks)
 
 
 @lru_cache(4096)

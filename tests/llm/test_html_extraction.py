@@ -185,3 +185,14 @@ def test_text_that_repeats_within_few_pages_is_no_template():
 
     first, text = page(0)
     assert article(first, "<h2>Song</h2>" + page(1)[0] + "<h3>End</h3>") == text
+
+
+@pytest.mark.parametrize("depth", [50, 5_000])
+def test_deep_markup_keeps_the_article_open_and_furniture_out(depth):
+    def nested(inside):
+        return "<div>" * depth + inside + "</div>" * depth
+
+    furniture = f"<nav>{nested('Menu')}</nav><div class=ad>Buy</div><ul><li><a>More</a></ul>"
+    story = f"<article><h1>Title</h1>{nested(f'<p>Deep</p>{furniture}')}<p>Last</p></article>"
+    for page in (f"<div>{story}</div>", nested(f"{story}<p>Elsewhere</p>")):
+        assert article(page) == article(page, page) == "Title\nDeep\nLast"
