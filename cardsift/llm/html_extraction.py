@@ -6,6 +6,7 @@ links, and which part usually holds the most text. The article is the slots of t
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial, reduce
@@ -34,6 +35,9 @@ _RARE_PLACES = 1500
 # as the article needs only the smaller share.
 _DOMINANT_SHARE, _MARKED_SHARE = 2 / 3, 1 / 4
 _MENU_LINK_SHARE = 0.7
+# Bare text in a plain container is a mere label unless it is this long or ends a sentence.
+_MIN_RUNNING_CHARS = 40
+_SENTENCE_END = re.compile(r"[.!?…。！？]\W{0,3}$")
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _LISTS = frozenset({"div", "dl", "ol", "section", "table", "ul"})
 
@@ -185,8 +189,7 @@ class Template:
                 parts.append(_Part(node, term, self._weights.get(id(term), own_weight)))
         return parts
 
-    @staticmethod
-    def _dominant(parts: list[_Part]) -> _Part | None:
+    def _dominant(self, parts: list[_Part]) -> _Part | None:
         """The one part that holds the whole article, if it isn't spread over several."""
         total = sum(part.weight for part in parts)
         marked = [
@@ -201,7 +204,18 @@ class Template:
         if not best or best.node.tag not in _CONTAINERS or best.weight < _DOMINANT_SHARE * total:
             return None
         leaves_headline = not best.node.has_headline and any(p.node.has_headline for p in parts)
-        return None if leaves_headline else best
+        leaves_text = any(self._has_running_text(part) for part in parts if part is not best)
+        return None if leaves_headline or leaves_text else best
+
+    def _has_running_text(self, part: _Part, is_bare: bool = True) -> bool:
+        """Whether a paragraph, heading or sentence in it is no template, furniture or link."""
+        node = part.node
+        if node.tag != TEXT:
+            is_bare &= node.tag in ("center", "div")
+            return any(self._has_running_text(inner, is_bare) for inner in self._parts(part))
+        if is_bare and node.chars < _MIN_RUNNING_CHARS and not _SENTENCE_END.search(node.text):
+            return False
+        return node.link_chars <= _MENU_LINK_SHARE * node.chars
 
     def _blocks(self, region: _Part) -> Iterator[str]:
         for part in self._parts(region):

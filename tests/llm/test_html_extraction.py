@@ -196,3 +196,23 @@ def test_deep_markup_keeps_the_article_open_and_furniture_out(depth):
     story = f"<article><h1>Title</h1>{nested(f'<p>Deep</p>{furniture}')}<p>Last</p></article>"
     for page in (f"<div>{story}</div>", nested(f"{story}<p>Elsewhere</p>")):
         assert article(page) == article(page, page) == "Title\nDeep\nLast"
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "<section><h2>Part {0}</h2><p>The end {0}</p></section>",
+        "<p>The end {0}</p>",
+        "<div>It ended on day {0}.</div>",
+        "<table><tr><td>Row {0}<td>{0}</table>",
+    ],
+)
+def test_an_article_split_over_unequal_sections_is_whole(rest):
+    def page(number):
+        lines = "".join(f"<p>{line}</p>" for line in prose(number, 60).split("\n"))
+        story = f"<section><h1>Title {number}</h1>{lines}</section>{rest.format(number)}"
+        text = "\n".join(re.findall(">([^<]+)<", story))
+        return f"<main>{story}<p>Tell a friend.</p><aside>See {number}.</aside></main>", text
+
+    pages, texts = zip(*map(page, range(5)), strict=True)
+    assert article(*pages) == texts[0]
