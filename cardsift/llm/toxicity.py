@@ -31,6 +31,8 @@ _BUCKET_BITS = 22
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _FAMILY_SHINGLE_WORDS = 5
+# Two texts are near copies if both have this share of the shingles that either has.
+_NEAR_COPY_SIMILARITY = 0.5
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """A stored sample of ``text`` and ``toxic``, with one text of each family of near copies."""
+    """A stored sample of ``text`` and ``toxic``, without near copies that have the same label."""
     known = labels.where(F.col("toxic").isin(0, 1)).join(docs, "doc_id", "left_semi")
     sample = known.select("doc_id", F.col("toxic").cast("int"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
@@ -122,16 +124,48 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         return [some, pa.array(map(_family, some.to_pylist()), pa.int64())]
 
     members = map_column(texts, "text", with_family, "text string, family long")
-    first = F.min(F.struct("doc_id", "toxic", "text")).alias("first")
-    return materialize(members.groupBy("family").agg(first).select("first.toxic", "first.text"))
+    families = members.repartition("toxic", "family")
+    ordered = families.sortWithinPartitions("toxic", "family", "doc_id", "text")
+    return materialize(map_batches(ordered, _without_near_copies, "toxic int, text string"))
+
+
+def _without_near_copies(batches: Batches) -> Batches:
+    """Of rows sorted by label and family, those that resemble no kept one of the same two.
+
+    A text is compared with the first holder of each of its shingles, so a line that many texts
+    share doesn't make the work grow with their square.
+    """
+    current, kept, holders = None, [], {}
+
+    def is_new(row: dict) -> bool:
+        nonlocal current, kept, holders
+        if (key := (row["toxic"], row["family"])) != current:
+            current, kept, holders = key, [row["text"]], {}
+            return True
+        holders = holders or dict.fromkeys(_shingles(kept[0]), 0)
+        own = _shingles(row["text"])
+        for at in sorted({holders[shingle] for shingle in own if shingle in holders}):
+            other = _shingles(kept[at])
+            if len(own & other) >= _NEAR_COPY_SIMILARITY * len(own | other):
+                return False
+        holders.update(dict.fromkeys(own.difference(holders), len(kept)))
+        kept.append(row["text"])
+        return True
+
+    for piece in slices(batches, "text"):
+        yield piece.select(["toxic", "text"]).filter(list(map(is_new, piece.to_pylist())))
 
 
 def _family(text: str) -> int:
-    """The least hash of a word shingle, which near copies very probably share."""
+    """The least hash of a word shingle, which near copies very probably share, and others may."""
+    return min(_shingles(text)) >> 1
+
+
+def _shingles(text: str) -> set[int]:
     words = text.lower().split()
     size = min(_FAMILY_SHINGLE_WORDS, len(words))
     shingles = map(" ".join, zip(*(words[skip:] for skip in range(size)), strict=False))
-    return min(map(xxhash.xxh64_intdigest, map(str.encode, shingles)), default=0) >> 1
+    return set(map(xxhash.xxh64_intdigest, map(str.encode, shingles))) or {0}
 
 
 def _telling_ngrams(

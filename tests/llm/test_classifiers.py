@@ -56,6 +56,16 @@ def test_the_wording_of_a_much_copied_toxic_text_is_not_taken_for_toxic(spark):
     assert toxicity.score_toxicity(documents(spark, [(1, prose(777, 300))]), model).first()[1] < 0.3
 
 
+def test_only_near_copies_with_the_same_label_count_as_one_example(spark):
+    sharing = [(n, f"{prose(900, 30)}\n{prose(n, 60)}", n % 2) for n in range(60)]
+    copies = [(100 + n, f"{prose(777, 300)} {n // 4}", n % 2) for n in range(20)]
+    docs = documents(spark, [row[:2] for row in sharing + copies])
+    labels = spark.createDataFrame([row[::2] for row in sharing + copies], "doc_id long, toxic int")
+    examples = values(toxicity._examples(docs, labels, 1_000), "text", "toxic")
+    assert len(examples) == 62
+    assert examples == in_order(row[1:] for row in sharing + copies[:2])
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0)], 0), ([(1, 1)], 1)])
 def test_labels_of_one_kind_give_one_toxicity_score(spark, labels, score):
     docs = documents(spark, [(1, "a text"), (2, None)])
