@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsift.schemas import SOURCE_CELLS
+from cardsift.schemas import SOURCE_CELLS, SOURCE_HEADER
 
 # Quotes are escaped by doubling, and a quoted cell never spans lines.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
@@ -17,6 +17,10 @@ _SOURCE_CELLS = r'\A(?:(?:"(?:[^"]++|"")*+" *+|[^,]*+),){1,31}+'
 _BYTE_ORDER_MARK = "\N{BOM}"
 # From a line's first character that isn't a space to its end, so blank lines never match.
 LINE = r"[^ \r\n][^\r\n]*"
+# Every well-formed header matches this, and no line with a number among its cells does.
+HEADER_LINE = "(?i:" + ",".join(f'[ "]*{name}[ "]*' for name in SOURCE_HEADER) + ")"
+# 31 bare numbers that are too short to be out of range, the last of them an integer.
+_PLAIN_LINE = r"\A(?:-?[0-9]{1,8}+(?:\.[0-9]*+)?+,){30}-?[0-9]{1,8}\z"
 _CELL_AND_COMMA = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
 _QUOTED_CELL = r'(?s)\A *"(.*)" *\z'
 # Spark's casts also accept tabs, hexadecimal digits and suffixes, as in "1d" or "0x1p3".
@@ -43,6 +47,31 @@ def first_line(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(LINE))
 
 
+def all_lines(text: Column) -> Column:
+    """Every line of a text as it was sent, blank ones too, without its line end."""
+    return F.split(text, r"\r\n|\r|\n")
+
+
+def is_header(line: Column) -> Column:
+    """True for a line that holds the 31 column names."""
+    return line.rlike(rf"\A{HEADER_LINE}\z")
+
+
+def header_count(text: Column) -> Column:
+    """The number of lines in a text for which ``is_header`` holds."""
+    return F.regexp_count(text, F.lit(rf"(?<![^\r\n]){HEADER_LINE}(?![^\r\n])"))
+
+
+def may_be_faulty(line: Column) -> Column:
+    """False for blank lines and for most sound ones, which then needn't be parsed."""
+    return (F.trim(line) != "") & ~line.rlike(_PLAIN_LINE)
+
+
+def cell_count(line: Column) -> Column:
+    """The number of cells in a line. A quoted comma ends none."""
+    return F.regexp_count(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
+
+
 def source_cells(line: str) -> Column:
     """The 31 cells of a data line as a struct of texts. Missing cells are null.
 

@@ -24,6 +24,7 @@ from cardsift.statuses import (
     DUPLICATE_CONTENT,
     EMPTY,
     FAILED,
+    FROM_AUDIT,
     NO_ROWS,
     OK,
     SKIPPED,
@@ -127,6 +128,29 @@ def known_etag_hashes(file_audit: DataFrame) -> DataFrame:
     return tagged.groupBy(F.col("source_etag").alias("etag")).agg(latest.alias("known_sha256"))
 
 
+def first_etag_hashes(uploads: DataFrame) -> DataFrame:
+    """For each ETag of some inspected uploads, the first one's ``known_sha256`` and arrival."""
+    firsts = oldest_per(uploads.where(F.col("etag") != ""), ("etag",))
+    since = F.struct(*OLDEST_FIRST).alias("since")
+    return firsts.select("etag", F.col("content_sha256").alias("known_sha256"), since)
+
+
+def copies_by_etag(uploads: DataFrame, known: DataFrame) -> DataFrame:
+    """The uploads whose ETag is ``known``, flagged as duplicates with the hash recorded for it.
+
+    If ``known`` says ``since`` which arrival, only later uploads are copies.
+    """
+    tagged = join_lookup(uploads, known, "etag")
+    if "since" in known.columns:
+        tagged = tagged.where(F.struct(*OLDEST_FIRST) > F.col("since"))
+    return tagged.select(
+        *uploads.columns,
+        F.col("known_sha256").alias("content_sha256"),
+        F.lit(FROM_AUDIT).alias("hash_source"),
+        F.lit(True).alias("is_duplicate"),
+    )
+
+
 def _mark_known(uploads: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a flag, never null, for uploads whose ``key`` occurs in ``known``."""
     marks = known.select(key).distinct().withColumn(flag, F.lit(True))
@@ -156,14 +180,19 @@ def flag_processed_names(uploads: DataFrame, audit: DataFrame) -> DataFrame:
     return _mark_known(uploads, successes(audit), "source_file_name", "is_processed")
 
 
+def new_contents(flagged: DataFrame) -> DataFrame:
+    """Of checked and flagged uploads, the first well-formed one of each content not loaded yet."""
+    candidates = flagged.where(~F.col("is_duplicate") & is_well_formed())
+    return oldest_per(candidates, ("content_sha256",))
+
+
 def judge_by_content(flagged: DataFrame) -> DataFrame:
     """Add ``outcome``, ``reason`` and ``routed_key`` to checked and flagged uploads.
 
     The result is what handling them one by one, oldest first, would give: the first well-formed
     upload of each new content is accepted, and a copy of a malformed file fails like its original.
     """
-    candidates = flagged.where(~F.col("is_duplicate") & is_well_formed())
-    firsts = oldest_per(candidates, ("content_sha256",))
+    firsts = new_contents(flagged)
     outcome = (
         F.when(F.col("is_first"), ACCEPTED)
         .when(F.col("is_duplicate") | is_well_formed(), DUPLICATE_CONTENT)

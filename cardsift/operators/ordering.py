@@ -43,15 +43,19 @@ def number_rows(rows: DataFrame, order: Order, position: str) -> DataFrame:
     return number_in_pieces(rows.orderBy(*order), F.spark_partition_id(), position)
 
 
-def number_in_pieces(rows: DataFrame, piece: Column, position: str) -> DataFrame:
+def number_in_pieces(
+    rows: DataFrame, piece: Column, position: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Number rows that are in order already: by ``piece``, then as one task reads each piece.
 
-    Only one row per piece, holding its size, meets in a single task.
+    Each group of ``by`` starts at 1. Only one row per piece, holding its size, meets in one task.
     """
     place = F.monotonically_increasing_id()
-    placed = materialize(rows.withColumns({"piece": piece, "place": place}))
+    key = F.struct(*by, piece.alias("order"))
+    placed = materialize(rows.withColumns({"piece": key, "place": place}))
     pieces = placed.groupBy("piece").agg(F.count("*").alias("size"), F.min("place").alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy("piece")) - F.col("size")
+    in_order = Window.partitionBy(*(f"piece.{name}" for name in by)).orderBy("piece")
+    rows_before = F.sum("size").over(in_order) - F.col("size")
     shifts = pieces.select("piece", (rows_before - F.col("first") + 1).alias("shift"))
     number = (F.col("place") + F.col("shift")).alias(position)
     return placed.join(shifts, "piece").select(number, *rows.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,22 +12,29 @@ from cardsift.functions.object_keys import routed_key
 from cardsift.operators import audit, files, quality
 from cardsift.operators.checks import row_counts
 from cardsift.plans.gate import audit_rejections
-from cardsift.plans.steps import recording_failure
-from cardsift.schemas import LOAD, UPLOAD
+from cardsift.plans.steps import FILES_PER_STEP, in_steps, recording_failure
+from cardsift.schemas import LOAD, LONG, STRING, UPLOAD, schema
+from cardsift.sources.frames import scratch_table
 from cardsift.sources.landing import Landing
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize, scratch_scope
 from cardsift.sources.warehouse import Warehouse
 from cardsift.statuses import ACCEPTED, FAILED, RUNNING, SKIPPED, SUCCESS
 
-_NEEDED_TO_LOAD = ("upload_id", "size_bytes", "file_version", "source_file_name", "run_id", *LOAD)
+_TO_LOAD = ("upload_id", "content_uri", "repeated_headers", "source_file_name", "run_id", *LOAD)
+_STATUSES_BY_NAME = schema(
+    ("upload_id", LONG),
+    ("source_file_name status", STRING),
+    ("source_row_count bronze_row_count", LONG),
+)
 _INCOMPLETE = "The file changed, vanished or became unreadable while it was being loaded."
 
 
 def load_files(landing: Landing, warehouse: Warehouse, uploads: DataFrame) -> None:
     """Load and commit those of some well-formed uploads that aren't committed yet."""
     due = audit.unloaded_rows(uploads, warehouse.file_audit.read(), LOAD)
-    if not due.isEmpty():
-        warehouse.file_audit.append(_store_rows(landing, warehouse, due))
+    for some in in_steps(due, LOAD):
+        with scratch_scope(warehouse.spark):
+            warehouse.file_audit.append(_store_rows(landing, warehouse, some))
 
 
 def _store_rows(
@@ -34,19 +43,21 @@ def _store_rows(
     """Store uploads in place of what a stopped run left of them; return the records that commit.
 
     ``drop_copies`` stores each distinct row of a file once. Otherwise every line is kept, and fewer
-    rows than lines fail the load.
+    rows than lines fail the load. So does a file that is no longer the one that was inspected.
     """
     opening = audit.file_records(uploads, RUNNING, source_row_count=F.col("data_line_count"))
     running, attempt = warehouse.file_audit.append(opening), warehouse.bronze.last_attempt() + 1
     with recording_failure(warehouse.file_audit, running):
-        rows = files.read_landing_csv(landing, uploads.select(*_NEEDED_TO_LOAD))
+        rows = files.read_landing_csv(landing, uploads.select(*_TO_LOAD))
         if drop_copies:
             rows = quality.distinct_source_rows(rows)
         stored = warehouse.bronze.append(files.stamp_lineage(rows), attempt)
 
+    changed = landing.changed(uploads).select(*LOAD)
+    counts = row_counts(stored, LOAD, "row_count").join(changed, list(LOAD), "left_anti")
     is_complete = or_zero("row_count") >= (1 if drop_copies else F.col("source_row_count"))
     return audit.close_records(
-        running.join(row_counts(stored, LOAD, "row_count"), list(LOAD), "left"),
+        running.join(counts, list(LOAD), "left"),
         F.when(is_complete, SUCCESS).otherwise(FAILED),
         rows_attempt=F.lit(attempt),
         bronze_row_count=F.col("row_count"),
@@ -60,9 +71,12 @@ def _stored_counts(warehouse: Warehouse, name: str) -> DataFrame:
     return attempts.groupBy(*LOAD).agg(F.max_by(name, "attempt").alias(name))
 
 
-def _checked_files(landing: Landing) -> DataFrame:
-    inspected = landing.inspect(files.landing_files(landing.listing()))
-    return materialize(files.check_file_schemas(inspected))
+def _all_files(landing: Landing, files_per_step: int) -> Iterator[DataFrame]:
+    return in_steps(files.landing_files(landing.listing()), files.OLDEST_FIRST, files_per_step)
+
+
+def _checked(landing: Landing, uploads: DataFrame) -> DataFrame:
+    return materialize(files.check_file_schemas(landing.inspect(uploads)))
 
 
 def _as_failures(malformed: DataFrame) -> DataFrame:
@@ -73,7 +87,9 @@ def _as_failures(malformed: DataFrame) -> DataFrame:
     )
 
 
-def load_bronze(landing: Landing, warehouse: Warehouse) -> DataFrame:
+def load_bronze(
+    landing: Landing, warehouse: Warehouse, files_per_step: int = FILES_PER_STEP
+) -> DataFrame:
     """Load every well-formed landing file once per URI and batch, without looking for copies.
 
     Returns one row per load that was offered or stored before: whether it was LOADED, REPLACED,
@@ -81,20 +97,26 @@ def load_bronze(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """
     stored_before = _stored_counts(warehouse, "rows_before")
     audit_before = warehouse.file_audit.read()
-    checked = _checked_files(landing)
-    offered = materialize(files.oldest_per(checked.where(files.is_well_formed()), LOAD))
-    audit_rejections(warehouse, _as_failures(checked.where(~files.is_well_formed())))
-    load_files(landing, warehouse, offered)
+    offered = scratch_table(warehouse.spark, schema((LOAD, STRING)))
+    for uploads in _all_files(landing, files_per_step):
+        with scratch_scope(warehouse.spark):
+            checked = _checked(landing, uploads)
+            well_formed = files.oldest_per(checked.where(files.is_well_formed()), LOAD)
+            audit_rejections(warehouse, _as_failures(checked.where(~files.is_well_formed())))
+            load_files(landing, warehouse, well_formed)
+            offered.append(well_formed)
 
     committed = audit.successes(audit_before).select(*LOAD, F.lit(True).alias("committed"))
     action = (
-        F.when(F.col("upload_id").isNull(), "UNTOUCHED")
+        F.when(F.col("offered").isNull(), "UNTOUCHED")
         .when(F.col("committed"), SKIPPED)
         .when(F.col("rows_before") > 0, "REPLACED")
         .otherwise("LOADED")
     )
     return (
-        offered.select(*LOAD, "upload_id")
+        offered.read()
+        .distinct()
+        .withColumn("offered", F.lit(True))
         .join(committed.distinct(), list(LOAD), "left")
         .join(stored_before, list(LOAD), "full")
         .join(_stored_counts(warehouse, "rows_after"), list(LOAD), "left")
@@ -103,12 +125,22 @@ def load_bronze(landing: Landing, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def load_bronze_by_name(landing: Landing, warehouse: Warehouse) -> DataFrame:
+def load_bronze_by_name(
+    landing: Landing, warehouse: Warehouse, files_per_step: int = FILES_PER_STEP
+) -> DataFrame:
     """Load each file name once, whatever its content, and store only a file's distinct rows.
 
     This suits senders who name every delivery uniquely. Returns each upload's status and counts.
     """
-    flagged = files.flag_processed_names(_checked_files(landing), warehouse.file_audit.read())
+    statuses = scratch_table(warehouse.spark, _STATUSES_BY_NAME)
+    for uploads in _all_files(landing, files_per_step):
+        with scratch_scope(warehouse.spark):
+            statuses.append(_load_new_names(landing, warehouse, uploads))
+    return statuses.read()
+
+
+def _load_new_names(landing: Landing, warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
+    flagged = files.flag_processed_names(_checked(landing, uploads), warehouse.file_audit.read())
     judged = materialize(files.judge_by_name(flagged))
     outcome = F.col("outcome")
     failures = _as_failures(judged.where(outcome == FAILED))

@@ -1,8 +1,12 @@
-"""The gate: decide once for each new upload whether it may be loaded, and remember the decision."""
+"""The gate: decide once for each new upload whether it may be loaded, and remember the decision.
+
+It works in two stages. An upload whose ETag is known is a copy by its metadata alone; only the
+others are opened, hashed and checked.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,16 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators import audit, files
-from cardsift.operators.ordering import number_rows
-from cardsift.schemas import FILE_AUDIT, SEEN_FILES, UPLOAD
+from cardsift.plans.steps import FILES_PER_STEP, in_steps
+from cardsift.schemas import FILE_AUDIT, FINGERPRINTS, SEEN_FILES, UPLOAD
+from cardsift.skew import join_lookup
+from cardsift.sources.frames import scratch_table
 from cardsift.sources.landing import Landing
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize, scratch_scope
 from cardsift.sources.tables import empty
 from cardsift.sources.warehouse import Warehouse
-from cardsift.statuses import ACCEPTED
-
-# How many uploads are handled together. A longer backlog takes several steps, oldest first.
-FILES_PER_STEP = 10_000
+from cardsift.statuses import ACCEPTED, FROM_BYTES, SUCCESS
 
 
 @dataclass(frozen=True)
@@ -50,15 +53,14 @@ def pending_steps(
     landing: Landing, warehouse: Warehouse, history: History, files_per_step: int
 ) -> Iterator[DataFrame]:
     """Every upload whose key and ETag are unseen, in consecutive groups of the oldest first."""
-    seen = warehouse.gate_decisions.read().select(*UPLOAD).union(history.seen_files.select(*UPLOAD))
-    pending = materialize(files.pending_files(landing.listing(), seen, history.start_after))
-    count = pending.count()
-    if count > files_per_step:
-        queue = materialize(number_rows(pending, files.OLDEST_FIRST, "place"))
-        for done in range(0, count, files_per_step):
-            yield queue.where(F.col("place").between(done + 1, done + files_per_step)).drop("place")
-    elif count:
-        yield pending
+    seen = seen_uploads(warehouse, history)
+    pending = files.pending_files(landing.listing(), seen, history.start_after)
+    return in_steps(pending, files.OLDEST_FIRST, files_per_step)
+
+
+def seen_uploads(warehouse: Warehouse, history: History) -> DataFrame:
+    """The key and ETag of every upload that has been judged or handed on."""
+    return warehouse.gate_decisions.read().select(*UPLOAD).union(history.seen_files.select(*UPLOAD))
 
 
 def judge_uploads(
@@ -68,12 +70,63 @@ def judge_uploads(
 
     Storing a decision is also what marks its upload as seen, so no stop can lose or repeat one.
     """
-    checked = materialize(files.check_file_schemas(landing.inspect(pending)))
-    flagged = files.flag_duplicate_files(checked, history.file_audit)
-    flagged = files.flag_accepted_contents(flagged, _accepted_contents(warehouse))
+    earlier, own = history.file_audit.select(FILE_AUDIT.names), _loads(warehouse)
+    taken = files.loaded_contents(earlier.union(own))
+
+    def opened(uploads: DataFrame) -> DataFrame:
+        checked = materialize(files.check_file_schemas(landing.inspect(uploads)))
+        hashed = {"is_duplicate": F.lit(False), "hash_source": F.lit(FROM_BYTES)}
+        return files.flag_accepted_contents(checked.withColumns(hashed), taken)
+
+    known = files.known_etag_hashes(earlier.union(own) if landing.trusts_etags else earlier)
+    unknown = join_lookup(pending, known, "etag", "left_anti")
+    flagged = _opened_once_per_etag(unknown, opened) if landing.trusts_etags else opened(unknown)
+    flagged = flagged.unionByName(files.copies_by_etag(pending, known), allowMissingColumns=True)
     warehouse.gate_decisions.append(files.judge_by_content(flagged))
 
 
+def _opened_once_per_etag(
+    uploads: DataFrame, opened: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Flag uploads as if each ETag became known the moment that a file with it is accepted.
+
+    At first all but the oldest upload of each ETag are taken for copies, and stay closed. If that
+    one is rejected, the others are opened after all. Each pass settles at least the oldest upload
+    in doubt, and nearly always all of them.
+    """
+    uploads = materialize(uploads)
+
+    def copies_of(originals: DataFrame) -> DataFrame:
+        return materialize(files.copies_by_etag(uploads, files.first_etag_hashes(originals)))
+
+    def without(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.join(others, "upload_id", "left_anti")
+
+    copies = copies_of(uploads.withColumn("content_sha256", F.lit("")))
+    closed = copies.select(uploads.columns)
+    flagged = opened(without(uploads, closed))
+    is_settled = copies.isEmpty()
+    while not is_settled:
+        supposed = copies
+        copies = copies_of(materialize(files.new_contents(without(flagged, supposed))))
+        is_settled = without(supposed, copies).union(without(copies, supposed)).isEmpty()
+        due = without(closed, copies)
+        if not (is_settled or due.isEmpty()):
+            flagged = flagged.unionByName(opened(due))
+            closed = materialize(without(closed, due))
+    return without(flagged, copies).unionByName(copies, allowMissingColumns=True)
+
+
+def fingerprint_files(landing: Landing, files_per_step: int = FILES_PER_STEP) -> DataFrame:
+    """Size, SHA-256, data lines and header verdict of every landing file. Nothing is decided."""
+    uploads = files.landing_files(landing.listing())
+    fingerprints = scratch_table(uploads.sparkSession, FINGERPRINTS)
+    for some in in_steps(uploads, files.OLDEST_FIRST, files_per_step):
+        with scratch_scope(uploads.sparkSession):
+            fingerprints.append(files.check_file_schemas(landing.inspect(some)))
+    return fingerprints.read()
+
+
 def gate_uploads(
     landing: Landing, warehouse: Warehouse, history: History | None = None
 ) -> DataFrame:
@@ -86,15 +139,11 @@ def gate_uploads(
     return decisions
 
 
-def _accepted_contents(warehouse: Warehouse) -> DataFrame:
-    """The contents that this warehouse has loaded or is about to load.
-
-    Their ETags aren't consulted, so that an outcome never depends on which uploads happened to be
-    judged in the same run.
-    """
+def _loads(warehouse: Warehouse) -> DataFrame:
+    """The file audit as it will be once the accepted uploads that are still open have loaded."""
     in_progress = open_decisions(warehouse).where(F.col("outcome") == ACCEPTED)
-    loaded = files.loaded_contents(warehouse.file_audit.read())
-    return in_progress.select("content_sha256").union(loaded.select("content_sha256"))
+    expected = audit.file_records(in_progress, SUCCESS).select(FILE_AUDIT.names)
+    return warehouse.file_audit.read().select(FILE_AUDIT.names).union(expected)
 
 
 def audit_rejections(warehouse: Warehouse, rejected: DataFrame) -> None:

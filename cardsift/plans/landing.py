@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.operators.audit import by_batch
+from cardsift.operators.audit import by_batch, unloaded_rows
 from cardsift.operators.files import route_files
 from cardsift.plans import gate
 from cardsift.plans.bronze import load_files
-from cardsift.plans.gate import FILES_PER_STEP, History
+from cardsift.plans.gate import History
 from cardsift.plans.gold import merge_gold
 from cardsift.plans.publish import ServingMismatch, publish_due
 from cardsift.plans.silver import build_due_batches
+from cardsift.plans.steps import FILES_PER_STEP
 from cardsift.rules import DEFAULT_RULES, Rules
+from cardsift.schemas import LOAD
 from cardsift.sources.landing import Landing
 from cardsift.sources.landing_folder import LandingFolder
 from cardsift.sources.scratch import materialize, scratch_scope
@@ -34,14 +39,30 @@ def process_landing(
     works out from the stored tables what is left to do, and an upload stays open until its
     destination is recorded at the very end. So the run may be stopped anywhere and started again.
     """
-    history = history or History.blank(warehouse.spark)
-    with scratch_scope(warehouse.spark):
-        if not gate.open_decisions(warehouse).isEmpty():
-            _finish_open_uploads(landing, warehouse, rules)
-        for pending in gate.pending_steps(landing, warehouse, history, files_per_step):
-            with scratch_scope(warehouse.spark):
-                gate.judge_uploads(landing, warehouse, history, pending)
-                _finish_open_uploads(landing, warehouse, rules)
+    finish = partial(_finish_open_uploads, landing, warehouse, rules)
+    _for_each_step(landing, warehouse, history, files_per_step, finish)
+
+
+def load_pending(
+    landing: Landing,
+    warehouse: Warehouse,
+    history: History | None = None,
+    files_per_step: int = FILES_PER_STEP,
+) -> None:
+    """Like ``process_landing``, but only as far as Bronze.
+
+    Rejected uploads get their destination. Loaded ones stay open until ``process_landing`` has
+    taken them through the later layers.
+    """
+
+    def finish() -> None:
+        decisions = _load_open_uploads(landing, warehouse)
+        is_accepted, records = F.col("outcome") == ACCEPTED, warehouse.file_audit.read()
+        failed = unloaded_rows(decisions.where(is_accepted), records, LOAD)
+        if not (ended := decisions.where(~is_accepted).unionByName(failed)).isEmpty():
+            warehouse.file_routes.append(route_files(ended, warehouse.serving.committed()))
+
+    _for_each_step(landing, warehouse, history, files_per_step, finish)
 
 
 def process_folder(
@@ -58,11 +79,35 @@ def process_folder(
     return warehouse
 
 
-def _finish_open_uploads(landing: Landing, warehouse: Warehouse, rules: Rules) -> None:
+def _for_each_step(
+    landing: Landing,
+    warehouse: Warehouse,
+    history: History | None,
+    files_per_step: int,
+    finish: Callable[[], None],
+) -> None:
+    """``finish`` what a stopped run left open, and then each step of newly judged uploads."""
+    history = history or History.blank(warehouse.spark)
+    with scratch_scope(warehouse.spark):
+        if not gate.open_decisions(warehouse).isEmpty():
+            finish()
+        for pending in gate.pending_steps(landing, warehouse, history, files_per_step):
+            with scratch_scope(warehouse.spark):
+                gate.judge_uploads(landing, warehouse, history, pending)
+                finish()
+
+
+def _load_open_uploads(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """Audit the rejected ones and load the accepted ones. Returns the decisions on all."""
     decisions = materialize(gate.open_decisions(warehouse))
-    accepted = decisions.where(F.col("outcome") == ACCEPTED)
     gate.audit_rejections(warehouse, decisions.where(F.col("outcome") != ACCEPTED))
-    load_files(landing, warehouse, accepted)
+    load_files(landing, warehouse, decisions.where(F.col("outcome") == ACCEPTED))
+    return decisions
+
+
+def _finish_open_uploads(landing: Landing, warehouse: Warehouse, rules: Rules) -> None:
+    decisions = _load_open_uploads(landing, warehouse)
+    accepted = decisions.where(F.col("outcome") == ACCEPTED)
     build_due_batches(warehouse, rules=rules)
     published = publish_due(warehouse, by_batch(accepted))
     if wrong := published.where(F.col("status") == FAILED).first():

@@ -12,9 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators.audit import close_records, short_error
+from cardsift.operators.ordering import Order, number_rows
+from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import LogTable
 from cardsift.statuses import FAILED
 
+# How many uploads are handled together. A longer backlog takes several steps.
+FILES_PER_STEP = 10_000
+
+
+def in_steps(backlog: DataFrame, order: Order, size: int = FILES_PER_STEP) -> Iterator[DataFrame]:
+    """All rows of a backlog, stored, in consecutive groups of at most ``size``; none if empty."""
+    backlog = materialize(backlog)
+    count = backlog.count()
+    if count > size:
+        queue = materialize(number_rows(backlog, order, "turn"))
+        for done in range(0, count, size):
+            yield queue.where(F.col("turn").between(done + 1, done + size)).drop("turn")
+    elif count:
+        yield backlog
+
 
 @contextmanager
 def recording_failure(audit: LogTable, running: DataFrame) -> Iterator[None]:

@@ -98,12 +98,24 @@ LANDING_FILES = schema(
     ("modified_ts", INSTANT),
     ("content", STRING),
 )
+# What a store announces of each upload. Only key, size and time are required.
+UPLOAD_NOTICES = schema(subset(LANDING_FILES, LANDING_FILES.names[:-1]), ("content_uri", STRING))
 SEEN_FILES = schema((UPLOAD, STRING))
+FINGERPRINTS = schema(
+    ("object_key", STRING),
+    ("size_bytes", LONG),
+    ("content_sha256", STRING),
+    ("data_line_count", LONG),
+    ("verdict", STRING),
+)
 GATE_DECISIONS = schema(
     ("upload_id", LONG),
     ("object_key etag source_file_name source_s3_uri batch_id run_id content_sha256", STRING),
-    ("size_bytes data_line_count", LONG),
-    ("file_version outcome reason routed_key", STRING),
+    ("size_bytes data_line_count repeated_headers", LONG),
+    ("content_uri file_version hash_source outcome reason routed_key", STRING),
+)
+BRONZE_REJECTS = schema(
+    ("upload_id line_number", LONG), ("object_key batch_id reason bad_columns raw_line", STRING)
 )
 FILE_ROUTES = schema(
     ("upload_id", LONG),
@@ -130,6 +142,13 @@ BATCH_AUDIT = schema(
 _ROWS_ATTEMPT = ("rows_attempt", INT)
 STORED_FILE_AUDIT = schema(FILE_AUDIT, _ROWS_ATTEMPT)
 STORED_BATCH_AUDIT = schema(BATCH_AUDIT, _ROWS_ATTEMPT)
+QUARANTINE_AUDIT = schema(
+    ("upload_id", LONG),
+    ("object_key etag status", STRING),
+    ("reject_count", LONG),
+    ("completed_ts", INSTANT),
+    _ROWS_ATTEMPT,
+)
 PUBLISH_AUDIT = schema(
     ((*BATCH, "status"), STRING),
     ("silver_row_count serving_row_count", LONG),

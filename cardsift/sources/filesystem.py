@@ -1,23 +1,64 @@
 """The few file-system calls that Spark's readers and writers don't offer.
 
-Outside tasks they go through Hadoop, with the session's credentials; in tasks, through Arrow.
+They go through Hadoop with the session's settings, so they reach every store that the session can
+read, with its credentials. They handle names and sizes, never a file's content.
 """
 
 from __future__ import annotations
 
-import re
-from functools import cache
-from typing import Any
+import os
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext, suppress
+from itertools import islice
+from typing import Any, NamedTuple, TypeVar
 
-from pyarrow.fs import FileSystem
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# A store's answers are slow but independent, so this many requests are under way at once.
+_PARALLEL_REQUESTS = 16
+_ENTRIES_PER_PAGE = 1_000
+
+
+class Entry(NamedTuple):
+    """A file or folder as a listing shows it."""
+
+    uri: str
+    is_folder: bool
+    size_bytes: int
+    modified_millis: int
+
+
+class FileState(NamedTuple):
+    """What a store says of one file just now. A missing one has neither version nor error."""
+
+    uri: str
+    size_bytes: int | None = None
+    version: str | None = None
+    error: str | None = None
+    opens: bool = False
+
+
+def locator(spark: SparkSession) -> Callable[[str], tuple[Any, Any]]:
+    """``locate`` for many paths, with the session's settings looked up once."""
+    to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def find(path: str) -> tuple[Any, Any]:
+        location = to_path(path)
+        filesystem = location.getFileSystem(settings)
+        return filesystem, filesystem.makeQualified(location)
+
+    return find
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the fully qualified path in it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return filesystem, filesystem.makeQualified(location)
+    return locator(spark)(path)
 
 
 def escape_glob(path: str) -> str:
@@ -32,13 +73,88 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
-def arrow_location(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path of a fully qualified path, for Python code on executors."""
-    store, key = re.fullmatch(r"(?s)([^:]+:(?://[^/]*)?)(.*)", uri).groups()
-    filesystem, root = _arrow_store(store)
-    return filesystem, root.rstrip("/") + key
+def in_parallel(request: Callable[[Any], T], items: Iterable[Any]) -> list[T]:
+    """The results of one request to a store for each item, in the items' order."""
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return list(pool.map(request, items))
+
+
+@contextmanager
+def as_os_errors() -> Iterator[None]:
+    """Raise what Hadoop throws in the block as ``OSError`` or ``FileNotFoundError``."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        message = error.java_exception.toString()
+        is_missing = message.startswith("java.io.FileNotFoundException")
+        raise (FileNotFoundError if is_missing else OSError)(message) from None
+    except IllegalArgumentException as error:
+        raise OSError(str(error)) from None
+
+
+def existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of some paths that exist. No folder is listed."""
+    find = locator(spark)
+
+    def exists(path: str) -> bool:
+        filesystem, location = find(path)
+        return filesystem.exists(location)
+
+    return [path for path, found in zip(paths, in_parallel(exists, paths), strict=True) if found]
+
+
+def file_states(spark: SparkSession, uris: Iterable[str]) -> list[FileState]:
+    """Look up each file and try to open it, so that no scan is given one that it would fail on."""
+    find = locator(spark)
+
+    def state(uri: str) -> FileState:
+        try:
+            with as_os_errors():
+                filesystem, location = find(uri)
+                status = filesystem.getFileStatus(location)
+        except FileNotFoundError:
+            is_link = uri.startswith("file:") and os.path.islink(uri.removeprefix("file:"))
+            return FileState(uri, error="It is a link that leads nowhere." if is_link else None)
+        except OSError as error:
+            return FileState(uri, error=str(error))
+        size = status.getLen()
+        found = FileState(uri, size, f"{size}:{status.getModificationTime()}")
+        with suppress(OSError), as_os_errors():
+            filesystem.open(location).close()
+            return found._replace(opens=True)
+        return found
+
+    return in_parallel(state, uris)
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """Every file in and below a folder, also the hidden and empty ones that Spark's listing omits.
+
+    Folders are listed side by side and a page at a time, so none is ever held whole. One that
+    vanishes meanwhile is passed over, unless it is ``folder`` itself.
+    """
+    find = locator(spark)
+
+    def entries(uri: str) -> Iterator[Entry]:
+        filesystem, location = find(uri)
+        if_vanished = nullcontext() if uri == folder else suppress(FileNotFoundError)
+        with if_vanished, as_os_errors():
+            cursor = filesystem.listStatusIterator(location)
+            while cursor.hasNext():
+                status = cursor.next()
+                path, modified = status.getPath().toString(), status.getModificationTime()
+                yield Entry(path, status.isDirectory(), status.getLen(), modified)
 
+    def next_page(cursor: Iterator[Entry]) -> list[Entry]:
+        return list(islice(cursor, _ENTRIES_PER_PAGE))
 
-@cache
-def _arrow_store(store: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", store) + "/")
+    unfinished = [entries(folder)]
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        while unfinished:
+            cursors = unfinished[-_PARALLEL_REQUESTS:]
+            del unfinished[-_PARALLEL_REQUESTS:]
+            for cursor, page in zip(cursors, pool.map(next_page, cursors), strict=True):
+                if len(page) == _ENTRIES_PER_PAGE:
+                    unfinished.append(cursor)
+                unfinished += [entries(entry.uri) for entry in page if entry.is_folder]
+                yield from (entry for entry in page if not entry.is_folder)

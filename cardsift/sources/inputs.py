@@ -34,3 +34,14 @@ def stream_input(
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # Streams refuse the path of a single file, while a pattern may match a file or a folder.
     return reader.parquet(f"{escape_glob(folder)}/{{{name}.parquet}}")
+
+
+def stream_notices(
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A store's feed of upload notices, which arrive as Parquet files in a folder."""
+    reader = spark.readStream.schema(schemas.UPLOAD_NOTICES)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(escape_glob(folder))

@@ -6,7 +6,7 @@ import math
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import csv_text, object_keys
@@ -19,19 +19,33 @@ _UPLOADS_PER_BROADCAST = 200_000
 class Landing(Protocol):
     """What the load jobs need from a place where files arrive."""
 
+    # Whether an upload is a copy, unopened, if an accepted one of this source had its ETag.
+    trusts_etags: bool
+    # What an upload's key is relative to.
+    bucket_uri: str
+
     def listing(self) -> DataFrame:
         """One row per upload, with the columns of ``describe_uploads``. Reads no content."""
 
     def inspect(self, uploads: DataFrame) -> DataFrame:
         """Read some listed uploads, and no others, for the facts that the gate needs.
 
-        Adds ``content_sha256``, ``header``, ``data_line_count``, the ``file_version`` that was read
-        and, for a file that couldn't be read, the ``read_error``.
+        Adds ``content_sha256``, ``header``, ``data_line_count``, ``repeated_headers``, the
+        ``file_version`` that was read and, for a file that couldn't be read, the ``read_error``.
         """
 
     def data_lines(self, uploads: DataFrame) -> DataFrame:
         """One row per data line of some inspected uploads: their columns and the ``line``."""
 
+    def numbered_lines(self, uploads: DataFrame, wanted: Column) -> DataFrame:
+        """``upload_id``, ``line_number`` and each ``line`` that is ``wanted``, as it was sent.
+
+        All lines count, from 1: the header and blank ones too.
+        """
+
+    def changed(self, uploads: DataFrame) -> DataFrame:
+        """Those of some inspected uploads whose file is no longer the version that was read."""
+
 
 def describe_uploads(objects: DataFrame, bucket_uri: str) -> DataFrame:
     """Strip each object's ETag of quotes and derive its file name, URI, batch ID and run ID."""
@@ -52,19 +66,23 @@ def describe_uploads(objects: DataFrame, bucket_uri: str) -> DataFrame:
 class UploadTable:
     """Uploads that come as rows, each with the whole file as text in ``content``."""
 
+    # The bytes are at hand, so they decide which uploads repeat each other.
+    trusts_etags = False
+
     def __init__(self, uploads: DataFrame, bucket_uri: str):
         self._uploads = uploads
-        self._bucket_uri = bucket_uri
+        self.bucket_uri = bucket_uri
 
     def listing(self) -> DataFrame:
-        return describe_uploads(self._uploads.drop("content"), self._bucket_uri)
+        listed = self._uploads.drop("content").withColumn("content_uri", F.lit(None).cast("string"))
+        return describe_uploads(listed, self.bucket_uri)
 
     def inspect(self, uploads: DataFrame) -> DataFrame:
-        return _content_facts(self._with_content(uploads)).drop("content")
+        return content_facts(self._with_content(uploads)).drop("content")
 
     def inspect_all(self) -> DataFrame:
         """``inspect`` for the whole listing. It keeps ``content``, so nothing has to be joined."""
-        return describe_uploads(_content_facts(self._uploads), self._bucket_uri)
+        return describe_uploads(content_facts(self._uploads), self.bucket_uri)
 
     def data_lines(self, uploads: DataFrame) -> DataFrame:
         if "content" not in uploads.columns:
@@ -73,6 +91,15 @@ class UploadTable:
         lines = uploads.select("*", F.posexplode(csv_text.lines(text)).alias("place", "line"))
         return fill_cores(lines.where("place > 0").drop("content", "place"), self._uploads)
 
+    def numbered_lines(self, uploads: DataFrame, wanted: Column) -> DataFrame:
+        text = csv_text.without_byte_order_mark(F.col("content"))
+        placed = F.posexplode(csv_text.all_lines(text)).alias("place", "line")
+        lines = self._with_content(uploads.select("upload_id")).select("upload_id", placed)
+        return lines.where(wanted).selectExpr("upload_id", "place + 1L AS line_number", "line")
+
+    def changed(self, uploads: DataFrame) -> DataFrame:
+        return uploads.limit(0)
+
     def _with_content(self, uploads: DataFrame) -> DataFrame:
         """The uploads go to the scan in groups of bounded size, so no file text ever moves."""
         contents = self._uploads.select("upload_id", "content")
@@ -83,13 +110,15 @@ class UploadTable:
         return reduce(DataFrame.union, (part.join(contents, "upload_id") for part in parts))
 
 
-def _content_facts(uploads: DataFrame) -> DataFrame:
+def content_facts(files: DataFrame) -> DataFrame:
+    """Add what ``Landing.inspect`` tells of a file, from its whole ``content``."""
     text = csv_text.without_byte_order_mark(F.col("content"))
-    return uploads.withColumns(
+    return files.withColumns(
         {
             "content_sha256": F.sha2("content", 256),
             "header": csv_text.first_line(text),
             "data_line_count": F.greatest(csv_text.line_count(text) - 1, F.lit(0)).cast("long"),
+            "repeated_headers": F.greatest(csv_text.header_count(text) - 1, F.lit(0)).cast("long"),
             "file_version": F.lit(None).cast("string"),
             "read_error": F.lit(None).cast("string"),
         }

@@ -1,52 +1,44 @@
-"""Uploads as CSV files of any name and size, on any store that Arrow can reach.
+"""Uploads as CSV files of any name and size, on any store that the session can read.
 
-Spark's own file readers won't do for an audited loader. They hide names that start with ``_`` or
-``.``, skip empty files, pick a codec by the suffix, and fail the whole job at one bad file. So
-executors list and read the raw bytes, in the same way for the gate and for the loader, and Spark
-splits and parses the lines.
+Spark's own readers do the work: ``binaryFile`` for the gate's fingerprints, and the splittable text
+scan for the lines. They skip some names and take others for compressed, so only such files, and the
+hashing of those too large to hold, are left to ``raw_files``.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections.abc import Iterator
-from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileInfo, FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions import csv_text, object_keys
-from cardsift.operators.audit import MAX_ATTEMPTS
-from cardsift.schemas import BOOLEAN, LONG, STRING, schema
-from cardsift.skew import core_count, shuffle_partitions
-from cardsift.sources.filesystem import arrow_location, locate
-from cardsift.sources.landing import describe_uploads
-from cardsift.workers import map_records
-
-_ENTRIES = schema(("name", STRING), ("is_folder", BOOLEAN), ("size_bytes modified_micros", LONG))
-_FACTS = schema(
-    ("content_sha256 header", STRING),
-    ("data_line_count", LONG),
-    ("file_version read_error", STRING),
-)
-_LINE_END = re.compile(b"[\r\n]")
-_BYTE_ORDER_MARK = "\N{BOM}".encode()
-_PEEK_BYTES = 1 << 16
-# A line must fit in memory. A file with a longer one is audited as unreadable, never cut.
-_MAX_LINE_BYTES = 64 << 20
+from cardsift.operators.ordering import number_in_pieces
+from cardsift.schemas import LONG, SOURCE_HEADER, STRING, schema
+from cardsift.sources import raw_files
+from cardsift.sources.filesystem import FileState, file_states, locate, walk
+from cardsift.sources.frames import local_rows, scan_files, spooled_rows
+from cardsift.sources.landing import content_facts, describe_uploads
+from cardsift.sources.scratch import materialize
+
+# Spark's readers hide these names, and pick a codec by these suffixes whatever the content is.
+_ODD_NAME = re.compile(r"(?i)(/[_.][^/]*|\.(_COPYING_|bz2|deflate|gz|gzip|lz4|lzo|snappy|zstd?))\Z")
+_ENTRIES = schema(("uri", STRING), ("size_bytes modified_millis", LONG))
+_STATES = schema(("uri", STRING), ("size_bytes", LONG), ("version error", STRING))
+_GONE = "It has vanished or been replaced since it was announced."
+_REPEATS_PER_ARRAY = 10_000
 
 
 class LandingFolder:
-    """The files in and below a folder.
+    """The files in and below a folder. Give its methods a bounded number of uploads at a time.
 
-    ``inventory`` names the files to consider, by ``object_key``, ``size_bytes`` and
-    ``modified_ts``. Give the store's own where one folder holds millions; without it the folder is
-    listed. Unless an inventory has ``etag``, a digest of those three stands in; either way a file
-    that is written again is a new upload.
+    ``inventory`` names the files by ``object_key``, ``size_bytes`` and ``modified_ts``, and then
+    the folder is never listed. It may also give the store's ``etag``, an ``upload_id`` and, where a
+    version's bytes don't lie under its key, their ``content_uri``. Without an ETag, a digest of
+    key, size and time stands in; either way a file that is written again is a new upload.
+
+    A file that is gone or has another size by now is left pending, unless ``audits_missing`` has it
+    fail as unreadable. Files of up to ``held_bytes`` are hashed in one piece.
     """
 
     def __init__(
@@ -54,147 +46,115 @@ class LandingFolder:
         spark: SparkSession,
         path: str,
         inventory: DataFrame | None = None,
-        chunk_bytes: int = 8 << 20,
+        *,
+        trusts_etags: bool = True,
+        audits_missing: bool = False,
+        held_bytes: int = raw_files.MAX_LINE_BYTES,
     ):
         _, location = locate(spark, path)
         if f"{location.getName()}/" != object_keys.LANDING:
             raise ValueError(f"A landing folder's path must end in {object_keys.LANDING}: {path}")
+        self.trusts_etags = trusts_etags
         self._spark = spark
-        self._uri = location.toString()
-        self._bucket_uri = location.getParent().toString()
+        self.bucket_uri = location.getParent().toString().rstrip("/") + "/"
         self._inventory = inventory
-        self._chunk_bytes = chunk_bytes
+        self._audits_missing = audits_missing
+        self._held_bytes = held_bytes
 
     def listing(self) -> DataFrame:
         files = self._list() if self._inventory is None else self._inventory
+
+        def given(name: str, default: Column) -> Column:
+            return F.coalesce(name, default) if name in files.columns else default
+
         version = F.concat_ws("|", "object_key", "size_bytes", F.unix_micros("modified_ts"))
-        etag = F.col("etag") if "etag" in files.columns else F.md5(version)
+        etag = given("etag", F.md5(version))
+        under_key = F.concat(F.lit(self.bucket_uri), "object_key")
         uploads = files.select(
-            F.xxhash64(version, etag).alias("upload_id"),
+            given("upload_id", F.xxhash64(version, etag)).alias("upload_id"),
             "object_key",
             etag.alias("etag"),
             "size_bytes",
             "modified_ts",
+            given("content_uri", under_key).alias("content_uri"),
         )
-        return describe_uploads(uploads, self._bucket_uri)
+        return describe_uploads(uploads, self.bucket_uri)
 
     def inspect(self, uploads: DataFrame) -> DataFrame:
-        """A file that has vanished since it was listed is left out."""
-        inspect = partial(_inspect, chunk_bytes=self._chunk_bytes)
-        return map_records(_dealt_out(uploads), inspect, schema(uploads.schema, _FACTS))
+        states = self._look_up(uploads)
+        found = self._with_states(uploads, states).join(self._facts(states), "content_uri", "left")
+        size = F.col("present_size")
+        is_gone = F.col("error").isNull() & ~size.eqNullSafe(F.col("size_bytes"))
+        digest = F.when(size == 0, F.sha2(F.lit(""), 256)).otherwise(F.col("content_sha256"))
+        return found.where(~is_gone | F.lit(self._audits_missing)).select(
+            *uploads.columns,
+            F.when(~is_gone, digest).alias("content_sha256"),
+            "header",
+            F.zeroifnull("data_line_count").alias("data_line_count"),
+            "repeated_headers",
+            F.col("version").alias("file_version"),
+            F.coalesce("error", F.when(is_gone, _GONE), "read_error").alias("read_error"),
+        )
 
     def data_lines(self, uploads: DataFrame) -> DataFrame:
-        """Many tasks share a large file. One that has changed since ``inspect`` gives no lines."""
-        starts = F.sequence(F.lit(0), F.col("size_bytes"), F.lit(self._chunk_bytes))
-        chunks = _dealt_out(uploads.withColumn("start", F.explode(starts)))
-        read = partial(_read_chunk, chunk_bytes=self._chunk_bytes)
-        texts = map_records(chunks, read, schema(uploads.schema).add("text", "binary"))
-        lines = F.explode_outer(csv_text.lines(F.col("text").cast("string")))
-        return texts.select(*uploads.columns, lines.alias("line")).where("line IS NOT NULL")
+        """Many tasks share a large file, and none of them knows which line came first.
+
+        So the scan drops every header, and the repeated ones, which count as data, are put back.
+        """
+        lines = self._lines(uploads, lenient=True).withColumn("line", F.ltrim("line"))
+        lines = lines.where((F.col("line") != "") & ~csv_text.is_header(F.col("line")))
+        count, header = F.col("repeated_headers"), F.lit(",".join(SOURCE_HEADER))
+        to_go = F.explode(F.sequence(count, F.lit(1), F.lit(-_REPEATS_PER_ARRAY)))
+        headers = F.array_repeat(header, F.least("to_go", F.lit(_REPEATS_PER_ARRAY)).cast("int"))
+        repeats = uploads.where(count > 0).withColumn("to_go", to_go)
+        repeats = repeats.select(*uploads.columns, F.explode(headers))
+        return lines.select(*uploads.columns, "line").union(repeats)
+
+    def numbered_lines(self, uploads: DataFrame, wanted: Column) -> DataFrame:
+        """All lines are counted, but only the wanted ones are stored meanwhile."""
+        lines = self._lines(uploads.select("upload_id", "content_uri"), lenient=False)
+        thinned = lines.select("upload_id", "split", F.when(wanted, F.col("line")).alias("line"))
+        numbered = number_in_pieces(thinned, F.col("split"), "line_number", by=["upload_id"])
+        return numbered.where("line IS NOT NULL").select("upload_id", "line_number", "line")
+
+    def changed(self, uploads: DataFrame) -> DataFrame:
+        present = self._with_states(uploads, self._look_up(uploads))
+        return present.where("NOT file_version <=> version").select(uploads.columns)
 
     def _list(self) -> DataFrame:
-        """One task lists the folder itself, and many the folders in it."""
-        root = self._spark.range(0, 1, 1, 1).select(F.lit("").alias("name"))
-        top = map_records(root, partial(_entries, self._uri, recursive=False), _ENTRIES)
-        files = map_records(_dealt_out(top), partial(_entries, self._uri, recursive=True), _ENTRIES)
-        return files.where("NOT is_folder").select(
-            F.concat(F.lit(object_keys.LANDING), "name").alias("object_key"),
+        entries = walk(self._spark, self.bucket_uri + object_keys.LANDING)
+        return spooled_rows(self._spark, (entry._asdict() for entry in entries), _ENTRIES).select(
+            F.substr("uri", F.lit(len(self.bucket_uri) + 1)).alias("object_key"),
             "size_bytes",
-            F.timestamp_micros("modified_micros").alias("modified_ts"),
+            F.timestamp_millis("modified_millis").alias("modified_ts"),
         )
 
-
-def _dealt_out(work: DataFrame) -> DataFrame:
-    return work.repartition(min(shuffle_partitions(work), 4 * core_count(work)))
-
-
-def _entries(uri: str, entry: dict, recursive: bool) -> Iterator[dict]:
-    """What lies in a folder; for a file, its own entry."""
-    if not entry.get("is_folder", True):
-        yield entry
-        return
-    filesystem, root = arrow_location(uri)
-    folder = f"{root}/{entry['name']}".rstrip("/")
-    for info in filesystem.get_file_info(FileSelector(folder, folder != root, recursive)):
-        if info.type in (FileType.File, FileType.Directory):
-            yield {
-                "name": info.path.removeprefix(f"{root}/"),
-                "is_folder": not info.is_file,
-                "size_bytes": info.size,
-                "modified_micros": (info.mtime_ns or 0) // 1_000,
-            }
-
-
-def _version(info: FileInfo) -> str:
-    return f"{info.size}:{info.mtime_ns}"
-
-
-def _line_end(file: pa.NativeFile, position: int) -> int:
-    """The offset of the first line end at or after a position, or else the size of the file."""
-    for start in range(position, file.size(), _PEEK_BYTES):
-        if found := _LINE_END.search(file.read_at(_PEEK_BYTES, start)):
-            return start + found.start()
-        if start - position > _MAX_LINE_BYTES:
-            raise OSError(f"A line is longer than {_MAX_LINE_BYTES:,} bytes.")
-    return file.size()
-
-
-def _header_span(file: pa.NativeFile) -> tuple[int, int]:
-    """Where the first line that isn't blank starts and ends."""
-    has_mark = file.read_at(len(_BYTE_ORDER_MARK), 0) == _BYTE_ORDER_MARK
-    for start in range(has_mark * len(_BYTE_ORDER_MARK), file.size(), _PEEK_BYTES):
-        peeked = file.read_at(_PEEK_BYTES, start)
-        if rest := peeked.lstrip(b" \r\n"):
-            first = start + len(peeked) - len(rest)
-            return first, _line_end(file, first)
-    return file.size(), file.size()
-
-
-def _inspect(upload: dict, chunk_bytes: int) -> Iterator[dict]:
-    for _ in range(MAX_ATTEMPTS):
-        try:
-            facts = _facts(upload["source_s3_uri"], chunk_bytes)
-            break
-        except FileNotFoundError:
-            return
-        except OSError as error:
-            facts = {"read_error": str(error)}
-    yield upload | facts
-
-
-def _facts(uri: str, chunk_bytes: int) -> dict:
-    """Hash a file and count its lines, in the same chunks as the loader will read."""
-    filesystem, path = arrow_location(uri)
-    version, digest, lines, start = _version(filesystem.get_file_info(path)), hashlib.sha256(), 0, 0
-    with filesystem.open_input_file(path) as file:
-        first, last = _header_span(file)
-        for edge in range(chunk_bytes, file.size() + chunk_bytes, chunk_bytes):
-            chunk = file.read_at(_line_end(file, edge) - start, start)
-            digest.update(chunk)
-            lines += pc.count_substring_regex(chunk[max(last - start, 0) :], csv_text.LINE).as_py()
-            start += len(chunk)
-        return {
-            "size_bytes": file.size(),
-            "content_sha256": digest.hexdigest(),
-            "header": file.read_at(last - first, first).decode(errors="replace") or None,
-            "data_line_count": lines,
-            "file_version": version,
-        }
-
-
-def _read_chunk(chunk: dict, chunk_bytes: int) -> Iterator[dict]:
-    """The data lines between two line ends. If they can't be read, the load's count falls short."""
-    filesystem, path = arrow_location(chunk["source_s3_uri"])
-    for _ in range(MAX_ATTEMPTS):
-        try:
-            with filesystem.open_input_file(path) as file:
-                _, after_header = _header_span(file)
-                edges = chunk["start"], chunk["start"] + chunk_bytes
-                start, stop = (max(_line_end(file, edge), after_header) for edge in edges)
-                text = file.read_at(stop - start, start)
-            is_unchanged = _version(filesystem.get_file_info(path)) == chunk["file_version"]
-        except OSError:
-            continue
-        if is_unchanged:
-            yield chunk | {"text": text}
-        return
+    def _look_up(self, uploads: DataFrame) -> list[FileState]:
+        return file_states(self._spark, {uri for (uri,) in uploads.select("content_uri").collect()})
+
+    def _with_states(self, uploads: DataFrame, states: list[FileState]) -> DataFrame:
+        rows = local_rows(self._spark, [state._asdict() for state in states], _STATES)
+        rows = rows.withColumnsRenamed({"uri": "content_uri", "size_bytes": "present_size"})
+        return uploads.join(rows, "content_uri")
+
+    def _facts(self, states: list[FileState]) -> DataFrame:
+        """What Spark's scan can't take, or fails on, is streamed, which also names the fault."""
+        held = [s.uri for s in states if _is_ordinary(s) and s.size_bytes <= self._held_bytes]
+        files = scan_files(self._spark, "binaryFile", {uri: uri for uri in held}, lenient=True)
+        texts = files.withColumn("content", F.col("content").cast("string"))
+        scanned = materialize(content_facts(texts).select(raw_files.FACTS.names))
+        done = {uri for (uri,) in scanned.select("content_uri").collect()}
+        others = [state.uri for state in states if state.size_bytes and state.uri not in done]
+        return scanned.union(raw_files.facts(self._spark, others))
+
+    def _lines(self, uploads: DataFrame, lenient: bool) -> DataFrame:
+        """The uploads' columns beside every ``line`` and the ``split`` that it lies in."""
+        states = [state for state in self._look_up(uploads) if state.size_bytes]
+        paths = {state.uri: state.uri for state in states if _is_ordinary(state)}
+        paths |= raw_files.plain_copies(self._spark, [s.uri for s in states if s.uri not in paths])
+        lines = scan_files(self._spark, "text", paths, lenient)
+        return lines.withColumnRenamed("value", "line").join(F.broadcast(uploads), "content_uri")
+
+
+def _is_ordinary(state: FileState) -> bool:
+    return state.opens and state.size_bytes > 0 and not _ODD_NAME.search(state.uri)

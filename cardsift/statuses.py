@@ -16,9 +16,27 @@ BAD_HEADER = "BAD_HEADER"
 NO_ROWS = "NO_ROWS"
 OK = "OK"
 
-# Results of a reconciliation.
+# Faults of a single line.
+TOO_FEW_CELLS = "TOO_FEW_CELLS"
+TOO_MANY_CELLS = "TOO_MANY_CELLS"
+BAD_VALUE = "BAD_VALUE"
+
+# Where the gate got a file's content hash from.
+FROM_AUDIT = "AUDIT"
+FROM_BYTES = "BYTES"
+
+# How far a landing file has come, beside the audit statuses.
+NOT_STARTED = "NOT_STARTED"
+BRONZE_DONE = "BRONZE_DONE"
+SILVER_DONE = "SILVER_DONE"
+
+# Results of a reconciliation, and those that only a landing file can have.
 PASS = "PASS"
 FAIL = "FAIL"
+PENDING = "PENDING"
+IGNORED = "IGNORED"
+STRANDED = "STRANDED"
+UNMOVED = "UNMOVED"
 
 # Table names as audit records spell them.
 BRONZE_TARGET = "bronze.transactions_raw"

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.operators import audit, files
-from cardsift.plans.gate import FILES_PER_STEP, History
-from cardsift.plans.landing import process_landing
+from cardsift.plans.gate import History
+from cardsift.plans.landing import load_pending, process_landing
+from cardsift.plans.steps import FILES_PER_STEP
 from cardsift.rules import DEFAULT_RULES, Rules
 from cardsift.schemas import UPLOAD_AUDIT
 from cardsift.sources.landing import Landing, UploadTable
@@ -50,15 +51,33 @@ def ingest_folder(
     files_per_step: int = FILES_PER_STEP,
     poll_seconds: int | None = None,
     rules: Rules = DEFAULT_RULES,
+    inventory: DataFrame | None = None,
+    bronze_only: bool = False,
 ) -> StreamingQuery:
-    """Watch a folder of CSV files, looking at every trigger.
+    """Watch a folder of CSV files, and take arriving ones through every layer or just to Bronze.
 
-    Spark's file source would miss files that are old, empty, hidden or written again.
+    ``inventory`` is a stream of the store's upload notices, with the columns that ``LandingFolder``
+    describes. The folder is then never listed, and nothing runs while no notice comes. Notices may
+    repeat. Those of one delivery are taken oldest first, so as long as the feed is in order, the
+    size of its deliveries changes nothing. An announced file that is absent is audited as FAILED.
+
+    Without one, the folder is listed at every trigger. Spark's own file source won't do for that:
+    it misses files that are old, empty, hidden or written again.
     """
     spark = warehouse.spark
+    job = load_pending if bronze_only else partial(process_landing, rules=rules)
+
+    def handle_tick(*_: object) -> None:
+        job(LandingFolder(spark, landing_folder), warehouse, history, files_per_step=files_per_step)
+
+    def handle_notices(notices: DataFrame, _: int) -> None:
+        landing = LandingFolder(spark, landing_folder, notices, audits_missing=True)
+        job(landing, warehouse, history, files_per_step=files_per_step)
+
+    if inventory is not None:
+        return start_stream(inventory, handle_notices, warehouse.checkpoint("feed"), poll_seconds)
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    landing = partial(LandingFolder, spark, landing_folder)
-    return ingest(ticks, landing, warehouse, history, files_per_step, poll_seconds, rules)
+    return start_stream(ticks, handle_tick, warehouse.checkpoint("ingest"), poll_seconds)
 
 
 class ContentDedupe:

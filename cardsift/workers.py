@@ -4,44 +4,47 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
-_RECORDS_PER_BATCH = 1_000
-
 
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow``, with workers that also find this package when it runs from a checkout."""
-    environment = rows.sparkSession.sparkContext.environment
-    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
-    checkout = str(Path(__file__).resolve().parents[1])
-    if checkout not in folders:
-        environment["PYTHONPATH"] = os.pathsep.join([*folders, checkout])
+    _share_checkout(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
-def map_records(
-    rows: DataFrame, expand: Callable[[dict], Iterator[dict]], schema: StructType
+def map_groups(
+    groups: GroupedData, work: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    """The records that ``expand`` makes of each row, for rows that each stand for a whole file.
+    """``applyInArrow``, for groups whose size the caller has bounded."""
+    _share_checkout(groups.session)
+    return groups.applyInArrow(lambda rows: work(rows), schema)
+
 
-    Records with a binary field may be large, and are passed on one by one.
-    """
+def map_records(rows: DataFrame, work: Callable[[dict], dict], schema: StructType) -> DataFrame:
+    """The record that ``work`` makes of each row, for rows that each stand for a whole file."""
     arrow_schema = to_arrow_schema(schema)
-    size = 1 if any(field.dataType == BinaryType() for field in schema) else _RECORDS_PER_BATCH
 
-    def work(batches: Batches) -> Batches:
-        records = (one for batch in batches for row in batch.to_pylist() for one in expand(row))
-        while some := list(islice(records, size)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+    def each(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist([work(row)], arrow_schema)
 
-    return map_batches(rows, work, schema)
+    return map_batches(rows, each, schema)
+
+
+def _share_checkout(spark: SparkSession) -> None:
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    checkout = str(Path(__file__).resolve().parents[1])
+    if checkout not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, checkout])

@@ -116,6 +116,14 @@ def drop_file(landing: Path, name: str, content: str, hours: float = 0) -> None:
     _set_age(path, hours)
 
 
+def corrupt(files: Iterable[Path]) -> None:
+    """Deliberately ruin some stored files, so that any job that opens one fails."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_text("Corrupted by a test.")
+
+
 def _set_age(path: Path, hours: float) -> None:
     os.utime(path, (moment(hours).timestamp(),) * 2)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -51,6 +52,14 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def mounted(configure, tmp_path) -> str:
+    """The test's folder behind a mount table of the session, which only Hadoop can open."""
+    table = f"t{uuid.uuid4().hex}"
+    configure(f"fs.viewfs.mounttable.{table}.link./data", f"file://{tmp_path}")
+    return f"viewfs://{table}/data"
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -142,7 +142,9 @@ def test_only_pending_uploads_are_hashed_and_no_text_is_moved(spark, sample_fold
     assert "content" not in exchanged_columns(source.data_lines(pending))
 
 
-def test_a_folder_and_a_table_read_the_same_text_alike(spark, landing):
+@pytest.mark.parametrize("held_bytes", [0, 1 << 20])
+def test_a_folder_and_a_table_read_the_same_text_alike(spark, landing, configure, held_bytes):
+    configure("spark.sql.files.maxPartitionBytes", 1_500)
     # The last file is deliberately corrupted: a line of far too many cells, an open quote, lines of
     # just a tab or a control character, and a quoted cell full of commas.
     contents = [entry["content"] for entry in awkward.landing_files()]
@@ -159,7 +161,7 @@ def test_a_folder_and_a_table_read_the_same_text_alike(spark, landing):
         rows = files.read_landing_csv(source, checked.where(files.is_well_formed()))
         return checked.select("object_key", *facts), rows.select("object_key", *SOURCE_COLUMNS)
 
-    from_folder = read(LandingFolder(spark, str(landing), chunk_bytes=150))
+    from_folder = read(LandingFolder(spark, str(landing), held_bytes=held_bytes))
     from_table = read(UploadTable(frame(spark, uploads, LANDING_FILES), BUCKET))
     for got, wanted in zip(from_folder, from_table):
         assert_same_rows(got, wanted)
@@ -167,15 +169,18 @@ def test_a_folder_and_a_table_read_the_same_text_alike(spark, landing):
     assert values(corrupted, "amount") == [None, None, None, 2, 4, 6]
 
 
-def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_first_header(spark, landing):
+def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_first_header(
+    spark, landing, configure
+):
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
     drop_file(
         landing, "large.csv", csv_file(*[csv_line(n, 1) for n in range(500)], *[HEADER] * 200)
     )
-    folder = LandingFolder(spark, str(landing), chunk_bytes=10_000)
+    folder = LandingFolder(spark, str(landing))
     rows = files.read_landing_csv(folder, folder.inspect(folder.listing()))
     rows = rows.withColumn("task", F.spark_partition_id())
     assert values(rows, "time") == [None] * 200 + list(range(500))
-    assert len(set(values(rows, "task"))) > 1
+    assert len(set(values(rows.where("time IS NOT NULL"), "task"))) > 1
 
 
 class Stop(BaseException):
