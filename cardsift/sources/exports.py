@@ -1,34 +1,23 @@
-"""CSV exports for people: ordered rows under readable headings, at a location that stays the same.
+"""CSV exports for people: ordered rows under readable headings.
 
-An export's files are named ``part-<number>.csv`` and sort in the order of its rows. Exporting again
-writes over them, and leaves just the headings in any that it no longer needs. So the location holds
-only the new rows, and yet nothing in a folder that the caller names is ever deleted.
+Every export is one Spark write to a new folder, ``version=N``, whose files sort in the order of its
+rows. It becomes the current one only when that write has been committed. So a failed export leaves
+the previous one current and whole, nobody's download changes under them, and nothing is deleted.
 """
 
 from __future__ import annotations
 
-import fnmatch
-import posixpath
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardsift.operators.dashboard import SHOWN_COLUMNS, filter_queue, normalize_queue
 from cardsift.operators.ordering import Order, number_in_pieces
 from cardsift.operators.reports import MAX_REPORT_ROWS, review_order
 from cardsift.schemas import DOUBLE, INT, LONG, MONEY, STRING, WALL_CLOCK, schema
-from cardsift.skew import join_lookup
-from cardsift.sources.filesystem import arrow_location, escape_glob, locate
+from cardsift.skew import join_lookup, shuffle_partitions
+from cardsift.sources.filesystem import escape_glob, last_match
 from cardsift.sources.scratch import materialize
-from cardsift.workers import Batches, map_batches, map_records
+from cardsift.sources.tables import LogTable, empty
 
 # The queue export's columns, in order, with their headings.
 QUEUE_HEADINGS = {
@@ -52,14 +41,15 @@ _QUEUE_FILE = schema(
     ("amount_deviation_score amount_percentile_rank", DOUBLE),
 )
 _CSV = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-_DOWNLOAD_CSV = _CSV | {
+_DOWNLOAD_CSV = {
     "quoteAll": "true",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_FILE_NAME = "part-%07d.csv"
-_FILE_NAMES = f"part-{'[0-9]' * 7}.csv"
+_MANIFEST = schema(("filter_id", LONG), ("version", INT), ("row_count", LONG))
+# Spark numbers its files with five digits, so any more would no longer sort by name.
+_MAX_FILES = 100_000
 
 
 class _Export:
@@ -67,106 +57,106 @@ class _Export:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _write(self, lines: DataFrame, folders: DataFrame, heading: str, line_end: str) -> str:
-        """Write each task's sorted rows of ``folder`` and ``line`` to one file in each folder.
+    def current(self) -> str:
+        """The folder of the latest export that was finished."""
+        if not (version := self._last_version(holding="_SUCCESS")):
+            raise FileNotFoundError(f"Nothing has been exported to {self.path}.")
+        return self._folder(version)
 
-        ``folders`` names all that are to be replaced, those without lines too.
-        """
-        filesystem, location = locate(self.spark, self.path)
-        filesystem.mkdirs(location)
-        uri = location.toString()
-
-        def save(named: DataFrame) -> DataFrame:
-            writer = partial(_write_files, uri, (heading + line_end).encode())
-            return materialize(map_batches(named, writer, "file string"))
-
-        file = F.concat("folder", F.format_string(_FILE_NAME, F.spark_partition_id()))
-        text = F.concat("line", F.lit(line_end)).cast("binary")
-        written = save(lines.select(file.alias("file"), text.alias("text")))
-        expected = map_records(folders, partial(_files_or_first, uri), schema(("file", STRING)))
-        save(expected.join(written, "file", "left_anti").withColumn("text", F.lit(b"")))
-        return self.path
-
-    def _own_folder(self) -> DataFrame:
-        return self.spark.range(0, 1, 1, 1).select(F.lit("").alias("folder"))
-
-    @staticmethod
-    def _in_file_order(rows: DataFrame, position: str) -> DataFrame:
-        split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-        return number_in_pieces(rows, split, position)
+    def _last_version(self, holding: str = "") -> int:
+        found = last_match(self.spark, self.path, f"version=*/{holding}")
+        return int(found.rpartition("version=")[2].partition("/")[0]) if found else 0
 
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version:09d}"
 
-def _write_files(uri: str, heading: bytes, batches: Batches) -> Batches:
-    """Write each run of rows that name one ``file``. A retried task writes the same files again."""
-    filesystem, root = arrow_location(uri)
+    def _publish(self, writer: DataFrameWriter) -> str:
+        folder = self._folder(self._last_version() + 1)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(folder)
+        return folder
 
-    def runs() -> Iterator[tuple[str, bytes]]:
-        for batch in batches:
-            files = pc.run_end_encode(batch["file"])
-            spans = pairwise([0, *files.run_ends.to_pylist()])
-            for file, (start, stop) in zip(files.values.to_pylist(), spans, strict=True):
-                yield file, b"".join(batch["text"][start:stop].to_numpy(zero_copy_only=False))
 
-    for file, texts in groupby(runs(), key=itemgetter(0)):
-        filesystem.create_dir(posixpath.dirname(f"{root}/{file}"))
-        with filesystem.open_output_stream(f"{root}/{file}") as stream:
-            stream.write(heading)
-            for _, text in texts:
-                stream.write(text)
-        yield pa.record_batch({"file": [file]})
+def _csv_writer(rows: DataFrame, **options: object) -> DataFrameWriter:
+    """One plain file for each task and folder, whatever the session's defaults are."""
+    return rows.write.options(**_CSV | {"compression": "none", "maxRecordsPerFile": 0} | options)
 
 
-def _files_or_first(uri: str, row: dict) -> Iterator[dict]:
-    """The export files in a folder or, if it has none, the name of its first."""
-    filesystem, root = arrow_location(uri)
-    found = filesystem.get_file_info(FileSelector(f"{root}/{row['folder']}", allow_not_found=True))
-    names = fnmatch.filter([info.base_name for info in found], _FILE_NAMES) or [_FILE_NAME % 0]
-    return ({"file": row["folder"] + name} for name in names)
+def _in_file_order(rows: DataFrame, position: str, *by: str) -> DataFrame:
+    return number_in_pieces(rows, F.col("split"), position, by).drop("split")
 
 
-def _csv_line(cells: Sequence[Column | str], options: Mapping[str, str]) -> Column:
-    return F.to_csv(F.struct(*cells), options).alias("line")
+def _with_split(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("split", F.struct("_metadata.file_path", "_metadata.file_block_start"))
 
 
 class QueueExport(_Export):
     """A review queue of any size, in review order: whole, or once for each analyst's selection."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._manifest = LogTable(spark, f"{self.path}/manifest", _MANIFEST)
+
     def write(self, queue: DataFrame) -> str:
-        """Export the whole queue and return the folder of its files."""
-        rows = normalize_queue(queue).withColumn("folder", F.lit(""))
-        return self._write_queue(rows, self._own_folder())
+        """Export the whole queue in place of the last export, and return its folder."""
+        return self._publish(self._in_review_order(materialize(normalize_queue(queue))))
 
     def write_selections(self, queue: DataFrame, selections: DataFrame) -> str:
-        """Export all rows of each selection to its own folder, ``filter_id=<id>``.
+        """Export all rows of each selection to a folder ``filter_id=<id>`` in the one returned.
 
-        One that matches nothing gets a file of headings. Other selections' exports are kept.
+        One that matches nothing gets a file of headings. Other selections' exports stay current.
+        """
+        rows, version = materialize(filter_queue(queue, selections)), self._last_version() + 1
+        counts = rows.groupBy("filter_id").agg(F.count("*").alias("row_count"))
+        wanted = selections.select("filter_id").distinct()
+        counts = materialize(wanted.join(counts, "filter_id", "left").fillna(0, ["row_count"]))
+
+        # Spark makes no file where it has no row, so there the headings are written as a row.
+        headings = [F.lit(heading).alias(name) for name, heading in QUEUE_HEADINGS.items()]
+        unmatched = _csv_writer(counts.where("row_count = 0").select("filter_id", *headings))
+        for writer in (self._in_review_order(rows, "filter_id"), unmatched.mode("append")):
+            unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            unmarked.partitionBy("filter_id").csv(self._folder(version))
+        self._manifest.append(counts.withColumn("version", F.lit(version)))
+        return self._folder(version)
+
+    def manifest(self) -> DataFrame:
+        """Each selection's current export: ``filter_id``, ``version``, ``row_count``, ``folder``.
+
+        A version is entered here once all its files are committed, and counts from then on.
         """
-        folder = F.format_string("filter_id=%d/", "filter_id").alias("folder")
-        rows = filter_queue(queue, selections).select("*", folder)
-        return self._write_queue(rows, selections.select(folder))
+        latest = F.max(F.struct("version", "row_count")).alias("latest")
+        current = self._manifest.read().groupBy("filter_id").agg(latest)
+        below = F.format_string("/version=%09d/filter_id=%d", "latest.version", "filter_id")
+        folder = F.concat(F.lit(self.path), below).alias("folder")
+        return current.select("filter_id", "latest.*", folder)
 
     def read(self) -> DataFrame:
         """The whole queue's rows, typed, with their place in the export as ``queue_position``."""
-        return self._read(_QUEUE_FILE, f"/{_FILE_NAMES}").select("queue_position", *SHOWN_COLUMNS)
+        reader = self.spark.read.schema(_QUEUE_FILE).options(**_CSV)
+        rows = _with_split(reader.csv(escape_glob(self.current()), header=True))
+        return _in_file_order(rows, "queue_position").select("queue_position", *SHOWN_COLUMNS)
 
     def read_selections(self) -> DataFrame:
-        """Like ``read`` for each selection's export, with its ``filter_id``."""
-        rows = self._read(schema(_QUEUE_FILE, ("filter_id", LONG)))
-        starts = rows.groupBy("filter_id").agg((F.min("queue_position") - 1).alias("rows_before"))
-        position = (F.col("queue_position") - F.col("rows_before")).alias("queue_position")
-        placed = join_lookup(rows, materialize(starts), "filter_id")
-        return placed.select("filter_id", position, *SHOWN_COLUMNS)
+        """Like ``read`` for each selection's current export, with its ``filter_id``."""
+        current = materialize(self.manifest().select("version", "filter_id"))
+        columns = schema(_QUEUE_FILE, current.schema)
+        shown = ["filter_id", "queue_position", *SHOWN_COLUMNS]
+        versions = current.select("version").distinct().collect()
+        if not versions:
+            return empty(self.spark, schema(columns, ("queue_position", LONG))).select(shown)
+        reader = self.spark.read.schema(columns).options(**_CSV, basePath=self.path, header=True)
+        stored = reader.csv([escape_glob(self._folder(version)) for (version,) in versions])
+        rows = join_lookup(_with_split(stored), current, current.columns, "left_semi")
+        return _in_file_order(rows, "queue_position", "filter_id").select(shown)
 
-    def _write_queue(self, rows: DataFrame, folders: DataFrame) -> str:
-        # A distributed sort reads its input twice: once to sample it and once to sort it.
-        ordered = materialize(rows).orderBy("folder", *review_order(rows))
-        lines = ordered.select("folder", _csv_line(list(QUEUE_HEADINGS), _CSV))
-        return self._write(lines, folders, ",".join(QUEUE_HEADINGS.values()), "\n")
-
-    def _read(self, columns: StructType, pattern: str = "") -> DataFrame:
-        reader = self.spark.read.schema(columns).options(**_CSV, pathGlobFilter=_FILE_NAMES)
-        rows = reader.csv(escape_glob(self.path) + pattern, header=True)
-        return self._in_file_order(rows, "queue_position")
+    @staticmethod
+    def _in_review_order(rows: DataFrame, *by: str) -> DataFrameWriter:
+        """Give it stored rows: a distributed sort reads them once to sample and once to sort."""
+        order = [*by, *review_order(rows)]
+        most = [_MAX_FILES] if shuffle_partitions(rows) > _MAX_FILES else []
+        ordered = rows.repartitionByRange(*most, *order).sortWithinPartitions(*order)
+        cells = [F.col(name).alias(heading) for name, heading in QUEUE_HEADINGS.items()]
+        return _csv_writer(ordered.select(*by, *cells), header=True, lineSep="\n")
 
 
 class ReportExport(_Export):
@@ -177,12 +167,11 @@ class ReportExport(_Export):
         rows = materialize(report)
         if (size := rows.count()) > MAX_REPORT_ROWS:
             raise ValueError(f"A download holds at most {MAX_REPORT_ROWS:,} rows, not {size:,}.")
-        heading = ",".join(f'"{name}"' for name in rows.columns).replace("_", " ").title()
-        ordered = rows.coalesce(1).sortWithinPartitions(*order)
-        lines = ordered.select(F.lit("").alias("folder"), _csv_line(rows.columns, _DOWNLOAD_CSV))
-        return self._write(lines, self._own_folder(), heading, "\r\n")
+        headings = [name.replace("_", " ").title() for name in rows.columns]
+        ordered = rows.coalesce(1).sortWithinPartitions(*order).toDF(*headings)
+        return self._publish(_csv_writer(ordered, **_DOWNLOAD_CSV, header=True, lineSep="\r\n"))
 
     def read_lines(self) -> DataFrame:
-        """The file's lines, numbered from 1."""
-        lines = self.spark.read.text(f"{escape_glob(self.path)}/{_FILE_NAME % 0}")
-        return self._in_file_order(lines, "line_number").toDF("line_number", "line_text")
+        """The lines of the current file, numbered from 1."""
+        lines = _with_split(self.spark.read.text(escape_glob(self.current())))
+        return _in_file_order(lines, "line_number").toDF("line_number", "line_text")
