@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from cardsift.operators import gold as summaries
 from cardsift.operators.audit import successes
 from cardsift.plans.steps import write_together
 from cardsift.schemas import BATCH
+from cardsift.sources.tables import AuditedTable
 from cardsift.sources.warehouse import GoldTables
 from cardsift.statuses import FAILED
 
@@ -19,12 +23,13 @@ def refresh_gold(gold: GoldTables) -> None:
     _store(gold, summaries.gold_totals(gold.source.read()), audited_until)
 
 
-def merge_gold(gold: GoldTables) -> None:
+def merge_gold(gold: GoldTables, restate: Collection[date] = ()) -> None:
     """Bring Gold and its views up to date. Late rows restate old dates.
 
     Only newly published batches are read, and added to the stored totals. If a merged batch has
-    been scored again or withdrawn since, its dates are totalled afresh. The totals are stored with
-    how much of the source's audit they cover, so nothing is merged twice.
+    been scored again or withdrawn since, its dates are totalled afresh, and so are those in
+    ``restate``. The totals are stored with how much of the source's audit they cover, so nothing is
+    merged twice.
     """
     source, merged_until = gold.source, gold.merged_until()
     if not merged_until:
@@ -34,17 +39,43 @@ def merge_gold(gold: GoldTables) -> None:
     changes = records.where(is_new & (F.col("status") != FAILED))
     outdated = successes(records.where(~is_new)).join(changes, list(BATCH), "left_semi")
     # Valid times span 63 years, so there are never more than 23,200 dates.
-    dates = outdated.select(F.explode("transaction_dates")).distinct().collect()
-    is_restated = F.col("transaction_date").isin([date for (date,) in dates])
+    affected = outdated.select(F.explode("transaction_dates")).distinct().collect()
+    dates = sorted({*restate, *(day for (day,) in affected)})
+    is_restated = F.col("transaction_date").isin(dates)
 
     parts = [gold.totals.read().drop("merged_until").where(~is_restated)]
     if dates:
-        parts.append(summaries.gold_totals(source.read().where(is_restated)))
+        parts.append(summaries.gold_totals(read_dates(source, dates)))
     if (added := source.read_if_any(source.committed().where(is_new))) is not None:
         parts.append(summaries.gold_totals(added.where(~is_restated)))
     return _store(gold, summaries.merge_totals(parts), audited_until)
 
 
+def read_dates(serving: AuditedTable, dates: Collection[date]) -> DataFrame:
+    """The served rows of some transaction dates.
+
+    The audit lists each batch's dates, so writes that hold none of them aren't opened.
+    """
+    holds_one = F.exists("transaction_dates", lambda day: day.isin(*dates))
+    rows = serving.read(serving.committed().where(holds_one))
+    return rows.where(F.col("transaction_date").isin(*dates))
+
+
+def date_index(serving: AuditedTable) -> DataFrame:
+    """What restating each ``transaction_date`` would read, told from the audit alone.
+
+    ``batch_count`` batches hold the date. They have ``batch_row_count`` rows of all dates, and lie
+    in ``write_count`` writes.
+    """
+    day = F.explode("transaction_dates").alias("transaction_date")
+    held = serving.committed().select(day, "serving_row_count", "rows_attempt")
+    return held.groupBy("transaction_date").agg(
+        F.count("*").alias("batch_count"),
+        F.sum("serving_row_count").alias("batch_row_count"),
+        F.count_distinct("rows_attempt").alias("write_count"),
+    )
+
+
 def _store(gold: GoldTables, totals: DataFrame, audited_until: int) -> None:
     """Every refresh writes all summaries, so one that was stopped halfway leaves none stale."""
     totals = gold.totals.replace(totals.withColumn("merged_until", F.lit(audited_until)))

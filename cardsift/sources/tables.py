@@ -8,6 +8,8 @@ record is the only commit. Each table expects one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,12 @@ from pyspark.sql.types import StructType
 
 from cardsift.operators.audit import by_batch, rows_with_keys, successes
 from cardsift.schemas import INT, schema
-from cardsift.sources.filesystem import escape_glob, last_match
+from cardsift.sources.filesystem import escape_glob, existing, last_match
 from cardsift.statuses import SUCCESS, WITHDRAWN
 
+# The most writes that are named to a reader one by one.
+_MAX_NAMED_ATTEMPTS = 2_000
+
 
 def conform(rows: DataFrame, target: StructType) -> DataFrame:
     """Exactly the target's columns, by name, in its order and with its types."""
@@ -59,7 +64,7 @@ class LogTable:
         writer = conform(rows, self.schema).write.partitionBy(*self._partition_by)
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         marked.parquet(self._folder(attempt))
-        return self._read_folder(self._folder(attempt)).select(self.schema.names)
+        return self._read_folders(self._folder(attempt)).select(self.schema.names)
 
     def scan(self) -> DataFrame:
         """All that has been written so far, each row with its ``attempt``."""
@@ -67,7 +72,23 @@ class LogTable:
         if not last:
             return empty(self.spark, schema(self.schema, ("attempt", INT)))
         # Without the bound, Spark takes an earlier and a later scan in one plan for the same.
-        return self._read_folder(self.path).where(f"attempt <= {last}")
+        return self._read_folders(self.path).where(f"attempt <= {last}")
+
+    def scan_named(self, attempts: DataFrame) -> DataFrame | None:
+        """``scan`` for just the writes in a column ``attempt``; None if it names none.
+
+        Other writes are neither listed nor opened. Where very many are named, all from the first to
+        the last of them are read instead, and the caller's join tells them apart.
+        """
+        numbers = attempts.select("attempt").dropna().distinct()
+        named = sorted(number for (number,) in numbers.take(_MAX_NAMED_ATTEMPTS + 1))
+        if len(named) > _MAX_NAMED_ATTEMPTS:
+            first, last = numbers.agg(F.min("attempt"), F.max("attempt")).first()
+            return self.scan().where(F.col("attempt").between(first, last))
+        folders = existing(self.spark, [self._folder(number) for number in named])
+        if not folders:
+            return empty(self.spark, schema(self.schema, ("attempt", INT))) if named else None
+        return self._read_folders(*folders)
 
     def read(self) -> DataFrame:
         """Every record."""
@@ -76,9 +97,9 @@ class LogTable:
     def _folder(self, attempt: int) -> str:
         return f"{self.path}/attempt={attempt:09d}"
 
-    def _read_folder(self, folder: str) -> DataFrame:
+    def _read_folders(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(schema(self.schema, ("attempt", INT)))
-        return reader.option("basePath", self.path).parquet(escape_glob(folder))
+        return reader.option("basePath", self.path).parquet(*map(escape_glob, folders))
 
 
 class SnapshotTable(LogTable):
@@ -89,7 +110,7 @@ class SnapshotTable(LogTable):
         attempt = self.last_attempt(holding="_SUCCESS")
         if not attempt:
             return empty(self.spark, self.schema)
-        return self._read_folder(self._folder(attempt)).select(self.schema.names)
+        return self._read_folders(self._folder(attempt)).select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
@@ -115,13 +136,20 @@ class AuditedTable(LogTable):
         latest = F.max_by(F.struct(*others), "attempt").alias("latest")
         return successes(records.groupBy(self.key).agg(latest).select(*self.key, "latest.*"))
 
-    def read(self, records: DataFrame | None = None, from_attempt: int = 1) -> DataFrame:
+    def read(self, records: DataFrame | None = None) -> DataFrame:
         """The rows that count, or those of some ``committed`` records.
 
-        Writes before ``from_attempt`` aren't opened.
+        The audit is the table's index: only the writes that the records name are opened.
         """
-        rows = self.scan().where(f"attempt >= {from_attempt}")
-        return rows_with_keys(rows, self._named_by(records)).select(self.schema.names)
+        if records is None:
+            return rows_with_keys(self.scan(), self._named_by(None)).select(self.schema.names)
+        rows = self.read_if_any(records)
+        return empty(self.spark, self.schema) if rows is None else rows
+
+    def read_batch(self, *key: object) -> DataFrame:
+        """The rows of the batch with this ``key``, from the one write that holds it."""
+        is_batch = reduce(and_, (F.col(n) == v for n, v in zip(self.key, key, strict=True)))
+        return self.read(self.committed().where(is_batch)).where(is_batch)
 
     def view(self) -> DataFrame:
         """The rows that count, as a plain join that costs nothing until it is queried."""
@@ -129,9 +157,10 @@ class AuditedTable(LogTable):
         return self.scan().join(named, named.columns, "left_semi").select(self.schema.names)
 
     def read_if_any(self, records: DataFrame) -> DataFrame | None:
-        """The rows of some ``committed`` records, without older writes; None for no records."""
-        first = records.agg(F.min("rows_attempt")).first()[0]
-        return None if first is None else self.read(records, first)
+        """Like ``read`` for some ``committed`` records, but None if there are no records."""
+        named = self._named_by(records)
+        rows = self.scan_named(named)
+        return None if rows is None else rows_with_keys(rows, named).select(self.schema.names)
 
     def _named_by(self, records: DataFrame | None) -> DataFrame:
         records = self.committed() if records is None else records

@@ -152,8 +152,8 @@ class GoldRefresh:
         pieces = self._arrived_pieces.read()
         new = pieces.join(self._scored_pieces.read(), pieces.columns, "left_anti")
         wanted = materialize(pieces.join(new, list(BATCH), "left_semi")).toDF(*BATCH, "attempt")
-        if (first := wanted.agg(F.min("attempt")).first()[0]) is not None:
-            rows = rows_with_keys(self._arrived.scan().where(F.col("attempt") >= first), wanted)
+        if (deliveries := self._arrived.scan_named(wanted)) is not None:
+            rows = rows_with_keys(deliveries, wanted)
             serve_rows(self._warehouse, scoring.silver_transactions(rows, self._rules))
             merge_gold(self._warehouse.gold)
             self._scored_pieces.append(new)
