@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cardsift.operators import checks
+from cardsift.operators.progress import reconcile_landing
+from cardsift.plans.gate import History, seen_uploads
 from cardsift.plans.publish import servable_batches
+from cardsift.sources.landing import Landing
 from cardsift.sources.warehouse import Warehouse
 
 
@@ -19,3 +22,18 @@ def validate_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:
         "gold": checks.reconcile_gold(serving, gold),
         "queue": checks.reconcile_queue(serving, gold.review_queue),
     }
+
+
+def validate_landing(
+    landing: Landing, warehouse: Warehouse, history: History | None = None
+) -> DataFrame:
+    """How far each file that is listed or was judged has come; see ``reconcile_landing``."""
+    history = history or History.blank(warehouse.spark)
+    return reconcile_landing(
+        landing.listing(),
+        seen_uploads(warehouse, history),
+        warehouse.file_audit.read().unionByName(history.file_audit, allowMissingColumns=True),
+        warehouse.batch_audit.read(),
+        landing.bucket_uri,
+        history.start_after,
+    )

@@ -60,9 +60,11 @@ class Warehouse:
         self.file_audit = self.log("file_audit", schemas.STORED_FILE_AUDIT)
         self.batch_audit = self.log("batch_audit", schemas.STORED_BATCH_AUDIT)
         self.publish_audit = self.log("publish_audit", schemas.PUBLISH_AUDIT)
+        self.quarantine_audit = self.log("quarantine_audit", schemas.QUARANTINE_AUDIT)
         self.current_audit = SnapshotTable(
             spark, f"{root}/ops/current_audit", schemas.CURRENT_AUDIT
         )
+        self.fingerprints = SnapshotTable(spark, f"{root}/ops/fingerprints", schemas.FINGERPRINTS)
         self.run_routes = SnapshotTable(spark, f"{root}/ops/run_routes", schemas.RUN_ROUTES)
 
         self.bronze = AuditedTable(
@@ -74,6 +76,9 @@ class Warehouse:
         self.rejects = AuditedTable(
             f"{root}/rejects/silver", schemas.REJECTS, self.batch_audit, BATCH
         )
+        self.quarantine = AuditedTable(
+            f"{root}/rejects/bronze", schemas.BRONZE_REJECTS, self.quarantine_audit, ["upload_id"]
+        )
         self.serving = AuditedTable(
             f"{root}/serving/transactions", schemas.SILVER, self.publish_audit, BATCH
         )
