@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -14,22 +14,26 @@ from cardsift.operators.reads import Refused
 from cardsift.operators.reports import MAX_REPORT_ROWS
 from cardsift.plans import bronze, gold, publish, silver
 from cardsift.plans.analysts import refresh_dashboard, serve_and_log
-from cardsift.plans.gate import FILES_PER_STEP, History
+from cardsift.plans.gate import History, fingerprint_files
 from cardsift.plans.handover import Target, hand_over
 from cardsift.plans.landing import process_landing
-from cardsift.plans.validation import validate_warehouse
+from cardsift.plans.quarantine import quarantine_uploads
+from cardsift.plans.steps import FILES_PER_STEP
+from cardsift.plans.validation import validate_landing, validate_warehouse
 from cardsift.schemas import ANALYST_QUESTIONS, BATCH, QUEUE_FILTERS, REPORT_REQUESTS
 from cardsift.session import get_session
 from cardsift.sources.exports import QueueExport, ReportExport
+from cardsift.sources.inputs import stream_notices
 from cardsift.sources.landing_folder import LandingFolder
 from cardsift.sources.warehouse import Warehouse
-from cardsift.statuses import PASS
+from cardsift.statuses import PASS, STRANDED
 from cardsift.streaming.ingest import ingest_folder
 
 # A command returns a true value if it ran but found something wrong.
 Command = Callable[[Warehouse, Namespace], bool | None]
 
 _FAILURES_SHOWN = 20
+_PREVIEWED = ("transaction_id", "transaction_timestamp", "amount", "review_priority", "risk_reason")
 # An argument that may be given several times, each time as NAME=VALUE.
 _SETTINGS = {
     "action": "append",
@@ -50,11 +54,43 @@ def _watch(warehouse: Warehouse, options: Namespace) -> None:
     """Watch the landing folder and take arriving files through every layer."""
     history = History.blank(warehouse.spark, options.start_after)
     stream = ingest_folder(
-        options.landing, warehouse, history, options.files_per_step, options.poll_seconds
+        options.landing,
+        warehouse,
+        history,
+        options.files_per_step,
+        options.poll_seconds,
+        inventory=stream_notices(warehouse.spark, options.notices) if options.notices else None,
+        bronze_only=options.bronze_only,
     )
     stream.awaitTermination()
 
 
+def _fingerprint(warehouse: Warehouse, options: Namespace) -> None:
+    """Store the size, SHA-256 and header verdict of every landing file, without loading any."""
+    found = fingerprint_files(LandingFolder(warehouse.spark, options.landing))
+    warehouse.fingerprints.replace(found).groupBy("verdict").count().orderBy("verdict").show()
+
+
+def _quarantine(warehouse: Warehouse, options: Namespace) -> None:
+    """Store the malformed files and lines of the landing folder, with their reasons."""
+    rejects = quarantine_uploads(LandingFolder(warehouse.spark, options.landing), warehouse)
+    rejects.groupBy("reason").count().orderBy("reason").show()
+
+
+def _validate_landing(warehouse: Warehouse, options: Namespace) -> bool:
+    """Show how far the landing files have come, and fail if any is stranded."""
+    history = History.blank(warehouse.spark, options.start_after)
+    results = validate_landing(LandingFolder(warehouse.spark, options.landing), warehouse, history)
+    results.groupBy("result", "stage").count().orderBy("result", "stage").show()
+    return _has_failures("landing", results.where(results.result == STRANDED))
+
+
+def _show_batch(warehouse: Warehouse, options: Namespace) -> None:
+    """Show the first transactions of one Silver batch, reading no other write."""
+    rows = warehouse.silver.read_batch(*options.batch).orderBy("time", "transaction_id")
+    rows.select(*_PREVIEWED).show(options.rows, truncate=False)
+
+
 def _load_bronze(warehouse: Warehouse, options: Namespace) -> None:
     """Load well-formed landing files into Bronze, without the check for copies."""
     landing = LandingFolder(warehouse.spark, options.landing)
@@ -88,8 +124,11 @@ def _withdraw(warehouse: Warehouse, _: Namespace) -> None:
 
 
 def _refresh_gold(warehouse: Warehouse, options: Namespace) -> None:
-    """Merge newly published batches into Gold, or rebuild it."""
-    (gold.refresh_gold if options.rebuild else gold.merge_gold)(warehouse.gold)
+    """Merge newly published batches into Gold, restate some dates too, or rebuild it."""
+    if options.rebuild:
+        gold.refresh_gold(warehouse.gold)
+    else:
+        gold.merge_gold(warehouse.gold, options.restate)
 
 
 def _validate(warehouse: Warehouse, _: Namespace) -> bool:
@@ -165,10 +204,14 @@ def _parser() -> ArgumentParser:
         return options
 
     run, watch = add("run", _run, True), add("watch", _watch, True)
-    for options in (run, watch):
+    for options in (run, watch, add("validate-landing", _validate_landing, True)):
         options.add_argument("--start-after", type=_instant, help="ignore older files (ISO, UTC)")
     watch.add_argument("--poll-seconds", type=int, default=30, help="0 stops when nothing is new")
     watch.add_argument("--files-per-step", type=int, default=FILES_PER_STEP)
+    watch.add_argument("--notices", help="folder of Parquet upload notices, in place of listing")
+    watch.add_argument("--bronze-only", action="store_true", help="leave the later layers for now")
+    add("fingerprint", _fingerprint, True)
+    add("quarantine", _quarantine, True)
     add("load-bronze", _load_bronze, True).add_argument(
         "--by-name", action="store_true", help="load each file name once, without identical rows"
     )
@@ -179,7 +222,12 @@ def _parser() -> ArgumentParser:
     outside.add_argument("--option", **_SETTINGS, help="an option of Spark's writer and reader")
     for options in (add("build-silver", _build_silver), add("publish", _publish), outside):
         options.add_argument("--batch", nargs=2, metavar=("ID", "FILE"), help="only this batch")
-    add("refresh-gold", _refresh_gold).add_argument("--rebuild", action="store_true")
+    show = add("show-batch", _show_batch)
+    show.add_argument("--batch", nargs=2, metavar=("ID", "FILE"), required=True)
+    show.add_argument("--rows", type=int, default=10)
+    refresh = add("refresh-gold", _refresh_gold)
+    refresh.add_argument("--rebuild", action="store_true")
+    refresh.add_argument("--restate", nargs="+", type=date.fromisoformat, default=[], help="dates")
     add("withdraw-superseded", _withdraw)
     add("validate", _validate)
     add("refresh-dashboard", _refresh_dashboard).add_argument("--selections", required=True)

@@ -91,8 +91,17 @@ def export_review_queue(spark: SparkSession, folder: str) -> DataFrame:
     return export.read()
 
 
-def export_filtered_queue(spark: SparkSession, folder: str) -> DataFrame:
-    """Export each selection's whole queue as its own CSV, and return the rows read back from it."""
+def _exported_selections(spark: SparkSession, folder: str) -> QueueExport:
     export = QueueExport(spark, scratch_folder(spark, "export"))
     export.write_selections(common.queue_with_batch(spark, folder), _selections(spark, folder))
-    return export.read_selections()
+    return export
+
+
+def export_filtered_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each selection's whole queue as its own CSV, and return the rows read back from it."""
+    return _exported_selections(spark, folder).read_selections()
+
+
+def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each selection's queue, and return the version and rows of its current download."""
+    return _exported_selections(spark, folder).manifest().drop("folder")

@@ -18,14 +18,19 @@ def sql_definition(name: str, **sources: str) -> str:
 
     ``sources`` puts one statement in the place of another, as in ``bronze_rows="accepted_rows"``.
     """
+    return with_definitions(f"SELECT * FROM {name}", **sources)
+
+
+def with_definitions(statement: str, **sources: str) -> str:
+    """Any statement, complete with the definitions that it reads from."""
     steps: dict[str, str] = {}
 
-    def include(step: str) -> None:
-        text = (_FOLDER / f"{sources.get(step, step)}.sql").read_text(encoding="utf-8")
+    def include_those_read_by(text: str) -> None:
         for table in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text):
             if table not in steps and (_FOLDER / f"{table}.sql").exists():
-                include(table)
-        steps[step] = f"{step} AS MATERIALIZED (\n{text})"
+                own = (_FOLDER / f"{sources.get(table, table)}.sql").read_text(encoding="utf-8")
+                include_those_read_by(own)
+                steps[table] = f"{table} AS MATERIALIZED (\n{own})"
 
-    include(name)
-    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
+    include_those_read_by(statement)
+    return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM ({statement})"

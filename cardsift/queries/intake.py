@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.object_keys import is_file
-from cardsift.operators import audit, checks, files
+from cardsift.operators import audit, checks, files, progress
 from cardsift.operators.ordering import number_rows
 from cardsift.plans import bronze, gate, loader_reports
 from cardsift.plans.landing import process_landing
+from cardsift.plans.quarantine import quarantine_uploads
 from cardsift.queries import common
 from cardsift.sources.landing import UploadTable
 
@@ -83,6 +84,27 @@ def landing_file_gate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def gate_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outcome, the pending files and bytes that the gate opened, and those it knew by ETag."""
+    landing, history = common.uploads(spark, folder), common.history(spark, folder)
+    decisions = gate.gate_uploads(landing, common.scratch_warehouse(spark), history)
+    return decisions.groupBy("hash_source", "outcome").agg(
+        F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes")
+    )
+
+
+def landing_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each listed or seen file has come, and whether it is stranded or was never moved."""
+    records = [common.table(spark, folder, n) for n in ("seen_files", "file_audit", "batch_audit")]
+    listing = common.uploads(spark, folder).listing()
+    return progress.reconcile_landing(listing, *records, common.BUCKET_URI, common.WATCHED_SINCE)
+
+
+def bronze_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the malformed files and lines, and return the stored records."""
+    return quarantine_uploads(common.uploads(spark, folder), common.scratch_warehouse(spark))
+
+
 def landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Take the pending files through every layer, and return the stored daily summary."""
     warehouse = common.scratch_warehouse(spark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsift.operators import audit, checks, features, quality, reports, scoring
 from cardsift.operators.batch_scope import BatchScope
@@ -116,6 +117,13 @@ def silver_transform(spark: SparkSession, folder: str) -> DataFrame:
     return common.warehouse_with_silver(spark, folder).silver.read()
 
 
+def read_largest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Build Silver, then read just the batch with the most rows; of equals, the first by key."""
+    silver = common.warehouse_with_silver(spark, folder).silver
+    largest = silver.committed().orderBy(F.desc("silver_row_count"), *BATCH).select(*BATCH).first()
+    return silver.read_batch(*largest) if largest else silver.read()
+
+
 def silver_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Build Silver for the batches that never finished, and return where their rows went."""
     warehouse = common.scratch_warehouse(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 from cardsift.cli import main
-from tests.building import csv_file, csv_line, drop_file, values
+from tests.building import csv_file, csv_line, deliver, drop_file, upload, values
 
 
 def test_the_layers_can_be_built_step_by_step_and_then_read(
@@ -46,3 +46,24 @@ def test_the_layers_can_be_built_step_by_step_and_then_read(
     run("watch", "--landing", str(landing), "--start-after", "2026-09-01", "--poll-seconds", "0")
     assert warehouse.file_routes.read().isEmpty()
     assert "DUPLICATE_CONTENT" in run("run", "--landing", str(landing))
+
+
+def test_a_feed_is_loaded_checked_and_finished_later(warehouse, tmp_path, capsys):
+    def run(*arguments, code=0):
+        assert main([*arguments, "--warehouse", warehouse.root]) == code
+        return capsys.readouterr().out
+
+    content, landing = csv_file(csv_line(1, 812.5), "2,3"), ["--landing", f"{tmp_path}/landing"]
+    drop_file(tmp_path / "landing", "a.csv", content)
+    deliver(tmp_path, "landing_files", [upload(0, "landing/a.csv", content) | {"etag": None}])
+    assert "OK" in run("fingerprint", *landing)
+    assert "TOO_FEW_CELLS" in run("quarantine", *landing)
+    feed = ["--notices", f"{tmp_path}/landing_files.parquet", "--poll-seconds", "0"]
+    run("watch", *landing, *feed, "--bronze-only")
+    assert "STRANDED" in run("validate-landing", *landing, code=1)
+    assert "SUCCESS" in run("run", *landing)
+    assert "UNMOVED" in run("validate-landing", *landing)
+    [batch] = values(warehouse.bronze.committed(), "batch_id")
+    assert "812.50" in run("show-batch", "--batch", batch, "a.csv")
+    run("refresh-gold", "--restate", "2026-08-01")
+    assert values(warehouse.gold.daily_summary.read(), "transaction_count") == [1]
