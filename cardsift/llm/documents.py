@@ -18,6 +18,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
 
 
+def text_digest() -> Column:
+    """The 32 bytes of the text's SHA-256, by which identical texts are told from all others."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def row_key() -> Column:
     """What ties a result to its rows, even where an ID is null or shared by different texts."""
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))

@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, as a function of ``(spark, folder)``.
 
-The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
-Tokenizer files are looked up in the folder that ``TOKENIZER_DIR`` names.
+The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``pages`` and
+``embeddings``. Tokenizer files are looked up in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 from cardsift.llm import (
     decontamination,
     html_extraction,
+    jaccard_join,
     language_model,
     quality_classifier,
     quality_rules,
     sentence_pieces,
     simhash,
+    source_divergence,
     token_counts,
     token_store,
     toxicity,
+    whitening,
     word_baseline,
 )
 from cardsift.llm.documents import in_fold
 from cardsift.sources.filesystem import escape_glob
-from cardsift.sources.scratch import scratch_folder
+from cardsift.sources.scratch import materialize, scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -37,6 +40,9 @@ DECISION_THRESHOLD = 0.3
 QUALITY_HELD_OUT = 5, 0
 TOXICITY_HELD_OUT = 4, 2
 LANGUAGE_MODEL_HELD_OUT = 7, 2
+# Embeddings are rounded down to this many steps per unit, so that near twins count as one.
+EMBEDDING_STEPS = 256
+WHITENED_COMPONENTS = 4
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -135,3 +141,32 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.join(baseline, "row_key").select(
         "row_key.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's whitened value on each leading component of the distinct quantized vectors."""
+    vectors = whitening.usable_vectors(table(spark, folder, "embeddings"), EMBEDDING_STEPS)
+    distinct = materialize(vectors.select("embedding").distinct())
+    model = whitening.fit_whitening(distinct, WHITENED_COMPONENTS)
+    measured = whitening.with_exact_deviation(vectors, distinct, model)
+    rows = whitening.whiten(measured, model, keep=["vec_id", "deviation"])
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        explained[F.col("at")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from the others of its language, and which terms it overuses."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of five-word shingles, and its group at a similarity of 0.8."""
+    return jaccard_join.similarity_groups(table(spark, folder, "documents"))

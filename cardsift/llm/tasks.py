@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsift.workers import Batches, map_batches
 
+Summary = TypeVar("Summary")
+
 SLICE_BYTES = 4 << 20
 # How many partial sums one task adds up.
 _FAN_IN = 32
+# How many summaries one task merges, which takes longer than adding.
+_MERGE_FAN_IN = 8
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -82,3 +90,30 @@ def sum_partitions(rows: DataFrame, summarize: Callable[[Batches], np.ndarray])
         partial = map_batches(partial.repartition(tasks), add, "total binary")
     totals = (np.frombuffer(row.total, dtype).reshape(zero.shape) for row in partial.collect())
     return sum(totals, zero)
+
+
+def merge_partitions(
+    rows: DataFrame,
+    summarize: Callable[[Batches], Summary | None],
+    merge: Callable[[Summary, Summary], Summary],
+) -> Summary | None:
+    """Like ``sum_partitions`` for any mergeable summary of bounded size, or None for no rows."""
+
+    def packed(summary: Summary | None) -> Batches:
+        if summary is not None:
+            yield pa.record_batch([pa.array([pickle.dumps(summary)])], names=["summary"])
+
+    def merged(cells: Iterable[bytes]) -> Summary | None:
+        summaries = map(pickle.loads, cells)
+        return reduce(merge, summaries, next(summaries, None))
+
+    def merge_some(batches: Batches) -> Batches:
+        return packed(merged(cell.as_py() for batch in batches for cell in batch["summary"]))
+
+    partial = map_batches(rows, lambda batches: packed(summarize(batches)), "summary binary")
+    tasks = rows.rdd.getNumPartitions()
+    while tasks > _MERGE_FAN_IN:
+        tasks = math.ceil(tasks / _MERGE_FAN_IN)
+        dealt = partial.withColumn("task", F.spark_partition_id() % tasks)
+        partial = map_batches(dealt.repartitionById(tasks, "task"), merge_some, "summary binary")
+    return merged(row.summary for row in partial.collect())

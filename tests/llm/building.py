@@ -7,6 +7,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 _CLASHING = (
     "row_key rejected_key leader copy score ids n_tokens fingerprint group words kept seed at "
-    "digest part host wrapper statistics toxic quality held_out word count"
+    "digest part host wrapper statistics toxic quality held_out word count node size token term"
 ).split()
 _SYLLABLES = "ba ce di fo gu ha ji ko lu me ni po ra se ti vo wu za".split()
 
@@ -70,6 +71,13 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(_CLASHING, F.lit("extra"))).coalesce(2)
 
 
+def corpus_sql(folder: str, sql: str) -> pa.Table:
+    """What DuckDB returns for a statement over a folder's documents."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        return connection.sql(sql).to_arrow_table()
+
+
 def unpacked(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
 
