@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.llm.bitmaps import probably_among
 from cardsift.llm.documents import text_digest, whole_text
 from cardsift.llm.prefixes import shared_prefixes
 from cardsift.llm.shingles import shingle_sets
@@ -110,18 +111,10 @@ class _Join:
             "true AS is_outsider",
         )
         self.entries = _with_pivots(entries)
-
-        def sets(some: pa.Array) -> list[pa.Array]:
-            found = shingle_sets(some, words)
-            return [pa.ListArray.from_arrays(found.offsets, found.values.view(np.int64))]
-
-        involved = nodes.join(self.entries.select("node").distinct(), "node", "left_semi")
         later_orders = F.slice("prefixes", 2, similarity.orders).alias("prefixes")
-        involved = materialize(involved.select("digest", "node", later_orders))
-        wanted = materialize(involved.select("digest", "node"))
-        found = join_lookup(texts, wanted, "digest", measured_on=self._docs).select("node", "text")
-        found = map_column(found.dropDuplicates(["node"]), "text", sets, "shingles array<long>")
-        self._prefixes, self._sets = involved.drop("digest"), materialize(found)
+        self._prefixes = nodes.where("size(prefixes[0]) > 0").select("node", later_orders)
+        involved = self._nodes.join(self.entries.select("node").distinct(), "node", "left_semi")
+        self._sets = materialize(_sets(texts, materialize(involved.drop("size")), words))
 
     def members(self, roots: DataFrame | None) -> DataFrame:
         """Each row's ``doc_id``, ``size`` and ``root``, which is its own node if unlinked."""
@@ -166,6 +159,18 @@ class _Join:
         return materialize(connected_components(roots.union(links)))
 
 
+def _sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """The ``shingles`` of some nodes. Nearly all other texts are left behind at the scan."""
+
+    def sets(some: pa.Array) -> list[pa.Array]:
+        found = shingle_sets(some, words)
+        return [pa.ListArray.from_arrays(found.offsets, found.values.view(np.int64))]
+
+    likely = probably_among(texts.select("digest", "text"), nodes, F.xxhash64("digest"))
+    wanted = likely.dropDuplicates(["digest"]).join(nodes, "digest").select("node", "text")
+    return map_column(wanted, "text", sets, "shingles array<long>")
+
+
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add the one value that each ``node`` has, and as ``of_other`` that of its partner."""
     with_own = join_lookup(pairs, values, "node")
