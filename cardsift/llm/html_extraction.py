@@ -6,7 +6,7 @@ links, and which part usually holds the most text. The article is the slots of t
 
 from __future__ import annotations
 
-import re
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial, reduce
@@ -18,14 +18,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.html_tokens import TEXT, Node, parse_page
+from cardsift.llm.html_tokens import HEADINGS, TEXT, Hint, Node, parse_page
 from cardsift.llm.tasks import slices
-from cardsift.llm.wrappers import Term, places
+from cardsift.llm.wrappers import (
+    MIN_TEMPLATE_PAGES,
+    REPEAT,
+    Term,
+    mark_constants,
+    placed_nodes,
+    wording,
+)
 from cardsift.skew import fill_cores, join_lookup
 from cardsift.sources.scratch import materialize
 from cardsift.workers import Batches, map_batches
 
 _WRAPPERS = "host string, wrapper binary"
+_SHARED = ("places", "constants")
 # A host's partial wrappers are merged in up to this many tasks, and their results in one.
 _SALTS = 32
 _INFERENCE_SLICE_BYTES = 16 << 20
@@ -35,9 +43,10 @@ _RARE_PLACES = 1500
 # as the article needs only the smaller share.
 _DOMINANT_SHARE, _MARKED_SHARE = 2 / 3, 1 / 4
 _MENU_LINK_SHARE = 0.7
-# Bare text in a plain container is a mere label unless it is this long or ends a sentence.
-_MIN_RUNNING_CHARS = 40
-_SENTENCE_END = re.compile(r"[.!?…。！？]\W{0,3}$")
+# A text is a constant if half of a host's pages have it, and this share of those with its place.
+_CONSTANT_SHARE = 0.8
+# These name what follows them, and belong to it even if every article has the same.
+_CAPTIONS = HEADINGS | {"caption", "dt", "th", "thead"}
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _LISTS = frozenset({"div", "dl", "ol", "section", "table", "ul"})
 
@@ -63,9 +72,11 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             hosts, merged = piece["host"].to_pylist(), []
             by_host = sorted(range(len(hosts)), key=hosts.__getitem__)
             for host, (*rows,) in groupby(by_host, key=hosts.__getitem__):
-                kept = set(piece["places"][rows[0]].as_py() or ())
+                kept, constants = (set(piece[n][rows[0]].as_py() or ()) for n in _SHARED)
                 parsed = (parse_page(piece["html"][row].as_py()) for row in rows)
-                wrapper = reduce(Term.absorb, (Term.of_page(page).within(kept) for page in parsed))
+                marked = (mark_constants(page, constants) for page in parsed)
+                wrapper = reduce(Term.absorb, (Term.of_page(page).within(kept) for page in marked))
+                wrapper.constants = sorted(constants)
                 merged.append({"host": host, "wrapper": wrapper.pack()})
             yield pa.RecordBatch.from_pylist(merged)
 
@@ -113,82 +124,136 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
 
 def _shared_places(hosted: DataFrame) -> DataFrame:
-    """For each ``host``, the ``places`` to align, chosen by exact counts over all of its pages.
+    """For each ``host``, the ``places`` to align and the ``constants``, by counts over all pages.
 
     Any place that half of the pages have is among them, so no template text is overlooked.
     """
 
     def count(batches: Batches) -> Batches:
         for piece in slices(batches, "html"):
-            rows = piece.to_pylist()
-            seen = Counter((r["host"], at) for r in rows for at in places(parse_page(r["html"])))
-            yield pa.RecordBatch.from_pylist(
-                [{"host": host, "place": at, "pages": n} for (host, at), n in seen.items()]
-            )
-
-    seen = map_batches(hosted, count, "host string, place long, pages long")
-    counts = seen.groupBy("host", "place").agg(F.sum("pages").alias("pages"))
-    counts = materialize(counts.where("pages > 1"))
+            seen: Counter[tuple[str, int, int]] = Counter()
+            for row in piece.to_pylist():
+                nodes, host = placed_nodes(parse_page(row["html"])), row["host"]
+                seen.update({(host, at, w) for at, node in nodes for w in (0, wording(at, node))})
+            columns = [*map(pa.array, zip(*seen, strict=True)), pa.array(seen.values())]
+            yield pa.record_batch(columns, ["host", "place", "wording", "pages"])
+
+    seen = map_batches(hosted, count, "host string, place long, wording long, pages long")
+    totals = seen.groupBy("host", "place", "wording").agg(F.sum("pages").alias("pages"))
+    totals = materialize(totals.where("pages > 1"))
+    counts = totals.where("wording = 0").drop("wording")
     fitting = F.when(F.count("*") > _RARE_PLACES, F.sum("pages") / _RARE_PLACES).otherwise(0)
-    needed = counts.groupBy("host").agg(F.least(F.max("pages") / 2, fitting).alias("needed"))
-    shared = join_lookup(counts, materialize(needed), "host").where("pages >= needed")
-    return shared.groupBy("host").agg(F.collect_list("place").alias("places"))
+    hosts = counts.groupBy("host").agg((F.max("pages") / 2).alias("half"), fitting.alias("fitting"))
+    shared = join_lookup(counts, materialize(hosts), "host").where("pages >= least(half, fitting)")
+
+    usual = totals.where(f"wording <> 0 AND pages >= {MIN_TEMPLATE_PAGES}")
+    worded = shared.join(usual.withColumnRenamed("pages", "alike"), ["host", "place"], "left")
+    is_constant = F.col("alike") >= F.greatest("half", _CONSTANT_SHARE * F.col("pages"))
+    return worded.groupBy("host").agg(
+        F.collect_set("place").alias("places"),
+        F.collect_list(F.when(is_constant, F.col("wording"))).alias("constants"),
+    )
 
 
 class _Part(NamedTuple):
-    """A page's node, its term, and how much varying text outside links it usually holds."""
+    """A page's node, its term, and how much varying text outside links it usually holds.
+
+    An unchanging caption has no term, and is taken whole.
+    """
 
     node: Node
-    term: Term
+    term: Term | None
     weight: float
 
 
 class Template:
-    """What a wrapper says about where its pages have their article."""
+    """What a wrapper says about where its pages have their article.
+
+    If hardly anything varies, the pages are copies, and what they share is their article. They are
+    then read ``literally``, without taking any text for template.
+    """
 
-    def __init__(self, wrapper: Term) -> None:
+    def __init__(self, wrapper: Term, literally: bool = False) -> None:
         self._wrapper = wrapper
-        self._min_pages = wrapper.min_template_pages
+        self._min_pages = math.inf if literally else wrapper.min_template_pages
+        self._constants = frozenset(() if literally else wrapper.constants)
         self._weights: dict[int, float] = {}
-        # If hardly anything varies, the pages are copies, and what they share is their article.
-        if 3 * self._weigh(wrapper) < wrapper.chars - wrapper.link_chars:
-            self._min_pages = float("inf")
-            self._weigh(wrapper)
+        self._hardly_varies = 3 * self._weigh(wrapper) < wrapper.chars - wrapper.link_chars
+        self._literal = None if literally else Template(wrapper, literally=True)
 
     def article(self, page: Node) -> str:
-        region = _Part(page, self._wrapper, 0)
-        while region.node.tag != "article" and (inner := self._dominant(self._parts(region))):
+        if self._literal and self._hardly_varies:
+            return self._literal.article(page)
+        region, in_main = _Part(mark_constants(page, self._constants), self._wrapper, 0), False
+        while region.node.tag != "article":
+            in_main |= region.node.tag == "main"
+            parts = self._candidates(self._parts(region), in_main, is_page=region.node is page)
+            if not (inner := self._dominant(parts)):
+                break
             region = inner
-        return "\n".join(self._blocks(region))
+        else:
+            parts = self._parts(region, in_article=True)
+        return "\n".join(self._blocks(parts, in_article=region.node.tag == "article"))
 
     def _is_fixed(self, term: Term) -> bool:
         return term.digest is not None and term.pages >= self._min_pages
 
     def _weigh(self, term: Term) -> int:
         """Note the weight of each term. Returns this one's total over all its matches."""
-        if self._is_fixed(term):
-            return 0
-        total = term.chars - term.link_chars
+
+        def varying_chars(one: Term) -> int:
+            return one.chars - one.link_chars - one.constant_chars * bool(self._constants)
+
+        total = varying_chars(term)
         for one in term.inner:
-            total += self._weigh(one) - (one.chars - one.link_chars)
+            total += self._weigh(one) - varying_chars(one)
+        total *= not self._is_fixed(term)
         self._weights[id(term)] = total / max(term.count, 1)
         return total
 
-    def _parts(self, outer: _Part) -> list[_Part]:
-        """The children that are neither furniture, nor template text, nor a list of links."""
-        nodes, parts = outer.node.children, []
+    def _parts(self, outer: _Part, in_article: bool = False) -> list[_Part]:
+        """The children other than furniture, template text and, outside an article, link lists."""
+        nodes, parts, captions = outer.node.children, [], []
         for node, shared in zip(nodes, outer.term.match(nodes), strict=True):
             term = shared or Term.of_page(node)
             usual = term if term.chars else node
             is_menu = node.tag in _LISTS and usual.link_chars > _MENU_LINK_SHARE * usual.chars
-            if node.is_furniture or (is_menu and not (node.has_headline or node.has_article)):
-                continue
-            if not (self._is_fixed(term) and term.digest == Term.of_page(node).digest):
-                own = node if shared else term
-                own_weight = own.chars - own.link_chars
-                parts.append(_Part(node, term, self._weights.get(id(term), own_weight)))
+            is_menu &= not (in_article or node.has_headline or node.has_article)
+            is_fixed = self._is_fixed(term) and term.digest == Term.of_page(node).digest
+            if node.is_furniture or is_menu:
+                captions = []
+            elif is_fixed or _is_all_constant(node):
+                captions = [*captions, _Part(node, None, 0)] if _is_caption(node) else []
+            else:
+                weight = self._weights.get(id(term)) if term.chars else None
+                parts += [*captions, _Part(node, term, weight or node.own_chars)]
+                captions = []
         return parts
 
+    def _candidates(self, parts: list[_Part], in_main: bool, is_page: bool) -> list[_Part]:
+        """Without the parts that only surround an article which is another of them.
+
+        A part that merely has a suspect name stays if it holds most of the varying text, or lies
+        among the article's own paragraphs. Beside a titled article and outside ``<main>``, bare
+        texts and repeated records, such as readers' comments, don't belong to it.
+        """
+        total = sum(part.weight for part in parts)
+        if is_page or all(part.node.tag in _CONTAINERS for part in parts):
+            parts = [
+                part
+                for part in parts
+                if part.node.hint is not Hint.SUSPECT
+                or 2 * part.weight >= total
+                or part.node.has_article
+                or part.node.has_headline
+            ]
+        if in_main or any(part.node.has_article or part.node.tag in HEADINGS for part in parts):
+            return parts
+        titled = (part for part in parts if part.node.has_heading and self._has_running_text(part))
+        if not (story := next(titled, None)):
+            return parts
+        return [part for part in parts if part is story or not _is_aside(part.node, part.term)]
+
     def _dominant(self, parts: list[_Part]) -> _Part | None:
         """The one part that holds the whole article, if it isn't spread over several."""
         total = sum(part.weight for part in parts)
@@ -203,23 +268,56 @@ class Template:
         best = max(parts, key=lambda part: part.weight, default=None)
         if not best or best.node.tag not in _CONTAINERS or best.weight < _DOMINANT_SHARE * total:
             return None
-        leaves_headline = not best.node.has_headline and any(p.node.has_headline for p in parts)
-        leaves_text = any(self._has_running_text(part) for part in parts if part is not best)
-        return None if leaves_headline or leaves_text else best
+        others = [part for part in parts if part is not best]
+        leaves_text = any(self._has_running_text(part, headings=True) for part in others)
+        return None if leaves_text else best
 
-    def _has_running_text(self, part: _Part, is_bare: bool = True) -> bool:
-        """Whether a paragraph, heading or sentence in it is no template, furniture or link."""
+    def _has_running_text(self, part: _Part, headings: bool = False) -> bool:
+        """Whether some text in it is no template, furniture or link; ``headings`` may count too."""
         node = part.node
-        if node.tag != TEXT:
-            is_bare &= node.tag in ("center", "div")
-            return any(self._has_running_text(inner, is_bare) for inner in self._parts(part))
-        if is_bare and node.chars < _MIN_RUNNING_CHARS and not _SENTENCE_END.search(node.text):
-            return False
-        return node.link_chars <= _MENU_LINK_SHARE * node.chars
-
-    def _blocks(self, region: _Part) -> Iterator[str]:
-        for part in self._parts(region):
-            if part.node.tag == TEXT:
-                yield part.node.text
+        if part.term is None or (node.tag in HEADINGS and not headings):
+            return headings
+        if node.tag == TEXT:
+            return node.link_chars <= _MENU_LINK_SHARE * node.chars
+        inside = (self._has_running_text(inner, headings) for inner in self._parts(part))
+        return node.tag == "h1" or any(inside)
+
+    def _blocks(self, parts: list[_Part], in_article: bool) -> Iterator[str]:
+        for part in parts:
+            if part.term is None or part.node.tag == TEXT:
+                yield from _texts(part.node)
             else:
-                yield from self._blocks(part)
+                yield from self._blocks(self._parts(part, in_article), in_article)
+
+
+def _texts(node: Node) -> Iterator[str]:
+    if node.tag == TEXT:
+        yield node.text
+    for child in node.children if not node.is_furniture else ():
+        yield from _texts(child)
+
+
+def _is_all_constant(node: Node) -> bool:
+    if node.tag == TEXT:
+        return node.is_constant
+    return all(child.is_furniture or _is_all_constant(child) for child in node.children)
+
+
+def _is_caption(node: Node) -> bool:
+    return node.tag in _CAPTIONS or (node.tag == "tr" and node.children[0].tag == "th")
+
+
+def _is_aside(node: Node, term: Term | None) -> bool:
+    """Whether a part is one bare text in plain containers, or a series of records."""
+    children = [child for child in node.children if child.tag not in HEADINGS]
+    if node.tag in ("center", "div") and len(node.children) == 1 and children:
+        [inner] = term.match(children) if term else [None]
+        if children[0].tag == TEXT or _is_aside(children[0], inner):
+            return True
+    if not children or any(child.tag not in ("div", "li") for child in children):
+        return False
+    repeats = len(children) > 1 or (term and any(one.label == REPEAT for one in term.children))
+    alike = len({child.label for child in children}) == 1
+    return bool(repeats and alike) and not any(
+        child.has_heading or len(child.children) < 2 for child in children
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import Enum, auto
 from functools import lru_cache
 from html import unescape
 
@@ -36,6 +37,16 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo related replies reply share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# A name is furniture if it has such a word and otherwise only these, which say where or in what
+# form. With any other word, as in "has-sidebar" or "share-price", it is merely suspect.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box btn button buttons col column container form global icon "
+    "icons inline inner item items left link links list main outer page panel post posts primary "
+    "right secondary section signup site slot stories text top unit wrap wrapper".split()
+)
+_READER_WORDS = frozenset({"comment", "comments", "replies", "reply"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+SENTENCE_END = re.compile(r"[.!?…。！？]\W{0,3}$")
 # Wrappers are recursive, so in a very deep page the levels between so many outer and inner ones are
 # joined into one. That is done last, when every tag is closed and all furniture is known.
 _OUTER_LEVELS, _INNER_LEVELS = 48, 16
@@ -53,17 +64,36 @@ _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Hint(Enum):
+    """What an element's tag and names say about it."""
+
+    NONE = auto()
+    # It may be furniture. The wrapper decides, by where the host's varying text is.
+    SUSPECT = auto()
+    # It is furniture, unless it turns out to be wrapped around the page's article.
+    FRAME = auto()
+    FURNITURE = auto()
+
+
 @dataclass(slots=True)
 class Node:
-    """A block element with what it holds, or one block of text. Equal labels may be aligned."""
+    """A block element with what it holds, or one block of text. Equal labels may be aligned.
+
+    ``own_chars`` leaves out links and inner furniture. ``is_constant`` is set once a text is known
+    to be part of its host's template.
+    """
 
     tag: str
     label: str
+    hint: Hint = Hint.NONE
     is_furniture: bool = False
+    is_constant: bool = False
     children: list[Node] = field(default_factory=list)
     text: str = ""
     chars: int = 0
     link_chars: int = 0
+    own_chars: int = 0
+    has_heading: bool = False
     has_headline: bool = False
     has_article: bool = False
     height: int = 0
@@ -111,7 +141,7 @@ class _Builder:
             self._end_text()
         elif tag not in _VOID and not attributes.endswith((" /", '"/')):
             self._in_link |= tag == "a"
-            if tag in self._muted or (not self._muted and _describe(tag, attributes)[1]):
+            if tag in self._muted or (not self._muted and _describe(tag, attributes)[2]):
                 self._muted.append(tag)
 
     def end(self, tag: str) -> None:
@@ -131,15 +161,21 @@ class _Builder:
             self._close()
         page = self._open[0]
         # A layout named after its sidebar, or a form around everything, is no furniture.
-        for node in self._furniture:
-            node.is_furniture = 2 * node.chars <= page.chars
+        outside = page.own_chars
+        for node in reversed(self._furniture):
+            if node.has_headline and 2 * node.chars > page.chars:
+                node.is_furniture = False
+            elif node.hint is Hint.FRAME and node.chars - node.link_chars > outside:
+                node.is_furniture, node.hint = False, Hint.SUSPECT
+            outside += node.own_chars * (not node.is_furniture)
         _join_middle_levels(page, _OUTER_LEVELS - 1)
         return page
 
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             links = min(self._link_chars, len(text))
-            self._add(Node(TEXT, TEXT, text=text, chars=len(text), link_chars=links))
+            sizes = {"chars": len(text), "link_chars": links, "own_chars": len(text) - links}
+            self._add(Node(TEXT, TEXT, text=text, **sizes))
         self._pieces, self._link_chars, self._muted = [], 0, []
 
     def _close(self) -> Node:
@@ -149,13 +185,13 @@ class _Builder:
             node.label += ">" + node.children[0].tag
         node.has_headline |= node.tag == "h1"
         node.has_article |= node.tag in _ARTICLE_TAGS
-        if node.is_furniture and node.has_headline:
-            if node.tag != "header":
+        node.has_heading |= node.tag in HEADINGS
+        if node.is_furniture:
+            in_article = self._open_tags["article"]
+            if node.tag == "header" and (in_article or self._open_tags["main"]):
+                _keep_title_and_lead(node)
+            elif node.tag != "header" and not in_article and (node.has_heading or node.has_article):
                 self._furniture.append(node)
-            elif any(self._open_tags[tag] for tag in _ARTICLE_TAGS):
-                # Of an article's own header, the headline belongs to the article.
-                node.is_furniture = False
-                node.children = [child for child in node.children if child.has_headline]
         self._add(node)
         return node
 
@@ -165,11 +201,30 @@ class _Builder:
             parent.children.append(node)
             parent.chars += node.chars
             parent.link_chars += node.link_chars
+            parent.own_chars += node.own_chars * (not node.is_furniture)
+            parent.has_heading |= node.has_heading
             parent.has_headline |= node.has_headline
             parent.has_article |= node.has_article and not node.is_furniture
             parent.height = max(parent.height, node.height + 1)
 
 
+def _keep_title_and_lead(header: Node) -> None:
+    """Of an article's own header, only labels such as a date or byline are furniture.
+
+    A label ends no sentence and is no longer than the title.
+    """
+
+    def ends_sentence(node: Node) -> bool:
+        while node.children:
+            node = node.children[-1]
+        return bool(SENTENCE_END.search(node.text))
+
+    title = max((child.chars for child in header.children if child.has_heading), default=0)
+    header.is_furniture, header.hint = False, Hint.NONE
+    for child in header.children:
+        child.is_furniture |= not (child.has_heading or child.chars > title or ends_sentence(child))
+
+
 def _join_middle_levels(node: Node, outer: int, marks: frozenset[str] = _ARTICLE_TAGS) -> None:
     """Below ``outer`` levels, unwrap tall elements, except furniture and the first ``marks``."""
 
@@ -189,15 +244,19 @@ def _join_middle_levels(node: Node, outer: int, marks: frozenset[str] = _ARTICLE
 
 
 @lru_cache(4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """A start tag's label, without the numbers that vary by page, and whether it is furniture."""
+def _describe(tag: str, attributes: str) -> tuple[str, Hint, bool]:
+    """A start tag's label without numbers, which vary by page; its hint; if it is furniture."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    is_furniture = (
-        tag in _FURNITURE_TAGS
-        or tag in _CONTROLS
-        or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "")
-        or any(word.lower() in _FURNITURE_WORDS for word in _WORD.findall(" ".join(names)))
-    )
-    return ".".join([tag, *_WORD.findall(names[0] if names else "")]), is_furniture
+    spelled = [{word.lower() for word in _WORD.findall(name)} for name in names]
+    telling = [words for words in spelled if words & _FURNITURE_WORDS]
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    plain = [words for words in telling if words <= _FURNITURE_WORDS | _LAYOUT_WORDS]
+    if is_hidden or tag in _CONTROLS or any(words & _READER_WORDS for words in plain):
+        hint = Hint.FURNITURE
+    elif tag in _FURNITURE_TAGS:
+        hint = Hint.FRAME if tag == "form" else Hint.FURNITURE
+    else:
+        hint = Hint.FRAME if plain else Hint.SUSPECT if telling else Hint.NONE
+    label = ".".join([tag, *_WORD.findall(names[0] if names else "")])
+    return label, hint, hint in (Hint.FRAME, Hint.FURNITURE)

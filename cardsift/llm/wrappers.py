@@ -10,6 +10,9 @@ that matches only itself. Each further page is aligned with it, and every mismat
 Two wrappers align in the same way, so the pages of a large site can be divided among many tasks.
 Alignment never gives up, whatever the size. A wrapper stays small because parts that are too rare
 to be template can be left out beforehand, by their *place*: the labels that lead down to them.
+
+One page with other words turns a text into a slot. So a wrapper also lists its *constants*: the
+texts that nearly all pages have in one place, whichever term they were aligned with.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Collection, Container, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import groupby
@@ -30,7 +33,7 @@ REPEAT = "+"
 # A finished wrapper with more terms than this is written more briefly.
 _MAX_TERMS = 1500
 # Unchanging text is template only if at least this many pages, and half of all, have it.
-_MIN_TEMPLATE_PAGES = 4
+MIN_TEMPLATE_PAGES = 4
 
 
 @dataclass(slots=True)
@@ -39,7 +42,8 @@ class Term:
 
     ``digest`` is that of the content if it has been the same everywhere, and otherwise None.
     ``count`` is the number of matches; ``pages`` discounts those that repeat within a page. The
-    totals and the digest include children that have been left out.
+    totals and the digest include children that have been left out. Only a whole wrapper has
+    ``constants``, and ``constant_chars`` is their part of the text outside links.
     """
 
     label: str
@@ -50,6 +54,8 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     pages: int = 1
+    constant_chars: int = 0
+    constants: Sequence[int] = ()
 
     @classmethod
     def of_page(cls, node: Node) -> Term:
@@ -58,12 +64,14 @@ class Term:
             return cls(node.label, digest=0, count=1)
         if node.tag == TEXT:
             digest = xxhash.xxh3_64_intdigest(node.text.encode())
-            return cls(TEXT, [], False, digest, 1, node.chars, node.link_chars)
+            constant = node.own_chars * node.is_constant
+            return cls(TEXT, [], False, digest, 1, node.chars, node.link_chars, 1, constant)
         term = cls(node.label, [cls.of_page(child) for child in node.children], count=1)
         term.digest = hash(tuple(child.digest for child in term.children))
         for child in term.children:
             term.chars += child.chars
             term.link_chars += child.link_chars
+            term.constant_chars += child.constant_chars
         return term
 
     @classmethod
@@ -89,7 +97,7 @@ class Term:
     @property
     def min_template_pages(self) -> float:
         """How many of this wrapper's pages must have a text for it to be template."""
-        return max(_MIN_TEMPLATE_PAGES, self.count / 2)
+        return max(MIN_TEMPLATE_PAGES, self.count / 2)
 
     def __str__(self) -> str:
         """The expression, with ``#text`` for a slot and ``#fixed`` for an unchanging text."""
@@ -106,6 +114,7 @@ class Term:
         self.pages += other.pages
         self.chars += other.chars
         self.link_chars += other.link_chars
+        self.constant_chars += other.constant_chars
         self.optional |= other.optional
         if self.digest != other.digest:
             self.digest = None
@@ -149,15 +158,26 @@ class Term:
         yield from terms[stop:]
 
 
-def places(page: Node) -> set[int]:
-    """The places of the terms in a page's wrapper. That of the page itself is 0."""
-    found, pending = set(), [(page, 0)]
+def placed_nodes(page: Node) -> Iterator[tuple[int, Node]]:
+    """Each node that gets a term in a page's wrapper, after its place. The page itself has 0."""
+    pending = [(0, page)]
     while pending:
-        node, place = pending.pop()
-        found.add(place)
+        place, node = pending.pop()
+        yield place, node
         if not node.is_furniture:
-            pending += [(child, _place(place, child.label)) for child in node.children]
-    return found
+            pending += [(_place(place, child.label), child) for child in node.children]
+
+
+def wording(place: int, node: Node) -> int:
+    """A number for just this text in this place; 0 for an element."""
+    return _place(place, node.text) if node.text else 0
+
+
+def mark_constants(page: Node, constants: Collection[int]) -> Node:
+    """The page, with ``is_constant`` set on the texts whose ``wording`` is among these."""
+    for place, node in placed_nodes(page) if constants else ():
+        node.is_constant = wording(place, node) in constants
+    return page
 
 
 def _place(outer: int, label: str) -> int:

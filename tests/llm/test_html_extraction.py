@@ -9,7 +9,9 @@ from functools import reduce
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from cardsift.llm import html_extraction, html_tokens, wrappers
 from cardsift.llm.html_extraction import Template, extract_articles, infer_wrappers
 from cardsift.llm.html_tokens import parse_page
 from cardsift.llm.wrappers import REPEAT, Term
@@ -129,11 +131,11 @@ def test_each_host_teaches_its_own_template(spark):
     expected = in_order((page_id, url, text) for page_id, url, _, text in site + odd)
     assert values(extract_articles(pages), "page_id", "url", "text") == expected
 
-    wrappers = infer_wrappers(pages)
-    counts = {row.host: Term.unpack(row.wrapper).count for row in wrappers.collect()}
+    inferred = infer_wrappers(pages)
+    counts = {row.host: Term.unpack(row.wrapper).count for row in inferred.collect()}
     assert counts == {"site.example": 41, "other.example": 1}
     later = spark.createDataFrame([(1, "http://site.example/new", *unmarked_page(77))], schema)
-    assert extract_articles(later, wrappers).first().text == unmarked_page(77)[1]
+    assert extract_articles(later, inferred).first().text == unmarked_page(77)[1]
 
 
 def classed_blocks(numbers):
@@ -192,10 +194,10 @@ def test_deep_markup_keeps_the_article_open_and_furniture_out(depth):
     def nested(inside):
         return "<div>" * depth + inside + "</div>" * depth
 
-    furniture = f"<nav>{nested('Menu')}</nav><div class=ad>Buy</div><ul><li><a>More</a></ul>"
+    furniture = f"<nav>{nested('Menu')}</nav><div class=ad>Buy</div><ul><li><a>Source</a></ul>"
     story = f"<article><h1>Title</h1>{nested(f'<p>Deep</p>{furniture}')}<p>Last</p></article>"
     for page in (f"<div>{story}</div>", nested(f"{story}<p>Elsewhere</p>")):
-        assert article(page) == article(page, page) == "Title\nDeep\nLast"
+        assert article(page) == article(page, page) == "Title\nDeep\nSource\nLast"
 
 
 @pytest.mark.parametrize(
@@ -216,3 +218,82 @@ def test_an_article_split_over_unequal_sections_is_whole(rest):
 
     pages, texts = zip(*map(page, range(5)), strict=True)
     assert article(*pages) == texts[0]
+
+
+# In each shape, a letter in braces is a text that differs from page to page. The article is the
+# texts that are listed after it.
+SHAPES = {
+    "layout": ("<div class='content has-sidebar'><h2>{t}</h2><p>{a}<p>{b}</div>", "{t}|{a}|{b}"),
+    "form": ("<form><h2>{t}</h2><p>{a}<p>{b}<div class=ad>{c}</div></form>", "{t}|{a}|{b}"),
+    "tag": (
+        "<div class='post tag-social'><h2>{t}</h2><p>{a}<p>{b}</div><div class=my-ad><p>{c}</div>",
+        "{t}|{a}|{b}",
+    ),
+    "section": (
+        "<article><h1>{t}</h1><p>{a}<section id=related-work><p>{b}</section>"
+        "<div class=related-posts><p>{c}</div></article>",
+        "{t}|{a}|{b}",
+    ),
+    "inline": (
+        "<article><p>{a}<p>Price <span class=share-price>{n}</span> today</article>",
+        "{a}|Price {n} today",
+    ),
+    "headings": (
+        "<article><h1>{t}</h1><h2>Ingredients</h2><ul><li>{a}</ul><h2>Method</h2><p>{b}"
+        "<table><tr><th>Serves<th>Minutes<tr><td>{n}<td>1{n}</table><h2>Follow</h2><p>Us</article>",
+        "{t}|Ingredients|{a}|Method|{b}|Serves|Minutes|{n}|1{n}",
+    ),
+    "header": (
+        "<article><header><h2>{t}</h2><p>{a}<p>Day {n}</header><p>{b}</article>",
+        "{t}|{a}|{b}",
+    ),
+    "sources": (
+        "<article><p>{a}<ul><li><a href=x>{b}</a></ul></article><ul><li><a href=y>{c}</a></ul>",
+        "{a}|{b}",
+    ),
+    "bare": ("<div class=x>{t}</div><div class=y><p>{a}<p>{b}</div>", "{t}|{a}|{b}"),
+    "comments": ("<div class=x><h2>{t}</h2><p>{a}</div><div class=y>{records}</div>", "{t}|{a}"),
+}
+
+
+def test_names_and_shapes_cost_no_article_text_and_add_none(spark):
+    def page(number, markup, texts):
+        slots = {x: prose(10 * number + at, 11) for at, x in enumerate("abc")} | {"n": number}
+        record = "<div class=r><div>Reader {n}</div><p>{c}</div>".format(**slots)
+        slots |= {"t": f"The title {number}", "records": record * (number % 4)}
+        html = f"<nav><a>Home</a></nav>{markup}<footer>Imprint</footer>".format(**slots)
+        return html, texts.format(**slots).replace("|", "\n")
+
+    sites = {name: [page(n, *shape) for n in range(10)] for name, shape in SHAPES.items()}
+    assert wrongly_extracted(spark, sites) == {}
+
+
+def test_one_deviant_page_changes_no_other(spark):
+    notice = "<p>Like what you read? Tell a friend.</p>"
+    (page, text), site = unmarked_page(50), [unmarked_page(number) for number in range(50)]
+    sites = {
+        "reworded.example": [(page.replace(notice, "<p>Bye.</p>"), f"{text}\nBye."), *site],
+        "lacking.example": [(page.replace(notice, ""), text), *site],
+        "copied.example": site[:20] + site[:1] * 30,
+    }
+    assert wrongly_extracted(spark, sites) == {}
+
+
+def test_sample_pages_give_the_same_texts_without_telling_tags_and_classes(spark, sample_folder):
+    pages = spark.read.parquet(f"{sample_folder}/pages.parquet")
+    unnamed = F.regexp_replace("html", 'class="[^"]*"', 'class="x"')
+    plain = F.regexp_replace(unnamed, "<(/?)(article|nav|footer|header|aside|main)\\b", "<$1div")
+    expected = values(extract_articles(pages), "page_id", "text")
+    assert values(extract_articles(pages.withColumn("html", plain)), "page_id", "text") == expected
+
+
+def test_the_limits_on_a_wrappers_size_change_no_text(spark, monkeypatch):
+    pages, texts = zip(*map(unmarked_page, range(12)), strict=True)
+    deep = ["<div>" * 6 + page for page in pages]
+    monkeypatch.setattr(wrappers, "_MAX_TERMS", 1)
+    assert article(*pages) == article(*deep) == texts[0]
+    monkeypatch.setattr(html_tokens, "_OUTER_LEVELS", 2)
+    monkeypatch.setattr(html_tokens, "_INNER_LEVELS", 3)
+    assert article(*deep) == texts[0]
+    monkeypatch.setattr(html_extraction, "_RARE_PLACES", 1)
+    assert wrongly_extracted(spark, {"site.example": list(zip(pages, texts))}) == {}
