@@ -4,6 +4,10 @@ Each signal's quartiles are estimated per language and source with Spark's merge
 sketch. A document fails a rule if it lies beyond that group's outlier fence. Unlike a fixed
 cutoff, this allows for long German words or a source full of formulas; unlike a fixed percentile,
 it takes nothing from a group that is all clean.
+
+A fence's distance is a multiple of the signal's *spread*, which is its interquartile range. That is
+0 where most texts have no symbol or repeat at all, so the spread is at least the noise of counting
+in the group's own short texts, at the group's own rate. No fence depends on a fixed value.
 """
 
 from __future__ import annotations
@@ -20,35 +24,43 @@ from cardsift.sources.scratch import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# Sketches are merged in up to this many tasks for each result, and then in one.
+_MERGE_SALTS = 64
+
 
 class Signal(NamedTuple):
-    """A ratio of two counts. Its fence is at least ``margin`` from the quartile, which matters
-    where most documents have the very same value. Only a ``two_sided`` one can be too low."""
+    """A count per word. Only a ``two_sided`` one can be too low.
+
+    ``unit`` is what the count grows by with each occurrence of what it measures.
+    """
 
     name: str
-    numerator: str
-    denominator: str
-    margin: float
+    count: str
+    unit: int = 1
     two_sided: bool = False
 
     @property
     def value(self) -> Column:
-        return F.try_divide(self.numerator, self.denominator)
+        return F.try_divide(self.count, "n_words")
 
 
 @dataclass(frozen=True)
 class QualityRules:
     signals: tuple[Signal, ...] = (
-        Signal("word_length", "word_chars", "n_words", margin=1.5, two_sided=True),
-        Signal("symbols", "n_symbols", "n_words", margin=0.1),
-        Signal("duplicate_lines", "n_dup_lines", "n_lines", margin=0.4),
-        Signal("repeated_words", "n_repeat_words", "n_words", margin=0.4),
+        Signal("word_length", "word_chars", two_sided=True),
+        Signal("symbols", "n_symbols"),
+        Signal("duplicate_lines", "n_dup_lines"),
+        # One repeat is two windows of three words.
+        Signal("repeated_words", "n_repeat_words", unit=6),
     )
-    # A fence lies this many interquartile ranges beyond its quartile.
-    fence_ranges: float = 3.0
+    # A fence lies this many spreads beyond its quartile.
+    fence_spreads: float = 3.0
+    # The quantile of a group's lengths at which the noise of counting is taken.
+    short_quantile: float = 0.05
     # A group with fewer distinct texts takes its language's fences, or else the whole corpus's.
     min_group_texts: int = 30
-    sketch_accuracy: int = 10_000
+    # A sketch is exact up to this many texts, and beyond that within about 0.1% of the rank.
+    sketch_size: int = 4_096
     min_words: int = 50
     max_repeat_percent: int = 50
 
@@ -62,7 +74,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
     Reads ``lang`` and ``source`` too, where null is a value like any other. A text that is too
     short or mostly repeats is ``base_failed`` in any group; so is an empty or null one, whose
     counts are 0. A value exactly on a fence passes. Copies of a text count once in the sketches,
-    so a flood of one page can't move a fence, and they all get the same verdict.
+    so a flood of one page can't move a fence, and they all get the same verdict. Texts that are
+    ``base_failed`` don't count there at all.
     """
     judged = _judge(docs, rules)
     return judged.select("row_key.doc_id", *COUNTS, "base_failed", "kept", "failed_rules")
@@ -75,25 +88,32 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Da
     return without_keys(docs, rejected, F.struct(row_key().alias("row_key"), _group()))
 
 
+def quality_fences(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """For each ``lang`` and ``source`` with a usable text, the values each signal may have."""
+    return _fences(_stored_counts(docs, rules), rules).select("group.*", "fences.*")
+
+
 def _group() -> Column:
     """Structs compare equal on null fields, so joins on this lose no rows."""
     return F.struct("lang", "source").alias("group")
 
 
 def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    counts = materialize(_count(docs))
+    counts = _stored_counts(docs, rules)
     fenced = join_lookup(counts, materialize(_fences(counts, rules)), "group", "left")
     beyond = []
     for signal in rules.signals:
         fence = F.col("fences")[signal.name]
         beyond.append(F.when(~signal.value.between(fence[0], fence[1]), signal.name))
-    base_failed = (F.col("n_words") < rules.min_words) | (
-        100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    )
     failed = F.concat_ws(",", *beyond)
-    return fenced.withColumns(
-        {"base_failed": base_failed, "failed_rules": failed, "kept": ~base_failed & (failed == "")}
-    )
+    kept = ~F.col("base_failed") & (failed == "")
+    return fenced.withColumns({"failed_rules": failed, "kept": kept})
+
+
+def _stored_counts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    is_short = F.col("n_words") < rules.min_words
+    mostly_repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return materialize(_count(docs)).withColumn("base_failed", is_short | mostly_repeats)
 
 
 def _count(docs: DataFrame) -> DataFrame:
@@ -138,26 +158,42 @@ def _count(docs: DataFrame) -> DataFrame:
 
 def _fences(counts: DataFrame, rules: QualityRules) -> DataFrame:
     """For each ``group``, ``fences``: the lowest and highest value allowed for each signal."""
-    values = counts.where(F.col("n_words") > 0).select(
-        "group", "row_key.text_hash", *(signal.value.alias(signal.name) for signal in rules.signals)
+    values = {signal.name: signal.value for signal in rules.signals}
+    values["length"] = F.col("n_words").cast("double")
+
+    def merged(sketches: DataFrame, *by: Column | str) -> DataFrame:
+        merges = (F.kll_merge_agg_double(name, rules.sketch_size).alias(name) for name in values)
+        return sketches.groupBy(*by).agg(*merges)
+
+    def salt(key: Column | str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(_MERGE_SALTS)).alias("salt")
+
+    texts = (
+        counts.where(~F.col("base_failed"))
+        .select("group", "row_key.text_hash", *(value.alias(n) for n, value in values.items()))
+        .distinct()
+        .withColumn("task", F.spark_partition_id())
     )
+    sketches = (F.kll_sketch_agg_double(name, rules.sketch_size).alias(name) for name in values)
+    groups = merged(texts.groupBy("group", salt("task")).agg(*sketches), "group")
+    groups = materialize(groups.withColumn("language", F.struct("group.lang")))
+    languages = materialize(merged(merged(groups, "language", salt("group")), "language"))
+    corpus = merged(merged(languages, salt("language")), F.lit("all"))
+
     fences = F.struct(*(_fence(signal, rules).alias(signal.name) for signal in rules.signals))
-    levels = materialize(
-        values.distinct()
-        .withColumn("language", F.struct("group.lang"))
-        .rollup("language", "group")
-        .agg((F.count("*") >= rules.min_group_texts).alias("is_large"), fences.alias("fences"))
-    )
-    own = F.when(F.col("is_large"), F.col("fences"))
-    groups = levels.where(F.col("group").isNotNull()).select("language", "group", own.alias("own"))
-    languages = levels.where(F.col("group").isNull()).select("language", own.alias("of_language"))
-    of_corpus = levels.where(F.col("language").isNull()).select("fences").scalar()
-    return join_lookup(groups, languages, "language").select(
-        "group", F.coalesce("own", "of_language", of_corpus).alias("fences")
-    )
+    own = F.when(F.kll_sketch_get_n_double("length") >= rules.min_group_texts, fences)
+    of_corpus = corpus.select(fences).scalar()
+    return join_lookup(
+        groups.select("language", "group", own.alias("own")),
+        languages.select("language", own.alias("of_language")),
+        "language",
+    ).select("group", F.coalesce("own", "of_language", of_corpus).alias("fences"))
 
 
 def _fence(signal: Signal, rules: QualityRules) -> Column:
-    quartiles = F.percentile_approx(signal.name, [0.25, 0.75], rules.sketch_accuracy)
-    reach = F.greatest(rules.fence_ranges * (quartiles[1] - quartiles[0]), F.lit(signal.margin))
-    return F.array(quartiles[0] - reach if signal.two_sided else F.lit(0.0), quartiles[1] + reach)
+    low, high = (F.kll_sketch_get_quantile_double(signal.name, F.lit(q)) for q in (0.25, 0.75))
+    short = F.kll_sketch_get_quantile_double("length", F.lit(rules.short_quantile))
+    # The standard deviation of a Poisson count, with one occurrence more than is expected.
+    noise = signal.unit * F.sqrt(1 + high * short / signal.unit) / short
+    reach = rules.fence_spreads * F.greatest(high - low, noise)
+    return F.array(low - reach if signal.two_sided else F.lit(0.0), high + reach)

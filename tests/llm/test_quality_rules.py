@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections import Counter
 
-from cardsift.llm.quality_rules import COUNTS, drop_low_quality, judge_quality
+import numpy as np
+import pytest
+
+from cardsift.llm.quality_rules import COUNTS, drop_low_quality, judge_quality, quality_fences
 from tests.building import values
 from tests.llm.building import documents, in_order, odd_rows, prose, words_of
 
@@ -58,7 +63,8 @@ def test_what_is_usual_in_one_group_fails_in_another(spark, stored_plans):
     ]
     docs = documents(spark, rows)
     assert values(judge_quality(docs).where("NOT kept"), "doc_id", "failed_rules") == [
-        (1_000, "symbols"),
+        # A star on every word also makes the words longer than any others in this group.
+        (1_000, "word_length,symbols"),
         (1_001, "word_length"),
         (1_002, "word_length"),
         (1_003, "duplicate_lines"),
@@ -74,3 +80,48 @@ def test_what_is_usual_in_one_group_fails_in_another(spark, stored_plans):
 def test_a_flood_of_one_bad_page_moves_no_fence(spark):
     rows = [(n, prose(n)) for n in range(40)] + [(n, with_symbols(prose(0))) for n in range(40, 99)]
     assert values(drop_low_quality(documents(spark, rows)), "doc_id") == list(range(40))
+
+
+def starred(seed, rate, length=400):
+    draw = random.Random(seed)
+    return " ".join(word + "*" * (draw.random() < rate) for word in prose(seed, length).split())
+
+
+def test_a_rate_of_symbols_is_judged_by_what_is_usual_in_its_group(spark):
+    usual = {"plain": 0.005, "marked": 0.05}
+    rows = [(n, starred(n, rate), "en", name) for name, rate in usual.items() for n in range(40)]
+    rows += [(99, prose(99, 400).replace(" ", "* ", 24), "en", name) for name in usual]
+    assert values(drop_low_quality(documents(spark, rows)).where("doc_id = 99"), "source") == [
+        "marked"
+    ]
+
+
+def test_fences_and_verdicts_equal_those_from_exact_quantiles(spark):
+    draw = random.Random(0)
+    sizes = {("en", "a"): 61, ("en", "b"): 35, ("en", "small"): 9, ("fr", "a"): 13}
+    rows = []
+    for n, group in enumerate(Counter(sizes).elements()):
+        menus = "\nmenu" * draw.choice([0] * 9 + [2, 5, 20])
+        rows.append((n, starred(n, draw.random() ** 6, draw.randint(40, 300)) + menus, *group))
+    counts = np.array([plain_counts(row[1]) for row in rows])
+    rates, is_usable = counts[:, 1:5] / counts[:, :1], counts[:, 5] == 0
+
+    def plain_fences(group):
+        for depth in (2, 1, 0):
+            pool = is_usable & [row[2 : 2 + depth] == group[:depth] for row in rows]
+            if pool.sum() >= 30:
+                break
+        short = np.quantile(counts[pool, 0], 0.05, method="inverted_cdf")
+        quartiles = np.quantile(rates[pool], [0.25, 0.75], axis=0, method="inverted_cdf")
+        for number, (low, high, unit) in enumerate(zip(*quartiles, (1, 1, 1, 6))):
+            reach = 3 * max(high - low, math.sqrt(unit * (unit + high * short)) / short)
+            yield 0 if number else low - reach, high + reach
+
+    docs, expected = documents(spark, rows), {g: np.array([*plain_fences(g)]) for g in sizes}
+    found = {tuple(row[:2]): np.array(row[2:]) for row in quality_fences(docs).collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[group] == pytest.approx(expected[group]) for group in sizes)
+    bounds = np.array([expected[row[2:]] for row in rows])
+    kept = is_usable & ((bounds[..., 0] <= rates) & (rates <= bounds[..., 1])).all(axis=1)
+    assert 60 < kept.sum() < is_usable.sum()
+    assert values(judge_quality(docs), "doc_id", "kept") == list(enumerate(kept))
