@@ -3,35 +3,41 @@
 A *spaced seed* hashes the words at a mask's ones and ignores those at its zeros. The masks are
 chosen so that, wherever the substitutions fall in a window, some seed in it avoids them all. Seeds
 of documents and benchmark items are joined, and the words around each hit are then compared.
+
+Items often share a passage, such as an instruction. So a hit is compared once with the words that
+all holders of its seed have in common, and matches a whole *class* of items at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.llm.bitmaps import probably_among
 from cardsift.llm.documents import row_key, whole_text, without_keys
 from cardsift.skew import fill_cores, join_lookup
 from cardsift.sources.scratch import materialize
 
-# The benchmark's seeds are marked in a bitmap of 2**21 64-bit words, whatever their number.
-_BITMAP_INDEX_BITS = 21
+# A class of up to this many items is listed for each document. Larger ones are counted together.
+_SMALL_CLASS = 8
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is ``window`` words in a row of which at most ``substitutions`` differ.
 
-    An item too short for that must occur whole. One shorter than every mask is no evidence of
-    anything, and never matches.
+    An item too short for that must occur whole. One shorter than every mask is a *short* item:
+    ordinary texts hold such phrases by chance, so it contaminates only if ``short_items_count``.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110111", "1110110011", "11010010111")
+    short_items_count: bool = False
 
     def __post_init__(self) -> None:
         if any(mask != mask.strip("0") or set(mask) - {"0", "1"} for mask in self.masks):
@@ -61,48 +67,120 @@ DEFAULT_RULE = OverlapRule()
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
-    """``doc_id``, ``contaminated``, and ``n_items``: how many benchmark items it overlaps.
+    """``doc_id``, ``contaminated``, and the ``n_items`` and ``n_short_items`` that it overlaps.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. Null and
     empty texts on either side match nothing, and so does an empty benchmark. Items that share an
     ID, null included, count as one.
     """
-    found = overlaps(docs, benchmark, rule).groupBy("row_key").agg(F.count("*").alias("n_items"))
+    found = materialize(_item_counts(*_matched_classes(docs, benchmark, rule)))
     keys = materialize(docs.select(row_key().alias("row_key")))
-    return join_lookup(keys, materialize(found), "row_key", "left").select(
+    n_items, n_short_items = F.zeroifnull("n_items"), F.zeroifnull("n_short_items")
+    return join_lookup(keys, found, "row_key", "left").select(
         "row_key.doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        (n_items + n_short_items * int(rule.short_items_count) > 0).alias("contaminated"),
+        n_items.alias("n_items"),
+        n_short_items.alias("n_short_items"),
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The rows that overlap no benchmark item."""
-    found = overlaps(docs, benchmark, rule).select("row_key").distinct()
-    return without_keys(docs, materialize(found))
+    """The rows that aren't ``contaminated``."""
+    if not rule.short_items_count:
+        benchmark = benchmark.where(F.size(_words(whole_text())) >= rule.min_words)
+    matches, _ = _matched_classes(docs, benchmark, rule)
+    return without_keys(docs, materialize(matches.select("row_key").distinct()))
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
-    """Each document's ``row_key`` with each ``item_id`` that it overlaps.
+def _matched_classes(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``row_key`` with each ``class`` whose every item it overlaps; and each class's ``item``.
 
-    A document's seeds are made and tested against the bitmap as it is scanned. Only those that
-    pass go on to the join, with the few words around them.
+    A document's seeds are made and tested against a bitmap as it is scanned. Only those that pass
+    go on to the join, with the few words around them.
     """
-    needed = F.least(F.col("n_words"), F.lit(rule.window - rule.substitutions)).alias("needed")
-    items = _seeds(benchmark.select("item_id", whole_text().alias("text")), rule)
-    index = materialize(items.select("seed", "item_id", needed, _around(rule).alias("expected")))
-    slot = F.shiftrightunsigned("seed", 64 - _BITMAP_INDEX_BITS)
-    bit = F.expr("shiftleft(1L, int(seed & 63))")
-    bitmap = index.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    index, short_lengths = _index(benchmark, rule)
+    key = ["seed", "needed"]
+    of_seed, of_context = _classes(index, key), _classes(index, [*key, "expected"])
+    words = [F.col("expected")[at] for at in range(rule.reach + rule.window)]
+    agreed = (F.when((F.min(w) == F.max(w)) & F.bool_and(w.isNotNull()), F.min(w)) for w in words)
+    contexts = of_context.drop("item").distinct()
+    common = contexts.groupBy(key).agg(F.array(*agreed).alias("expected"), F.count("*").alias("n"))
+    common = materialize(common.join(of_seed.drop("item").distinct(), key))
 
     texts = fill_cores(docs.select(row_key().alias("row_key"), whole_text().alias("text")), docs)
-    is_marked = (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bit) != 0)
-    marked = _seeds(texts, rule).join(F.broadcast(bitmap), is_marked)
+    marked = probably_among(_seeds(texts, rule, short_lengths), common, F.col("seed"))
     hits = materialize(marked.select("seed", "row_key", _around(rule).alias("found")))
-    verified = join_lookup(hits, index, "seed").where(_most_matches(rule) >= F.col("needed"))
-    return verified.select("row_key", "item_id").distinct()
+    is_overlap = _most_matches(rule) >= F.col("needed")
+    compared = join_lookup(hits, common, "seed").withColumn("is_overlap", is_overlap)
+    if_open = (F.when(~F.col("is_overlap"), F.col(c)).alias(c) for c in ("found", "expected"))
+    compared = compared.where("is_overlap OR n > 1").select("row_key", "class", *key, *if_open)
+    compared = materialize(compared)
+    settled = compared.where("found IS NULL").select("row_key", "class").distinct()
+
+    # What the common words don't suffice for needs a word on which the holders differ.
+    undecided = compared.where("found IS NOT NULL").join(settled, settled.columns, "left_anti")
+    placed = undecided.select("*", F.posexplode("found").alias("at", "word"))
+    placed = placed.where("expected[at] IS NULL").select("row_key", "found", *key, "at", "word")
+    holders = contexts.select("*", F.posexplode("expected").alias("at", "word"))
+    single = join_lookup(materialize(placed), holders, [*key, "at", "word"], fan_out=len(words))
+    matches = settled.union(single.where(is_overlap).select(settled.columns)).distinct()
+    members = of_seed.select("class", "item").union(of_context.select("class", "item")).distinct()
+    return matches, members
+
+
+def _index(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, list[int]]:
+    """Each ``item``'s seeds with the words ``expected`` and ``needed``; and the short lengths."""
+    items = benchmark.select("item_id", whole_text().alias("text"))
+    lengths = items.select(F.size(_words(F.col("text"))).alias("n")).distinct()
+    short_lengths = [n for (n,) in lengths.where(f"n BETWEEN 1 AND {rule.min_words - 1}").collect()]
+    is_short = F.col("n_words") < rule.min_words
+    seeds = _seeds(items, rule, short_lengths)
+    seeds = seeds.where(F.col("whole") == F.when(is_short, F.col("n_words")).otherwise(0))
+    index = seeds.where(~is_short | (F.col("at") == 0)).select(
+        "seed",
+        F.struct("item_id", is_short.alias("is_short")).alias("item"),
+        F.least(F.col("n_words"), F.lit(rule.window - rule.substitutions)).alias("needed"),
+        _around(rule).alias("expected"),
+    )
+    return materialize(index), short_lengths
+
+
+def _classes(index: DataFrame, key: list[str]) -> DataFrame:
+    """Each ``item`` of each ``key``, with a ``class`` that is equal where the items are."""
+    members = index.select(*key, "item").distinct()
+    name = F.bit_xor(F.xxhash64(F.to_json("item"))).alias("name")
+    classes = members.groupBy(key).agg(F.struct(name, F.count("*").alias("size")).alias("class"))
+    return materialize(members.join(classes, key))
+
+
+def _item_counts(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """The sizes of the union of each document's classes.
+
+    The union of its large ones is formed once for all documents that have the same ones.
+    """
+    matches, members = materialize(matches), materialize(members)
+    is_large = F.col("class.size") > _SMALL_CLASS
+    large = F.sort_array(F.collect_set(F.when(is_large, F.col("class")))).alias("large")
+    docs = materialize(matches.groupBy("row_key").agg(large))
+    kinds = docs.select("large").distinct().withColumn("class", F.explode("large"))
+    unions = materialize(kinds.join(members, "class").select("large", "item").distinct())
+    listed = join_lookup(matches.where(~is_large), members.where(~is_large), "class")
+    listed = materialize(listed.select("row_key", "item").distinct().join(docs, "row_key"))
+
+    def counted(items: DataFrame, by: str) -> DataFrame:
+        is_short = F.col("item.is_short")
+        return items.groupBy(by).agg(
+            F.count_if(~is_short).alias("n_items"), F.count_if(is_short).alias("n_short_items")
+        )
+
+    further = counted(join_lookup(listed, unions, unions.columns, "left_anti"), "row_key")
+    shared = join_lookup(docs, counted(unions, "large"), "large").select(further.columns)
+    totals = (F.sum(name).alias(name) for name in further.columns[1:])
+    return shared.union(further).groupBy("row_key").agg(*totals)
 
 
 def _most_matches(rule: OverlapRule) -> Column:
@@ -116,30 +194,37 @@ def _most_matches(rule: OverlapRule) -> Column:
     )
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}\p{M}]+"), "")
+
+
+def _seeds(texts: DataFrame, rule: OverlapRule, short_lengths: Sequence[int]) -> DataFrame:
     """A ``seed`` for each mask and each word position ``at``, beside the text's word hashes.
 
-    The hashes are padded with nulls, which equal nothing, so that windows may overhang the ends.
+    Each of the ``short_lengths`` adds a mask without gaps, whose seeds have that length as
+    ``whole``; the others have 0. The hashes are padded with nulls, which equal nothing, so that
+    windows may overhang the ends.
     """
 
     def padding(length: int) -> Column:
         return F.array_repeat(F.lit(None).cast("long"), length)
 
-    plain = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}\p{M}]+"), "")
-    hashes = F.transform(plain, lambda word: F.xxhash64(word))
+    hashes = F.transform(_words(F.col("text")), lambda word: F.xxhash64(word))
     padded = texts.withColumn("hashes", F.concat(padding(rule.reach), hashes, padding(rule.window)))
     n_words = F.size("hashes") - rule.reach - rule.window
-    starts = F.when(n_words >= rule.min_words, F.sequence(F.lit(0), n_words - rule.min_words))
+    least = min(short_lengths, default=rule.min_words)
+    starts = F.when(n_words >= least, F.sequence(F.lit(0), n_words - least))
     placed = padded.select("*", n_words.alias("n_words"), F.explode(starts).alias("at"))
 
     def word(offset: int) -> Column:
         return F.col("hashes")[F.col("at") + (rule.reach + offset)]
 
-    seeds = [
-        F.xxhash64(F.lit(number), *(word(at) for at, bit in enumerate(mask) if bit == "1"))
-        for number, mask in enumerate(rule.masks)
-    ]
-    return placed.select("*", F.stack(F.lit(len(seeds)), *seeds).alias("seed"))
+    masks = [*((mask, 0) for mask in rule.masks), *(("1" * n, n) for n in short_lengths)]
+    cells = []
+    for number, (mask, whole) in enumerate(masks):
+        kept = (word(at) for at, bit in enumerate(mask) if bit == "1")
+        cells += [F.xxhash64(F.lit(number), *kept), F.lit(whole)]
+    return placed.select("*", F.stack(F.lit(len(masks)), *cells).alias("seed", "whole"))
 
 
 def _around(rule: OverlapRule) -> Column:

@@ -34,7 +34,8 @@ COLUMNS = {
     queries.piece_round_trip: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,"
     "decoded_sha256:string",
     queries.quality_scores: _PREDICTIONS,
-    queries.benchmark_overlaps: "doc_id:bigint,contaminated:boolean,n_items:bigint",
+    queries.benchmark_overlaps: "doc_id:bigint,contaminated:boolean,n_items:bigint,"
+    "n_short_items:bigint",
     queries.toxicity_scores: _PREDICTIONS,
     queries.language_model_scores: "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,"
     "train_tokens:bigint,base_score:double,score:double",

@@ -7,7 +7,9 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardsift.llm import decontamination
 from cardsift.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
 from tests.building import values
 from tests.llm.building import documents, in_order, odd_rows, prose, with_clashing_columns
@@ -69,6 +71,46 @@ def test_passages_are_found_in_any_case_anywhere_in_odd_rows(spark):
     assert drop_contaminated(docs, items.limit(0)).count() == len(leaks + clean)
 
 
+def test_short_items_are_found_whole_and_counted_apart(spark):
+    seven = " ".join(ITEM[:7])
+    items = benchmark(spark, [(1, seven), (2, "Yes, please"), (3, "yes please"), (4, prose(1, 20))])
+    texts = [f"so {seven.upper()}", seven.replace("w3", "x"), f"yes\nplease {prose(1, 20)}", "yes"]
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, items)
+    assert values(found, *found.columns) == [
+        (0, False, 0, 1),
+        (1, False, 0, 0),
+        (2, True, 1, 2),
+        (3, False, 0, 0),
+    ]
+    kept = drop_contaminated(docs, items, OverlapRule(short_items_count=True))
+    assert values(kept, "doc_id") == [1, 3]
+
+
+def test_a_passage_that_items_and_documents_share_isnt_verified_for_every_pair(spark, monkeypatch):
+    comparisons, most_matches = spark.sparkContext.accumulator(0), decontamination._most_matches
+
+    @F.udf("int")
+    def counted(matches):
+        comparisons.add(1)
+        return matches
+
+    monkeypatch.setattr(decontamination, "_most_matches", lambda rule: counted(most_matches(rule)))
+    preamble = prose(1, 20).split()
+    questions = [prose(100 + n, 15, (3, 4)).split() for n in range(800)]
+    items = [(n, " ".join(preamble + question)) for n, question in enumerate(questions)]
+    items.append((800, prose(2, 15)))
+    # The whole preamble overlaps all its items. Its last ten words do so only with an item's own.
+    texts = [preamble + prose(1_000 + n, 15).split() for n in range(500)]
+    texts += [preamble[10:] + prose(2_000 + n, 15, (5, 6)).split() for n in range(100)]
+    texts += [preamble[10:] + ["x", questions[7][1]], [*preamble, *questions[3], items[-1][1]]]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = values(find_contamination(documents(spark, rows), benchmark(spark, items)), "n_items")
+    last = [sum(overlaps(text, item) for _, item in items) for _, text in rows[-3:]]
+    assert last == [0, 1, 801] and found == [0] * 100 + [1] + [800] * 500 + [801]
+    assert len(rows) < comparisons.value < 100 * len(rows)
+
+
 @pytest.mark.parametrize("masks", [("1111111",), ("0110",), ("1x1",)])
 def test_masks_that_could_miss_an_overlap_are_refused(masks):
     with pytest.raises(ValueError, match="mask"):
