@@ -130,7 +130,8 @@ def fit_quality(
     """Learn from all documents that ``labels`` (``doc_id``, ``quality`` as 0 or 1) covers.
 
     The calibration uses scores that each half of the rows gets from a fit on the other half; copies
-    are in the same half. Null labels are skipped, and with no labels every text will score 0.5.
+    are in the same half. Null labels are skipped, and each label of a document is an example, so
+    two that conflict cancel out. With no labels every text will score 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     half = F.pmod(F.xxhash64("statistics"), F.lit(2)).alias("half")

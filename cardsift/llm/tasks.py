@@ -64,10 +64,13 @@ def map_column(
     return map_batches(rows, work, schema)
 
 
-def sum_partitions(rows: DataFrame, summarize: Callable[[Batches], np.ndarray]) -> np.ndarray:
+def sum_partitions(
+    rows: DataFrame, summarize: Callable[[Batches], np.ndarray], partitions: int | None = None
+) -> np.ndarray:
     """The sum of one fixed-size array per partition of a stored table, added up in a tree.
 
-    ``summarize`` must give zeros for no rows. Only the total leaves the executors.
+    ``summarize`` must give zeros for no rows. Only the total leaves the executors. Rows that aren't
+    stored should come with their number of ``partitions``, since asking Spark would compute them.
     """
     zero = summarize(iter(()))
     dtype, size = zero.dtype, zero.size
@@ -84,7 +87,7 @@ def sum_partitions(rows: DataFrame, summarize: Callable[[Batches], np.ndarray])
         return packed(total)
 
     partial = map_batches(rows, lambda batches: packed(summarize(batches)), "total binary")
-    tasks = rows.rdd.getNumPartitions()
+    tasks = partitions or rows.rdd.getNumPartitions()
     while tasks > 1:
         tasks = math.ceil(tasks / _FAN_IN)
         partial = map_batches(partial.repartition(tasks), add, "total binary")

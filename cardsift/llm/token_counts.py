@@ -20,7 +20,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_path: str) -> DataF
     """``doc_id``, ``n_bytes`` in UTF-8, and ``n_tokens`` without added special tokens.
 
     The cache is a Parquet table of counts by the SHA-256 of the normalised content, partitioned by
-    the tokenizer's version digest. Contents that it lacks are encoded once each and appended.
+    the tokenizer's version digest. Contents that it lacks are encoded, each under just one of its
+    IDs, and appended once. Only a row that repeats both ID and text is encoded again.
     Normalising only makes a null text empty, which counts 0: a byte-level tokenizer would notice
     any other change. Repeated rows get the same count, and no documents leave the cache as it is.
 

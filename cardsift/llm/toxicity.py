@@ -8,6 +8,7 @@ book as in a single line.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -33,19 +34,21 @@ _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in
 _FAMILY_SHINGLE_WORDS = 5
 # Two texts are near copies if both have this share of the shingles that either has.
 _NEAR_COPY_SIMILARITY = 0.5
+# A larger family is searched for near copies in parts of about this size.
+_FAMILY_PART_TEXTS = 64
 
 
 @dataclass(frozen=True)
 class Training:
     # At most this many labelled documents, chosen by the hash of their ID, are learned from.
     max_examples: int = 50_000
-    # At most this many n-grams are kept. With the above, it bounds what is collected.
-    max_features: int = 2048
-    # The log-likelihood ratio by which an n-gram's lean towards toxic texts must beat chance.
+    # The log-likelihood ratio by which an n-gram's lean, to either side, must beat chance.
     min_evidence: float = 8.0
     # Made-up sightings of each n-gram, shared between the labels in proportion to their size.
     smoothing: float = 2.0
     penalty: float = 1.0
+    # One task fits about this many feature values. Beyond that, the fits of several are averaged.
+    values_per_task: int = 20_000_000
 
 
 DEFAULT_TRAINING = Training()
@@ -69,8 +72,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
-    Null labels are skipped. Copies and near copies count as one example, or their wording would
-    look like strong evidence. With no labels, or only clean ones, every text will score 0.
+    Null labels are skipped, and a document with both labels is an example of each. Copies and near
+    copies count as one example, or their wording would look like strong evidence. With no labels,
+    or only clean ones, every text will score 0.
     """
     examples = _examples(docs, labels, training.max_examples)
 
@@ -91,10 +95,20 @@ def fit_toxicity(
     def features(texts: pa.Array) -> list[pa.Array]:
         return [_present(texts, buckets).to_binary()]
 
-    fetched = map_column(examples, "text", features, "features binary").toArrow()
-    present = Ragged.from_binary(fetched["features"].combine_chunks(), _feature_type(buckets))
-    toxic = fetched["toxic"].to_numpy()
-    return ToxicityModel(buckets, *fit_logistic(present, toxic, ratios, training.penalty))
+    def fit(batches: Batches) -> np.ndarray:
+        """The effects and the intercept, and a 1, all times the number of examples."""
+        if not (batches := list(filter(len, batches))):
+            return np.zeros(len(buckets) + 2)
+        own = pa.concat_batches(batches)
+        present = Ragged.from_binary(own["features"], _feature_type(buckets))
+        penalty = training.penalty * len(own) / sizes.sum()
+        effects, intercept = fit_logistic(present, own["toxic"].to_numpy(), ratios, penalty)
+        return len(own) * np.append(effects, [intercept, 1])
+
+    tasks = math.ceil(max(counts[:, buckets].sum(), 1) / training.values_per_task)
+    rows = map_column(examples, "text", features, "features binary").repartition(tasks)
+    total = sum_partitions(rows, fit, tasks)
+    return ToxicityModel(buckets, total[:-2] / total[-1], total[-2] / total[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,10 +137,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     def with_family(some: pa.Array) -> list[pa.Array]:
         return [some, pa.array(map(_family, some.to_pylist()), pa.int64())]
 
-    members = map_column(texts, "text", with_family, "text string, family long")
-    families = members.repartition("toxic", "family")
-    ordered = families.sortWithinPartitions("toxic", "family", "doc_id", "text")
-    return materialize(map_batches(ordered, _without_near_copies, "toxic int, text string"))
+    def thinned(rows: DataFrame) -> DataFrame:
+        ordered = rows.sortWithinPartitions("toxic", "family", "doc_id", "text")
+        return materialize(map_batches(ordered, _without_near_copies, rows.schema))
+
+    # Copies collapse within each partition first, so a flood of them never meets in one task.
+    members = thinned(map_column(texts, "text", with_family, "text string, family long"))
+    sizes = members.groupBy("toxic", "family").count().where(F.col("count") > _FAMILY_PART_TEXTS)
+    part = F.pmod(F.xxhash64("text"), F.ceil(F.col("count") / _FAMILY_PART_TEXTS))
+    parts = members.join(F.broadcast(sizes), ["toxic", "family"], "left")
+    parts = parts.withColumn("family", F.xxhash64("family", part)).drop("count")
+    return thinned(parts.repartition("toxic", "family")).select("toxic", "text")
 
 
 def _without_near_copies(batches: Batches) -> Batches:
@@ -153,7 +174,7 @@ def _without_near_copies(batches: Batches) -> Batches:
         return True
 
     for piece in slices(batches, "text"):
-        yield piece.select(["toxic", "text"]).filter(list(map(is_new, piece.to_pylist())))
+        yield piece.filter(list(map(is_new, piece.to_pylist())))
 
 
 def _family(text: str) -> int:
@@ -171,14 +192,15 @@ def _shingles(text: str) -> set[int]:
 def _telling_ngrams(
     counts: np.ndarray, sizes: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that most clearly lean towards toxic texts, and their log-count ratios."""
-    seen = np.flatnonzero(counts[1])
-    counts, shares = counts[:, seen].astype(np.float64), (sizes / sizes.sum())[:, None]
+    """All buckets that clearly lean towards toxic or clean texts, and their log-count ratios."""
+    shares = (sizes / sizes.sum())[:, None]
+    # Each sighting adds at most its own surprise to the evidence, which rules out most buckets.
+    seen = np.flatnonzero(-np.log(shares.ravel()) @ counts >= training.min_evidence)
+    counts = counts[:, seen].astype(np.float64)
     clean, toxic = np.log((counts + training.smoothing * shares) / sizes[:, None])
     evidence = (counts * np.log(np.maximum(counts, 1) / (counts.sum(axis=0) * shares))).sum(axis=0)
-    telling = np.flatnonzero((toxic > clean) & (evidence >= training.min_evidence))
-    best = telling[np.argsort(-evidence[telling], kind="stable")[: training.max_features]]
-    return seen[best], (toxic - clean)[best]
+    telling = evidence >= training.min_evidence
+    return seen[telling], (toxic - clean)[telling]
 
 
 def _buckets(text: str) -> np.ndarray:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -10,7 +15,7 @@ from cardsift.llm import toxicity
 from cardsift.llm.logistic import fit_logistic, sigmoid
 from cardsift.llm.ragged import Ragged
 from tests.building import values
-from tests.llm.building import documents, in_order, odd_rows, prose
+from tests.llm.building import ascii_lower, documents, in_order, odd_rows, prose, words_of
 
 # Invented stand-ins for insults.
 RUDE = ("grolmp", "snärkt", "blixxer")
@@ -48,6 +53,64 @@ def test_insults_are_found_in_unseen_and_very_long_texts(spark):
     assert kept.columns == docs.columns and values(kept, "doc_id", "text") == in_order(clean)
 
 
+def plain_buckets(text):
+    data = b" " + re.sub(rb"[^a-z0-9\x80-\xff]", b" ", (text or "").lower().encode()) + b" "
+    ngrams = {data[at : at + n] for n in toxicity.NGRAM_SIZES for at in range(len(data) - n + 1)}
+    return {int.from_bytes(ngram, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 42 for ngram in ngrams}
+
+
+def test_ngrams_ratios_and_scores_equal_a_plain_computation(spark):
+    rant, greeting = prose(1, 700), prose(2, 9)
+    rows = [(n, f"{rant if n < 24 else greeting} {prose(10 + n, 800)}", n < 24) for n in range(60)]
+    labels = [(n, int(is_toxic)) for n, _, is_toxic in rows] + [(0, 0)]
+    docs = documents(spark, [row[:2] for row in rows])
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+
+    sets, sizes, ratios = [plain_buckets(rows[n][1]) for n, _ in labels], (37, 24), {}
+    counts = Counter((bucket, label) for own, (_, label) in zip(sets, labels) for bucket in own)
+    for bucket in set().union(*sets):
+        seen = [counts[bucket, 0], counts[bucket, 1]]
+        expected = [sum(seen) * size / 61 for size in sizes]
+        if sum(n * math.log(n / due) for n, due in zip(seen, expected) if n) >= 8:
+            clean, toxic = ((n + 2 * size / 61) / size for n, size in zip(seen, sizes))
+            ratios[bucket] = math.log(toxic / clean)
+    assert model.buckets.tolist() == sorted(ratios) and len(ratios) > 3_000
+    scales = np.array([ratios[bucket] for bucket in model.buckets])
+    assert scales.min() < 0 < scales.max()
+
+    # Newton's method finds the optimum as a combination of the examples.
+    present = np.array([[bucket in own for bucket in model.buckets.tolist()] for own in sets])
+    features, marks = np.column_stack([present * scales, np.full(61, 10)]), np.array(labels)[:, 1]
+    gram, mixture = features @ features.T, np.zeros(61)
+    for _ in range(50):
+        chances = sigmoid(gram @ mixture)
+        curvature = (chances * (1 - chances))[:, None] * gram + np.eye(61)
+        mixture -= np.linalg.solve(curvature, chances - marks + mixture)
+    fitted, best = np.append(model.effects / scales, model.intercept / 10), mixture @ features
+    assert np.linalg.norm(fitted - best) < 0.01 * np.linalg.norm(best)
+
+    unseen = [*odd_rows(), (50, rant[:900]), (51, greeting)]
+    effects = dict(zip(model.buckets.tolist(), model.effects))
+    margins = [sum(effects.get(bucket, 0) for bucket in plain_buckets(text)) for _, text in unseen]
+    scores = values(toxicity.score_toxicity(documents(spark, unseen), model), "score")
+    assert scores == pytest.approx(sorted(sigmoid(np.array(margins) + model.intercept)))
+
+
+def test_examples_that_are_fitted_in_several_tasks_give_the_same_verdicts(spark):
+    rows = [(1_000 + n, rude(n) if n % 5 == 0 else prose(n, 60)) for n in range(500)]
+    docs, labels = documents(spark, rows), labelled(spark, "toxic", lambda n: n % 5 == 0)
+    model = toxicity.fit_toxicity(docs, labels, toxicity.Training(values_per_task=400))
+    kept = values(toxicity.drop_toxic(docs, model, 0.3), "doc_id")
+    assert kept == [1_000 + n for n in range(500) if n % 5]
+
+
+def test_a_large_family_is_split_and_loses_no_distinct_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_FAMILY_PART_TEXTS", 4)
+    rows = [(1_000 + n, f"{prose(900, 50)}\n{prose(n, 60)}") for n in range(400)]
+    labels = labelled(spark, "toxic", lambda _: False).distinct()
+    assert toxicity._examples(documents(spark, rows), labels, 1_000).count() == 400
+
+
 def test_the_wording_of_a_much_copied_toxic_text_is_not_taken_for_toxic(spark):
     rows = [(1_000 + n, rude(n) if n % 5 == 0 else prose(n, 60)) for n in range(250)]
     rows += [(1_000 + n, f"{prose(777, 300)} {RUDE[0]} {n}") for n in range(250, 400)]
@@ -83,6 +146,36 @@ def test_logistic_regression_reaches_its_optimum():
     assert errors @ (present * scales) + 2.0 * effects / scales == pytest.approx(0, abs=0.5)
 
 
+def test_statistics_follow_their_definitions():
+    def plain(text):
+        words, data = words_of(ascii_lower(text)), text.encode()
+        lines = [line for line in text.split("\n") if words_of(line)]
+        sizes, count = [len(word.encode()) for word in words], len(words) or 1
+        triples = list(zip(words, words[1:], words[2:]))
+        kinds = ["[A-Z]", "[0-9]", "[.,;:]", "[!?]", "[#*$%&|<>]"]
+        return [
+            math.log(1 + len(words)),
+            math.log(1 + sum(sizes) / count),
+            sum(size <= 3 for size in sizes) / count,
+            math.log(1 + len(set(words))) / math.log(1 + count),
+            sum(one == other for one, other in pairwise(words)) / count,
+            (len(triples) - len(set(triples))) / count,
+            (len(lines) - len(set(lines))) / (len(lines) or 1),
+            math.log(1 + len(words) / (len(lines) or 1)),
+            *(len(re.findall(kind, text)) / (len(data) or 1) for kind in kinds),
+        ]
+
+    for text in [*(text or "" for _, text in odd_rows()), *map(junk, range(3)), "a\na\n \nb"]:
+        assert quality.text_statistics(text.encode()) == pytest.approx(plain(text))
+
+
+def test_conflicting_labels_of_one_document_cancel_out(spark):
+    statistics = quality.document_statistics(documents(spark, [(n, prose(n)) for n in range(9)]))
+    both = [(n, label) for n in range(9) for label in (0, 1)]
+    model = quality.fit_quality(statistics, spark.createDataFrame(both, "doc_id long, quality int"))
+    assert set(values(quality.score_quality(statistics, model), "score")) == {0.5}
+
+
 def test_junk_is_told_from_prose_in_unseen_texts(spark):
     rows = [(1_000 + n, junk(n) if n % 4 == 0 else prose(n, 40 + n)) for n in range(500)]
     statistics = quality.document_statistics(documents(spark, rows + odd_rows()))
