@@ -116,7 +116,7 @@ def _priority_counts(weight: str) -> dict[str, str]:
 
 _SUMMARY_COUNTS = (FRAUD_COUNT, "rapid_repeat_count", *_priority_counts(COUNT))
 # Smallest object first.
-_OFFERS = {
+OFFERS = {
     "amount_bucket_summary": _offer(["amount_range"], _SUMMARY_COUNTS),
     "risk_time_summary": _offer(
         CATEGORIES, [*_SUMMARY_COUNTS, "repeated_pattern_count"], **_priority_counts(COUNT)
@@ -135,7 +135,7 @@ _OFFERS = {
 def object_for(dimensions: Iterable[str], figures: Iterable[str]) -> str:
     """The smallest Gold object that has these figures for transactions told apart in this way."""
     dimensions, figures = set(dimensions), set(figures)
-    for name, offer in _OFFERS.items():
+    for name, offer in OFFERS.items():
         if dimensions <= offer.dimensions and figures <= offer.parts.keys():
             return name
     raise Refused(REFUSED_COLUMN, "Gold counts historical labels only by date or only by category.")
@@ -174,14 +174,19 @@ def row_as_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("row_json")
 
 
-def gold_query(gold: GoldObjects, read: GoldRead) -> DataFrame:
-    """The rows of one read, numbered by ``row_position``. Raises ``Refused`` before reading."""
-    if read.object_name not in _OFFERS:
-        raise Refused(REFUSED_OBJECT, f"Only these can be read: {', '.join(_OFFERS)}.")
+def permitted(read: GoldRead) -> GoldRead:
+    """The read itself, if its object and limit are allowed. Otherwise raises ``Refused``."""
+    if read.object_name not in OFFERS:
+        raise Refused(REFUSED_OBJECT, f"Only these can be read: {', '.join(OFFERS)}.")
     if not 0 <= read.row_limit <= MAX_REPORT_ROWS:
         raise Refused(REFUSED_LIMIT, f"A result holds from 0 to {MAX_REPORT_ROWS:,} rows.")
+    return read
+
 
-    rows, offer = getattr(gold, read.object_name), _OFFERS[read.object_name]
+def gold_query(gold: GoldObjects, read: GoldRead) -> DataFrame:
+    """The rows of one read, numbered by ``row_position``. Raises ``Refused`` before reading."""
+    read = permitted(read)
+    rows, offer = getattr(gold, read.object_name), OFFERS[read.object_name]
     for name, value in read.filters.items():
         if (name := _known(name, CATEGORIES)) in rows.columns:
             rows = rows.where((category_key(F.lit(value)) == "") | _is_among(F.col(name), [value]))
@@ -196,7 +201,7 @@ def gold_query(gold: GoldObjects, read: GoldRead) -> DataFrame:
     if read.figures:
         groups = rows.groupBy([dimension(name, offer.dimensions) for name in read.group_by])
         names = [_known(name, offer.parts) for name in read.figures]
-        rows = groups.agg(*(_figure(name, offer.parts).alias(name) for name in names))
+        rows = groups.agg(*(figure(name, offer.parts).alias(name) for name in names))
 
     asked = [
         (F.desc if name.startswith("-") else F.asc)(_known(name.removeprefix("-"), rows.columns))
@@ -214,8 +219,8 @@ def _known(name: str, available: Iterable[str]) -> str:
     return name
 
 
-def _figure(name: str, parts: Mapping[str, str]) -> Column:
-    """Over no rows, counts and totals are 0 and the other figures null."""
+def figure(name: str, parts: Mapping[str, str]) -> Column:
+    """The aggregate of some rows' ``parts``. Over no rows, counts and totals are 0, others null."""
     part, transactions = parts[name], f"sum({parts[COUNT]})"
     if name in (MEAN, FRAUD_PERCENTAGE):
         return (money_mean if name == MEAN else percentage)(f"sum({part})", transactions)

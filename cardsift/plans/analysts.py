@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from itertools import islice
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators import dashboard, requests
+from cardsift.operators.answers import answer_questions
 from cardsift.operators.gold import GoldObjects
-from cardsift.operators.questions import MAX_QUESTION_LENGTH, screened_read
-from cardsift.operators.reads import Refused, gold_query, row_as_json
 from cardsift.plans.steps import write_together
-from cardsift.schemas import ANSWERS, REQUEST_LOG, RESPONSES, subset
+from cardsift.schemas import ANSWERS, REQUEST_LOG, RESPONSES
 from cardsift.sources.scratch import materialize
-from cardsift.sources.tables import LogTable, SnapshotTable, empty
+from cardsift.sources.tables import LogTable, SnapshotTable
 from cardsift.statuses import OK
 
-# Each question is a query of its own, so its text is fetched to plan it: this many at a time.
-_QUESTIONS_PER_PAGE = 500
-_CONCURRENT_JOBS = 8
 _ASKER = ("session_id", "asked_ts")
 
 
@@ -63,46 +57,8 @@ def serve_questions(gold: GoldObjects, questions: DataFrame, folder: str) -> Dat
 
     A refusal or an empty answer takes one row without a ``row_position``.
     """
-    spark = questions.sparkSession
-    answers = LogTable(spark, f"{folder}/answers", ANSWERS)
-    # One character too many is enough to refuse a question, whatever its length.
-    asked = questions.withColumn("question", F.left("question", F.lit(MAX_QUESTION_LENGTH + 1)))
-    rows = asked.drop(*_ASKER).toLocalIterator()
-    stored = empty(spark, ANSWERS)
-    while page := list(islice(rows, _QUESTIONS_PER_PAGE)):
-        lines: dict[str, DataFrame] = {}
-        outcomes = list(_plan_answers(gold, page, lines))
-        told = spark.createDataFrame(outcomes, subset(ANSWERS, ANSWERS.names[:4]))
-        found = _run_together(list(lines.values()), empty(spark, ANSWERS).select(ANSWERS.names[3:]))
-        stored = stored.union(answers.append(told.join(found, "executed_read", "left")))
-    return stored
-
-
-def _plan_answers(
-    gold: GoldObjects, page: Sequence[Row], lines: dict[str, DataFrame]
-) -> Iterator[tuple]:
-    """Each question's ID, outcome, reply and read. Adds the plan of each new read to ``lines``."""
-    for row in page:
-        filters = row.asDict()
-        question_id, question = filters.pop("question_id"), filters.pop("question")
-        try:
-            read = screened_read(question, filters)
-            if str(read) not in lines:
-                rows = gold_query(gold, read)
-                figures = row_as_json(rows.columns[1:])
-                named = F.lit(str(read)).alias("executed_read")
-                lines[str(read)] = rows.select(named, "row_position", figures)
-        except Refused as refusal:
-            yield question_id, refusal.outcome, str(refusal), None
-        else:
-            yield question_id, OK, None, str(read)
-
-
-def _run_together(plans: list[DataFrame], nothing: DataFrame) -> DataFrame:
-    """The rows of many small queries, computed in a few jobs side by side."""
-    shares = [plans[start::_CONCURRENT_JOBS] for start in range(_CONCURRENT_JOBS)]
-    jobs = [partial(materialize, reduce(DataFrame.union, share)) for share in shares if share]
-    return reduce(DataFrame.union, write_together(nothing.sparkSession, *jobs), nothing)
+    answers = LogTable(questions.sparkSession, f"{folder}/answers", ANSWERS)
+    return answers.append(answer_questions(gold, questions))
 
 
 def serve_and_log(

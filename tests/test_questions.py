@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from cardsift.operators import gold
-from cardsift.operators.questions import answer_question
-from cardsift.operators.reads import GoldRead, Refused
+from cardsift.operators.answers import answer_questions
+from cardsift.operators.questions import FILTER_NAMES, answer_question
+from cardsift.operators.reads import GoldRead, Refused, row_as_json
 from cardsift.operators.scoring import scored_transactions
 from cardsift.plans.analysts import serve_and_log
-from cardsift.queries import reports
+from cardsift.queries import common, reports
 from cardsift.schemas import ANALYST_QUESTIONS, REPORT_REQUESTS, REQUEST_LOG
 from cardsift.sources.inputs import read_input
 from cardsift.sources.scratch import materialize
@@ -158,6 +160,48 @@ def test_another_interpreter_is_held_to_the_same_rules(objects):
         answer_question(objects, "Anything", interpreter=lambda *_: GoldRead("file_audit"))
 
 
+def test_a_table_of_questions_gets_the_answers_that_each_gets_alone(spark, sample_folder):
+    scored = materialize(common.scored(spark, sample_folder))
+    whole = gold.GoldObjects(*map(materialize, gold.gold_objects(scored, gold.gold_totals(scored))))
+    questions = read_input(spark, sample_folder, "analyst_questions")
+
+    def alone(row):
+        try:
+            rows = answer_question(whole, row.question, {name: row[name] for name in FILTER_NAMES})
+        except Refused as refusal:
+            return [(row.question_id, refusal.outcome, None, None)]
+        lines = sorted(rows.select("row_position", row_as_json(rows.columns[1:])).collect())
+        return [(row.question_id, "OK", *line) for line in lines or [(None, None)]]
+
+    with ThreadPoolExecutor(4) as pool:
+        expected = sum(pool.map(alone, questions.orderBy("question_id").collect()), [])
+    together = answer_questions(whole, questions)
+    assert values(together, "question_id", "outcome", "row_position", "row_json") == expected
+
+
+def test_gold_is_read_equally_often_for_few_and_many_questions(spark, objects, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100m")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    queue = objects.review_queue.mapInArrow(counted, objects.review_queue.schema)
+    for size in (10, 10_000):
+        starts = "List High priority Night", "How many High priority Night"
+        asked = [
+            {"question_id": n, "question": f"{starts[n % 2]} transactions above ${n}"}
+            for n in range(size)
+        ]
+        rows_read.value = 0
+        asked = frame(spark, asked, ANALYST_QUESTIONS)
+        answers = answer_questions(objects._replace(review_queue=queue), asked)
+        assert answers.where("row_json IS NOT NULL").count() == 3 + size // 2
+        assert rows_read.value == 2 * len(PAYMENTS)
+
+
 def test_the_log_keeps_one_record_of_everything_served(spark, objects, tmp_path):
     texts = ["Daily totals", "Daily totals", "List Afternoon payments", None, "x" * 5_000]
     questions = [
