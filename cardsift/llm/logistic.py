@@ -49,7 +49,7 @@ def fit_logistic(
 def _minimize(
     evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> np.ndarray:
-    """L-BFGS for a strictly convex, positive loss, until a step gains under a millionth of it."""
+    """L-BFGS for a strictly convex, positive loss, until a step gains next to nothing."""
     loss, gradient = evaluate(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=20)
     while gradient.any():
@@ -69,7 +69,7 @@ def _minimize(
         while new_loss > loss - 1e-4 * (gradient @ step):
             step /= 2
             new_loss, new_gradient = evaluate(point - step)
-        if loss - new_loss <= 1e-6 * loss:
+        if loss - new_loss <= 1e-8 * loss:
             break
         history.append((-step, new_gradient - gradient))
         point, loss, gradient = point - step, new_loss, new_gradient

@@ -67,7 +67,7 @@ def test_what_is_usual_in_one_group_fails_in_another(spark, stored_plans):
         (1_000, "word_length,symbols"),
         (1_001, "word_length"),
         (1_002, "word_length"),
-        (1_003, "duplicate_lines"),
+        (1_003, "duplicate_lines,repeated_words"),
         (1_004, "word_length"),
         (1_005, "symbols"),
     ]
