@@ -7,6 +7,8 @@ With one head, the key and value projections fold into the query and feed-forwar
 
 from __future__ import annotations
 
+import math
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,15 +17,17 @@ from cardsift.llm.ragged import Ragged, ranges
 
 # Exponents are clipped to this, which is cheaper than subtracting each short row's maximum.
 _MAX_EXPONENT = 30.0
+# Products are taken in blocks of this many rows, which BLAS multiplies without repacking them.
+_BLOCK_ROWS = 128
 
 
 class Windows(NamedTuple):
-    """Overlapping stretches of ``tokens``, in which every token is a scored target exactly once.
+    """Overlapping stretches of tokens, in which every token is a scored target exactly once.
 
-    Window ``i`` reads ``tokens[starts[i]:]`` and scores its places ``first[i]`` to ``stop[i] - 1``.
+    Window ``i`` is ``stretches[starts[i]]`` and scores its places ``first[i]`` to ``stop[i] - 1``.
     """
 
-    tokens: np.ndarray
+    stretches: np.ndarray
     starts: np.ndarray
     first: np.ndarray
     stop: np.ndarray
@@ -39,12 +43,12 @@ class Windows(NamedTuple):
         within = stride * ranges(np.zeros_like(counts), counts)
         tokens = np.concatenate([ids.values[-1:], ids.values, np.zeros(length, ids.values.dtype)])
         first, stop = np.where(within > 0, overlap, 0), ids.lengths[rows] - within
-        return cls(tokens, ids.offsets[rows] + within, first, stop, rows, length)
+        stretches = np.lib.stride_tricks.sliding_window_view(tokens, length + 1)
+        return cls(stretches, ids.offsets[rows] + within, first, stop, rows, length)
 
     def batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, targets and whether each is scored, with one row for each chosen window."""
-        stretches = np.lib.stride_tricks.sliding_window_view(self.tokens, self.length + 1)
-        tokens, places = stretches[self.starts[chosen]].astype(np.intp), np.arange(self.length)
+        tokens, places = self.stretches[self.starts[chosen]].astype(np.intp), np.arange(self.length)
         scored = (places >= self.first[chosen, None]) & (places < self.stop[chosen, None])
         return tokens[:, :-1], tokens[:, 1:], scored
 
@@ -111,7 +115,7 @@ class Weights(NamedTuple):
         d_logits = odds
         d_logits *= (counted / total_odds)[:, None]
         d_logits.ravel()[_cells(odds, classes)] -= counted
-        d_hidden = d_logits @ self.output.T
+        d_hidden = _times(d_logits, self.output.T)
         d_hidden *= hidden > 0
 
         d_mixed = _times(d_hidden, self.from_context.T).reshape(embedded.shape)
@@ -128,10 +132,10 @@ class Weights(NamedTuple):
         return distinct, Weights(
             tokens=d_tokens,
             positions=d_embedded.sum(axis=0),
-            query=_rows(embedded).T @ _rows(d_queries),
-            from_token=_rows(embedded).T @ d_hidden,
-            from_context=_rows(mixed).T @ d_hidden,
-            output=hidden.T @ d_logits,
+            query=_summed_outer(embedded, d_queries),
+            from_token=_summed_outer(embedded, d_hidden),
+            from_context=_summed_outer(mixed, d_hidden),
+            output=_summed_outer(hidden, d_logits),
             output_bias=_row_sums(d_logits.T),
         )
 
@@ -140,13 +144,13 @@ class Weights(NamedTuple):
         embedded += self.positions
         queries = _times(embedded, self.query)
         attention = _exponentiate(queries @ _swapped(embedded))
-        attention *= np.tri(inputs.shape[1], dtype=attention.dtype)
+        attention *= _causal_mask(inputs.shape[1], attention.dtype)
         attention *= np.reciprocal(_row_sums(attention))[..., None]
         mixed = attention @ embedded
-        hidden = _rows(embedded) @ self.from_token
-        hidden += _rows(mixed) @ self.from_context
+        hidden = _times(_rows(embedded), self.from_token)
+        hidden += _times(_rows(mixed), self.from_context)
         hidden.clip(0, np.inf, out=hidden)
-        logits = hidden @ self.output
+        logits = _times(hidden, self.output)
         logits += self.output_bias
         odds = _exponentiate(logits)
         return _Pass(embedded, queries, attention, mixed, hidden, odds, _row_sums(odds))
@@ -163,18 +167,41 @@ class Adagrad:
     def step(self, inputs: np.ndarray, classes: np.ndarray, scored: np.ndarray) -> None:
         seen, gradients = self.weights.gradients(inputs, classes, scored)
         for part, squares, gradient in zip(self.weights, self._squares, gradients, strict=True):
-            rows = seen if part is self.weights.tokens else slice(None)
-            squares[rows] = summed = squares[rows] + gradient * gradient
-            part[rows] -= self._rate * gradient / np.sqrt(summed)
+            if part is self.weights.tokens:
+                rows, of_rows = part.take(seen, axis=0), squares.take(seen, axis=0)
+                self._move(rows, of_rows, gradient)
+                part[seen], squares[seen] = rows, of_rows
+            else:
+                self._move(part, squares, gradient)
+
+    def _move(self, part: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
+        squares += gradient * gradient
+        gradient /= np.sqrt(squares)
+        gradient *= self._rate
+        part -= gradient
+
+
+@cache
+def _causal_mask(length: int, dtype: np.dtype) -> np.ndarray:
+    return np.tri(length, dtype=dtype)
 
 
 def _rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
+def _blocks(values: np.ndarray) -> np.ndarray:
+    width = values.shape[-1]
+    return values.reshape(-1, math.gcd(values.size // width, _BLOCK_ROWS), width)
+
+
 def _times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """One large product in place of one for each window."""
-    return (_rows(values) @ matrix).reshape(*values.shape[:-1], -1)
+    return (_blocks(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:-1], -1)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of corresponding rows, added up."""
+    return (_blocks(left).swapaxes(1, 2) @ _blocks(right)).sum(axis=0)
 
 
 def _swapped(values: np.ndarray) -> np.ndarray:
@@ -199,11 +226,12 @@ def _sum_by_token(
     tokens: np.ndarray, rows: np.ndarray, vocabulary: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens, and for each the sum of its rows."""
-    seen = np.zeros(vocabulary, bool)
-    seen[tokens] = True
-    distinct, width = np.flatnonzero(seen), rows.shape[1]
-    starts = np.empty(vocabulary, np.intp)
-    starts[distinct] = width * np.arange(len(distinct))
-    sums = np.zeros(len(distinct) * width, rows.dtype)
-    np.add.at(sums, (starts[tokens][:, None] + np.arange(width)).ravel(), rows.ravel())
-    return distinct, sums.reshape(-1, width)
+    places, slots = np.arange(len(tokens)), np.empty(vocabulary, np.intp)
+    slots[tokens] = places
+    is_chosen = slots[tokens] == places
+    chosen, others = np.flatnonzero(is_chosen), np.flatnonzero(~is_chosen)
+    distinct, sums, width = tokens[chosen], rows.take(chosen, axis=0), rows.shape[1]
+    slots[distinct] = width * places[: len(distinct)]
+    cells = np.arange(width)[:, None] + slots[tokens[others]]
+    np.add.at(sums.ravel(), cells.ravel(), rows.take(others, axis=0).T.ravel())
+    return distinct, sums

@@ -1,8 +1,9 @@
 """Scoring documents with a small causal self-attention model that is trained on the corpus.
 
-Texts are encoded once and stored. Training is one pass over every training token, in a few phases:
-each task improves the phase's weights on its own documents, and the results are averaged. Only
-arrays of the model's fixed size pass between tasks.
+Texts are never shuffled. One scan stores their subword IDs together with what the word baseline
+needs. Training is one pass over every training token, in a few phases: each task improves the
+phase's weights on its own documents, and the results are averaged. Only arrays of the model's fixed
+size pass between tasks.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.attention import Adagrad, Weights, Windows
 from cardsift.llm.documents import row_key, whole_text
-from cardsift.llm.ragged import Ragged
+from cardsift.llm.ragged import Ragged, offsets_of
 from cardsift.llm.subwords import JsonTokenizer
 from cardsift.llm.tasks import map_column, slices, sum_partitions
-from cardsift.skew import fill_cores
+from cardsift.llm.word_baseline import LOOKED_UP, SLICE_BYTES, WordBaseline, Words, fit_baseline
 from cardsift.sources.scratch import materialize
 from cardsift.workers import Batches
 
@@ -44,6 +45,8 @@ class Settings:
     windows_per_batch: int = 64
     # Short phases come first, so that tasks agree on what the weights mean before they run long.
     phases: tuple[Phase, ...] = (Phase(1, 0.15), Phase(3, 0.1), Phase(12, 0.06))
+    # Averaging gains little from tasks that took few steps, so smaller partitions are combined.
+    min_tokens_per_task: int = 1_000_000
     seed: int = 11
 
 
@@ -53,11 +56,12 @@ DEFAULT_SETTINGS = Settings()
 class EncodedCorpus(NamedTuple):
     """Stored ``rows`` of ``row_key``, ``held_out`` and ``ids``, and what each ID spells.
 
-    The last ID ends every text.
+    The last ID ends every text. Each ``row`` is numbered, and has what the ``baseline`` looked up.
     """
 
     rows: DataFrame
     pieces: list[str]
+    baseline: WordBaseline
 
     @property
     def id_type(self) -> np.dtype:
@@ -83,22 +87,33 @@ class LanguageModel(NamedTuple):
         return np.bincount(windows.rows, sums) / math.log(10)
 
 
-def encode_corpus(docs: DataFrame, tokenizer_file: str, held_out: Column) -> EncodedCorpus:
-    """Lower-case A to Z and encode. Rows where ``held_out`` is true are never learned from."""
-    tokenizer = JsonTokenizer(tokenizer_file)
+def encode_corpus(
+    docs: DataFrame, tokenizer_file: str, held_out: Column, baseline: WordBaseline | None = None
+) -> EncodedCorpus:
+    """Lower-case A to Z and encode word by word. Rows that are ``held_out`` are never learned from.
+
+    By default the ``baseline`` is fitted to the other rows.
+    """
+    baseline = baseline or fit_baseline(docs.where(~held_out))
+    tokenizer, look_up = JsonTokenizer(tokenizer_file), baseline.look_up
     spellings = {id_: piece for piece, id_ in tokenizer.library.get_vocab().items()}
     pieces = [spellings.get(id_, "") for id_ in range(max(spellings) + 2)]
     end_id, id_type = len(pieces) - 1, np.min_scalar_type(len(pieces))
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        return [shared.value.encode(pc.ascii_lower(texts)).ending_with(end_id).to_binary(id_type)]
+        words = Words.of(texts)
+        of_words = shared.value.encode(_spaced(words.distinct)).to_binary(id_type)
+        ids, starts = Ragged.from_binary(of_words.take(words.texts.values), id_type)
+        ended = Ragged(ids, starts[words.texts.offsets]).ending_with(end_id)
+        return [ended.to_binary(), *look_up(words)]
 
     texts = docs.select(
         row_key().alias("row_key"), held_out.alias("held_out"), whole_text().alias("text")
     )
-    rows = map_column(fill_cores(texts, read_from=docs), "text", encode, "ids binary")
-    return EncodedCorpus(materialize(rows), pieces)
+    rows = map_column(texts, "text", encode, f"ids binary, {LOOKED_UP}", SLICE_BYTES)
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    return EncodedCorpus(rows, pieces, baseline)
 
 
 def fit_language_model(
@@ -106,7 +121,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on all rows that aren't held out. With none, all tokens are equally likely.
 
-    The weights depend slightly on how the rows are partitioned, as with any parallel descent.
+    As with any parallel descent, the weights depend on how the rows are partitioned: a model learns
+    more from longer partitions.
     """
     training = corpus.rows.where(~F.col("held_out"))
     vocabulary, id_type = len(corpus.pieces), corpus.id_type
@@ -127,26 +143,47 @@ def fit_language_model(
     log_shares = np.log(counts / class_counts[classes]).astype(np.float32)
     model = LanguageModel(weights, classes, log_shares, settings)
 
-    part = F.pmod(F.xxhash64("row_key"), F.lit(sum(phase.parts for phase in settings.phases)))
+    parts = sum(phase.parts for phase in settings.phases)
+    part = F.pmod(F.xxhash64("row_key"), F.lit(parts))
     done = 0
     for phase in settings.phases:
         rows = training.where(part.between(done, done + phase.parts - 1)).select("ids")
+        tasks = (counts.sum() - vocabulary) * phase.parts // (parts * settings.min_tokens_per_task)
+        rows = rows.coalesce(max(int(tasks), 1))
         model = model._replace(weights=_train(rows, id_type, model, phase.rate))
         done += phase.parts
     return model
 
 
 def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
-    """``row_key``, ``held_out`` and ``score``, the log10 probability of the text and its end.
+    """``doc_id``, ``held_out``, the baseline's columns, and ``score``.
 
-    Every token is scored once, however long the text. An empty or null text is just the end.
+    That is the log10 probability of the text and its end. Every token is scored once, however long
+    the text. An empty or null text is just the end. Repeated rows and null IDs each keep their row.
     """
     shared, id_type = corpus.rows.sparkSession.sparkContext.broadcast(model), corpus.id_type
 
     def score(ids: pa.Array) -> list[pa.Array]:
         return [pa.array(shared.value.log10_probabilities(Ragged.from_binary(ids, id_type)))]
 
-    return map_column(corpus.rows, "ids", score, "score double")
+    rows = corpus.rows.select("row", "row_key.doc_id", "held_out", "ids")
+    baseline = corpus.baseline.scores(corpus.rows)
+    scores = map_column(rows, "ids", score, "score double").join(baseline, "row")
+    return scores.select("doc_id", "held_out", *baseline.drop("row").columns, "score")
+
+
+def _spaced(words: pa.Array) -> pa.Array:
+    """Each word after a space, with another between its last letter and closing punctuation.
+
+    A word is then encoded once, and not again for every mark that may follow it.
+    """
+    data, offsets = Ragged.from_binary(words)
+    stems = pc.binary_length(pc.ascii_rtrim(words, ".,;:!?")).to_numpy()
+    cuts = offsets[:-1] + stems
+    is_letter = (data[cuts - 1] >= ord("a")) & (data[cuts - 1] <= ord("z"))
+    is_cut = (stems > 0) & (cuts < offsets[1:]) & is_letter
+    data = np.insert(data, np.append(offsets[:-1], cuts[is_cut]), ord(" "))
+    return Ragged(data, offsets + offsets_of(1 + is_cut)).to_binary()
 
 
 def _alphabetical_classes(pieces: list[str], counts: np.ndarray, most: int) -> np.ndarray:
@@ -159,22 +196,35 @@ def _alphabetical_classes(pieces: list[str], counts: np.ndarray, most: int) -> n
 
 
 def _train(rows: DataFrame, id_type: np.dtype, model: LanguageModel, rate: float) -> Weights:
-    """The mean of the weights that the tasks reach, by how many tokens each has seen."""
+    """The weights moved by the tasks' mean change, each counted by how many tokens it has seen.
+
+    A token's own row counts by how often the task saw that token, so that what one task has learned
+    about a rare token isn't diluted by all the others.
+    """
     shared, settings = rows.sparkSession.sparkContext.broadcast(model), model.settings
+    vocabulary = len(model.token_classes)
 
     def descend(batches: Batches) -> np.ndarray:
         start, classes = shared.value.weights, shared.value.token_classes
-        optimizer, shuffler, seen = Adagrad(start, rate), np.random.default_rng(settings.seed), 0
+        optimizer, shuffler = Adagrad(start, rate), np.random.default_rng(settings.seed)
+        seen = np.zeros(vocabulary, np.float32)
         for piece in slices(batches, "ids"):
             ids = Ragged.from_binary(piece["ids"], id_type)
             windows = Windows.over(ids, settings.context, overlap=0)
             order = shuffler.permutation(len(windows.starts))
-            for chosen in np.array_split(order, math.ceil(len(order) / settings.windows_per_batch)):
-                inputs, targets, scored = windows.batch(chosen)
+            for at in range(0, len(order), settings.windows_per_batch):
+                inputs, targets, scored = windows.batch(order[at : at + settings.windows_per_batch])
                 optimizer.step(inputs, classes.take(targets), scored)
-            seen += len(ids.values)
-        return np.append(optimizer.weights.flat(), np.float32(1)) * np.float32(seen)
+            seen += np.bincount(ids.values, minlength=vocabulary)
+        return np.append((optimizer.weights.flat() - start.flat()) * _votes(start, seen), seen)
 
-    total = sum_partitions(rows, descend)
+    changes, seen = np.split(sum_partitions(rows, descend), [-vocabulary])
     shared.unpersist()
-    return model.weights.filled_from(total[:-1] / total[-1]) if total[-1] else model.weights
+    start = model.weights
+    return start.filled_from(start.flat() + changes / np.maximum(_votes(start, seen), 1))
+
+
+def _votes(weights: Weights, seen: np.ndarray) -> np.ndarray:
+    """For each of the flat weights, how many of the tokens ``seen`` bear on it."""
+    of_all = Weights(*(np.full_like(part, seen.sum()) for part in weights))
+    return of_all._replace(tokens=np.broadcast_to(seen[:, None], weights.tokens.shape)).flat()

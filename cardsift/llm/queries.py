@@ -23,7 +23,6 @@ from cardsift.llm import (
     token_store,
     toxicity,
     whitening,
-    word_baseline,
 )
 from cardsift.llm.documents import in_fold
 from cardsift.sources.filesystem import escape_glob
@@ -135,12 +134,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under the attention model and the word baseline."""
     docs, held_out = table(spark, folder, "documents"), in_fold(*LANGUAGE_MODEL_HELD_OUT)
-    baseline = word_baseline.baseline_scores(docs, held_out)
     corpus = language_model.encode_corpus(docs, WORD_TOKENIZER, held_out)
-    scores = language_model.score_corpus(corpus, language_model.fit_language_model(corpus))
-    return scores.join(baseline, "row_key").select(
-        "row_key.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
-    )
+    return language_model.score_corpus(corpus, language_model.fit_language_model(corpus))
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:

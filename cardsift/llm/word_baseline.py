@@ -3,40 +3,85 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardsift.llm.documents import row_key, whole_text
-from cardsift.llm.ragged import offsets_of
-from cardsift.llm.tasks import map_column, slices
-from cardsift.skew import fill_cores
+from cardsift.llm.documents import whole_text
+from cardsift.llm.ragged import Ragged, offsets_of
+from cardsift.llm.shingles import lower_words
+from cardsift.llm.tasks import slices
 from cardsift.sources.scratch import materialize
 from cardsift.workers import Batches, map_batches
 
-_SLICE_BYTES = 12 << 20
+SLICE_BYTES = 12 << 20
+# What ``look_up`` returns: each text's frequent words are summed, and its other ones listed.
+LOOKED_UP = "n_words long, n_frequent long, frequent_sum double, rare_words array<string>"
+
 # What a word costs beside its letters: a count and an offset.
 _BYTES_PER_ENTRY = 12
 
 
-def baseline_scores(
-    docs: DataFrame, held_out: Column, broadcast_bytes: int = 24 << 20
-) -> DataFrame:
-    """For each distinct ``row_key``: ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``.
+class Words(NamedTuple):
+    """The ``distinct`` words of some texts, and each text as positions among them."""
+
+    distinct: pa.Array
+    texts: Ragged
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Words:
+        words, owners = lower_words(texts)
+        coded, lengths = words.dictionary_encode(), np.bincount(owners, minlength=len(texts))
+        return cls(coded.dictionary, Ragged(coded.indices.to_numpy(), offsets_of(lengths)))
+
 
-    Tokens are words with A to Z lower-cased, and one end for each text; an empty or null text is
-    just that. A token scores ``log10((c + 1) / (N + V + 1))`` by its count, all tokens and the
-    distinct tokens of the rows that aren't ``held_out``. With no such rows, all scores are 0.
+class WordBaseline(NamedTuple):
+    """Stored ``counts`` of the training words, and totals that include the ``ends`` of texts.
 
-    The most frequent words, up to ``broadcast_bytes``, are looked up as the texts are scanned. All
-    others are joined to their counts, so the join has few rows and no hot key.
+    ``look_up`` runs in tasks as texts are scanned, and knows only the most frequent words. All
+    others are then joined to their counts, so that join has few rows and no hot key.
     """
-    training = docs.where(~held_out)
-    ends = training.count()
-    counts = materialize(_word_counts(training))
+
+    counts: DataFrame
+    ends: int
+    tokens: int
+    distinct: int
+    look_up: Callable[[Words], list[pa.Array]]
+
+    def scores(self, looked_up: DataFrame) -> DataFrame:
+        """``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` for each stored ``row``.
+
+        A token scores ``log10((c + 1) / (N + V + 1))`` by its count, all training tokens and the
+        distinct ones. Without training texts, all scores are 0.
+        """
+        rare = looked_up.select("row", F.explode("rare_words").alias("word"))
+        rare = rare.join(self.counts, "word").groupBy("row").agg(
+            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum")
+        )
+        n_tokens = F.col("n_words") + 1
+        n_known = F.col("n_frequent") + F.zeroifnull("rare_known") + int(self.ends > 0)
+        numerators = F.col("frequent_sum") + F.zeroifnull("rare_sum") + math.log10(self.ends + 1)
+        score = numerators - n_tokens * math.log10(self.tokens + self.distinct + 1)
+        return looked_up.join(rare, "row", "left").select(
+            "row",
+            n_tokens.alias("n_tokens"),
+            n_known.alias("n_known"),
+            F.lit(self.tokens).cast("long").alias("train_tokens"),
+            score.alias("base_score"),
+        )
+
+
+def fit_baseline(training: DataFrame, broadcast_bytes: int = 24 << 20) -> WordBaseline:
+    """Count the tokens of some texts: their words with A to Z lower-cased, and one end each.
+
+    An empty or null text is just its end. Frequent words are broadcast up to ``broadcast_bytes``.
+    """
+    ends, counts = training.count(), materialize(_word_counts(training))
     size = F.octet_length("word") + _BYTES_PER_ENTRY
     tiers = counts.groupBy(F.floor(4 * F.log2("count"))).agg(
         F.min("count").alias("least"),
@@ -45,43 +90,19 @@ def baseline_scores(
         F.sum(size).alias("bytes"),
     )
     tiers = sorted(tiers.collect(), reverse=True)
-    train_tokens = sum(tier.tokens for tier in tiers) + ends
+    tokens = sum(tier.tokens for tier in tiers) + ends
     distinct = sum(tier.words for tier in tiers) + (ends > 0)
-
     frequent = counts.where(F.col("count") >= _least_count(tiers, broadcast_bytes))
-    scanned = materialize(_scan(docs, frequent.toArrow()))
-    rare = scanned.select("row", F.explode("rare_words").alias("word")).join(counts, "word")
-    rare = rare.groupBy("row").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_sum")
-    )
-    n_tokens = F.col("n_words") + 1
-    numerators = F.col("frequent_sum") + F.zeroifnull("rare_sum") + math.log10(ends + 1)
-    scores = scanned.join(rare, "row", "left").select(
-        "row_key",
-        n_tokens.alias("n_tokens"),
-        (F.col("n_frequent") + F.zeroifnull("rare_known") + int(ends > 0)).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (numerators - n_tokens * math.log10(train_tokens + distinct + 1)).alias("base_score"),
-    )
-    return scores.dropDuplicates(["row_key"])
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words in order, and the number of the text that each is from."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words, owners = pieces.flatten(), pieces.value_parent_indices()
-    filled = pc.greater(pc.binary_length(words), 0)
-    return words.filter(filled), owners.filter(filled).to_numpy()
+    return WordBaseline(counts, ends, tokens, distinct, _look_up_in(frequent))
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for piece in slices(batches, "text", _SLICE_BYTES):
-            tally = _words(piece["text"])[0].value_counts()
+        for piece in slices(batches, "text", SLICE_BYTES):
+            tally = lower_words(piece["text"])[0].value_counts()
             yield pa.record_batch(tally.flatten(), names=["word", "count"])
 
-    texts = fill_cores(docs.select(whole_text().alias("text")), read_from=docs)
-    partial = map_batches(texts, count, "word string, count long")
+    partial = map_batches(docs.select(whole_text().alias("text")), count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -96,22 +117,20 @@ def _least_count(tiers: list[Row], budget: int) -> float:
     return least
 
 
-def _scan(docs: DataFrame, frequent: pa.Table) -> DataFrame:
-    """Sums each text's frequent words and lists its other ones, under a unique ``row`` number."""
-    logs = np.log10(frequent["count"].to_numpy() + 1.0)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["word"].combine_chunks(), logs))
-
-    def look_up(texts: pa.Array) -> list[pa.Array]:
-        (words, owners), (known_words, known_logs) = _words(texts), shared.value
-        places = pc.index_in(words, value_set=known_words).fill_null(-1).to_numpy()
-        found = places >= 0
-        n_words = np.bincount(owners, minlength=len(texts))
-        n_frequent = np.bincount(owners[found], minlength=len(texts))
-        sums = np.bincount(owners[found], known_logs[places[found]], len(texts))
-        rare = pa.ListArray.from_arrays(offsets_of(n_words - n_frequent), words.filter(~found))
-        return [pa.array(n_words), pa.array(n_frequent), pa.array(sums, pa.float64()), rare]
-
-    texts = fill_cores(docs.select(row_key().alias("row_key"), whole_text().alias("text")), docs)
-    outputs = "n_words long, n_frequent long, frequent_sum double, rare_words array<string>"
-    scanned = map_column(texts, "text", look_up, outputs, _SLICE_BYTES)
-    return scanned.withColumn("row", F.monotonically_increasing_id())
+def _look_up_in(frequent: DataFrame) -> Callable[[Words], list[pa.Array]]:
+    table = frequent.toArrow()
+    known = table["word"].combine_chunks(), np.log10(table["count"].to_numpy() + 1.0)
+    shared = frequent.sparkSession.sparkContext.broadcast(known)
+
+    def look_up(words: Words) -> list[pa.Array]:
+        (known_words, known_logs), (positions, offsets) = shared.value, words.texts
+        places = pc.index_in(known_words, value_set=words.distinct).fill_null(-1).to_numpy()
+        logs = np.zeros(len(words.distinct))
+        logs[places[places >= 0]] = known_logs[places >= 0]
+        logs = logs[positions]
+        n_words, n_rare = words.texts.lengths, Ragged(logs == 0, offsets).sums()
+        rare = words.distinct.take(positions[logs == 0])
+        sums = map(pa.array, (n_words, n_words - n_rare, Ragged(logs, offsets).sums(np.float64)))
+        return [*sums, pa.ListArray.from_arrays(offsets_of(n_rare), rare)]
+
+    return look_up

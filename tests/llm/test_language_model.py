@@ -14,9 +14,10 @@ from cardsift.llm import language_model as lm
 from cardsift.llm.attention import Adagrad, Weights, Windows
 from cardsift.llm.queries import WORD_TOKENIZER
 from cardsift.llm.ragged import Ragged
-from cardsift.llm.word_baseline import baseline_scores
+from cardsift.llm.word_baseline import fit_baseline
 from tests.building import values
 from tests.llm.building import ascii_lower, documents, in_order, odd_rows, prose, words_of
+from tests.llm.test_tokens import library_ids
 
 VOCABULARY, CONTEXT, END = 9, 6, 8
 CLASSES = np.arange(VOCABULARY) % 3
@@ -87,6 +88,32 @@ def test_a_step_follows_the_gradient_and_leaves_unseen_tokens_alone(weights):
     assert moved == pytest.approx(-0.1 * slope / np.sqrt(1 + slope**2))
 
 
+def test_texts_are_encoded_as_the_library_would_without_being_shuffled(spark, stored_plans):
+    rows = [*odd_rows(), (99, "Ends, it's... (so). É. ?! x.y, 1, 'd; a<|endoftext|>!")]
+    corpus = lm.encode_corpus(documents(spark, rows), WORD_TOKENIZER, F.lit(False))
+    stored = values(corpus.rows, "row_key.doc_id", "ids")
+    end = len(corpus.pieces) - 1
+    ids = [(n, [*library_ids(WORD_TOKENIZER, ascii_lower(text)), end]) for n, text in rows]
+    assert stored == in_order((n, np.array(row, corpus.id_type).tobytes()) for n, row in ids)
+    assert "RoundRobinPartitioning" not in "".join(stored_plans)
+
+
+def test_many_small_partitions_train_as_good_a_model_as_a_few(spark, sample_folder):
+    docs = spark.read.parquet(f"{sample_folder}/documents.parquet")
+    corpus = lm.encode_corpus(docs, WORD_TOKENIZER, F.col("doc_id") % 7 == 0)
+    held = corpus.rows.where("held_out").toArrow()["ids"].combine_chunks()
+    held = Ragged.from_binary(held, corpus.id_type)
+
+    def perplexity(partitions, settings=lm.DEFAULT_SETTINGS):
+        dealt = corpus._replace(rows=corpus.rows.repartition(partitions))
+        scores = lm.fit_language_model(dealt, settings).log10_probabilities(held)
+        return 10 ** (-scores.sum() / len(held.values))
+
+    few = perplexity(4)
+    assert perplexity(64) == pytest.approx(few, rel=0.1)
+    assert few < 0.6 * perplexity(1, lm.Settings(phases=()))
+
+
 def test_the_model_learns_word_order_and_nothing_from_held_out_texts(spark):
     words = "the quick brown fox jumps over a lazy dog and runs into this dark wood".split()
     ordered, shuffled = words * 4, random.Random(0).sample(words * 4, len(words) * 4)
@@ -98,7 +125,7 @@ def test_the_model_learns_word_order_and_nothing_from_held_out_texts(spark):
 
     shares = np.bincount(model.token_classes, np.exp(model.log_shares_of_class))
     assert shares == pytest.approx(1, abs=1e-3)
-    rows = lm.score_corpus(corpus, model).where("held_out").select("row_key.doc_id", "score")
+    rows = lm.score_corpus(corpus, model).where("held_out").select("doc_id", "score")
     scores = values(rows, "doc_id", "score")
     assert [row[0] for row in scores] == [row[0] for row in in_order(held)]
     assert all(-math.inf < score < 0 for _, score in scores)
@@ -127,10 +154,13 @@ def test_the_baseline_follows_its_formula_whatever_is_broadcast(spark, budget, t
             total,
             sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens(text)),
         )
-        for doc_id, text in set(rows)
+        for doc_id, text in rows
     )
     held_out = F.zeroifnull("doc_id") >= training_below
-    scores = baseline_scores(documents(spark, rows), held_out, budget)
-    got = values(scores, "row_key.doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
+    docs = documents(spark, rows)
+    baseline = fit_baseline(docs.where(~held_out), budget)
+    corpus = lm.encode_corpus(docs, WORD_TOKENIZER, held_out, baseline)
+    scores = lm.score_corpus(corpus, lm.fit_language_model(corpus, lm.Settings(phases=())))
+    got = values(scores, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
     assert [row[:4] for row in got] == [row[:4] for row in expected]
     assert [row[4] for row in got] == pytest.approx([row[4] for row in expected])
