@@ -15,8 +15,10 @@ import numpy as np
 
 from cardsift.llm.ragged import Ragged, ranges
 
-# Exponents are clipped to this, which is cheaper than subtracting each short row's maximum.
-_MAX_EXPONENT = 30.0
+# Exponents are turned to base 2, whose powers take half as long.
+_LOG2_E = math.log2(math.e)
+# They are clipped to this, which is cheaper than subtracting each short row's maximum.
+_MAX_EXPONENT = 30 * _LOG2_E
 # Products are taken in blocks of this many rows, which BLAS multiplies without repacking them.
 _BLOCK_ROWS = 128
 
@@ -54,7 +56,10 @@ class Windows(NamedTuple):
 
 
 class _Pass(NamedTuple):
+    """``odds`` leave out the classes' biases, and ``total_odds`` include them."""
+
     embedded: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
@@ -98,10 +103,15 @@ class Weights(NamedTuple):
         return Weights(*(part.reshape(own.shape) for part, own in zip(parts, self, strict=True)))
 
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The natural log of each class's probability, given the inputs up to its place."""
-        state = self._forward(inputs)
+        """The natural log of each class's probability, given the inputs up to its place.
+
+        ``classes`` may cover only the last places of each window. The others are then just context,
+        and nothing is predicted for them.
+        """
+        state = self._forward(inputs, inputs.shape[1] - classes.shape[1])
         chosen = state.odds.take(_cells(state.odds, classes))
-        return np.log(chosen / state.total_odds).reshape(inputs.shape)
+        logs = np.log(chosen / state.total_odds).reshape(classes.shape)
+        return logs + self.output_bias.take(classes)
 
     def gradients(
         self, inputs: np.ndarray, classes: np.ndarray, scored: np.ndarray
@@ -110,16 +120,20 @@ class Weights(NamedTuple):
 
         The gradient for ``tokens`` has one row for each distinct input.
         """
-        embedded, queries, attention, mixed, hidden, odds, total_odds = self._forward(inputs)
+        embedded, keys, queries, attention, mixed, hidden, odds, total_odds = self._forward(inputs)
         counted = scored.ravel().astype(odds.dtype)
-        d_logits = odds
-        d_logits *= (counted / total_odds)[:, None]
-        d_logits.ravel()[_cells(odds, classes)] -= counted
-        d_hidden = _times(d_logits, self.output.T)
-        d_hidden *= hidden > 0
+        # The logits' gradient is ``errors * per_row * per_class``. Those factors are applied to the
+        # smaller arrays that it is multiplied with.
+        errors, per_row, per_class = odds, counted / total_odds, np.exp(self.output_bias)
+        errors.ravel()[_cells(odds, classes)] -= total_odds / per_class.take(classes.ravel())
+        gates = (hidden > 0).astype(odds.dtype)
+        gates *= per_row[:, None]
+        d_hidden = _times(errors, (self.output * per_class).T)
+        d_hidden *= gates
+        hidden *= gates
 
         d_mixed = _times(d_hidden, self.from_context.T).reshape(embedded.shape)
-        d_scores = d_mixed @ _swapped(embedded)
+        d_scores = d_mixed @ keys
         d_scores -= _row_sums(d_mixed * mixed)[..., None]
         d_scores *= attention
         d_queries = d_scores @ embedded
@@ -135,25 +149,26 @@ class Weights(NamedTuple):
             query=_summed_outer(embedded, d_queries),
             from_token=_summed_outer(embedded, d_hidden),
             from_context=_summed_outer(mixed, d_hidden),
-            output=_summed_outer(hidden, d_logits),
-            output_bias=_row_sums(d_logits.T),
+            output=_summed_outer(hidden, errors) * per_class,
+            output_bias=per_row @ errors * per_class,
         )
 
-    def _forward(self, inputs: np.ndarray) -> _Pass:
+    def _forward(self, inputs: np.ndarray, skipped: int = 0) -> _Pass:
         embedded = self.tokens.take(inputs, axis=0)
         embedded += self.positions
-        queries = _times(embedded, self.query)
-        attention = _exponentiate(queries @ _swapped(embedded))
-        attention *= _causal_mask(inputs.shape[1], attention.dtype)
+        asking = np.ascontiguousarray(embedded[:, skipped:])
+        queries = _times(asking, self.query)
+        keys = _swapped(embedded)
+        attention = _powers_of_two(queries * _LOG2_E @ keys)
+        attention *= _causal_mask(inputs.shape[1], attention.dtype)[skipped:]
         attention *= np.reciprocal(_row_sums(attention))[..., None]
         mixed = attention @ embedded
-        hidden = _times(_rows(embedded), self.from_token)
+        hidden = _times(_rows(asking), self.from_token)
         hidden += _times(_rows(mixed), self.from_context)
         hidden.clip(0, np.inf, out=hidden)
-        logits = _times(hidden, self.output)
-        logits += self.output_bias
-        odds = _exponentiate(logits)
-        return _Pass(embedded, queries, attention, mixed, hidden, odds, _row_sums(odds))
+        odds = _powers_of_two(_times(hidden, self.output * _LOG2_E))
+        total_odds = odds @ np.exp(self.output_bias)
+        return _Pass(embedded, keys, queries, attention, mixed, hidden, odds, total_odds)
 
 
 class Adagrad:
@@ -213,8 +228,10 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (_rows(values) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
 
 
-def _exponentiate(values: np.ndarray) -> np.ndarray:
-    return np.exp(values.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=values), out=values)
+def _powers_of_two(values: np.ndarray) -> np.ndarray:
+    if max(values.max(), -values.min()) > _MAX_EXPONENT:
+        values.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=values)
+    return np.exp2(values, out=values)
 
 
 def _cells(table: np.ndarray, columns: np.ndarray) -> np.ndarray:

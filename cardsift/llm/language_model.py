@@ -78,12 +78,14 @@ class LanguageModel(NamedTuple):
         """Of each whole row, with its end."""
         windows = Windows.over(ids, self.settings.context, self.settings.overlap)
         sums = np.empty(len(windows.starts))
-        for start in range(0, len(sums), self.settings.windows_per_batch):
-            chosen = slice(start, start + self.settings.windows_per_batch)
-            inputs, targets, scored = windows.batch(chosen)
-            logs = self.weights.log_probabilities(inputs, self.token_classes.take(targets))
-            logs += self.log_shares_of_class.take(targets)
-            sums[chosen] = (logs * scored).sum(axis=1)
+        for first in np.unique(windows.first):
+            alike, size = np.flatnonzero(windows.first == first), self.settings.windows_per_batch
+            for chosen in np.split(alike, range(size, len(alike), size)):
+                inputs, targets, scored = windows.batch(chosen)
+                targets = targets[:, first:]
+                logs = self.weights.log_probabilities(inputs, self.token_classes.take(targets))
+                logs += self.log_shares_of_class.take(targets)
+                sums[chosen] = (logs * scored[:, first:]).sum(axis=1)
         return np.bincount(windows.rows, sums) / math.log(10)
 
 

@@ -19,7 +19,7 @@ from cardsift.llm.tasks import slices
 from cardsift.sources.scratch import materialize
 from cardsift.workers import Batches, map_batches
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 # What ``look_up`` returns: each text's frequent words are summed, and its other ones listed.
 LOOKED_UP = "n_words long, n_frequent long, frequent_sum double, rare_words array<string>"
 
