@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.documents import whole_text
 from cardsift.llm.logistic import fit_logistic, sigmoid
-from cardsift.llm.ragged import Ragged
+from cardsift.llm.ragged import Ragged, offsets_of, run_starts
 from cardsift.llm.tasks import map_column, slices, sum_partitions
 from cardsift.skew import fill_cores
 from cardsift.sources.scratch import materialize
@@ -36,6 +36,8 @@ _FAMILY_SHINGLE_WORDS = 5
 _NEAR_COPY_SIMILARITY = 0.5
 # A larger family is searched for near copies in parts of about this size.
 _FAMILY_PART_TEXTS = 64
+_FAMILY_SLICE_BYTES = 16 << 20
+_FAMILY_ORDER = ("toxic", "family", "text")
 
 
 @dataclass(frozen=True)
@@ -134,20 +136,22 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     sample = sample.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
 
-    def with_family(some: pa.Array) -> list[pa.Array]:
-        return [some, pa.array(map(_family, some.to_pylist()), pa.int64())]
-
-    def thinned(rows: DataFrame) -> DataFrame:
-        ordered = rows.sortWithinPartitions("toxic", "family", "doc_id", "text")
-        return materialize(map_batches(ordered, _without_near_copies, rows.schema))
-
-    # Copies collapse within each partition first, so a flood of them never meets in one task.
-    members = thinned(map_column(texts, "text", with_family, "text string, family long"))
+    members = materialize(map_batches(texts, _in_families, "toxic int, text string, family long"))
     sizes = members.groupBy("toxic", "family").count().where(F.col("count") > _FAMILY_PART_TEXTS)
     part = F.pmod(F.xxhash64("text"), F.ceil(F.col("count") / _FAMILY_PART_TEXTS))
     parts = members.join(F.broadcast(sizes), ["toxic", "family"], "left")
     parts = parts.withColumn("family", F.xxhash64("family", part)).drop("count")
-    return thinned(parts.repartition("toxic", "family")).select("toxic", "text")
+    ordered = parts.repartition("toxic", "family").sortWithinPartitions(*_FAMILY_ORDER)
+    return materialize(map_batches(ordered, _without_near_copies, ordered.schema).drop("family"))
+
+
+def _in_families(batches: Batches) -> Batches:
+    """Add each text's ``family``. Copies collapse here already, so no flood meets in one task."""
+    for piece in slices(batches, "text", _FAMILY_SLICE_BYTES):
+        families = pa.array(map(_family, piece["text"].to_pylist()), pa.int64())
+        members = piece.select(["toxic", "text"]).append_column("family", families)
+        ordered = members.sort_by([(name, "ascending") for name in _FAMILY_ORDER])
+        yield from _without_near_copies(iter([ordered]))
 
 
 def _without_near_copies(batches: Batches) -> Batches:
@@ -226,5 +230,6 @@ def _present(texts: pa.Array, buckets: np.ndarray) -> Ragged:
     rows = []
     for text in texts.to_pylist():
         found = numbers.take(_buckets(text))
-        rows.append(np.unique(found[found > 0]) - 1)
-    return Ragged.from_lists(rows, numbers.dtype)
+        found = np.sort(found[found > 0])
+        rows.append(found[run_starts(found)] - 1)
+    return Ragged(np.concatenate([numbers[:0], *rows]), offsets_of(list(map(len, rows))))
