@@ -65,25 +65,35 @@ def map_column(
 
 
 def sum_partitions(
-    rows: DataFrame, summarize: Callable[[Batches], np.ndarray], partitions: int | None = None
+    rows: DataFrame,
+    summarize: Callable[[Batches], np.ndarray],
+    partitions: int | None = None,
+    mostly_zero: bool = False,
 ) -> np.ndarray:
     """The sum of one fixed-size array per partition of a stored table, added up in a tree.
 
     ``summarize`` must give zeros for no rows. Only the total leaves the executors. Rows that aren't
     stored should come with their number of ``partitions``, since asking Spark would compute them.
+    Large arrays that are ``mostly_zero`` travel compressed, so a task holds only one at full size.
     """
     zero = summarize(iter(()))
     dtype, size = zero.dtype, zero.size
 
     def packed(total: np.ndarray) -> Batches:
         if total.any():
-            yield pa.record_batch([pa.array([total.tobytes()])], names=["total"])
+            cell = total.tobytes()
+            cell = pa.compress(cell, "zstd", asbytes=True) if mostly_zero else cell
+            yield pa.record_batch([pa.array([cell])], names=["total"])
+
+    def unpacked(cell: bytes | pa.Buffer) -> np.ndarray:
+        cell = pa.decompress(cell, size * dtype.itemsize, "zstd", True) if mostly_zero else cell
+        return np.frombuffer(cell, dtype)
 
     def add(batches: Batches) -> Batches:
         total = np.zeros(size, dtype)
         for batch in batches:
             for part in batch["total"]:
-                total += np.frombuffer(part.as_buffer(), dtype)
+                total += unpacked(part.as_buffer())
         return packed(total)
 
     partial = map_batches(rows, lambda batches: packed(summarize(batches)), "total binary")
@@ -91,8 +101,7 @@ def sum_partitions(
     while tasks > 1:
         tasks = math.ceil(tasks / _FAN_IN)
         partial = map_batches(partial.repartition(tasks), add, "total binary")
-    totals = (np.frombuffer(row.total, dtype).reshape(zero.shape) for row in partial.collect())
-    return sum(totals, zero)
+    return sum((unpacked(row.total).reshape(zero.shape) for row in partial.collect()), zero)
 
 
 def merge_partitions(

@@ -88,7 +88,7 @@ def fit_toxicity(
                 counts[row["toxic"], np.append(_buckets(row["text"]), -1)] += 1
         return counts
 
-    counts = sum_partitions(examples, count)
+    counts = sum_partitions(examples, count, mostly_zero=True)
     sizes = counts[:, -1].astype(np.int64)
     if not sizes.all():
         return ToxicityModel(np.zeros(0, int), np.zeros(0), np.inf if sizes[1] else -np.inf)
