@@ -15,16 +15,18 @@ from cardsift.operators.reports import MAX_REPORT_ROWS
 from cardsift.plans import bronze, gold, publish, silver
 from cardsift.plans.analysts import refresh_dashboard, serve_and_log
 from cardsift.plans.gate import History, fingerprint_files
-from cardsift.plans.handover import Target, hand_over
+from cardsift.plans.handover import CatalogTarget, Target, hand_over
 from cardsift.plans.landing import process_landing
 from cardsift.plans.quarantine import quarantine_uploads
 from cardsift.plans.steps import FILES_PER_STEP
+from cardsift.plans.time_limits import READ_SECONDS, time_limit
 from cardsift.plans.validation import validate_landing, validate_warehouse
 from cardsift.schemas import ANALYST_QUESTIONS, BATCH, QUEUE_FILTERS, REPORT_REQUESTS
 from cardsift.session import get_session
 from cardsift.sources.exports import QueueExport, ReportExport
 from cardsift.sources.inputs import stream_notices
 from cardsift.sources.landing_folder import LandingFolder
+from cardsift.sources.scratch import materialize
 from cardsift.sources.warehouse import Warehouse
 from cardsift.statuses import PASS, STRANDED
 from cardsift.streaming.ingest import ingest_folder
@@ -114,7 +116,8 @@ def _publish(warehouse: Warehouse, options: Namespace) -> bool:
 
 def _hand_over(warehouse: Warehouse, options: Namespace) -> bool:
     """Stage Silver batches as CSV, load them into an outside table, and reconcile."""
-    target = Target(options.target, options.format, dict(options.option), options.name)
+    kind, location = (CatalogTarget, options.table) if options.table else (Target, options.target)
+    target = kind(location, options.format, dict(options.option), options.name)
     return _has_failures(target.name, hand_over(warehouse, target, options.batch))
 
 
@@ -166,15 +169,17 @@ def _serve_requests(warehouse: Warehouse, options: Namespace) -> None:
 def _ask(warehouse: Warehouse, options: Namespace) -> bool:
     """Answer a plain-language question from Gold."""
     try:
-        answer = answer_question(warehouse.gold.read(), options.question, dict(options.filter))
-    except Refused as refusal:
+        with time_limit(warehouse.spark, options.time_limit):
+            answer = answer_question(warehouse.gold.read(), options.question, dict(options.filter))
+            answer = materialize(answer)
+    except (Refused, TimeoutError) as refusal:
         print(refusal, file=sys.stderr)
         return True
     if options.csv:
         export = ReportExport(warehouse.spark, f"{warehouse.root}/exports/answers")
         print(export.write(answer, ["row_position"]))
     else:
-        answer.show(MAX_REPORT_ROWS, truncate=False)
+        answer.orderBy("row_position").show(MAX_REPORT_ROWS, truncate=False)
     return False
 
 
@@ -216,7 +221,9 @@ def _parser() -> ArgumentParser:
         "--by-name", action="store_true", help="load each file name once, without identical rows"
     )
     outside = add("hand-over", _hand_over)
-    outside.add_argument("--target", required=True, help="location of the outside table")
+    place = outside.add_mutually_exclusive_group(required=True)
+    place.add_argument("--target", help="location of the outside table")
+    place.add_argument("--table", help="its name in a catalog of the session")
     outside.add_argument("--format", default=Target.format)
     outside.add_argument("--name", default=Target.name, help="tells several targets apart")
     outside.add_argument("--option", **_SETTINGS, help="an option of Spark's writer and reader")
@@ -241,10 +248,11 @@ def _parser() -> ArgumentParser:
     ask.add_argument("question")
     ask.add_argument("--filter", **_SETTINGS, help="such as time_segment=Night or min_amount=5")
     ask.add_argument("--csv", action="store_true", help="export the answer instead of showing it")
+    ask.add_argument("--time-limit", type=float, default=READ_SECONDS, help="seconds; 0 for none")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a check failed or a question was refused."""
+    """Run one command. The exit code is 1 if a check failed or a question got no answer."""
     options = _parser().parse_args(arguments)
     return 1 if options.command(Warehouse(get_session(), options.warehouse), options) else 0

@@ -1,7 +1,10 @@
-"""Spark settings that suit these jobs. They affect speed only; no result depends on them."""
+"""Spark settings for these jobs. The preferred ones affect speed only, never a result."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 PREFERRED_SETTINGS = {
@@ -19,6 +22,20 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def get_session(app_name: str = "cardsift") -> SparkSession:
     """A tuned session. Master, memory and shuffle partitions come from ``spark-submit``."""
     return tuned(SparkSession.builder.appName(app_name).getOrCreate())
