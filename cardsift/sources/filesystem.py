@@ -7,10 +7,11 @@ read, with its credentials. They handle names and sizes, never a file's content.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext, suppress
-from itertools import islice
+from itertools import compress, islice
 from typing import Any, NamedTuple, TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -22,6 +23,9 @@ T = TypeVar("T")
 # A store's answers are slow but independent, so this many requests are under way at once.
 _PARALLEL_REQUESTS = 16
 _ENTRIES_PER_PAGE = 1_000
+# An ETag that digests a file's content, or its uploaded parts. Other kinds merely number the
+# versions of one file, and different files may share them.
+_CONTENT_ETAG = re.compile(r"[0-9a-f]{32}(-[0-9]+)?")
 
 
 class Entry(NamedTuple):
@@ -31,6 +35,7 @@ class Entry(NamedTuple):
     is_folder: bool
     size_bytes: int
     modified_millis: int
+    etag: str | None
 
 
 class FileState(NamedTuple):
@@ -39,6 +44,7 @@ class FileState(NamedTuple):
     uri: str
     size_bytes: int | None = None
     version: str | None = None
+    etag: str | None = None
     error: str | None = None
     opens: bool = False
 
@@ -92,20 +98,36 @@ def as_os_errors() -> Iterator[None]:
         raise OSError(str(error)) from None
 
 
-def existing(spark: SparkSession, paths: list[str]) -> list[str]:
-    """Those of some paths that exist. No folder is listed."""
+def existence(spark: SparkSession) -> Callable[[str], bool]:
+    """A test of whether a path exists, for many paths. No folder is listed."""
     find = locator(spark)
 
     def exists(path: str) -> bool:
         filesystem, location = find(path)
         return filesystem.exists(location)
 
-    return [path for path, found in zip(paths, in_parallel(exists, paths), strict=True) if found]
+    return exists
+
+
+def existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of some paths that exist."""
+    return list(compress(paths, in_parallel(existence(spark), paths)))
+
+
+def _etag_reader(spark: SparkSession) -> Callable[[Any], str | None]:
+    """Gives the content ETag in a file's status, without quotes, on stores that keep one."""
+    tagged = getattr(spark._jvm, "org.apache.hadoop.fs.EtagSource")._java_lang_class
+
+    def etag_of(status: Any) -> str | None:
+        etag = (status.getEtag() or "").strip('"') if tagged.isInstance(status) else ""
+        return etag if _CONTENT_ETAG.fullmatch(etag) else None
+
+    return etag_of
 
 
 def file_states(spark: SparkSession, uris: Iterable[str]) -> list[FileState]:
     """Look up each file and try to open it, so that no scan is given one that it would fail on."""
-    find = locator(spark)
+    find, etag_of = locator(spark), _etag_reader(spark)
 
     def state(uri: str) -> FileState:
         try:
@@ -117,8 +139,8 @@ def file_states(spark: SparkSession, uris: Iterable[str]) -> list[FileState]:
             return FileState(uri, error="It is a link that leads nowhere." if is_link else None)
         except OSError as error:
             return FileState(uri, error=str(error))
-        size = status.getLen()
-        found = FileState(uri, size, f"{size}:{status.getModificationTime()}")
+        size, etag = status.getLen(), etag_of(status)
+        found = FileState(uri, size, etag or f"{size}:{status.getModificationTime()}", etag)
         with suppress(OSError), as_os_errors():
             filesystem.open(location).close()
             return found._replace(opens=True)
@@ -133,7 +155,7 @@ def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
     Folders are listed side by side and a page at a time, so none is ever held whole. One that
     vanishes meanwhile is passed over, unless it is ``folder`` itself.
     """
-    find = locator(spark)
+    find, etag_of = locator(spark), _etag_reader(spark)
 
     def entries(uri: str) -> Iterator[Entry]:
         filesystem, location = find(uri)
@@ -143,7 +165,7 @@ def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
             while cursor.hasNext():
                 status = cursor.next()
                 path, modified = status.getPath().toString(), status.getModificationTime()
-                yield Entry(path, status.isDirectory(), status.getLen(), modified)
+                yield Entry(path, status.isDirectory(), status.getLen(), modified, etag_of(status))
 
     def next_page(cursor: Iterator[Entry]) -> list[Entry]:
         return list(islice(cursor, _ENTRIES_PER_PAGE))

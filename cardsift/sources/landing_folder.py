@@ -23,8 +23,8 @@ from cardsift.sources.scratch import materialize
 
 # Spark's readers hide these names, and pick a codec by these suffixes whatever the content is.
 _ODD_NAME = re.compile(r"(?i)(/[_.][^/]*|\.(_COPYING_|bz2|deflate|gz|gzip|lz4|lzo|snappy|zstd?))\Z")
-_ENTRIES = schema(("uri", STRING), ("size_bytes modified_millis", LONG))
-_STATES = schema(("uri", STRING), ("size_bytes", LONG), ("version error", STRING))
+_ENTRIES = schema(("uri etag", STRING), ("size_bytes modified_millis", LONG))
+_STATES = schema(("uri", STRING), ("size_bytes", LONG), ("version etag error", STRING))
 _GONE = "It has vanished or been replaced since it was announced."
 _REPEATS_PER_ARRAY = 10_000
 
@@ -34,11 +34,13 @@ class LandingFolder:
 
     ``inventory`` names the files by ``object_key``, ``size_bytes`` and ``modified_ts``, and then
     the folder is never listed. It may also give the store's ``etag``, an ``upload_id`` and, where a
-    version's bytes don't lie under its key, their ``content_uri``. Without an ETag, a digest of
-    key, size and time stands in; either way a file that is written again is a new upload.
+    version's bytes don't lie under its key, their ``content_uri``. A listing has the ETags of
+    stores that derive them from the content. Without one, a digest of key, size and time stands in.
+    Either way, a file that is written again with other content is a new upload.
 
-    A file that is gone or has another size by now is left pending, unless ``audits_missing`` has it
-    fail as unreadable. Files of up to ``held_bytes`` are hashed in one piece.
+    A file that is gone, or has another size or ETag by now, is left pending, unless
+    ``audits_missing`` has it fail as unreadable. Files of up to ``held_bytes`` are hashed in one
+    piece.
     """
 
     def __init__(
@@ -67,11 +69,10 @@ class LandingFolder:
         def given(name: str, default: Column) -> Column:
             return F.coalesce(name, default) if name in files.columns else default
 
-        version = F.concat_ws("|", "object_key", "size_bytes", F.unix_micros("modified_ts"))
-        etag = given("etag", F.md5(version))
+        etag = given("etag", F.md5(_version()))
         under_key = F.concat(F.lit(self.bucket_uri), "object_key")
         uploads = files.select(
-            given("upload_id", F.xxhash64(version, etag)).alias("upload_id"),
+            given("upload_id", F.xxhash64(_version(), etag)).alias("upload_id"),
             "object_key",
             etag.alias("etag"),
             "size_bytes",
@@ -84,7 +85,8 @@ class LandingFolder:
         states = self._look_up(uploads)
         found = self._with_states(uploads, states).join(self._facts(states), "content_uri", "left")
         size = F.col("present_size")
-        is_gone = F.col("error").isNull() & ~size.eqNullSafe(F.col("size_bytes"))
+        is_replaced = ~size.eqNullSafe(F.col("size_bytes")) | (_is_retagged() & self.trusts_etags)
+        is_gone = F.col("error").isNull() & is_replaced
         digest = F.when(size == 0, F.sha2(F.lit(""), 256)).otherwise(F.col("content_sha256"))
         return found.where(~is_gone | F.lit(self._audits_missing)).select(
             *uploads.columns,
@@ -127,6 +129,7 @@ class LandingFolder:
             F.substr("uri", F.lit(len(self.bucket_uri) + 1)).alias("object_key"),
             "size_bytes",
             F.timestamp_millis("modified_millis").alias("modified_ts"),
+            "etag",
         )
 
     def _look_up(self, uploads: DataFrame) -> list[FileState]:
@@ -134,8 +137,8 @@ class LandingFolder:
 
     def _with_states(self, uploads: DataFrame, states: list[FileState]) -> DataFrame:
         rows = local_rows(self._spark, [state._asdict() for state in states], _STATES)
-        rows = rows.withColumnsRenamed({"uri": "content_uri", "size_bytes": "present_size"})
-        return uploads.join(rows, "content_uri")
+        names = {"uri": "content_uri", "size_bytes": "present_size", "etag": "present_etag"}
+        return uploads.join(rows.withColumnsRenamed(names), "content_uri")
 
     def _facts(self, states: list[FileState]) -> DataFrame:
         """What Spark's scan can't take, or fails on, is streamed, which also names the fault."""
@@ -156,5 +159,15 @@ class LandingFolder:
         return lines.withColumnRenamed("value", "line").join(F.broadcast(uploads), "content_uri")
 
 
+def _version() -> Column:
+    return F.concat_ws("|", "object_key", "size_bytes", F.unix_micros("modified_ts"))
+
+
+def _is_retagged() -> Column:
+    """Whether the key has a new ETag by now. Its hash must not be filed under the old one."""
+    is_stores_own = (F.col("etag") != F.md5(_version())) & F.expr("content_uri = source_s3_uri")
+    return (is_stores_own & F.expr("present_etag <> etag")).eqNullSafe(True)
+
+
 def _is_ordinary(state: FileState) -> bool:
     return state.opens and state.size_bytes > 0 and not _ODD_NAME.search(state.uri)
