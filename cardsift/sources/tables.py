@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cardsift.operators.audit import by_batch, rows_with_keys, successes
 from cardsift.schemas import INT, schema
-from cardsift.sources.filesystem import escape_glob, existing, last_match
+from cardsift.sources.filesystem import escape_glob, existence, existing, last_match, locate
 from cardsift.statuses import SUCCESS, WITHDRAWN
 
 # The most writes that are named to a reader one by one.
@@ -52,15 +52,32 @@ class LogTable:
         self.path = path.rstrip("/")
         self.schema = columns
         self._partition_by = partition_by
+        self._last_seen = 0
 
     def last_attempt(self, holding: str = "") -> int:
-        """The number of the latest write, or of the latest with some file; 0 if there is none."""
-        found = last_match(self.spark, self.path, f"attempt=*/{holding}")
-        return int(found.rpartition("attempt=")[2].partition("/")[0]) if found else 0
+        """The number of the latest write, or of the latest with some file; 0 if there is none.
+
+        The table is listed once. Writes are numbered without gaps, so from then on it is enough to
+        look for the next one, and a stream's appends don't slow down as they pile up.
+        """
+        exists, last = existence(self.spark), self._last_seen
+        if not (last and exists(self._folder(last))):
+            found = last_match(self.spark, self.path, "attempt=*")
+            last = int(found.rpartition("=")[2]) if found else 0
+        while exists(self._folder(last + 1)):
+            last += 1
+        self._last_seen = last
+        while last and holding and not exists(f"{self._folder(last)}/{holding}"):
+            last -= 1
+        return last
 
     def append(self, rows: DataFrame, attempt: int | None = None) -> DataFrame:
         """Write rows, by default as the next attempt, and return them as stored."""
-        attempt = attempt or self.last_attempt() + 1
+        following = self.last_attempt() + 1
+        attempt = attempt or following
+        for skipped in range(following, attempt):
+            filesystem, location = locate(self.spark, self._folder(skipped))
+            filesystem.mkdirs(location)
         writer = conform(rows, self.schema).write.partitionBy(*self._partition_by)
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         marked.parquet(self._folder(attempt))

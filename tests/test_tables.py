@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardsift.schemas import INT, LONG, STRING, schema
+from cardsift.sources import tables
 from cardsift.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from cardsift.sources.tables import AuditedTable, LogTable, SnapshotTable
 from tests.building import frame, values
@@ -91,6 +93,23 @@ def test_a_log_keeps_every_record_and_takes_columns_by_name(spark, tmp_path, row
     assert values(log.read(), "key", "value") == [("a", 1), ("a", 1)]
 
 
+def test_a_table_is_listed_once_and_its_readers_still_see_later_writes(
+    spark, tmp_path, rows, monkeypatch
+):
+    writer, reader, idle = (SnapshotTable(spark, str(tmp_path), ROW) for _ in range(3))
+    writer.replace(rows(a=[1]))
+    assert [table.last_attempt() for table in (writer, reader, idle)] == [1, 1, 1]
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "last_match", None)
+        writer.replace(rows(a=[2]))
+        writer.append(rows(a=[5]), attempt=5)
+        assert (reader.last_attempt(), values(reader.read(), "value")) == (5, [5])
+        assert values(reader.scan(), "attempt", "value") == [(1, 1), (2, 2), (5, 5)]
+    for expired in tmp_path.glob("attempt=*[12]"):
+        shutil.rmtree(expired)
+    assert values(idle.read(), "value") == [5]
+
+
 def test_a_scratch_scope_removes_only_what_it_made(spark, tmp_path, configure):
     configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     configure("spark.checkpoint.dir", tmp_path)
