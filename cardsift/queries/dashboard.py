@@ -105,3 +105,8 @@ def export_filtered_queue(spark: SparkSession, folder: str) -> DataFrame:
 def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Export each selection's queue, and return the version and rows of its current download."""
     return _exported_selections(spark, folder).manifest().drop("folder")
+
+
+def export_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each selection's queue, and check its files against the manifest's control totals."""
+    return _exported_selections(spark, folder).validate()

@@ -3,21 +3,26 @@
 Every export is one Spark write to a new folder, ``version=N``, whose files sort in the order of its
 rows. It becomes the current one only when that write has been committed. So a failed export leaves
 the previous one current and whole, nobody's download changes under them, and nothing is deleted.
+
+A queue is many files, and a lost one doesn't show in the others. So its control totals are kept in
+a manifest, against which the files can be checked before they are handed out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.functions.measures import or_zero
 from cardsift.operators.dashboard import SHOWN_COLUMNS, filter_queue, normalize_queue
 from cardsift.operators.ordering import Order, number_in_pieces
 from cardsift.operators.reports import MAX_REPORT_ROWS, review_order
 from cardsift.schemas import DOUBLE, INT, LONG, MONEY, STRING, WALL_CLOCK, schema
 from cardsift.skew import join_lookup, shuffle_partitions
-from cardsift.sources.filesystem import escape_glob, last_match
+from cardsift.sources.filesystem import escape_glob, existing, last_match
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import LogTable, empty
+from cardsift.statuses import FAIL, PASS
 
 # The queue export's columns, in order, with their headings.
 QUEUE_HEADINGS = {
@@ -47,7 +52,8 @@ _DOWNLOAD_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_MANIFEST = schema(("filter_id", LONG), ("version", INT), ("row_count", LONG))
+_MANIFEST = schema(("filter_id", LONG), ("version", INT), ("row_count", LONG), ("checksum", STRING))
+_SPLIT = schema(("file_path", STRING), ("file_block_start", LONG))
 # Spark numbers its files with five digits, so any more would no longer sort by name.
 _MAX_FILES = 100_000
 
@@ -81,6 +87,11 @@ def _csv_writer(rows: DataFrame, **options: object) -> DataFrameWriter:
     return rows.write.options(**_CSV | {"compression": "none", "maxRecordsPerFile": 0} | options)
 
 
+def _reading(lenient: bool) -> dict[str, object]:
+    """Options for reading a queue back. If ``lenient``, a file that fails gives no more rows."""
+    return _CSV | {"header": True, "ignoreCorruptFiles": lenient, "ignoreMissingFiles": lenient}
+
+
 def _in_file_order(rows: DataFrame, position: str, *by: str) -> DataFrame:
     return number_in_pieces(rows, F.col("split"), position, by).drop("split")
 
@@ -89,6 +100,14 @@ def _with_split(rows: DataFrame) -> DataFrame:
     return rows.withColumn("split", F.struct("_metadata.file_path", "_metadata.file_block_start"))
 
 
+def _control_totals(prefix: str = "") -> list[Column]:
+    """``row_count`` and a ``checksum`` of every cell as a file shows it, times to the second."""
+    second = F.substring_index(F.col("transaction_time").cast("string"), ".", 1)
+    cells = [second if name == "transaction_time" else name for name in QUEUE_HEADINGS]
+    checksum = F.sum(F.xxhash64(*cells).cast("decimal(28)")).cast("string")
+    return [F.count("*").alias(f"{prefix}row_count"), checksum.alias(f"{prefix}checksum")]
+
+
 class QueueExport(_Export):
     """A review queue of any size, in review order: whole, or once for each analyst's selection."""
 
@@ -98,7 +117,10 @@ class QueueExport(_Export):
 
     def write(self, queue: DataFrame) -> str:
         """Export the whole queue in place of the last export, and return its folder."""
-        return self._publish(self._in_review_order(materialize(normalize_queue(queue))))
+        rows = materialize(normalize_queue(queue))
+        entry = {"filter_id": F.lit(None), "version": F.lit(self._last_version() + 1)}
+        self._manifest.append(rows.agg(*_control_totals()).withColumns(entry))
+        return self._publish(self._in_review_order(rows))
 
     def write_selections(self, queue: DataFrame, selections: DataFrame) -> str:
         """Export all rows of each selection to a folder ``filter_id=<id>`` in the one returned.
@@ -106,7 +128,7 @@ class QueueExport(_Export):
         One that matches nothing gets a file of headings. Other selections' exports stay current.
         """
         rows, version = materialize(filter_queue(queue, selections)), self._last_version() + 1
-        counts = rows.groupBy("filter_id").agg(F.count("*").alias("row_count"))
+        counts = rows.groupBy("filter_id").agg(*_control_totals())
         wanted = selections.select("filter_id").distinct()
         counts = materialize(wanted.join(counts, "filter_id", "left").fillna(0, ["row_count"]))
 
@@ -124,30 +146,76 @@ class QueueExport(_Export):
 
         A version is entered here once all its files are committed, and counts from then on.
         """
-        latest = F.max(F.struct("version", "row_count")).alias("latest")
-        current = self._manifest.read().groupBy("filter_id").agg(latest)
-        below = F.format_string("/version=%09d/filter_id=%d", "latest.version", "filter_id")
-        folder = F.concat(F.lit(self.path), below).alias("folder")
-        return current.select("filter_id", "latest.*", folder)
+        folder = F.format_string("%s/filter_id=%d", self._folder_of_version(), "filter_id")
+        selected = self._current_entries().where("filter_id IS NOT NULL")
+        return selected.select("filter_id", "version", "row_count", folder.alias("folder"))
 
     def read(self) -> DataFrame:
         """The whole queue's rows, typed, with their place in the export as ``queue_position``."""
-        reader = self.spark.read.schema(_QUEUE_FILE).options(**_CSV)
-        rows = _with_split(reader.csv(escape_glob(self.current()), header=True))
-        return _in_file_order(rows, "queue_position").select("queue_position", *SHOWN_COLUMNS)
+        rows = _in_file_order(self._whole_rows(), "queue_position")
+        return rows.select("queue_position", *SHOWN_COLUMNS)
 
     def read_selections(self) -> DataFrame:
         """Like ``read`` for each selection's current export, with its ``filter_id``."""
+        rows = _in_file_order(self._selected_rows(), "queue_position", "filter_id")
+        return rows.select("filter_id", "queue_position", *SHOWN_COLUMNS)
+
+    def validate(self) -> DataFrame:
+        """Check the files of each current export against what was exported, in one scan.
+
+        The whole queue has a null ``filter_id``. Beside its ``version`` and ``row_count`` stand the
+        ``file_row_count`` and ``file_amount`` that were found. The ``result`` is FAIL if a row is
+        lost, added, altered or unreadable. The order of the rows isn't checked.
+        """
+        rows = self._selected_rows(lenient=True)
+        if self._last_version(holding="_SUCCESS"):
+            rows = rows.unionByName(self._whole_rows(lenient=True), allowMissingColumns=True)
+        found = rows.groupBy(F.col("filter_id").alias("found_id")).agg(
+            *_control_totals("file_"), F.sum("transaction_amount").alias("file_amount")
+        )
+        both = self._current_entries().join(found, F.expr("filter_id <=> found_id"), "left")
+        is_intact = F.expr("row_count = zeroifnull(file_row_count) AND checksum <=> file_checksum")
+        return both.select(
+            "filter_id",
+            "version",
+            "row_count",
+            *(or_zero(name).alias(name) for name in ("file_row_count", "file_amount")),
+            F.when(is_intact, PASS).otherwise(FAIL).alias("result"),
+        )
+
+    def obsolete(self) -> DataFrame:
+        """Each replaced or failed ``version``, whose ``folder`` nobody needs any more.
+
+        Age doesn't tell that: an old version stays current for a selection that wasn't exported
+        since. The latest version is never named, as it may still be under way.
+        """
+        earlier = self.spark.range(1, self._last_version()).selectExpr("int(id) AS version")
+        unused = earlier.join(self._current_entries(), "version", "left_anti")
+        return unused.withColumn("folder", self._folder_of_version())
+
+    def _current_entries(self) -> DataFrame:
+        """The whole queue is entered ahead of its write, so only a committed version counts."""
+        is_committed = F.col("version") == self._last_version(holding="_SUCCESS")
+        entries = self._manifest.scan().where(F.col("filter_id").isNotNull() | is_committed)
+        latest = F.max_by(F.struct("version", "row_count", "checksum"), "attempt").alias("latest")
+        return entries.groupBy("filter_id").agg(latest).select("filter_id", "latest.*")
+
+    def _folder_of_version(self) -> Column:
+        return F.format_string("%s/version=%09d", F.lit(self.path), "version")
+
+    def _whole_rows(self, lenient: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(_QUEUE_FILE).options(**_reading(lenient))
+        return _with_split(reader.csv(escape_glob(self.current())))
+
+    def _selected_rows(self, lenient: bool = False) -> DataFrame:
         current = materialize(self.manifest().select("version", "filter_id"))
         columns = schema(_QUEUE_FILE, current.schema)
-        shown = ["filter_id", "queue_position", *SHOWN_COLUMNS]
-        versions = current.select("version").distinct().collect()
-        if not versions:
-            return empty(self.spark, schema(columns, ("queue_position", LONG))).select(shown)
-        reader = self.spark.read.schema(columns).options(**_CSV, basePath=self.path, header=True)
-        stored = reader.csv([escape_glob(self._folder(version)) for (version,) in versions])
-        rows = join_lookup(_with_split(stored), current, current.columns, "left_semi")
-        return _in_file_order(rows, "queue_position", "filter_id").select(shown)
+        folders = [self._folder(n) for (n,) in current.select("version").distinct().collect()]
+        if not (folders := existing(self.spark, folders) if lenient else folders):
+            return empty(self.spark, columns).withColumn("split", F.lit(None).cast(_SPLIT))
+        reader = self.spark.read.schema(columns).options(**_reading(lenient), basePath=self.path)
+        stored = _with_split(reader.csv(list(map(escape_glob, folders))))
+        return join_lookup(stored, current, current.columns, "left_semi")
 
     @staticmethod
     def _in_review_order(rows: DataFrame, *by: str) -> DataFrameWriter:

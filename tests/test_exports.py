@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import shutil
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from cardsift.sources import exports
 from cardsift.sources.exports import QUEUE_HEADINGS, QueueExport, ReportExport
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import LogTable
-from tests.building import frame, values
+from tests.building import corrupt, frame, values
 from tests.comparing import assert_same_rows, defined_result
 
 HEADING_LINE = ",".join(QUEUE_HEADINGS.values()) + "\n"
@@ -122,6 +123,48 @@ def test_a_failed_export_leaves_the_last_one_whole(spark, queue, mounted, break_
     assert whole.current() == first and before.num_rows
     assert_same_rows(whole.read(), before)
     assert_same_rows(selected.read_selections().drop("filter_id"), before)
+    for export in (whole, selected):
+        checked = values(export.validate(), "version", "file_row_count", "result")
+        assert checked == [(1, before.num_rows, "PASS")]
+
+
+@pytest.mark.usefixtures("many_files")
+def test_validation_fails_just_the_exports_whose_files_were_damaged(spark, queue, tmp_path):
+    export, size = QueueExport(spark, str(tmp_path)), queue.count()
+    assert export.validate().isEmpty() and export.obsolete().isEmpty()
+    selections = [*({"filter_id": n} for n in range(1, 6)), NOTHING | {"filter_id": 6}]
+    selected = Path(export.write_selections(queue, frame(spark, selections, QUEUE_FILTERS)))
+    whole = Path(export.write(queue))
+
+    def edit(file, change):
+        file.with_name(f".{file.name}.crc").unlink()
+        file.write_text(change(file.read_text()))
+
+    # These files are deliberately damaged, each in another way.
+    part = {n: min(selected.glob(f"filter_id={n}/*.csv")) for n in range(1, 5)}
+    part[1].unlink()
+    corrupt([part[2]])
+    edit(part[3], lambda text: text.replace(",2026-", ",2025-", 1))
+    edit(part[4], lambda text: text + 2 * text.splitlines(keepends=True)[-1])
+    results = values(export.validate(), "filter_id", "result", "file_row_count")
+    assert [row[1] for row in results] == ["PASS", *["FAIL"] * 4, "PASS", "PASS"]
+    assert [row[2] for row in results[3:]] == [size, size + 2, size, 0]
+
+    shutil.rmtree(selected)
+    min(whole.glob("*.csv")).unlink()
+    failed = export.validate().where("result = 'FAIL'")
+    assert values(failed, "filter_id") == [None, 1, 2, 3, 4, 5]
+
+
+def test_an_old_version_is_obsolete_only_once_no_selection_needs_it(spark, queue, tmp_path):
+    export = QueueExport(spark, str(tmp_path / "100%"))
+    for ids in ([1, 2], [1], [1]):
+        selections = frame(spark, [HIGH | {"filter_id": n} for n in ids], QUEUE_FILTERS)
+        export.write_selections(queue, selections)
+    [(version, folder)] = values(export.obsolete(), "version", "folder")
+    shutil.rmtree(folder)
+    assert version == 2
+    assert values(export.validate(), "version", "result") == [(1, "PASS"), (3, "PASS")]
 
 
 def test_selections_count_only_once_the_manifest_names_them(spark, queue, tmp_path, monkeypatch):
