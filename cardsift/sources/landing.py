@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +10,8 @@ from pyspark.sql import functions as F
 from cardsift.functions import csv_text, object_keys
 from cardsift.skew import fill_cores, is_broadcastable
 
-# The most uploads whose descriptions are broadcast at once.
-_UPLOADS_PER_BROADCAST = 200_000
+# The most uploads whose descriptions are broadcast.
+_MAX_BROADCAST_UPLOADS = 200_000
 
 
 class Landing(Protocol):
@@ -101,13 +99,10 @@ class UploadTable:
         return uploads.limit(0)
 
     def _with_content(self, uploads: DataFrame) -> DataFrame:
-        """The uploads go to the scan in groups of bounded size, so no file text ever moves."""
+        """A job's step of uploads goes to the scan, so no file text moves. Any more are joined."""
+        is_few = is_broadcastable(uploads) or uploads.count() <= _MAX_BROADCAST_UPLOADS
         contents = self._uploads.select("upload_id", "content")
-        count = 1 if is_broadcastable(uploads) else max(uploads.count(), 1)
-        groups = math.ceil(count / _UPLOADS_PER_BROADCAST)
-        group = F.pmod(F.xxhash64("upload_id"), F.lit(groups))
-        parts = (F.broadcast(uploads.where(group == number)) for number in range(groups))
-        return reduce(DataFrame.union, (part.join(contents, "upload_id") for part in parts))
+        return (F.broadcast(uploads) if is_few else uploads).join(contents, "upload_id")
 
 
 def content_facts(files: DataFrame) -> DataFrame:

@@ -142,6 +142,15 @@ def test_only_pending_uploads_are_hashed_and_no_text_is_moved(spark, sample_fold
     assert "content" not in exchanged_columns(source.data_lines(pending))
 
 
+def test_too_many_uploads_are_not_broadcast(spark, sample_folder, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("cardsift.sources.landing._MAX_BROADCAST_UPLOADS", 2)
+    source = common.uploads(spark, sample_folder)
+    inspected = source.inspect(materialize(source.listing().limit(3)))
+    assert "Broadcast" not in inspected._jdf.queryExecution().executedPlan().toString()
+    assert inspected.where("content_sha256 IS NOT NULL").count() == 3
+
+
 @pytest.mark.parametrize("held_bytes", [0, 1 << 20])
 def test_a_folder_and_a_table_read_the_same_text_alike(spark, landing, configure, held_bytes):
     configure("spark.sql.files.maxPartitionBytes", 1_500)
