@@ -24,7 +24,7 @@ from cardsift.plans.validation import validate_landing, validate_warehouse
 from cardsift.schemas import ANALYST_QUESTIONS, BATCH, QUEUE_FILTERS, REPORT_REQUESTS
 from cardsift.session import get_session
 from cardsift.sources.exports import QueueExport, ReportExport
-from cardsift.sources.inputs import stream_notices
+from cardsift.sources.inputs import read_inventory, stream_notices
 from cardsift.sources.landing_folder import LandingFolder
 from cardsift.sources.scratch import materialize
 from cardsift.sources.warehouse import Warehouse
@@ -48,7 +48,7 @@ _SETTINGS = {
 def _run(warehouse: Warehouse, options: Namespace) -> None:
     """Take new landing files through every layer to Gold."""
     history = History.blank(warehouse.spark, options.start_after)
-    process_landing(LandingFolder(warehouse.spark, options.landing), warehouse, history)
+    process_landing(_landing(warehouse, options), warehouse, history)
     warehouse.file_routes.read().groupBy("status").count().orderBy("status").show()
 
 
@@ -69,20 +69,20 @@ def _watch(warehouse: Warehouse, options: Namespace) -> None:
 
 def _fingerprint(warehouse: Warehouse, options: Namespace) -> None:
     """Store the size, SHA-256 and header verdict of every landing file, without loading any."""
-    found = fingerprint_files(LandingFolder(warehouse.spark, options.landing))
+    found = fingerprint_files(_landing(warehouse, options))
     warehouse.fingerprints.replace(found).groupBy("verdict").count().orderBy("verdict").show()
 
 
 def _quarantine(warehouse: Warehouse, options: Namespace) -> None:
     """Store the malformed files and lines of the landing folder, with their reasons."""
-    rejects = quarantine_uploads(LandingFolder(warehouse.spark, options.landing), warehouse)
+    rejects = quarantine_uploads(_landing(warehouse, options), warehouse)
     rejects.groupBy("reason").count().orderBy("reason").show()
 
 
 def _validate_landing(warehouse: Warehouse, options: Namespace) -> bool:
     """Show how far the landing files have come, and fail if any is stranded."""
     history = History.blank(warehouse.spark, options.start_after)
-    results = validate_landing(LandingFolder(warehouse.spark, options.landing), warehouse, history)
+    results = validate_landing(_landing(warehouse, options), warehouse, history)
     results.groupBy("result", "stage").count().orderBy("result", "stage").show()
     return _has_failures("landing", results.where(results.result == STRANDED))
 
@@ -95,7 +95,7 @@ def _show_batch(warehouse: Warehouse, options: Namespace) -> None:
 
 def _load_bronze(warehouse: Warehouse, options: Namespace) -> None:
     """Load well-formed landing files into Bronze, without the check for copies."""
-    landing = LandingFolder(warehouse.spark, options.landing)
+    landing = _landing(warehouse, options)
     if options.by_name:
         bronze.load_bronze_by_name(landing, warehouse).groupBy("status").count().show()
     else:
@@ -149,13 +149,23 @@ def _export_queue(warehouse: Warehouse, options: Namespace) -> None:
     """Export the review queue as CSV, whole or by selection, and print the folder of its files."""
     spark, queue = warehouse.spark, warehouse.gold.review_queue(keep=BATCH)
     if not options.selections:
-        print(QueueExport(spark, f"{warehouse.root}/exports/review_queue").write(queue))
+        print(_queue_export(warehouse, "review_queue").write(queue))
         return
     selections = spark.read.schema(QUEUE_FILTERS).parquet(options.selections)
     if options.filter_id is not None:
         selections = selections.where(selections.filter_id == options.filter_id)
-    export = QueueExport(spark, f"{warehouse.root}/exports/selections")
-    print(export.write_selections(queue, selections))
+    print(_queue_export(warehouse, "selections").write_selections(queue, selections))
+
+
+def _validate_exports(warehouse: Warehouse, options: Namespace) -> bool:
+    """Check the current queue exports against their control totals, or name the obsolete ones."""
+    exports = {name: _queue_export(warehouse, name) for name in ("review_queue", "selections")}
+    if not options.obsolete:
+        return any([_has_failures(name, export.validate()) for name, export in exports.items()])
+    for export in exports.values():
+        for version in export.obsolete().orderBy("version").toLocalIterator():
+            print(version.folder)
+    return False
 
 
 def _serve_requests(warehouse: Warehouse, options: Namespace) -> None:
@@ -183,6 +193,15 @@ def _ask(warehouse: Warehouse, options: Namespace) -> bool:
     return False
 
 
+def _landing(warehouse: Warehouse, options: Namespace) -> LandingFolder:
+    inventory = read_inventory(warehouse.spark, options.inventory) if options.inventory else None
+    return LandingFolder(warehouse.spark, options.landing, inventory)
+
+
+def _queue_export(warehouse: Warehouse, name: str) -> QueueExport:
+    return QueueExport(warehouse.spark, f"{warehouse.root}/exports/{name}")
+
+
 def _has_failures(name: str, results: DataFrame) -> bool:
     failures = results.where(results.result != PASS).take(_FAILURES_SHOWN)
     print(f"{name}: {'FAIL' if failures else PASS}")
@@ -209,17 +228,20 @@ def _parser() -> ArgumentParser:
         return options
 
     run, watch = add("run", _run, True), add("watch", _watch, True)
-    for options in (run, watch, add("validate-landing", _validate_landing, True)):
+    validate_files = add("validate-landing", _validate_landing, True)
+    for options in (run, watch, validate_files):
         options.add_argument("--start-after", type=_instant, help="ignore older files (ISO, UTC)")
     watch.add_argument("--poll-seconds", type=int, default=30, help="0 stops when nothing is new")
     watch.add_argument("--files-per-step", type=int, default=FILES_PER_STEP)
     watch.add_argument("--notices", help="folder of Parquet upload notices, in place of listing")
     watch.add_argument("--bronze-only", action="store_true", help="leave the later layers for now")
-    add("fingerprint", _fingerprint, True)
-    add("quarantine", _quarantine, True)
-    add("load-bronze", _load_bronze, True).add_argument(
+    inspections = add("fingerprint", _fingerprint, True), add("quarantine", _quarantine, True)
+    load = add("load-bronze", _load_bronze, True)
+    load.add_argument(
         "--by-name", action="store_true", help="load each file name once, without identical rows"
     )
+    for options in (run, validate_files, load, *inspections):
+        options.add_argument("--inventory", help="Parquet report of the files, in place of listing")
     outside = add("hand-over", _hand_over)
     place = outside.add_mutually_exclusive_group(required=True)
     place.add_argument("--target", help="location of the outside table")
@@ -241,6 +263,9 @@ def _parser() -> ArgumentParser:
     export = add("export-queue", _export_queue)
     export.add_argument("--selections", help="Parquet table of selections to export one by one")
     export.add_argument("--filter-id", type=int, help="only this one of the selections")
+    add("validate-exports", _validate_exports).add_argument(
+        "--obsolete", action="store_true", help="print the folders that nobody needs any more"
+    )
     serve = add("serve-requests", _serve_requests)
     serve.add_argument("--questions", required=True, help="Parquet table of questions")
     serve.add_argument("--reports", required=True, help="Parquet table of structured reads")

@@ -36,6 +36,11 @@ def stream_input(
     return reader.parquet(f"{escape_glob(folder)}/{{{name}.parquet}}")
 
 
+def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """A store's Parquet report of the files that it holds, with the columns of its notices."""
+    return spark.read.schema(schemas.UPLOAD_NOTICES).parquet(escape_glob(folder))
+
+
 def stream_notices(
     spark: SparkSession, folder: str, files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 from cardsift.cli import main
+from cardsift.sources import landing_folder
 from tests.building import csv_file, csv_line, deliver, drop_file, upload, values
 
 
@@ -37,6 +38,11 @@ def test_the_layers_can_be_built_step_by_step_and_then_read(
     selections = ["--selections", f"{awkward_folder}/queue_filters.parquet"]
     [selected] = Path(run("export-queue", *selections, "--filter-id", "1")).iterdir()
     assert selected.name == "filter_id=1"
+    assert run("validate-exports") == "review_queue: PASS\nselections: PASS"
+    exported.unlink()
+    assert "review_queue: FAIL" in run("validate-exports", code=1)
+    run("export-queue")
+    assert run("validate-exports", "--obsolete") == str(exported.parent)
     outside = ["--target", str(tmp_path / "outside"), "--format", "csv", "--option", "sep=|"]
     assert run("hand-over", *outside) == "warehouse: PASS"
     assert run("withdraw-superseded") == "Transactions withdrawn: 0"
@@ -48,7 +54,7 @@ def test_the_layers_can_be_built_step_by_step_and_then_read(
     assert "DUPLICATE_CONTENT" in run("run", "--landing", str(landing))
 
 
-def test_a_feed_is_loaded_checked_and_finished_later(warehouse, tmp_path, capsys):
+def test_a_feed_is_loaded_checked_and_finished_later(warehouse, tmp_path, capsys, monkeypatch):
     def run(*arguments, code=0):
         assert main([*arguments, "--warehouse", warehouse.root]) == code
         return capsys.readouterr().out
@@ -57,6 +63,10 @@ def test_a_feed_is_loaded_checked_and_finished_later(warehouse, tmp_path, capsys
     drop_file(tmp_path / "landing", "a.csv", content)
     deliver(tmp_path, "landing_files", [upload(0, "landing/a.csv", content) | {"etag": None}])
     assert "OK" in run("fingerprint", *landing)
+    with monkeypatch.context() as patch:
+        patch.setattr(landing_folder, "walk", None)
+        inventory = ["--inventory", f"{tmp_path}/landing_files.parquet"]
+        assert "OK" in run("fingerprint", *landing, *inventory)
     assert "TOO_FEW_CELLS" in run("quarantine", *landing)
     feed = ["--notices", f"{tmp_path}/landing_files.parquet", "--poll-seconds", "0"]
     run("watch", *landing, *feed, "--bronze-only")
