@@ -63,12 +63,26 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARI
     many comparisons as it has members. A null ID names a group only if it has no other.
     """
     join = _Join(docs, similarity)
-    members = materialize(join.members(join.roots()))
-    leaders = materialize(members.groupBy("root").agg(F.min("doc_id").alias("leader")))
-    component = F.when(F.col("size") > 0, F.col("leader")).otherwise(F.col("doc_id"))
-    return join_lookup(members, leaders, "root").select(
-        "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
-    )
+    return _named_groups(join.members(join.roots()).drop("node"))
+
+
+def link_counts(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+    """``similarity_groups`` with ``n_links``, the number of other rows that each is linked to.
+
+    Copies and repeated rows count, but are never paired: a link between two texts weighs as many
+    rows as hold the other one. Every candidate pair of different texts has to be verified, though,
+    so a family of near copies costs the square of its size, shared out in tiles.
+    """
+    join = _Join(docs, similarity)
+    links = materialize(join.links().select("node", "other"))
+    members = materialize(join.members(materialize(connected_components(links))))
+    copies = materialize(members.where("size > 0").groupBy("node").count())
+    both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    partners = join_lookup(both_ways, copies.toDF("other", "count"), "other").drop("other")
+    counts = partners.union(copies.selectExpr("node", "count - 1")).groupBy("node")
+    counts = materialize(counts.agg(F.sum("count").alias("n_links")))
+    linked = join_lookup(members, counts, "node", "left").fillna(0, ["n_links"])
+    return _named_groups(linked.drop("node"), "n_links")
 
 
 def similar_pairs(
@@ -80,9 +94,17 @@ def similar_pairs(
     members have ``doc_id`` and ``text_id``, a number that identical texts share within this result.
     """
     join = _Join(docs, similarity)
-    links = join.verified(_open_pairs(join.entries.withColumn("outsiders", F.col("entries"))))
     members = join.members(None).select("doc_id", F.col("root").alias("text_id"))
-    return links.toDF("text_id", "other_text_id", "n_shared", "n_either"), members
+    return join.links().toDF("text_id", "other_text_id", "n_shared", "n_either"), members
+
+
+def _named_groups(members: DataFrame, *others: str) -> DataFrame:
+    members = materialize(members)
+    leaders = materialize(members.groupBy("root").agg(F.min("doc_id").alias("leader")))
+    component = F.when(F.col("size") > 0, F.col("leader")).otherwise(F.col("doc_id"))
+    return join_lookup(members, leaders, "root").select(
+        "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), *others
+    )
 
 
 class _Join:
@@ -117,10 +139,14 @@ class _Join:
         self._sets = materialize(_sets(texts, materialize(involved.drop("size")), words))
 
     def members(self, roots: DataFrame | None) -> DataFrame:
-        """Each row's ``doc_id``, ``size`` and ``root``, which is its own node if unlinked."""
+        """Each row's ``doc_id``, ``size``, ``node`` and ``root``, which is that if unlinked."""
         nodes = self._nodes.withColumn("root", F.col("node"))
         nodes = nodes if roots is None else materialize(_rooted(nodes, roots))
-        return join_lookup(self._docs, nodes, "digest").select("doc_id", "size", "root")
+        return join_lookup(self._docs, nodes, "digest").drop("digest", "n")
+
+    def links(self) -> DataFrame:
+        """Every pair of nodes that links, as ``verified`` gives them."""
+        return self.verified(_open_pairs(self.entries.withColumn("outsiders", F.col("entries"))))
 
     def roots(self) -> DataFrame:
         """For each linked ``node``, a ``root`` that exactly its component shares.

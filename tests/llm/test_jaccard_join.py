@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
 from cardsift.llm import definitions, jaccard_join, queries
-from cardsift.llm.jaccard_join import Similarity, similar_pairs, similarity_groups
+from cardsift.llm.jaccard_join import Similarity, link_counts, similar_pairs, similarity_groups
 from cardsift.llm.shingles import shingle_sets
 from tests.building import values
 from tests.comparing import assert_same_rows
@@ -133,6 +134,18 @@ def test_every_link_between_different_texts_is_found(spark, monkeypatch, compare
     assert similarity.percent == 100 or compared["shingles"] < compared["prefixes"]
 
 
+def test_link_counts_equal_brute_force_and_copies_are_never_paired(spark, compared):
+    texts, similarity = tangle(3, 60), Similarity(2, 80)
+    texts.append(f"{texts[3]} more")
+    rows = [*odd_rows(), *enumerate(texts + 300 * texts[3:4], start=100)]
+    links = plain_links([text for _, text in rows], similarity)
+    degrees = Counter(end for link in links for end in link[:2])
+    expected = [(*group, degrees[at]) for at, group in enumerate(plain_groups(rows, similarity))]
+    counted = link_counts(documents(spark, rows), similarity)
+    assert values(counted, "doc_id", "n_shingles", "component_id", "n_links") == in_order(expected)
+    assert max(degrees.values()) > 300 and compared["prefixes"] < len(texts) ** 2 / 2
+
+
 def test_a_family_and_a_shared_passage_cost_no_more_than_their_size(spark, compared):
     page, passage = prose(1, 120), prose(2, 100)
     family = [(n, f"{page} visitor {n}") for n in range(1_500)]
@@ -142,8 +155,9 @@ def test_a_family_and_a_shared_passage_cost_no_more_than_their_size(spark, compa
     assert compared["prefixes"] <= 2 * len(family)
 
 
-def test_no_documents_give_no_rows(spark):
-    assert similarity_groups(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("operator", [similarity_groups, link_counts])
+def test_no_documents_give_no_rows(spark, operator):
+    assert operator(documents(spark, [])).isEmpty()
 
 
 def test_impossible_settings_are_refused():
