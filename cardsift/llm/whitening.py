@@ -16,12 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsift.llm.ragged import offsets_of
 from cardsift.llm.spectrum import Spectrum
 from cardsift.llm.tasks import merge_partitions, sum_partitions
+from cardsift.sources.filesystem import escape_glob
+from cardsift.sources.frames import local_rows
 from cardsift.sources.scratch import materialize
 from cardsift.workers import Batches, map_batches
 
@@ -29,6 +33,10 @@ from cardsift.workers import Batches, map_batches
 _SPARE_DIRECTIONS = 12
 # A block costs the same number of updates whatever its size, so it is as large as memory allows.
 _BLOCK_ENTRIES = 1 << 22
+_STORED_MODEL = (
+    "count long, origin array<double>, shift array<double>, basis array<double>, "
+    "variances array<double>, total_variance double"
+)
 
 
 class Whitening(NamedTuple):
@@ -55,6 +63,20 @@ class Whitening(NamedTuple):
     def apply(self, vectors: np.ndarray) -> np.ndarray:
         return self.centre(vectors) @ (self.basis / np.sqrt(self.variances))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store it as a new Parquet table, so that later vectors get into the same space."""
+        cells = (part.ravel().tolist() if np.ndim(part) else part for part in self)
+        row = dict(zip(self._fields, cells, strict=True))
+        local_rows(spark, [row], StructType.fromDDL(_STORED_MODEL)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """Exactly the transform that was saved."""
+        count, *arrays, total_variance = spark.read.parquet(escape_glob(path)).first()
+        origin, shift, basis, variances = map(np.array, arrays)
+        basis = basis.reshape(len(origin), len(variances))
+        return cls(count, origin, shift, basis, variances, total_variance)
+
 
 def usable_vectors(embeddings: DataFrame, steps_per_unit: int | None = None) -> DataFrame:
     """Stored ``vec_id`` and ``embedding`` of the rows that the other operators here can take.
@@ -98,14 +120,19 @@ def fit_whitening(vectors: DataFrame, components: int) -> Whitening:
 
 
 def whiten(vectors: DataFrame, model: Whitening, keep: Sequence[str] = ("vec_id",)) -> DataFrame:
-    """The columns to ``keep`` and ``whitened``, an array with one value for each component."""
+    """The columns to ``keep`` and ``whitened``, an array with one value for each component.
+
+    It takes any vectors. One that is null or empty, holds a null or non-finite entry, or hasn't the
+    model's length gives null.
+    """
     rows, width = vectors.select(*keep, "embedding"), len(model.variances)
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def project(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            values = shared.value.apply(_matrix(batch)).ravel()
-            whitened = pa.ListArray.from_arrays(width * np.arange(len(batch) + 1), values)
+            is_usable, block = _usable_rows(batch["embedding"], len(shared.value.origin))
+            offsets, values = offsets_of(width * is_usable), shared.value.apply(block).ravel()
+            whitened = pa.ListArray.from_arrays(offsets, values, mask=pa.array(~is_usable))
             yield batch.select(keep).append_column("whitened", whitened)
 
     return map_batches(rows, project, _extended(vectors.select(*keep), "whitened array<double>"))
@@ -193,6 +220,17 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
 
 
+def _usable_rows(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors are finite and of this length, and those as a matrix."""
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    is_usable = (lengths == dimension) & (lengths > 0)
+    entries = vectors.filter(is_usable).flatten().to_numpy(zero_copy_only=False)
+    block = entries.reshape(is_usable.sum(), dimension)
+    is_finite = np.isfinite(block).all(axis=1)
+    is_usable[np.flatnonzero(is_usable)] = is_finite
+    return is_usable, block[is_finite]
+
+
 def _blocks(batches: Batches) -> Iterator[np.ndarray]:
     """The vectors as matrices of doubles, each of about ``_BLOCK_ENTRIES`` or one batch."""
     waiting: list[np.ndarray] = []

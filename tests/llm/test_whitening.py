@@ -92,6 +92,24 @@ def test_unusable_vectors_go_and_odd_ids_stay(spark):
     assert values(usable, *usable.columns) == [(None, [30, -1]), (7, [10, 20]), (7, [10, 20])]
 
 
+@pytest.mark.parametrize("fitted", [[[0, 1, 2], [4, 1, 0], [2, 7, 1]], [[1, 2, 3]], []])
+def test_a_saved_model_whitens_later_vectors_and_gives_null_for_unusable_ones(
+    spark, tmp_path, fitted
+):
+    earlier = whitening.usable_vectors(spark.createDataFrame(table_of(range(len(fitted)), fitted)))
+    saved, path = whitening.fit_whitening(earlier, 2), str(tmp_path / "model [1]")
+    saved.save(spark, path)
+    model = whitening.Whitening.load(spark, path)
+    assert all(map(np.array_equal, model, saved))
+
+    later = [None, [5, 5, 5], [], [1, None, 1], [1, 2], [math.inf, 0, 0], [1, 2, 3, 4], [0, 1, 2]]
+    rows = with_clashing_columns(spark.createDataFrame(table_of(range(len(later)), later)))
+    whitened = dict(whitening.whiten(rows, model).collect())
+    for at in (1, 7) if fitted else ():
+        assert whitened.pop(at) == pytest.approx(saved.apply(np.array(later[at])).tolist())
+    assert len(whitened) >= 6 and set(whitened.values()) == {None}
+
+
 @pytest.mark.parametrize("vectors", [[], [None], [[0.1, 0.2]] * 3])
 def test_without_variance_there_is_no_component(spark, tmp_path, vectors):
     result = query(spark, tmp_path, vectors)
