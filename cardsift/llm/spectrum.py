@@ -8,6 +8,7 @@ outer product, whose eigenvalues are the roots of a secular equation (Bunch, Nie
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -30,15 +31,25 @@ class Spectrum(NamedTuple):
     def empty(cls, dimension: int) -> Spectrum:
         return cls(0, np.zeros(dimension), np.zeros(dimension), np.eye(dimension))
 
-    def with_rows(self, rows: np.ndarray) -> Spectrum:
-        """Take in a block of rows, centred on their own mean.
+    @classmethod
+    def of(cls, blocks: Iterable[np.ndarray]) -> Spectrum | None:
+        """Of the rows of any number of blocks, which are held one at a time; None for no blocks.
 
-        Turning the block into its triangular factor leaves its scatter as it is, and so costs one
-        update per dimension in place of one per row.
+        Turning rows into their triangular factor leaves their scatter as it is, and so costs one
+        update per dimension in place of one per row. A leading column of ones centres them: the
+        factor's first row then holds their mean, and the others their scatter about it.
         """
-        relative = rows - rows[0]
-        offset = relative.mean(axis=0)
-        return self._joined(len(rows), rows[0] + offset, np.linalg.qr(relative - offset, mode="r"))
+        count, origin, factor = 0, None, None
+        for block in blocks:
+            if origin is None:
+                origin, factor = block[0].copy(), np.zeros((0, block.shape[1] + 1))
+            with_ones = np.column_stack([np.ones(len(block)), block - origin])
+            factor = np.linalg.qr(np.vstack([factor, with_ones]), mode="r")
+            count += len(block)
+        if not count:
+            return None
+        mean = origin + factor[0, 1:] / factor[0, 0]
+        return cls.empty(len(mean))._joined(count, mean, factor[1:, 1:])
 
     def merged(self, other: Spectrum) -> Spectrum:
         """Take in another spectrum, by one update for each of its eigenpairs."""

@@ -31,7 +31,7 @@ from cardsift.workers import Batches, map_batches
 
 # The Rayleigh-Ritz subspace has this many more dimensions than the components that are wanted.
 _SPARE_DIRECTIONS = 12
-# A block costs the same number of updates whatever its size, so it is as large as memory allows.
+# How many entries of vectors a task works on at once.
 _BLOCK_ENTRIES = 1 << 22
 _STORED_MODEL = (
     "count long, origin array<double>, shift array<double>, basis array<double>, "
@@ -105,15 +105,8 @@ def fit_whitening(vectors: DataFrame, components: int) -> Whitening:
     one or no vector there are none. Equal variances come in no particular order. Each component's
     largest entry is positive.
     """
-
-    def own_spectrum(batches: Batches) -> Spectrum | None:
-        spectrum = None
-        for block in _blocks(batches):
-            spectrum = (spectrum or Spectrum.empty(block.shape[1])).with_rows(block)
-        return spectrum
-
     vectors = vectors.select("embedding")
-    spectrum = merge_partitions(vectors, own_spectrum, Spectrum.merged)
+    spectrum = merge_partitions(vectors, lambda rows: Spectrum.of(_blocks(rows)), Spectrum.merged)
     if spectrum is None:
         return Whitening(0, np.zeros(0), np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
     return _refined(vectors, spectrum, components)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +62,7 @@ def test_blocks_and_merges_give_the_scatter_of_all_rows():
     draw = np.random.default_rng(0)
     blocks = [draw.normal(size, 0.7 ** np.arange(40), (size, 40)) for size in (1, 3, 200, 41, 2)]
     halves = blocks[:3], blocks[3:]
-    one, other = (reduce(Spectrum.with_rows, half, Spectrum.empty(40)) for half in halves)
+    one, other = map(Spectrum.of, halves)
     merged, rows = one.merged(other), np.concatenate(blocks)
     assert merged.count == len(rows) and merged.mean == pytest.approx(rows.mean(axis=0))
     assert_decomposes(np.cov(rows.T, bias=True) * len(rows), merged.values, merged.vectors)
