@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.sql import SparkSession
 
 from cardsift.session import tuned
@@ -52,6 +53,19 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def jvm_calls(monkeypatch) -> list[str]:
+    """The name of each Java method that is called from Python during the test."""
+    names, call = [], JavaMember.__call__
+
+    def record(member: JavaMember, *arguments: object) -> object:
+        names.append(member.name)
+        return call(member, *arguments)
+
+    monkeypatch.setattr(JavaMember, "__call__", record)
+    return names
+
+
 @pytest.fixture
 def mounted(configure, tmp_path) -> str:
     """The test's folder behind a mount table of the session, which only Hadoop can open."""
