@@ -198,6 +198,34 @@ def existing(spark: SparkSession, paths: list[str]) -> list[str]:
     return [path for path, answer in zip(paths, answers, strict=True) if answer == "true"]
 
 
+def file_states(spark: SparkSession, uris: Iterable[str]) -> list[FileState]:
+    """Look up each file and try to open it, so that no scan is given one that it would fail on."""
+    stores = _Stores(spark)
+    close = stores.calls.method("java.io.Closeable", "close")
+
+    def found(some: list[str]) -> list[FileState]:
+        entries = stores.entries(stores.ask(some, "getFileStatus"))
+        return [
+            FileState(uri, e.size_bytes, e.etag or f"{e.size_bytes}:{e.modified_millis}", e.etag)
+            for uri, e in zip(some, entries, strict=True)
+        ]
+
+    def not_found(uri: str, error: OSError) -> list[FileState]:
+        if not isinstance(error, FileNotFoundError):
+            return [FileState(uri, error=str(error))]
+        is_link = uri.startswith("file:") and os.path.islink(uri.removeprefix("file:"))
+        return [FileState(uri, error="It is a link that leads nowhere." if is_link else None)]
+
+    def opened(some: list[str]) -> list[str]:
+        stores.ask(some, "open", close)
+        return some
+
+    states = _in_groups(_isolating_faults(found, not_found), sorted(uris))
+    present = [state.uri for state in states if state.version]
+    readable = set(_in_groups(_isolating_faults(opened, lambda *_: []), present))
+    return [state._replace(opens=state.uri in readable) for state in states]
+
+
 def _etag_reader(spark: SparkSession) -> Callable[[Any], str | None]:
     """Gives the content ETag in a file's status, without quotes, on stores that keep one."""
     tagged = getattr(spark._jvm, "org.apache.hadoop.fs.EtagSource")._java_lang_class
@@ -209,30 +237,6 @@ def _etag_reader(spark: SparkSession) -> Callable[[Any], str | None]:
     return etag_of
 
 
-def file_states(spark: SparkSession, uris: Iterable[str]) -> list[FileState]:
-    """Look up each file and try to open it, so that no scan is given one that it would fail on."""
-    find, etag_of = locator(spark), _etag_reader(spark)
-
-    def state(uri: str) -> FileState:
-        try:
-            with as_os_errors():
-                filesystem, location = find(uri)
-                status = filesystem.getFileStatus(location)
-        except FileNotFoundError:
-            is_link = uri.startswith("file:") and os.path.islink(uri.removeprefix("file:"))
-            return FileState(uri, error="It is a link that leads nowhere." if is_link else None)
-        except OSError as error:
-            return FileState(uri, error=str(error))
-        size, etag = status.getLen(), etag_of(status)
-        found = FileState(uri, size, etag or f"{size}:{status.getModificationTime()}", etag)
-        with suppress(OSError), as_os_errors():
-            filesystem.open(location).close()
-            return found._replace(opens=True)
-        return found
-
-    return in_parallel(state, uris)
-
-
 def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
     """Every file in and below a folder, also the hidden and empty ones that Spark's listing omits.
 

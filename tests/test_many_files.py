@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cardsift.sources import filesystem
-from tests.building import drop_file
+from tests.building import drop_file, moment
 
 FILES = 2_000
 
@@ -22,3 +22,13 @@ def test_many_paths_are_tested_for_existence_together(spark, uris, mounted, jvm_
     present = [*uris, f"{mounted}/7"]
     assert filesystem.existing(spark, [f"{uris[0]}.gone", *present, f"{mounted}/gone"]) == present
     assert len(jvm_calls) < FILES / 2
+
+
+def test_files_are_looked_up_together_and_a_missing_one_harms_no_other(spark, uris, jvm_calls):
+    gone, folder = f"{uris[9]}.gone", uris[5].rpartition("/")[0]
+    states = {state.uri: state for state in filesystem.file_states(spark, [*uris, gone, folder])}
+    assert len(jvm_calls) < FILES
+    assert states[gone] == filesystem.FileState(gone) and not states[folder].opens
+    for number, uri in enumerate(uris):
+        size, millis = len(str(number)), int(moment().timestamp() * 1_000)
+        assert states[uri] == filesystem.FileState(uri, size, f"{size}:{millis}", opens=True)
