@@ -14,6 +14,7 @@ from cardsift.operators.checks import row_counts
 from cardsift.plans.gate import audit_rejections
 from cardsift.plans.steps import FILES_PER_STEP, in_steps, recording_failure
 from cardsift.schemas import LOAD, LONG, STRING, UPLOAD, schema
+from cardsift.session import reading_small_files
 from cardsift.sources.frames import scratch_table
 from cardsift.sources.landing import Landing
 from cardsift.sources.scratch import materialize, scratch_scope
@@ -51,7 +52,8 @@ def _store_rows(
         rows = files.read_landing_csv(landing, uploads.select(*_TO_LOAD))
         if drop_copies:
             rows = quality.distinct_source_rows(rows)
-        stored = warehouse.bronze.append(files.stamp_lineage(rows), attempt)
+        with reading_small_files(rows.sparkSession):
+            stored = warehouse.bronze.append(files.stamp_lineage(rows), attempt)
 
     changed = landing.changed(uploads).select(*LOAD)
     counts = row_counts(stored, LOAD, "row_count").join(changed, list(LOAD), "left_anti")

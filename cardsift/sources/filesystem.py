@@ -19,7 +19,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
-from cardsift.sources.bulk_calls import bulk_calls
+from cardsift.sources.bulk_calls import PATH, bulk_calls
 
 T = TypeVar("T")
 
@@ -198,6 +198,17 @@ def existing(spark: SparkSession, paths: list[str]) -> list[str]:
     return [path for path, answer in zip(paths, answers, strict=True) if answer == "true"]
 
 
+def encoded_uris(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Each path as Spark spells it in ``_metadata.file_path``."""
+    stores = _Stores(spark)
+    to_uri = stores.calls.method(PATH, "toUri")
+
+    def encoded(some: list[str]) -> list[str]:
+        return stores.calls.texts(stores.ask(some, "makeQualified", to_uri))
+
+    return [uri.replace(":///", ":/", 1) for uri in _in_groups(encoded, paths)]
+
+
 def file_states(spark: SparkSession, uris: Iterable[str]) -> list[FileState]:
     """Look up each file and try to open it, so that no scan is given one that it would fail on."""
     stores = _Stores(spark)

@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
 from cardsift.schemas import LONG, STRING, schema
-from cardsift.sources.filesystem import escape_glob, locator
+from cardsift.session import few_listing_tasks
+from cardsift.sources.filesystem import encoded_uris, escape_glob
 from cardsift.sources.scratch import scratch_folder
 from cardsift.sources.tables import LogTable, empty
 
@@ -51,20 +52,17 @@ def scan_files(
     content = _CONTENTS[reader]
     if not paths:
         return empty(spark, schema(("content_uri", STRING), ("split", LONG), content))
-    find = locator(spark)
-
-    def as_spark_spells(path: str) -> str:
-        return find(path)[1].toUri().toString().replace(":///", ":/", 1)
-
-    names = [{"content_uri": uri, "path": as_spark_spells(path)} for uri, path in paths.items()]
-    files = spark.read.load(
-        [escape_glob(path) for path in paths.values()],
-        reader,
-        ignoreCorruptFiles=lenient,
-        ignoreMissingFiles=lenient,
-        # Otherwise Spark may take a folder such as "day=1" for a partition.
-        recursiveFileLookup=True,
-    )
+    spelled = zip(paths, encoded_uris(spark, paths.values()), strict=True)
+    names = [{"content_uri": uri, "path": path} for uri, path in spelled]
+    with few_listing_tasks(spark):
+        files = spark.read.load(
+            [escape_glob(path) for path in paths.values()],
+            reader,
+            ignoreCorruptFiles=lenient,
+            ignoreMissingFiles=lenient,
+            # Otherwise Spark may take a folder such as "day=1" for a partition.
+            recursiveFileLookup=True,
+        )
     rows = files.selectExpr(
         "_metadata.file_path AS path", "_metadata.file_block_start AS split", *content.names
     )

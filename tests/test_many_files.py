@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from cardsift.sources import filesystem
-from tests.building import drop_file, moment
+from cardsift.sources.frames import scan_files
+from tests.building import drop_file, moment, values
 
 FILES = 2_000
 
@@ -32,3 +33,16 @@ def test_files_are_looked_up_together_and_a_missing_one_harms_no_other(spark, ur
     for number, uri in enumerate(uris):
         size, millis = len(str(number)), int(moment().timestamp() * 1_000)
         assert states[uri] == filesystem.FileState(uri, size, f"{size}:{millis}", opens=True)
+
+
+def test_a_scan_of_many_files_is_prepared_in_few_tasks(spark, uris):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", uris[0])
+    try:
+        rows = scan_files(spark, "text", {uri: uri for uri in uris[:200]}, lenient=False)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert values(rows, "content_uri", "value") == sorted((uris[n], str(n)) for n in range(200))
+    tracker = context.statusTracker()
+    [job] = map(tracker.getJobInfo, tracker.getJobIdsForGroup(uris[0]))
+    assert tracker.getStageInfo(job.stageIds[0]).numTasks <= 2 * context.defaultParallelism
