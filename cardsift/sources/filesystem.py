@@ -10,9 +10,9 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, nullcontext, suppress
+from contextlib import contextmanager, suppress
 from functools import cache
-from itertools import chain, compress, groupby, islice
+from itertools import chain, compress, groupby
 from typing import Any, NamedTuple, TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -27,8 +27,11 @@ T = TypeVar("T")
 _PARALLEL_REQUESTS = 16
 _ENTRIES_PER_PAGE = 1_000
 _PATHS_PER_TRIP = 250
+# Fewer than paths, because every open listing holds a page of the store's own.
+_FOLDERS_PER_TRIP = 50
 _STATUS = "org.apache.hadoop.fs.FileStatus"
 _TAGGED = "org.apache.hadoop.fs.EtagSource"
+_CURSOR = "org.apache.hadoop.fs.RemoteIterator"
 _SCHEME_AND_HOST = re.compile(r"([^:/]+:)?(//[^/]*)?")
 # An ETag that digests a file's content, or its uploaded parts. Other kinds merely number the
 # versions of one file, and different files may share them.
@@ -237,45 +240,56 @@ def file_states(spark: SparkSession, uris: Iterable[str]) -> list[FileState]:
     return [state._replace(opens=state.uri in readable) for state in states]
 
 
-def _etag_reader(spark: SparkSession) -> Callable[[Any], str | None]:
-    """Gives the content ETag in a file's status, without quotes, on stores that keep one."""
-    tagged = getattr(spark._jvm, "org.apache.hadoop.fs.EtagSource")._java_lang_class
-
-    def etag_of(status: Any) -> str | None:
-        etag = (status.getEtag() or "").strip('"') if tagged.isInstance(status) else ""
-        return etag if _CONTENT_ETAG.fullmatch(etag) else None
-
-    return etag_of
-
-
 def walk(spark: SparkSession, folder: str) -> Iterator[Entry]:
     """Every file in and below a folder, also the hidden and empty ones that Spark's listing omits.
 
     Folders are listed side by side and a page at a time, so none is ever held whole. One that
     vanishes meanwhile is passed over, unless it is ``folder`` itself.
     """
-    find, etag_of = locator(spark), _etag_reader(spark)
-
-    def entries(uri: str) -> Iterator[Entry]:
-        filesystem, location = find(uri)
-        if_vanished = nullcontext() if uri == folder else suppress(FileNotFoundError)
-        with if_vanished, as_os_errors():
-            cursor = filesystem.listStatusIterator(location)
-            while cursor.hasNext():
-                status = cursor.next()
-                path, modified = status.getPath().toString(), status.getModificationTime()
-                yield Entry(path, status.isDirectory(), status.getLen(), modified, etag_of(status))
-
-    def next_page(cursor: Iterator[Entry]) -> list[Entry]:
-        return list(islice(cursor, _ENTRIES_PER_PAGE))
-
-    unfinished = [entries(folder)]
+    stores = _Stores(spark)
+    calls = stores.calls
+    has_next, advance = calls.method(_CURSOR, "hasNext", "Predicate"), calls.method(_CURSOR, "next")
+    repeated = calls.java("java.util.Collections").nCopies
+    each = calls.method("java.util.Collection", "stream")
+
+    def vanished(uri: str, error: OSError) -> list:
+        if uri == folder or not isinstance(error, FileNotFoundError):
+            raise error
+        return []
+
+    def start(uris: list[str]) -> list[Any]:
+        return [stores.ask(uris, "listStatusIterator")]
+
+    def pages(uris: list[str]) -> Iterator[list[Entry]]:
+        """The cursors of some folders take turns to fill each page."""
+        for cursors in _isolating_faults(start, vanished)(uris):
+            while count := cursors.size():
+                page = calls.java("java.util.ArrayList")()
+                turns = repeated(max(_ENTRIES_PER_PAGE // count, 1), cursors).stream().flatMap(each)
+                try:
+                    with as_os_errors():
+                        turns.filter(has_next).map(advance).forEachOrdered(calls.adding_to(page))
+                        cursors = cursors.stream().filter(has_next).toList()
+                except FileNotFoundError as error:
+                    vanished(uris[0], error)
+                    cursors = calls.java("java.util.ArrayList")(list(filter(_goes_on, cursors)))
+                yield stores.entries(page)
+
+    unfinished = [pages([folder])]
     with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
         while unfinished:
-            cursors = unfinished[-_PARALLEL_REQUESTS:]
+            listings = unfinished[-_PARALLEL_REQUESTS:]
             del unfinished[-_PARALLEL_REQUESTS:]
-            for cursor, page in zip(cursors, pool.map(next_page, cursors), strict=True):
-                if len(page) == _ENTRIES_PER_PAGE:
-                    unfinished.append(cursor)
-                unfinished += [entries(entry.uri) for entry in page if entry.is_folder]
-                yield from (entry for entry in page if not entry.is_folder)
+            fetched = pool.map(lambda listing: next(listing, None), listings)
+            for listing, page in zip(listings, fetched, strict=True):
+                if page is not None:
+                    below = [entry.uri for entry in page if entry.is_folder]
+                    unfinished += [listing, *map(pages, _pieces(below, _FOLDERS_PER_TRIP))]
+                    yield from (entry for entry in page if not entry.is_folder)
+
+
+def _goes_on(cursor: Any) -> bool:
+    """Whether a listing has more entries. That of a vanished folder has none."""
+    with suppress(FileNotFoundError), as_os_errors():
+        return cursor.hasNext()
+    return False

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from cardsift.sources import filesystem
@@ -46,3 +48,19 @@ def test_a_scan_of_many_files_is_prepared_in_few_tasks(spark, uris):
     tracker = context.statusTracker()
     [job] = map(tracker.getJobInfo, tracker.getJobIdsForGroup(uris[0]))
     assert tracker.getStageInfo(job.stageIds[0]).numTasks <= 2 * context.defaultParallelism
+
+
+def test_many_folders_are_listed_together(spark, tmp_path, uris, jvm_calls):
+    entries = list(filesystem.walk(spark, str(tmp_path)))
+    assert len(jvm_calls) < 2 * FILES
+    sizes = [(uri, len(str(number))) for number, uri in enumerate(uris)]
+    assert sorted((entry.uri, entry.size_bytes) for entry in entries) == sorted(sizes)
+
+
+def test_a_folder_that_vanishes_leaves_its_neighbours_listed(spark, tmp_path):
+    for name in ("top.csv", "a/1.csv", "b/2.csv", "c/3.csv"):
+        drop_file(tmp_path, name, "")
+    entries = filesystem.walk(spark, str(tmp_path))
+    assert next(entries).uri.endswith("top.csv")
+    shutil.rmtree(tmp_path / "b")
+    assert sorted(entry.uri.rpartition("/")[2] for entry in entries) == ["1.csv", "3.csv"]
