@@ -25,7 +25,7 @@ from cardsift.operators.gold import GoldObjects
 from cardsift.operators.ordering import Order, top_per_group
 from cardsift.operators.questions import FILTER_NAMES, screened_read
 from cardsift.operators.reads import AMOUNT, DATE, QUEUE, GoldRead, Refused
-from cardsift.operators.reports import MAX_REPORT_ROWS
+from cardsift.operators.reports import MAX_REPORT_ROWS, review_place, wall_clock_micros
 from cardsift.rules import CATEGORIES
 from cardsift.schemas import ANSWERS, BOOLEAN, INT, STRING, schema, subset
 from cardsift.skew import join_lookup
@@ -122,13 +122,33 @@ def _conditions(read: GoldRead) -> dict:
 
 
 def _listed(queue: DataFrame, wanted: DataFrame) -> DataFrame:
-    matches = _matches(queue.select("*", *_keys(QUEUE, queue)), wanted)
-    time = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', transaction_time)")
+    time = wall_clock_micros("transaction_time")
     sortable = {"transaction_time": time} | {name: F.col(name) for name in (AMOUNT, "review_score")}
+    keyed = queue.select("*", *_keys(QUEUE, queue), review_place().alias("review_place"))
+    place = F.struct(_named_order(sortable).alias("named"), "review_place")
+    matches = _contenders(keyed, wanted, place)
     line = reads.row_as_json(queue.columns)
     return _first_lines(matches, sortable, reads.natural_order(queue), line)
 
 
+def _contenders(rows: DataFrame, wanted: DataFrame, place: Column) -> DataFrame:
+    """``_matches`` without most of those that lie beyond their read's limit, in order of ``place``.
+
+    If a part of the rows fills a read's list, no row placed after that list's last can be in the
+    list of all rows. Every row is tested against that bound, so the choice of the part affects
+    speed only. For lists of k among n rows, about sqrt(k * n) matches per read are left to sort.
+    """
+    share = math.sqrt(MAX_REPORT_ROWS / max(rows.count(), 1))
+    if share >= 0.5:
+        return _matches(rows, wanted)
+    trial = _matches(rows.sample(share, seed=0), wanted)
+    trial = trial.select("executed_read", "row_limit", place.alias("bound"))
+    heads = top_per_group(trial, ["executed_read"], ["bound"], MAX_REPORT_ROWS, "row_position")
+    bounds = heads.where("row_position = greatest(row_limit, 1)").select("executed_read", "bound")
+    bounded = materialize(wanted.join(bounds, "executed_read", "left"))
+    return _matches(rows, bounded).where(F.isnull("bound") | (place <= F.col("bound")))
+
+
 def _totalled(objects: Mapping[str, DataFrame], wanted: DataFrame) -> DataFrame:
     """Every figure is computed for every group. Each read then shows those that it asked for."""
 
@@ -218,12 +238,17 @@ def _allowed_values(category: str) -> Column:
     return F.when(F.col("gold_object").isin(having), allowed).otherwise(array_of([""]))
 
 
+def _named_order(sortable: Mapping[str, Column]) -> Column:
+    """A number that rises along the order that a read names; null if it names none."""
+    named = (F.when(F.col("order_by") == n, value.cast(_NUMBER)) for n, value in sortable.items())
+    value = F.coalesce(*named)
+    return F.when(F.col("is_falling"), -value).otherwise(value)
+
+
 def _first_lines(
     rows: DataFrame, sortable: Mapping[str, Column], then_by: Order, line: Column
 ) -> DataFrame:
     """Each read's rows in the order that it names, as far as its limit."""
-    named = (F.when(F.col("order_by") == n, value.cast(_NUMBER)) for n, value in sortable.items())
-    value = F.coalesce(*named)
-    order = [F.when(F.col("is_falling"), -value).otherwise(value), *then_by]
+    order = [_named_order(sortable), *then_by]
     heads = top_per_group(rows, ["executed_read"], order, MAX_REPORT_ROWS, "row_position")
     return heads.where("row_position <= row_limit").withColumn("row_json", line).select(_LINE)

@@ -42,6 +42,23 @@ def review_order(queue: DataFrame) -> list[Column | str]:
     ]
 
 
+def review_place() -> Column:
+    """A value that never falls along ``review_order``, to compare rows without sorting them."""
+    percentile, time = F.col("amount_percentile_rank"), wall_clock_micros("transaction_time")
+    parts = [_priority_first()]
+    for value in (F.col("rapid_repeat_indicator").cast("int"), percentile, time):
+        # A falling order starts with NaN and ends with null.
+        parts += [F.when(F.isnan(value), -1).otherwise(F.isnull(value).cast("int")), -value]
+    parts.append(F.col("review_transaction_id"))
+    return F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
+
+
+def wall_clock_micros(name: str) -> Column:
+    """The microseconds since 1970 of a time without a zone, also in an hour that clocks skip."""
+    minutes = f"(unix_date(CAST({name} AS DATE)) * 24L + hour({name})) * 60 + minute({name})"
+    return F.expr(f"({minutes}) * 60000000 + bigint(extract(SECOND FROM {name}) * 1000000)")
+
+
 def top_review_queue(queue: DataFrame, k: int = 100) -> DataFrame:
     """The transactions that an analyst should review first."""
     return top_rows(queue, review_order(queue), k, "queue_position").drop(*BATCH)
