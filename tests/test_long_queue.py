@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cardsift.operators import answers, gold
 from cardsift.operators.questions import answer_question
 from cardsift.operators.scoring import scored_transactions
-from cardsift.schemas import ANALYST_QUESTIONS
+from cardsift.plans.analysts import serve_and_log
+from cardsift.schemas import ANALYST_QUESTIONS, REPORT_REQUESTS
 from cardsift.sources.scratch import materialize
 from tests.building import frame, moment, payment, values
 
@@ -68,3 +69,11 @@ def test_lists_are_exact_though_few_matches_are_sorted(objects, questions, sorte
         listed = [json.loads(line)["review_transaction_id"] for n, _, line in lines if n == number]
         assert listed == [row.review_transaction_id for row in alone]
     assert sum(sorted_rows) < ROWS
+
+
+def test_the_log_counts_whole_lists_though_few_matches_are_sorted(
+    spark, objects, questions, sorted_rows, tmp_path
+):
+    log = serve_and_log(objects, questions, frame(spark, [], REPORT_REQUESTS), str(tmp_path))
+    assert values(log, "source_id", "row_count") == list(enumerate([30, 40, 1_000, 20, 0]))
+    assert sum(sorted_rows) < ROWS
