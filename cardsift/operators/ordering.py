@@ -52,13 +52,14 @@ def number_in_pieces(
     """
     place = F.monotonically_increasing_id()
     key = F.struct(*by, piece.alias("order"))
-    placed = materialize(rows.withColumns({"piece": key, "place": place}))
+    placed = materialize(rows.withColumns({"piece": key, "place": place}), compact=True)
     pieces = placed.groupBy("piece").agg(F.count("*").alias("size"), F.min("place").alias("first"))
     in_order = Window.partitionBy(*(f"piece.{name}" for name in by)).orderBy("piece")
     rows_before = F.sum("size").over(in_order) - F.col("size")
     shifts = pieces.select("piece", (rows_before - F.col("first") + 1).alias("shift"))
     number = (F.col("place") + F.col("shift")).alias(position)
-    return placed.join(shifts, "piece").select(number, *rows.columns)
+    # Spark sizes the shifts by the rows they come from, and would shuffle all those to meet them.
+    return placed.join(F.broadcast(shifts), "piece").select(number, *rows.columns)
 
 
 def count_smaller(rows: DataFrame, by: Sequence[str], value: str, band: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.functions.categories import ascii_lower
 from cardsift.functions.measures import or_zero
 from cardsift.operators.dashboard import SHOWN_COLUMNS, filter_queue, normalize_queue
 from cardsift.operators.ordering import Order, number_in_pieces
@@ -56,6 +57,7 @@ _MANIFEST = schema(("filter_id", LONG), ("version", INT), ("row_count", LONG), (
 _SPLIT = schema(("file_path", STRING), ("file_block_start", LONG))
 # Spark numbers its files with five digits, so any more would no longer sort by name.
 _MAX_FILES = 100_000
+_ID, _ID_PREFIX = "review_transaction_id", "txn_"
 
 
 class _Export:
@@ -108,6 +110,15 @@ def _control_totals(prefix: str = "") -> list[Column]:
     return [F.count("*").alias(f"{prefix}row_count"), checksum.alias(f"{prefix}checksum")]
 
 
+def _id_packing(rows: DataFrame) -> tuple[Column, Column]:
+    """A form of the IDs that sorts alike, and the way back. Hashes take half the room as bytes."""
+    is_hash = F.col(_ID).rlike(rf"\A{_ID_PREFIX}[0-9a-f]{{64}}\z")
+    if rows.where(~is_hash).count():
+        return F.col(_ID), F.col(_ID)
+    digits = F.substr(_ID, F.lit(len(_ID_PREFIX) + 1))
+    return F.unhex(digits), F.concat(F.lit(_ID_PREFIX), ascii_lower(F.hex(_ID)))
+
+
 class QueueExport(_Export):
     """A review queue of any size, in review order: whole, or once for each analyst's selection."""
 
@@ -117,7 +128,7 @@ class QueueExport(_Export):
 
     def write(self, queue: DataFrame) -> str:
         """Export the whole queue in place of the last export, and return its folder."""
-        rows = materialize(normalize_queue(queue))
+        rows = materialize(normalize_queue(queue), compact=True)
         entry = {"filter_id": F.lit(None), "version": F.lit(self._last_version() + 1)}
         self._manifest.append(rows.agg(*_control_totals()).withColumns(entry))
         return self._publish(self._in_review_order(rows))
@@ -127,7 +138,8 @@ class QueueExport(_Export):
 
         One that matches nothing gets a file of headings. Other selections' exports stay current.
         """
-        rows, version = materialize(filter_queue(queue, selections)), self._last_version() + 1
+        rows = materialize(filter_queue(queue, selections), compact=True)
+        version = self._last_version() + 1
         counts = rows.groupBy("filter_id").agg(*_control_totals())
         wanted = selections.select("filter_id").distinct()
         counts = materialize(wanted.join(counts, "filter_id", "left").fillna(0, ["row_count"]))
@@ -222,8 +234,16 @@ class QueueExport(_Export):
         """Give it stored rows: a distributed sort reads them once to sample and once to sort."""
         order = [*by, *review_order(rows)]
         most = [_MAX_FILES] if shuffle_partitions(rows) > _MAX_FILES else []
-        ordered = rows.repartitionByRange(*most, *order).sortWithinPartitions(*order)
-        cells = [F.col(name).alias(heading) for name, heading in QUEUE_HEADINGS.items()]
+        packed, unpacked = _id_packing(rows)
+        ordered = (
+            rows.withColumn(_ID, packed)
+            .repartitionByRange(*most, *order)
+            .sortWithinPartitions(*order)
+        )
+        cells = [
+            (unpacked if name == _ID else F.col(name)).alias(heading)
+            for name, heading in QUEUE_HEADINGS.items()
+        ]
         return _csv_writer(ordered.select(*by, *cells), header=True, lineSep="\n")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.sources.filesystem import escape_glob, locate
 
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -55,13 +56,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute rows once and read them back from Parquet.
 
     Unlike a cache, this cuts the lineage, lets each reader prune columns, and tells Spark the true
-    size, so that it broadcasts the result exactly when it is small enough.
+    size, so that it broadcasts the result exactly when it is small enough. ``compact`` halves the
+    space that hexadecimal IDs take, which the default codec leaves as they are.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
+    rows.write.options(**_COMPACT if compact else {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -17,7 +17,7 @@ from cardsift.sources.exports import QUEUE_HEADINGS, QueueExport, ReportExport
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import LogTable
 from tests.building import corrupt, frame, values
-from tests.comparing import assert_same_rows, defined_result
+from tests.comparing import assert_same_rows, defined_result, exchanged_columns
 
 HEADING_LINE = ",".join(QUEUE_HEADINGS.values()) + "\n"
 HIGH, LOW = ({"priorities": [name], "row_limit": 1} for name in ("High", "Low"))
@@ -197,3 +197,22 @@ def test_a_download_quotes_every_field_and_ends_lines_with_crlf(spark, mounted,
     [part] = tmp_path.rglob("*.csv")
     assert part.read_bytes().decode() == "".join(f"{line}\r\n" for line in lines)
     assert values(export.read_lines(), "line_number", "line_text") == list(enumerate(lines, 1))
+
+
+def test_exported_rows_are_numbered_without_a_shuffle(spark, queue, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    export = QueueExport(spark, str(tmp_path))
+    export.write_selections(queue, frame(spark, [{"filter_id": 1}], QUEUE_FILTERS))
+    rows = export.read_selections()
+    assert "review_transaction_id" not in exchanged_columns(rows)
+    assert values(rows, "queue_position") == list(range(1, queue.count() + 1))
+
+
+@pytest.mark.parametrize("others", [[], ["txn_" + "A" * 64, "txn_1", "other"]])
+def test_ids_of_any_form_keep_their_text_and_order(spark, queue, tmp_path, others):
+    ids = [None, *(f"txn_{digit * 64}" for digit in "f07a8"), *others]
+    tied = queue.limit(1).withColumn("review_transaction_id", F.explode(F.lit(ids)))
+    export = QueueExport(spark, str(tmp_path))
+    export.write(tied)
+    placed = values(export.read(), "queue_position", "review_transaction_id")
+    assert placed == list(enumerate([None, *sorted(ids[1:])], start=1))
