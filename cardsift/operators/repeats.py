@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.categories import event_timestamp, priority_of
@@ -34,6 +34,19 @@ def hidden_rapid_repeats(
     )
 
 
+def possible_repeats(stored: DataFrame, by: Sequence[str], reach: int, is_new: Column) -> DataFrame:
+    """Both rows of every match within ``reach`` that involves a new row, and few others.
+
+    Most transactions stand alone. To drop them, only a hash of each row's pattern and block of time
+    is shuffled; a collision merely keeps a row too many. A row near a block's end may come twice.
+    """
+    meeting = F.xxhash64(*by, *PATTERN, "block")
+    rows = overlapping_blocks(stored, reach).withColumn("meeting", meeting)
+    has_company = ((F.count("*") > 1) & F.bool_or(is_new)).alias("has_company")
+    shared = rows.groupBy("meeting").agg(has_company).where("has_company").select("meeting")
+    return join_lookup(rows, materialize(shared), "meeting", "left_semi").select(stored.columns)
+
+
 def repeating_seconds(transactions: DataFrame, by: Sequence[str], reach: int) -> DataFrame:
     """The seconds in which a pattern repeats within ``reach``, with ``seconds_since_match``.
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsift.operators import features, quality, scoring
 from cardsift.operators.audit import rows_with_keys
-from cardsift.operators.repeats import repeating_seconds
+from cardsift.operators.repeats import possible_repeats, repeating_seconds
 from cardsift.plans.gold import merge_gold
 from cardsift.plans.publish import serve_rows
 from cardsift.rules import DEFAULT_RULES, Rules
@@ -91,18 +91,16 @@ class PatternAlerts:
             return F.floor((F.col("time") + shift) / _SECONDS_PER_DAY).alias("day")
 
         reach = self._rules.pattern_seconds
-        new = self._seen.append(arrived.select("*", day()).hint("rebalance", "day"))
+        attempt = self._seen.last_attempt() + 1
+        new = self._seen.append(arrived.select("*", day()).hint("rebalance", "day"), attempt)
         # Valid times span 63 years, so there are never more than 23,200 days.
         days = new.select(F.explode(F.sequence(day(-reach), day(reach)))).distinct().collect()
         is_near = F.col("day").isin([number for (number,) in days])
-        # A new row can only match rows of its pattern in its own or a neighbouring slot of time.
-        slot = F.floor(F.col("time") / (reach + 1))
-        around = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
-        slots = new.select(*BATCH, *PATTERN, around)
-        in_days = self._seen.read().where(is_near).withColumn("slot", slot)
-        nearby = materialize(join_lookup(in_days, slots, slots.columns, "left_semi", fan_out=3))
-
-        repeats = repeating_seconds(nearby, BATCH, reach)
+        batches = materialize(new.select(*BATCH).distinct())
+        known = join_lookup(self._seen.scan().where(is_near), batches, BATCH, "left_semi")
+        nearby = materialize(possible_repeats(known, BATCH, reach, F.col("attempt") == attempt))
+
+        repeats = materialize(repeating_seconds(nearby, BATCH, reach))
         flagged = join_lookup(nearby, repeats, [*BATCH, *PATTERN, "time"], "left_semi")
         alerts = features.event_time(flagged, self._rules).select(*self._ALERT, "day").distinct()
         raised = self._alerts.read().where(is_near)

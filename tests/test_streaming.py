@@ -17,7 +17,7 @@ from cardsift.queries import common
 from cardsift.schemas import UPLOAD
 from cardsift.sources.inputs import read_input, stream_input
 from cardsift.sources.landing_folder import LandingFolder
-from cardsift.streaming import runner
+from cardsift.streaming import runner, transactions
 from cardsift.streaming.failures import FailureAlerts
 from cardsift.streaming.ingest import ContentDedupe, ingest, ingest_folder
 from cardsift.streaming.transactions import GoldRefresh, PatternAlerts, RecordDedupe
@@ -115,6 +115,21 @@ def test_pattern_alerts_open_only_the_days_around_a_delivery(warehouse, feed):
     assert job.read().count() == 2
 
 
+def test_lone_and_settled_rows_are_dropped_before_matching(warehouse, feed, monkeypatch):
+    matched, repeating_seconds = [], transactions.repeating_seconds
+
+    def record(rows, *others):
+        matched.append(sorted(set(values(rows, "time"))))
+        return repeating_seconds(rows, *others)
+
+    monkeypatch.setattr(transactions, "repeating_seconds", record)
+    job, lone = PatternAlerts(warehouse), [payment(n, n) for n in range(10, 60)]
+    feed("bronze_transactions", [*lone, payment(1, 5), payment(2, 5), payment(3_600, 7)], job.start)
+    feed("bronze_transactions", [payment(3_300, 7), payment(3, 5, "b")], job.start)
+    assert matched == [[1, 2], [3_300, 3_600]]
+    assert values(job.read(), "amount") == [5, 7]
+
+
 def test_batches_that_arrive_in_pieces_are_scored_whole(warehouse, feed_bronze, awkward_folder):
     feed_bronze(GoldRefresh(warehouse).run)
     assert_same_rows(warehouse.serving.read(), defined_result(awkward_folder, "silver_transform"))
