@@ -16,6 +16,8 @@ from cardsift.schemas import ARRIVAL, BATCH, FEATURES, PATTERN, SILVER
 
 # What features and scores are computed from.
 SCORING_INPUTS = ("transaction_id", "time", *PATTERN, "class", "fraud_label")
+# What Silver keeps of a Bronze row besides.
+_ONLY_STORED = (*(name for name in FEATURES if name not in PATTERN), "record_hash", *ARRIVAL)
 
 
 def review_score(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -38,16 +40,31 @@ def risk_reason(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def score(transactions: DataFrame, scope: BatchScope, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add every feature, the score, the priority and the reasons to standardized transactions."""
     return (
+        _with_features(transactions, scope, rules)
+        .transform(review_score, rules)
+        .transform(review_priority, rules)
+        .transform(risk_reason, rules)
+    )
+
+
+def _with_features(transactions: DataFrame, scope: BatchScope, rules: Rules) -> DataFrame:
+    """Each sort and window copies rows field by field, so what none reads travels as one field."""
+    given = transactions.columns
+    unread = [name for name in given if name in _ONLY_STORED]
+    if unread:
+        transactions = transactions.withColumn("unread", F.struct(*unread)).drop(*unread)
+    featured = (
         transactions.transform(features.rapid_repeat, scope, rules)
         .transform(features.amount_percentile, scope)
         .transform(features.amount_z_score, scope)
         .transform(features.repeated_pattern, scope, rules)
         .transform(features.amount_outlier, rules)
         .transform(features.row_features, rules)
-        .transform(review_score, rules)
-        .transform(review_priority, rules)
-        .transform(risk_reason, rules)
     )
+    if not unread:
+        return featured
+    added = [name for name in featured.columns if name not in (*given, "unread")]
+    return featured.select(*(f"unread.{n}" if n in unread else n for n in given), *added)
 
 
 def over_valid_batches(
@@ -82,8 +99,7 @@ def silver_transactions(
     bronze: DataFrame, rules: Rules = DEFAULT_RULES, sizes: DataFrame | None = None
 ) -> DataFrame:
     """The Silver rows of committed Bronze rows, with all 59 columns."""
-    carry = [*FEATURES, "record_hash", *ARRIVAL]
-    scored = over_valid_batches(bronze, partial(score, rules=rules), carry, sizes)
+    scored = over_valid_batches(bronze, partial(score, rules=rules), _ONLY_STORED, sizes)
     passed = {"has_nulls": False, "is_valid_amount": True, "is_valid_class": True}
     flagged = scored.withColumns({name: F.lit(value) for name, value in passed.items()})
     return quality.validation_verdict(flagged).select(SILVER.names)

@@ -9,6 +9,7 @@ from cardsift.operators.checks import reconcile_gold, reconcile_publish
 from cardsift.operators.resends import superseded_batches
 from cardsift.plans.gold import merge_gold
 from cardsift.schemas import BATCH
+from cardsift.session import wide_rows_unfused
 from cardsift.sources.warehouse import Warehouse
 from cardsift.statuses import FAILED, PASS, SUCCESS, WITHDRAWN
 
@@ -49,7 +50,10 @@ def publish_due(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
         .join(settled, list(BATCH), "left_anti")
     )
     rows = warehouse.silver.read_if_any(due)
-    return settled.limit(0) if rows is None else serve_rows(warehouse, rows, expected=due)
+    if rows is None:
+        return settled.limit(0)
+    with wide_rows_unfused(warehouse.spark):
+        return serve_rows(warehouse, rows, expected=due)
 
 
 def publish_batches(warehouse: Warehouse, offered: DataFrame | None = None) -> DataFrame:

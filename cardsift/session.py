@@ -36,6 +36,15 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def wide_rows_unfused(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have steps on rows of over 30 columns run one by one. Steps on narrower rows stay fused.
+
+    A fused scan of whole transactions is one long method, which the JVM is slow to optimize. That
+    outweighs the gain from fusing in a plain copy, though not where rows pass through many steps.
+    """
+    return setting(spark, "spark.sql.codegen.maxFields", "30")
+
+
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Have readers list many paths in two tasks per core. By default each path gets its own."""
     tasks = 2 * spark.sparkContext.defaultParallelism
