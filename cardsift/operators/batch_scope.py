@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.ordering import count_smaller, overlapping_blocks
 from cardsift.schemas import BATCH, PATTERN
+from cardsift.session import small_splits
 from cardsift.skew import (
     core_count,
     fill_cores,
@@ -80,7 +81,9 @@ def per_batch(
             gathered = per_row(ordinary).repartition(*BATCH)
         parts.append(compute(prepare(gathered), WholeBatches()))
     if oversized is not None:
-        population = materialize(prepare(per_row(fill_cores(oversized))))
+        # A batch's rows lie together, so splits sized for the whole table leave them to one task.
+        with small_splits(rows.sparkSession):
+            population = materialize(prepare(per_row(fill_cores(oversized))))
         parts.append(compute(population, SlicedBatches(population)))
     return reduce(DataFrame.unionByName, parts)
 

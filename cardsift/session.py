@@ -45,6 +45,12 @@ def wide_rows_unfused(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.codegen.maxFields", "30")
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers aim at eight splits per core, for work that a small part of the files holds."""
+    splits = 8 * spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.files.minPartitionNum", str(splits))
+
+
 def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Have readers list many paths in two tasks per core. By default each path gets its own."""
     tasks = 2 * spark.sparkContext.defaultParallelism

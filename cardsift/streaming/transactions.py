@@ -16,6 +16,7 @@ from cardsift.plans.gold import merge_gold
 from cardsift.plans.publish import serve_rows
 from cardsift.rules import DEFAULT_RULES, Rules
 from cardsift.schemas import BATCH, BRONZE, INT, PATTERN, SILVER, schema, subset
+from cardsift.session import small_splits
 from cardsift.skew import join_lookup
 from cardsift.sources.filesystem import escape_glob
 from cardsift.sources.scratch import materialize, scratch_scope
@@ -132,7 +133,9 @@ class GoldRefresh:
         """Take in what the stream holds and refresh; with ``poll_seconds``, again and again."""
         checkpoint = self._warehouse.checkpoint("gold_refresh")
         while True:
-            start_stream(committed, self._store, checkpoint).awaitTermination()
+            # Each split is stored as one file, and a large batch needs many to occupy many tasks.
+            with small_splits(committed.sparkSession):
+                start_stream(committed, self._store, checkpoint).awaitTermination()
             with scratch_scope(self._warehouse.spark):
                 self._refresh()
             if not poll_seconds:
