@@ -28,7 +28,7 @@ from cardsift.operators.reads import AMOUNT, DATE, QUEUE, GoldRead, Refused
 from cardsift.operators.reports import MAX_REPORT_ROWS, review_place, wall_clock_micros
 from cardsift.rules import CATEGORIES
 from cardsift.schemas import ANSWERS, BOOLEAN, INT, STRING, schema, subset
-from cardsift.skew import join_lookup
+from cardsift.skew import is_tiny, join_lookup
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import empty
 from cardsift.statuses import OK
@@ -138,7 +138,7 @@ def _contenders(rows: DataFrame, wanted: DataFrame, place: Column) -> DataFrame:
     list of all rows. Every row is tested against that bound, so the choice of the part affects
     speed only. For lists of k among n rows, about sqrt(k * n) matches per read are left to sort.
     """
-    share = math.sqrt(MAX_REPORT_ROWS / max(rows.count(), 1))
+    share = 1 if is_tiny(rows) else math.sqrt(MAX_REPORT_ROWS / max(rows.count(), 1))
     if share >= 0.5:
         return _matches(rows, wanted)
     trial = _matches(rows.sample(share, seed=0), wanted)

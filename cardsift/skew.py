@@ -22,6 +22,7 @@ _MAX_LISTED_KEYS = 2_000
 # A stream can't be measured ahead, so each of its keys gets this many salts.
 _STREAM_SALTS = 32
 _BYTES_TO_KEEP_A_CORE_BUSY = 16 << 20
+_NOT_WORTH_MEASURING_BYTES = 256 << 10
 
 
 def max_group_rows(rows: DataFrame) -> int:
@@ -57,6 +58,11 @@ def is_broadcastable(rows: DataFrame, fan_out: int = 1) -> bool:
     return fan_out * _estimated_bytes(rows) <= max(limit, 0)
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether rows are known to be so few that a pass to measure them can't pay off."""
+    return _estimated_bytes(rows) < _NOT_WORTH_MEASURING_BYTES
+
+
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether the files behind the rows are too small to give every core a split."""
     split = min(_BYTES_TO_KEEP_A_CORE_BUSY, _sql_settings(rows).filesMaxPartitionBytes())
